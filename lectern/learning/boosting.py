@@ -29,6 +29,7 @@ from lectern.session import LoopState
 
 Key = tuple[int, int]
 
+_MIN_GAIN = 1e-7
 _SCORING_ROWS = 128
 
 
@@ -104,7 +105,8 @@ class _Sapling:
         features = len(task.slot_ends)
         ranks = np.random.default_rng([task.settings.seed, task.rating, iteration]).permutation(features)
         self._allowed = (ranks < max(1, int(features * task.settings.feature_share)))[task.slot_feature]
-        self._parent, self._merit = np.zeros(1, np.intp), np.full(1, np.inf)
+        self._parent = np.zeros(1, np.intp)
+        self._gains: dict[int, float] = {}
         self._totals = self._parent_sums = None
 
     def extend(self, histograms: np.ndarray) -> None:
@@ -130,7 +132,6 @@ class _Sapling:
         children = np.stack([left[:, chosen, slots], right[:, chosen, slots]], axis=2)
         self._totals = np.hstack([self._totals, children.reshape(3, -1)])
         self._parent = np.concatenate([self._parent, nodes.repeat(2)])
-        self._merit = np.concatenate([self._merit, self._merit[nodes].repeat(2)])
         self._parent_sums = sums[:, chosen]
         self.depth += 1
         smaller_children = lefts + children[2].argmin(axis=1)
@@ -151,20 +152,25 @@ class _Sapling:
     def _choose(self, nodes: np.ndarray, gains: np.ndarray) -> np.ndarray:
         """The places of the nodes to split.
 
-        Under a leaf limit, the splits are those that growing the best leaf first would make: the ones with the greatest
-        merit, the smallest gain on the way from the root. A good deep split can so undo an earlier, weaker one.
+        Under a leaf limit, the splits are those that always splitting the best leaf would make, as far as their gains
+        are known by now. A good deep split can so undo an earlier, weaker one.
         """
-        chosen = np.argsort(-gains, kind="stable")[: np.count_nonzero(gains > 1e-7)]
-        self._merit[nodes] = np.minimum(self._merit[nodes], gains)
-        limit = self.task.settings.max_leaves
+        worthwhile, limit = np.flatnonzero(gains > _MIN_GAIN), self.task.settings.max_leaves
         if limit is None:
-            return chosen
-        earlier = np.flatnonzero(~self.shape.is_leaf())
-        merits = self._merit[np.concatenate([earlier, nodes[chosen]])]
-        kept = np.zeros(len(merits), bool)
-        kept[np.argsort(-merits, kind="stable")[: limit - 1]] = True
-        self.shape.prune(earlier[~kept[: len(earlier)]])
-        return chosen[kept[len(earlier) :]]
+            return worthwhile
+        self._gains.update(zip(nodes[worthwhile].tolist(), gains[worthwhile].tolist()))
+        is_split, lefts = np.zeros(len(self.shape), bool), self.shape.left.tolist()
+        leaves = [0] if self._gains else []
+        for _ in range(limit - 1):
+            if not leaves:
+                break
+            best = max(leaves, key=self._gains.get)
+            leaves.remove(best)
+            is_split[best] = True
+            if lefts[best] != best:
+                leaves += filter(self._gains.get, (lefts[best], lefts[best] + 1))
+        self.shape.prune(np.flatnonzero(~is_split))
+        return np.flatnonzero(is_split[nodes])
 
     def values(self) -> np.ndarray:
         """What each node adds to the margin. Nodes below an undone split have the value of that split's node."""

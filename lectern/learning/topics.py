@@ -23,6 +23,8 @@ from lectern.learning.vocabulary import TfIdfRows, Vocabulary, VocabularyLimits,
 from lectern.session import materialize
 
 _MOMENTUM = 0.75
+_NEGLIGIBLE = 1e-6
+_WELL_SEPARATED = 0.25
 
 
 @dataclass(frozen=True)
@@ -120,18 +122,32 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, norms, out=np.zeros_like(matrix), where=norms > 0)
 
 
+def _redundant(gram: np.ndarray) -> np.ndarray:
+    """Which topics are empty or only a mix of those that remain, given the products of all pairs of topics."""
+    redundant = np.zeros(len(gram), bool)
+    if np.linalg.eigvalsh(gram)[0] < _NEGLIGIBLE:
+        for topic in range(len(gram)):
+            overlaps = np.where(redundant | (np.arange(len(gram)) == topic), 0, gram[topic])
+            explained = overlaps @ nonnegative_least_squares(gram, overlaps[:, None])[:, 0]
+            redundant[topic] = gram[topic, topic] - explained < _NEGLIGIBLE
+    return redundant
+
+
 class _Factorization:
     """The progress of one fit. Each iteration measures ``trial`` on the data; ``best`` is the best measured so far."""
 
     def __init__(self, vocabulary: Vocabulary, k: int, settings: TopicSettings) -> None:
-        known = vocabulary.idf > 0
-        start = np.zeros((k, len(known)))
-        start[:, known] = np.abs(np.random.default_rng(settings.seed).standard_normal((k, known.sum())))
-        self.trial = self.best = _unit_rows(start)
-        self.errors: list[float] = []
-        self.done = not known.any()
-        self._settings = settings
+        self._known, self._settings = vocabulary.idf > 0, settings
+        self._random = np.random.default_rng(settings.seed)
         self._plain: np.ndarray | None = None
+        self.trial = self.best = self._random_topics(k)
+        self.errors: list[float] = []
+        self.done = not self._known.any()
+
+    def _random_topics(self, count: int) -> np.ndarray:
+        topics = np.zeros((count, len(self._known)))
+        topics[:, self._known] = np.abs(self._random.standard_normal((count, self._known.sum())))
+        return _unit_rows(topics)
 
     def update(self, statistics: np.ndarray, total: float) -> None:
         """Take ``[W'W, W'X]`` for the trial topics, and the summed squares of X, and choose the next trial."""
@@ -149,19 +165,27 @@ class _Factorization:
             self.best = self.trial
             solved = coordinate_descent(overlap, products, self.trial)
             self.done = max(before - error, error - error_of(solved)) < self._settings.tolerance
-            plain = _unit_rows(solved)
-            push = 0 if self._plain is None else _MOMENTUM * (plain - self._plain)
-            self.trial, self._plain = _unit_rows(np.maximum(plain + push, 0)), plain
+            self._step_to(_unit_rows(solved))
         self.errors.append(min(error, before))
         self.done |= len(self.errors) >= self._settings.max_iterations
 
+    def _step_to(self, plain: np.ndarray) -> None:
+        # A topic that adds nothing to the others would stay that way for good, so it starts afresh.
+        idle = _redundant(plain @ plain.T)
+        plain[idle] = self._random_topics(idle.sum())
+        push = 0 if self._plain is None or idle.any() else _MOMENTUM * (plain - self._plain)
+        self.trial, self._plain = _unit_rows(np.maximum(plain + push, 0)), plain
+
 
 def _measure(batch: pa.RecordBatch, trials: Mapping[int, tuple[np.ndarray, list[np.ndarray]]]) -> Statistics:
     for subset, (idf, topic_sets) in trials.items():
         rows = TfIdfRows(batch["term_ids"].filter(batch[f"in_{subset}"]), idf)
         yield subset, rows.is_unit.sum()
         for topics in topic_sets:
-            mixes = coordinate_descent(topics @ topics.T, rows.dot(topics))
+            gram = topics @ topics.T
+            # The cheap solver is as good as the exact one unless the topics overlap much.
+            solve = coordinate_descent if np.linalg.eigvalsh(gram)[0] > _WELL_SEPARATED else nonnegative_least_squares
+            mixes = solve(gram, rows.dot(topics))
             yield (subset, len(topics)), np.hstack([mixes @ mixes.T, rows.weighted_sums(mixes)])
 
 
