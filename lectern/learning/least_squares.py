@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 _TOLERANCE = 1e-13
+_WELL_SEPARATED = 0.25
+_SWEEPS = 12
 
 
 def _solve_on_support(gram: np.ndarray, support: np.ndarray, products: np.ndarray) -> np.ndarray:
@@ -52,14 +54,16 @@ def nonnegative_least_squares(gram: np.ndarray, products: np.ndarray) -> np.ndar
     return solutions.T + 0.0
 
 
-def coordinate_descent(
-    gram: np.ndarray, products: np.ndarray, start: np.ndarray | None = None, sweeps: int = 12
-) -> np.ndarray:
-    """Approach the solution of :func:`nonnegative_least_squares` by cheap sweeps over the variables."""
-    solutions = np.zeros_like(products) if start is None else start.copy()
-    usable = np.flatnonzero(np.diag(gram) > 0)
-    for _ in range(sweeps):
-        for variable in usable:
-            correction = (products[variable] - gram[variable] @ solutions) / gram[variable, variable]
-            np.maximum(solutions[variable] + correction, 0, out=solutions[variable])
+def quick_least_squares(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
+    """Nearly the result of :func:`nonnegative_least_squares`, for the inner loop of a fit.
+
+    Where the basis vectors are well separated, a few sweeps of coordinate descent get there much more cheaply.
+    """
+    lengths = np.sqrt(np.diag(gram))
+    if not lengths.all() or np.linalg.eigvalsh(gram / np.outer(lengths, lengths))[0] < _WELL_SEPARATED:
+        return nonnegative_least_squares(gram, products)
+    solutions = np.zeros_like(products)
+    for variable in list(range(len(gram))) * _SWEEPS:
+        correction = (products[variable] - gram[variable] @ solutions) / gram[variable, variable]
+        np.maximum(solutions[variable] + correction, 0, out=solutions[variable])
     return solutions

@@ -17,14 +17,12 @@ from pyspark.sql import functions as F
 
 from lectern.functions.ratings import best_position
 from lectern.learning.arrays import to_lists, to_matrix
-from lectern.learning.least_squares import coordinate_descent, nonnegative_least_squares
+from lectern.learning.least_squares import nonnegative_least_squares, quick_least_squares
 from lectern.learning.passes import Scanner, Statistics, per_fit
 from lectern.learning.vocabulary import TfIdfRows, Vocabulary, VocabularyLimits, fit_vocabularies, load_terms
 from lectern.session import materialize
 
 _MOMENTUM = 0.75
-_NEGLIGIBLE = 1e-6
-_WELL_SEPARATED = 0.25
 
 
 @dataclass(frozen=True)
@@ -122,17 +120,6 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, norms, out=np.zeros_like(matrix), where=norms > 0)
 
 
-def _redundant(gram: np.ndarray) -> np.ndarray:
-    """Which topics are empty or only a mix of those that remain, given the products of all pairs of topics."""
-    redundant = np.zeros(len(gram), bool)
-    if np.linalg.eigvalsh(gram)[0] < _NEGLIGIBLE:
-        for topic in range(len(gram)):
-            overlaps = np.where(redundant | (np.arange(len(gram)) == topic), 0, gram[topic])
-            explained = overlaps @ nonnegative_least_squares(gram, overlaps[:, None])[:, 0]
-            redundant[topic] = gram[topic, topic] - explained < _NEGLIGIBLE
-    return redundant
-
-
 class _Factorization:
     """The progress of one fit. Each iteration measures ``trial`` on the data; ``best`` is the best measured so far."""
 
@@ -163,15 +150,15 @@ class _Factorization:
             self.trial, self._plain = self._plain, None
         else:
             self.best = self.trial
-            solved = coordinate_descent(overlap, products, self.trial)
+            solved = quick_least_squares(overlap, products)
             self.done = max(before - error, error - error_of(solved)) < self._settings.tolerance
             self._step_to(_unit_rows(solved))
         self.errors.append(min(error, before))
         self.done |= len(self.errors) >= self._settings.max_iterations
 
     def _step_to(self, plain: np.ndarray) -> None:
-        # A topic that adds nothing to the others would stay that way for good, so it starts afresh.
-        idle = _redundant(plain @ plain.T)
+        # A topic that adds nothing to the others comes out empty and would stay so, so it starts afresh.
+        idle = ~plain.any(axis=1)
         plain[idle] = self._random_topics(idle.sum())
         push = 0 if self._plain is None or idle.any() else _MOMENTUM * (plain - self._plain)
         self.trial, self._plain = _unit_rows(np.maximum(plain + push, 0)), plain
@@ -182,10 +169,7 @@ def _measure(batch: pa.RecordBatch, trials: Mapping[int, tuple[np.ndarray, list[
         rows = TfIdfRows(batch["term_ids"].filter(batch[f"in_{subset}"]), idf)
         yield subset, rows.is_unit.sum()
         for topics in topic_sets:
-            gram = topics @ topics.T
-            # The cheap solver is as good as the exact one unless the topics overlap much.
-            solve = coordinate_descent if np.linalg.eigvalsh(gram)[0] > _WELL_SEPARATED else nonnegative_least_squares
-            mixes = solve(gram, rows.dot(topics))
+            mixes = quick_least_squares(topics @ topics.T, rows.dot(topics))
             yield (subset, len(topics)), np.hstack([mixes @ mixes.T, rows.weighted_sums(mixes)])
 
 
