@@ -4,8 +4,9 @@ Trees grow level by level from histograms of gradient sums. Tasks build the hist
 them up, and one scan grows a level for every fit and rating. Each row's running margins are rewritten to the shared
 folder after every iteration, so losing an executor costs at most one iteration.
 
-That takes thousands of scans, which for a small training set is nearly all scheduling. So a fit that is measured to be
-no larger than one task's block runs the very same steps inside a task per rating, and gives the same trees.
+That takes thousands of scans, which for a small training set is nearly all scheduling. So when every fit is measured to
+be no larger than one task's block, Spark spreads the boosters instead of the rows: each runs the very same steps in a
+task of its own, and grows the same trees.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +25,13 @@ from pyspark.sql import functions as F
 
 from lectern.functions.ratings import LOWEST, RATINGS, best_position
 from lectern.learning.arrays import log_odds, log_softmax, sigmoid, to_lists, to_matrix, uniform_draws
+from lectern.learning.gradient_trees import Block, Sapling, TreeLimits
 from lectern.learning.passes import Scanner, Statistics, per_fit, runs
-from lectern.learning.training import FitSummary, TrainingSet
-from lectern.learning.trees import BINS, Trees, bin_codes, binned, unpack
+from lectern.learning.training import TrainingSet, ordered_by_fit
+from lectern.learning.trees import Trees, bin_codes, binned, unpack
 from lectern.session import LoopState
 
-Key = tuple[int, int]
-
-_MIN_GAIN = 1e-7
-_SCORING_ROWS = 128
+_SCORING_CELLS = 40_000
 
 
 @dataclass(frozen=True)
@@ -42,346 +43,240 @@ class GradientBoosting:
     iterations in a row have not lowered its loss on those. No task holds more than ``block_cells`` feature values.
     """
 
-    max_depth: int
+    limits: TreeLimits
     iterations: int = 300
     learning_rate: float = 0.05
-    max_leaves: int | None = None
-    min_leaf_rows: int = 1
-    min_leaf_curvature: float = 1e-3
-    leaf_penalty: float = 0.0
     row_share: float = 1.0
     feature_share: float = 1.0
     early_stopping_rows: float = math.inf
     validation_share: float = 0.1
     patience: int = 10
     seed: int = 42
-    block_cells: int = 32_000_000
+    block_cells: int = 64_000_000
 
     def fit(self, training: TrainingSet) -> BoostedModel:
         """Fit the five boosters of each fit."""
-        width = max(summary.dense_count for summary in training.fits.values()) + training.flag_count
-        block_rows = max(1, self.block_cells // width)
-        boosters = {
-            (fit, rating): _Booster(_Task(self, rating, summary, training.flag_count))
+        goals = [
+            _Goal(self, fit, rating, int(count), int(summary.rating_counts.sum()), summary.dense_count, training.flag_count)
             for fit, summary in training.fits.items()
-            for rating in RATINGS
-        }
-        if all(summary.distinct_rows <= block_rows for summary in training.fits.values()):
-            boosters = _boost_in_tasks(boosters, training)
+            for rating, count in zip(RATINGS, summary.rating_counts)
+        ]
+        if all(training.fits[goal.fit].distinct_rows * goal.feature_count <= self.block_cells for goal in goals):
+            ensembles = _boost_in_tasks(goals, training)
         else:
-            with _DistributedRows(boosters, training, block_rows) as rows:
-                _boost(boosters, rows)
-        ensembles = {fit: [boosters[fit, rating].ensemble() for rating in RATINGS] for fit in training.fits}
-        return BoostedModel(ensembles, training.flag_count)
+            with closing(_Table(goals, training)) as rows:
+                ensembles = _boost(goals, rows)
+        by_fit = {fit: [ensembles[goal] for goal in goals if goal.fit == fit] for fit in training.fits}
+        return BoostedModel(by_fit, training.flag_count)
 
 
-class _Task:
-    """What one booster has to learn, and the layout of its histograms.
+@dataclass(frozen=True)
+class _Goal:
+    """What one booster has to learn: to tell the ``matches`` with its rating from the rest of a fit's ``rows``."""
+
+    settings: GradientBoosting
+    fit: int
+    rating: int
+    matches: int
+    rows: int
+    dense_count: int
+    flag_count: int
 
-    A histogram has a slot for every code above 0 of every feature, highest first, and a last slot for all rows.
-    """
+    @property
+    def feature_count(self) -> int:
+        return self.dense_count + self.flag_count
 
-    def __init__(self, settings: GradientBoosting, rating: int, summary: FitSummary, flag_count: int) -> None:
-        self.settings, self.rating, self.dense_count = settings, rating, summary.dense_count
-        rows = summary.rating_counts.sum()
-        self.share = summary.rating_counts[rating - LOWEST] / rows
-        self.validates = rows > settings.early_stopping_rows
-        highest_codes = np.array([BINS - 1] * summary.dense_count + [1] * flag_count)
-        self.slot_ends = np.cumsum(highest_codes)
-        self.slot_feature = np.repeat(np.arange(len(highest_codes)), highest_codes)
-        self.slots = len(self.slot_feature) + 1
-
-    def sample(self, keys: np.ndarray, copies: np.ndarray, share: float, *stream: int) -> np.ndarray:
-        """How many of each row's copies fall into a random ``share`` of all rows."""
-        return np.floor(copies * share + uniform_draws(keys, self.settings.seed, *stream))
-
-
-class _Sapling:
-    """A tree while it grows. It asks for the histograms of its ``wanted`` nodes until it wants none."""
-
-    def __init__(self, task: _Task, iteration: int) -> None:
-        self.task, self.iteration = task, iteration
-        self.shape, self.depth, self.wanted = Trees.stumps(1), 0, np.zeros(1, np.intp)
-        features = len(task.slot_ends)
-        ranks = np.random.default_rng([task.settings.seed, task.rating, iteration]).permutation(features)
-        self._allowed = (ranks < max(1, int(features * task.settings.feature_share)))[task.slot_feature]
-        self._parent = np.zeros(1, np.intp)
-        self._gains: dict[int, float] = {}
-        self._totals = self._parent_sums = None
-
-    def extend(self, histograms: np.ndarray) -> None:
-        """Grow a level from ``histograms[statistic, wanted node, slot]`` of slope, curvature and rows."""
-        task, settings = self.task, self.task.settings
-        nodes, sums = self._sums_above_thresholds(histograms)
-        right, total = sums[:, :, :-1], sums[:, :, -1:]
-        left = total - right
-        possible = self._allowed & (np.minimum(left[1], right[1]) >= settings.min_leaf_curvature)
-        possible &= np.minimum(left[2], right[2]) >= settings.min_leaf_rows
-
-        def quality(side: np.ndarray) -> np.ndarray:
-            return side[0] ** 2 / np.maximum(side[1] + settings.leaf_penalty, 1e-12)
-
-        # Single precision keeps the order of summation from deciding between splits that are equally good.
-        gains = ((quality(left) + quality(right) - quality(total)) * possible).astype(np.float32)
-        slots = gains.argmax(axis=1)
-        chosen = self._choose(nodes, gains[np.arange(len(nodes)), slots])
-        nodes, slots = nodes[chosen], slots[chosen]
-
-        features = task.slot_feature[slots]
-        lefts = self.shape.split(nodes, features, task.slot_ends[features] - slots - 1)
-        children = np.stack([left[:, chosen, slots], right[:, chosen, slots]], axis=2)
-        self._totals = np.hstack([self._totals, children.reshape(3, -1)])
-        self._parent = np.concatenate([self._parent, nodes.repeat(2)])
-        self._parent_sums = sums[:, chosen]
-        self.depth += 1
-        smaller_children = lefts + children[2].argmin(axis=1)
-        self.wanted = smaller_children if self.depth < settings.max_depth else lefts[:0]
-
-    def _sums_above_thresholds(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Accumulate the bins, and add the wanted nodes' siblings, whose sums are their parent's minus theirs."""
-        dense_slots = self.task.dense_count * (BINS - 1)
-        bins = histograms[:, :, :dense_slots].reshape(3, len(self.wanted), self.task.dense_count, BINS - 1)
-        accumulated = bins.cumsum(axis=3).reshape(3, len(self.wanted), dense_slots)
-        sums = np.concatenate([accumulated, histograms[:, :, dense_slots:]], axis=2)
-        if self.depth == 0:
-            self._totals = sums[:, :, -1]
-            return self.wanted, sums
-        siblings = 2 * self.shape.left[self._parent[self.wanted]] + 1 - self.wanted
-        return np.concatenate([self.wanted, siblings]), np.concatenate([sums, self._parent_sums - sums], axis=1)
-
-    def _choose(self, nodes: np.ndarray, gains: np.ndarray) -> np.ndarray:
-        """The places of the nodes to split.
-
-        Under a leaf limit, the splits are those that always splitting the best leaf would make, as far as their gains
-        are known by now. A good deep split can so undo an earlier, weaker one.
-        """
-        worthwhile, limit = np.flatnonzero(gains > _MIN_GAIN), self.task.settings.max_leaves
-        if limit is None:
-            return worthwhile
-        self._gains.update(zip(nodes[worthwhile].tolist(), gains[worthwhile].tolist()))
-        is_split, lefts = np.zeros(len(self.shape), bool), self.shape.left.tolist()
-        leaves = [0] if self._gains else []
-        for _ in range(limit - 1):
-            if not leaves:
-                break
-            best = max(leaves, key=self._gains.get)
-            leaves.remove(best)
-            is_split[best] = True
-            if lefts[best] != best:
-                leaves += filter(self._gains.get, (lefts[best], lefts[best] + 1))
-        self.shape.prune(np.flatnonzero(~is_split))
-        return np.flatnonzero(is_split[nodes])
-
-    def values(self) -> np.ndarray:
-        """What each node adds to the margin. Nodes below an undone split have the value of that split's node."""
-        settings = self.task.settings
-        values = -settings.learning_rate * self._totals[0] / np.maximum(self._totals[1] + settings.leaf_penalty, 1e-12)
-        for node in np.flatnonzero(self.shape.is_leaf()[self._parent]):
-            values[node] = values[self._parent[node]]
-        return values
+    @property
+    def start(self) -> float:
+        return float(log_odds(self.matches / self.rows))
+
+    @property
+    def validates(self) -> bool:
+        return self.rows > self.settings.early_stopping_rows
+
+    def plant(self, iteration: int) -> Sapling:
+        """Begin a tree, on a random choice of the features."""
+        lots = np.random.default_rng([self.settings.seed, self.rating, iteration]).permutation(self.feature_count)
+        allowed = lots < max(1, int(self.feature_count * self.settings.feature_share))
+        return Sapling(self.settings.limits, self.dense_count, allowed)
+
+    def is_reached(self, losses: list[float]) -> bool:
+        """Whether to stop after the iterations that had these validation losses."""
+        stale = len(losses) - 1 - losses.index(min(losses)) if losses and self.validates else 0
+        trivial = self.matches in (0, self.rows)
+        return trivial or len(losses) >= self.settings.iterations or stale >= self.settings.patience
+
+
+class _Question(NamedTuple):
+    """What a sapling asks of the rows: the histograms of some nodes of its shape so far."""
+
+    iteration: int
+    shape: Trees
+    depth: int
+    wanted: np.ndarray
 
 
-@dataclass(frozen=True)
 class _Ensemble:
-    """The finished trees of one booster."""
+    """Finished trees, each a shape with its nodes' values, that add up to a margin."""
 
-    start: float
-    trees: Trees
-    roots: np.ndarray
-    values: np.ndarray
+    def __init__(self, start: float, trees: list[tuple[Trees, np.ndarray]]) -> None:
+        self._start = start
+        self._shapes, self.roots = Trees.side_by_side([shape for shape, _ in trees])
+        self._values = np.concatenate([[], *(values for _, values in trees)])
 
     def margins(self, codes: np.ndarray) -> np.ndarray:
-        chunks = (codes[first : first + _SCORING_ROWS] for first in range(0, len(codes), _SCORING_ROWS))
-        return self.start + np.hstack([self.values[self.trees.leaves(rows, self.roots)].sum(axis=1) for rows in chunks])
-
-
-class _Booster:
-    """The trees of one fit and rating so far."""
-
-    def __init__(self, task: _Task) -> None:
-        self.task = task
-        self.start = float(log_odds(task.share))
-        self.done = task.share in (0, 1)
-        self._trees = [(Trees.stumps(0), np.zeros(0))]
-        self._losses: list[float] = []
-
-    def plant(self) -> _Sapling:
-        return _Sapling(self.task, len(self._trees))
-
-    def add(self, sapling: _Sapling, validation_loss: float) -> None:
-        settings = self.task.settings
-        self._trees.append((sapling.shape, sapling.values()))
-        self._losses.append(validation_loss)
-        stale = len(self._losses) - 1 - int(np.argmin(self._losses)) if self.task.validates else 0
-        self.done = len(self._losses) >= settings.iterations or stale >= settings.patience
-
-    def ensemble(self) -> _Ensemble:
-        shapes, values = zip(*self._trees)
-        offsets = np.cumsum([0, *map(len, shapes)])
-        trees = Trees(
-            np.concatenate([shape.feature for shape in shapes]),
-            np.concatenate([shape.threshold for shape in shapes]),
-            np.concatenate([shape.left + offset for shape, offset in zip(shapes, offsets)]),
-        )
-        return _Ensemble(self.start, trees, offsets[1:-1], np.concatenate(values))
-
-
-class _Block:
-    """Some rows of a fit, with their margins under one booster."""
-
-    def __init__(self, task: _Task, rows: pa.RecordBatch, margins: np.ndarray) -> None:
-        self._task, self.margins = task, margins
-        self._codes, self._keys = unpack(rows["codes"]), rows["key"].to_numpy()
-        self._starts = np.arange(0, self._codes.size, self._codes.shape[1])
-        self._truth = rows["rating"].to_numpy() == task.rating
-        copies = rows["copies"].to_numpy().astype(float)
-        self._set_aside = task.sample(self._keys, copies, task.settings.validation_share * task.validates)
-        self._copies = copies - self._set_aside
-
-        # Most codes are 0, so histograms are built from the others alone.
-        filled_rows, features = np.nonzero(self._codes)
-        self._entry_row = np.concatenate([filled_rows, np.arange(len(copies))])
-        filled_slots = task.slot_ends[features] - self._codes[filled_rows, features]
-        self._entry_slot = np.concatenate([filled_slots, np.full(len(copies), task.slots - 1)])
-        self._sapling: _Sapling | None = None
-
-    def _follow(self, sapling: _Sapling) -> np.ndarray:
-        """The node of each row, moving on from where the rows were at the sapling's last level."""
-        if sapling is not self._sapling:
-            self._sapling, self._statistics = sapling, None
-            self._nodes, self._depth = np.zeros(len(self.margins), np.intp), 0
-        for _ in range(self._depth, sapling.depth):
-            self._nodes = sapling.shape.step(self._codes, self._starts, self._nodes)
-        self._depth = sapling.depth
+        step = max(1, _SCORING_CELLS // max(1, len(self.roots)))
+        leaves = (self._shapes.leaves(codes[first : first + step], self.roots) for first in range(0, len(codes), step))
+        return self._start + np.concatenate([self._values[reached].sum(axis=1) for reached in leaves])
+
+
+class _Margins:
+    """A block of rows with their margins under one booster."""
+
+    def __init__(self, goal: _Goal, block: Block, margins: np.ndarray) -> None:
+        self._goal, self._block, self._margins = goal, block, margins
+        self._truth = block.ratings == goal.rating
+        self._set_aside = self._sample(block.copies, goal.settings.validation_share * goal.validates)
+        self._restart()
+
+    def _restart(self) -> None:
+        self._nodes, self._depth, self._statistics = np.zeros(len(self._margins), np.intp), 0, None
+
+    def _sample(self, copies: np.ndarray, share: float, *stream: int) -> np.ndarray:
+        """How many of each row's copies fall into a random ``share`` of all rows."""
+        if share in (0, 1):
+            return copies * share
+        return np.floor(copies * share + uniform_draws(self._block.keys, self._goal.settings.seed, *stream))
+
+    def _descend(self, shape: Trees, depth: int) -> np.ndarray:
+        for _ in range(self._depth, depth):
+            self._nodes = shape.step(self._block.codes, self._block.starts, self._nodes)
+        self._depth = depth
         return self._nodes
 
-    def _row_statistics(self, iteration: int) -> tuple[np.ndarray, ...]:
-        task, weights = self._task, self._copies
-        if task.settings.row_share < 1:
-            weights = task.sample(self._keys, weights, task.settings.row_share, task.rating, iteration)
-        probabilities = sigmoid(self.margins)
-        return (probabilities - self._truth) * weights, probabilities * (1 - probabilities) * weights, weights
-
-    def histograms(self, sapling: _Sapling) -> np.ndarray:
-        """The sums of slope, curvature and rows per wanted node and slot."""
-        nodes, slots = self._follow(sapling), self._task.slots
-        self._statistics = self._statistics or self._row_statistics(sapling.iteration)
-        first_cell = np.full(len(sapling.shape), -1)
-        first_cell[sapling.wanted] = np.arange(len(sapling.wanted)) * slots
-        row_cell = first_cell.take(nodes)
-        entries = np.flatnonzero((row_cell >= 0).take(self._entry_row))
-        rows = self._entry_row.take(entries)
-        cells = row_cell.take(rows) + self._entry_slot.take(entries)
-        sums = [np.bincount(cells, statistic.take(rows), len(sapling.wanted) * slots) for statistic in self._statistics]
-        return np.array(sums, float).reshape(3, -1, slots)
-
-    def advance(self, sapling: _Sapling) -> None:
+    def answer(self, question: _Question) -> np.ndarray:
+        """The histograms asked for. The levels of one tree must be asked for in order."""
+        if self._statistics is None:
+            goal, chances = self._goal, sigmoid(self._margins)
+            available = self._block.copies - self._set_aside
+            rows = self._sample(available, goal.settings.row_share, goal.rating, question.iteration)
+            self._statistics = np.array([(chances - self._truth) * rows, chances * (1 - chances) * rows, rows])
+        places = np.full(len(question.shape), -1)
+        places[question.wanted] = np.arange(len(question.wanted))
+        nodes = self._descend(question.shape, question.depth)
+        return self._block.histograms(places.take(nodes), len(question.wanted), self._statistics)
+
+    def add(self, sapling: Sapling, values: np.ndarray) -> None:
         """Add a finished tree to the margins."""
-        self.margins = self.margins + sapling.values().take(self._follow(sapling))
+        self._margins = self._margins + values.take(self._descend(sapling.shape, sapling.depth))
+        self._restart()
 
     def validation_loss(self) -> float:
         """The summed log loss of the rows that were set aside."""
         rows = np.flatnonzero(self._set_aside > 0)
-        return float(self._set_aside[rows] @ np.logaddexp(0, self.margins[rows] * (1 - 2.0 * self._truth[rows])))
+        return float(self._set_aside[rows] @ np.logaddexp(0, self._margins[rows] * (1 - 2.0 * self._truth[rows])))
 
 
-class _OneBlock:
-    """The rows of a booster when a single block holds them all."""
+_Finished = Mapping[_Goal, tuple[Sapling, np.ndarray]]
 
-    def __init__(self, block: _Block) -> None:
-        self._block = block
 
-    def histograms(self, saplings: Mapping[Key, _Sapling]) -> dict[Key, np.ndarray]:
-        return {key: self._block.histograms(sapling) for key, sapling in saplings.items()}
+class _OneBlock:
+    """The rows of a single booster, when one block holds them all."""
 
-    def advance(self, saplings: Mapping[Key, _Sapling]) -> dict[Key, float]:
-        for sapling in saplings.values():
-            self._block.advance(sapling)
-        return dict.fromkeys(saplings, self._block.validation_loss())
+    def __init__(self, goal: _Goal, rows: pa.RecordBatch) -> None:
+        self._goal = goal
+        self._margins = _Margins(goal, Block(rows, goal.dense_count), np.full(rows.num_rows, goal.start))
 
+    def answer(self, questions: Mapping[_Goal, _Question]) -> dict[_Goal, np.ndarray]:
+        return {self._goal: self._margins.answer(questions[self._goal])}
 
-def _blocks(rows: pa.RecordBatch, fit: int, saplings: Mapping[Key, _Sapling]) -> Iterator[tuple[Key, _Block]]:
-    margins = to_matrix(rows["margins"])
-    for rating in RATINGS:
-        if (fit, rating) in saplings:
-            yield (fit, rating), _Block(saplings[fit, rating].task, rows, margins[:, rating - LOWEST])
+    def add(self, trees: _Finished) -> dict[_Goal, float]:
+        self._margins.add(*trees[self._goal])
+        return {self._goal: self._margins.validation_loss()}
 
 
-def _sum_histograms(batch: pa.RecordBatch, saplings: Mapping[Key, _Sapling]) -> Statistics:
+def _margins_in(batch: pa.RecordBatch, goals: list[_Goal]) -> Iterator[tuple[_Goal, _Margins]]:
     for fit, rows in runs(batch, "fit"):
-        yield from ((key, block.histograms(saplings[key])) for key, block in _blocks(rows, fit, saplings))
+        if own := [goal for goal in goals if goal.fit == fit]:
+            block, margins = Block(rows, own[0].dense_count), to_matrix(rows["margins"])
+            yield from ((goal, _Margins(goal, block, margins[:, goal.rating - LOWEST])) for goal in own)
 
 
-def _sum_losses(batch: pa.RecordBatch, saplings: Mapping[Key, _Sapling]) -> Statistics:
-    for fit, rows in runs(batch, "fit"):
-        yield from ((key, block.validation_loss()) for key, block in _blocks(rows, fit, saplings))
+def _sum_histograms(batch: pa.RecordBatch, questions: Mapping[_Goal, _Question]) -> Statistics:
+    return ((goal, margins.answer(questions[goal])) for goal, margins in _margins_in(batch, list(questions)))
 
 
-def _add_trees(trees: Mapping[int, tuple[Trees, np.ndarray]], codes: pa.Array, margins: pa.Array) -> pa.Array:
+def _sum_losses(batch: pa.RecordBatch, goals: list[_Goal]) -> Statistics:
+    return ((goal, margins.validation_loss()) for goal, margins in _margins_in(batch, goals))
+
+
+def _add_trees(trees: Mapping[int, _Ensemble], codes: pa.Array, margins: pa.Array) -> pa.Array:
     updated, matrix = to_matrix(margins).copy(), unpack(codes)
-    for rating, (shape, values) in trees.items():
-        updated[:, rating - LOWEST] += values[shape.leaves(matrix, np.zeros(1, np.intp))[:, 0]]
+    for rating, tree in trees.items():
+        updated[:, rating - LOWEST] += tree.margins(matrix)
     return to_lists(updated)
 
 
-class _DistributedRows:
+class _Table:
     """The rows of all boosters as a table of any size, with the five ``margins`` of each row."""
 
-    def __init__(self, boosters: Mapping[Key, _Booster], training: TrainingSet, block_rows: int) -> None:
+    def __init__(self, goals: list[_Goal], training: TrainingSet) -> None:
         self._fits, self._state = list(training.fits), LoopState()
-        starts = F.lit([[boosters[fit, rating].start for rating in RATINGS] for fit in self._fits])
-        blocks = training.in_blocks(binned(training), block_rows)
-        self._store(blocks.withColumn("margins", starts[training.place_of_fit()]))
-
-    def __enter__(self) -> _DistributedRows:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._scanner.close()
+        starts = F.lit([[goal.start for goal in goals if goal.fit == fit] for fit in self._fits])
+        self._store(ordered_by_fit(binned(training)).withColumn("margins", starts[training.place_of_fit()]))
 
     def _store(self, rows: DataFrame) -> None:
         self._rows = self._state.replace(rows)
         self._scanner = Scanner(self._rows)
 
-    def histograms(self, saplings: Mapping[Key, _Sapling]) -> dict[Key, np.ndarray]:
-        return self._scanner.sum(_sum_histograms, saplings)
+    def answer(self, questions: Mapping[_Goal, _Question]) -> dict[_Goal, np.ndarray]:
+        return self._scanner.sum(_sum_histograms, questions)
 
-    def advance(self, saplings: Mapping[Key, _Sapling]) -> dict[Key, float]:
-        trees: dict[int, dict] = {fit: {} for fit in self._fits}
-        for (fit, rating), sapling in saplings.items():
-            trees[fit][rating] = sapling.shape, sapling.values()
+    def add(self, trees: _Finished) -> dict[_Goal, float]:
+        by_fit: dict[int, dict[int, _Ensemble]] = {fit: {} for fit in self._fits}
+        for goal, (sapling, values) in trees.items():
+            by_fit[goal.fit][goal.rating] = _Ensemble(0, [(sapling.shape, values)])
+        margins = per_fit(self._rows.sparkSession, _add_trees, by_fit, ["codes", "margins"])
         with self._scanner:
-            margins = per_fit(self._rows.sparkSession, _add_trees, trees, ["codes", "margins"])
             self._store(self._rows.withColumn("margins", margins))
-        validating = {key: sapling for key, sapling in saplings.items() if sapling.task.validates}
-        return dict.fromkeys(saplings, 0.0) | (self._scanner.sum(_sum_losses, validating) if validating else {})
-
+        validating = [goal for goal in trees if goal.validates]
+        return self._scanner.sum(_sum_losses, validating) if validating else {}
 
-def _boost(boosters: Mapping[Key, _Booster], rows: _OneBlock | _DistributedRows) -> None:
-    """Grow the trees of all boosters in step, until each is done."""
-    while saplings := {key: booster.plant() for key, booster in boosters.items() if not booster.done}:
-        while growing := {key: sapling for key, sapling in saplings.items() if len(sapling.wanted)}:
-            for key, histograms in rows.histograms(growing).items():
-                growing[key].extend(histograms)
-        for key, loss in rows.advance(saplings).items():
-            boosters[key].add(saplings[key], loss)
+    def close(self) -> None:
+        self._scanner.close()
 
 
-def _boost_in_tasks(boosters: Mapping[Key, _Booster], training: TrainingSet) -> dict[Key, _Booster]:
+def _boost(goals: list[_Goal], rows: _OneBlock | _Table) -> dict[_Goal, _Ensemble]:
+    """Grow the trees of all boosters in step, until each has reached its goal."""
+    trees, losses = {goal: [] for goal in goals}, {goal: [] for goal in goals}
+    while saplings := {goal: goal.plant(len(trees[goal])) for goal in goals if not goal.is_reached(losses[goal])}:
+        while questions := {
+            goal: _Question(len(trees[goal]), sapling.shape, sapling.depth, sapling.wanted)
+            for goal, sapling in saplings.items()
+            if len(sapling.wanted)
+        }:
+            for goal, histograms in rows.answer(questions).items():
+                saplings[goal].extend(histograms)
+        finished = {goal: (sapling, goal.settings.learning_rate * sapling.values()) for goal, sapling in saplings.items()}
+        validation = rows.add(finished)
+        for goal, (sapling, values) in finished.items():
+            trees[goal].append((sapling.shape, values))
+            losses[goal].append(validation.get(goal, 0.0))
+    return {goal: _Ensemble(goal.start, trees[goal]) for goal in goals}
+
+
+def _boost_in_tasks(goals: list[_Goal], training: TrainingSet) -> dict[_Goal, _Ensemble]:
     """Give each booster a task of its own; the caller has checked that every fit is at most one block."""
-    keys = list(boosters)
 
     def boost(rows: pa.Table) -> pa.Table:
-        key = keys[rows["booster"][0].as_py()]
-        booster = _Booster(boosters[key].task)
-        block = _Block(booster.task, rows.combine_chunks().to_batches()[0], np.full(rows.num_rows, booster.start))
-        _boost({key: booster}, _OneBlock(block))
-        return pa.table({"booster": [pickle.dumps((key, booster))]})
+        goal = goals[rows["goal"][0].as_py()]
+        [block] = rows.combine_chunks().to_batches()
+        return pa.table({"ensemble": [pickle.dumps((goal, _boost([goal], _OneBlock(goal, block))[goal]))]})
 
     first = training.place_of_fit() * len(RATINGS)
-    rows = binned(training).withColumn("booster", F.explode(F.sequence(first, first + len(RATINGS) - 1)))
-    results = rows.repartitionById(len(keys), "booster").groupBy("booster").applyInArrow(boost, "booster binary")
-    return dict(pickle.loads(row.booster) for row in results.collect())
+    rows = binned(training).withColumn("goal", F.explode(F.sequence(first, first + len(RATINGS) - 1)))
+    results = rows.repartitionById(len(goals), "goal").groupBy("goal").applyInArrow(boost, "ensemble binary")
+    return dict(pickle.loads(row.ensemble) for row in results.collect())
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ do. Instead it is grown in pieces, where the rows are:
 1. Trees come in *groves* that share a trunk. Trunks are grown from histograms summed over all rows, and only until
    every *region*, a leaf of a trunk, is small enough for one task.
 2. Rows are shuffled to their regions, the training rows first and those to be scored after them.
-3. A region's task grows the rest of each of the grove's trees, scores the region's rows, and forgets the trees.
+3. A region's task grows the *crowns*, the rest of the grove's trees, scores the region's rows, and forgets the trees.
 4. Spark adds up each row's votes.
 
 A small training set has trunks without any split, so its trees are wholly independent.
@@ -14,10 +14,10 @@ A small training set has trunks without any split, so its trees are wholly indep
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,165 +26,130 @@ from pyspark.sql import functions as F
 
 from lectern.functions.ratings import LOWEST, RATINGS, best_position
 from lectern.learning.arrays import to_lists
+from lectern.learning.gini_trees import CLASSES, Candidates, grow_fully
 from lectern.learning.passes import Scanner, Statistics, per_fit, runs
 from lectern.learning.training import FitSummary, TrainingSet
 from lectern.learning.trees import BINS, Trees, binned, unpack, with_codes
 from lectern.session import materialize
 
-_CLASSES = len(RATINGS)
 _REGIONS_PER_SCAN = 1_000
-_VOTES = [f"vote_{rating}" for rating in RATINGS]
+_ROWS_GROWN_TOGETHER = 60_000
 _PROBE = ["fit", "codes", "origin"]
+_VOTES = [f"vote_{rating}" for rating in RATINGS]
+_VOTE_SCHEMA = "fit int, codes binary, origin int, " + ", ".join(f"{vote} double" for vote in _VOTES)
+
+_Crown = tuple[Trees, np.ndarray, np.ndarray]
 
 
-class _Candidates:
-    """Randomly drawn features for each of some nodes, and a histogram layout with a cell per code of each."""
-
-    def __init__(self, code_counts: np.ndarray, nodes: int, random: np.random.Generator) -> None:
-        tried = max(1, math.isqrt(len(code_counts)))
-        self.features = random.random((nodes, len(code_counts)), np.float32).argsort(axis=1)[:, :tried].copy()
-        widths = code_counts[self.features]
-        self._starts = widths.cumsum().reshape(widths.shape) - widths
-        self._size = int(widths.sum())
-
-    def histogram(
-        self, codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray, labels: np.ndarray, amounts: np.ndarray
-    ) -> np.ndarray:
-        """Per cell, the weight of each class and, last, the number of rows; ``amounts`` holds these two per row."""
-        cells = self._starts.take(nodes, axis=0) + codes.take(self.features.take(nodes, axis=0) + starts[:, None])
-        weights, rows = amounts.repeat(cells.shape[1], axis=1)
-        by_class = np.bincount((cells + (labels * self._size)[:, None]).ravel(), weights, _CLASSES * self._size)
-        return np.vstack([by_class.reshape(_CLASSES, -1), np.bincount(cells.ravel(), rows, self._size)])
-
-    def best_splits(self, histogram: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nodes that can be split, with the feature and threshold that lower their Gini impurity most."""
-        cells = np.flatnonzero(histogram[-1] > 0)
-        bounds = np.searchsorted(cells, np.append(self._starts, self._size))
-        candidate = np.repeat(np.arange(self._starts.size), np.diff(bounds))
-        running = np.zeros((_CLASSES + 1, len(cells) + 1))
-        np.cumsum(histogram.take(cells, axis=1), axis=1, out=running[:, 1:])
-
-        before, end, rows = bounds[candidate], bounds[candidate + 1], running[-1]
-        cuts = np.flatnonzero(np.minimum(rows[1:] - rows[before], rows[end] - rows[1:]) >= min_rows)
-        middle = running.take(cuts + 1, axis=1)
-        sides = middle - running.take(before[cuts], axis=1), running.take(end[cuts], axis=1) - middle
-        purity = sum((side[:-1] ** 2).sum(axis=0) / side[:-1].sum(axis=0) for side in sides)
-        # Among equally pure splits the most even one wins, which keeps the trunks of one-sided data short.
-        purity += 1e-7 * np.minimum(sides[0][-1], sides[1][-1])
-
-        node = candidate[cuts] // self.features.shape[1]
-        greatest = np.zeros(len(self.features))
-        np.maximum.at(greatest, node, purity)
-        winners = np.flatnonzero(purity == greatest[node])
-        winners = winners[np.diff(node[winners], prepend=-1) > 0]
-        cuts = cuts[winners]
-        thresholds = (cells[cuts] + cells[cuts + 1] - 1) // 2 - self._starts.take(candidate[cuts])
-        return node[winners], self.features.take(candidate[cuts]), thresholds
+@dataclass(frozen=True)
+class RandomForest:
+    """The settings of a forest. No task grows trees on more than ``region_cells`` feature values."""
+
+    trees: int = 300
+    min_leaf_rows: int = 2
+    seed: int = 42
+    trees_per_grove: int = 20
+    region_cells: int = 4_000_000
+
+    def fit(self, training: TrainingSet) -> ForestModel:
+        """Grow the trunks. The crowns are grown, always alike, whenever the model scores rows."""
+        rows = materialize(binned(training).drop("key").sortWithinPartitions("fit"))
+        trunks = {fit: _Trunks(self, summary, training.flag_count) for fit, summary in training.fits.items()}
+        if any(len(trunk.unmeasured) for trunk in trunks.values()):
+            with Scanner(rows) as scanner:
+                while growing := {fit: trunk for fit, trunk in trunks.items() if len(trunk.unmeasured)}:
+                    for trunk in growing.values():
+                        trunk.plan_scan()
+                    for fit, sums in scanner.sum(_measure_trunks, growing).items():
+                        growing[fit].split_large(sums)
+        return ForestModel(self, training, rows, trunks)
 
 
 class _Trunks:
-    """The trunks of one fit's groves, whose roots are the nodes from 0 on."""
+    """The trunks of one fit's groves, whose roots are the first nodes."""
 
     def __init__(self, forest: RandomForest, summary: FitSummary, flag_count: int) -> None:
-        self.forest = forest
-        self.code_counts = np.array([BINS] * summary.dense_count + [2] * flag_count)
+        self._forest, self._random = forest, np.random.default_rng(forest.seed)
+        self._code_counts = np.array([BINS] * summary.dense_count + [2] * flag_count)
         counts = summary.rating_counts
-        self.class_weights = counts.sum() / np.count_nonzero(counts) / np.maximum(counts, 1)
+        self._class_weights = counts.sum() / np.count_nonzero(counts) / np.maximum(counts, 1)
+        # Rows with equal codes differ in their rating, so any larger region can be split by some feature.
+        self._region_rows = max(CLASSES, forest.region_cells // len(self._code_counts))
         self.roots = np.arange(-(-forest.trees // forest.trees_per_grove))
         self.shape = Trees.stumps(len(self.roots))
-        self.region_rows = max(_CLASSES, forest.region_cells // len(self.code_counts))
-        self.unmeasured = self.roots if summary.distinct_rows > self.region_rows else self.roots[:0]
-        self._random = np.random.default_rng(forest.seed)
+        self.unmeasured = self.roots if summary.distinct_rows > self._region_rows else self.roots[:0]
 
     def plan_scan(self) -> None:
         """Choose the regions to measure next, and the features to try on them."""
         self._measured, self.unmeasured = np.split(self.unmeasured, [_REGIONS_PER_SCAN])
-        self._candidates = _Candidates(self.code_counts, len(self._measured), self._random)
+        self._candidates = Candidates(self._code_counts, len(self._measured), self._random)
 
     def measure(self, rows: pa.RecordBatch) -> np.ndarray:
         """The sizes of the planned regions within ``rows``, followed by their flattened histogram."""
-        codes, labels = unpack(rows["codes"]), rows["rating"].to_numpy() - LOWEST
-        place = np.full(len(self.shape), -1)
-        place[self._measured] = np.arange(len(self._measured))
-        places = place[self.shape.leaves(codes, self.roots)]
-        row, nodes = np.nonzero(places >= 0)[0], places[places >= 0]
-        amounts = np.array([(rows["copies"].to_numpy() * self.class_weights[labels])[row], np.ones(len(row))])
-        histogram = self._candidates.histogram(codes, row * codes.shape[1], nodes, labels[row], amounts)
-        return np.append(np.bincount(nodes, minlength=len(self._measured)), histogram).astype(float)
+        codes, labels, copies = _columns(rows)
+        place_of_node = np.full(len(self.shape), -1)
+        place_of_node[self._measured] = np.arange(len(self._measured))
+        reached = place_of_node[self.shape.leaves(codes, self.roots)]
+        row, places = np.nonzero(reached >= 0)[0], reached[reached >= 0]
+        amounts = np.array([(copies * self._class_weights[labels])[row], np.ones(len(row))])
+        histogram = self._candidates.histogram(codes, row * codes.shape[1], places, labels[row], amounts)
+        return np.append(np.bincount(places, minlength=len(self._measured)), histogram)
 
     def split_large(self, sums: np.ndarray) -> None:
         """Split the measured regions that are too large. One that the drawn features cannot split draws again."""
         sizes, histogram = np.split(sums, [len(self._measured)])
-        too_large = sizes > self.region_rows
-        places, features, thresholds = self._candidates.best_splits(histogram.reshape(_CLASSES + 1, -1), 1)
+        too_large = sizes > self._region_rows
+        places, features, thresholds = self._candidates.best_splits(histogram.reshape(CLASSES + 1, -1), 1)
         wanted = too_large[places]
         lefts = self.shape.split(self._measured[places[wanted]], features[wanted], thresholds[wanted])
         too_large[places] = False
         self.unmeasured = np.concatenate([self.unmeasured, self._measured[too_large], lefts, lefts + 1])
 
-    def grow_crowns(self, rows: pa.RecordBatch, region: int, count: int) -> tuple[Trees, np.ndarray]:
-        """Grow ``count`` trees on bootstrap samples of a region's rows. Returns them with each node's class shares."""
-        random, min_rows = np.random.default_rng([self.forest.seed, region]), self.forest.min_leaf_rows
-        codes, copies = unpack(rows["codes"]), rows["copies"].to_numpy()
-        draws = random.multinomial(copies.sum(), copies / copies.sum(), count)
-        nodes, row = np.nonzero(draws)
-        starts, labels = row * codes.shape[1], rows["rating"].to_numpy()[row].astype(np.intp) - LOWEST
-        amounts = np.array([draws[nodes, row] * self.class_weights[labels], np.minimum(draws[nodes, row], copies[row])])
-
-        trees, shares, first = Trees.stumps(count), [], 0
-        while len(nodes):
-            # The nodes of this level are those from ``first`` on.
-            size, places = len(trees) - first, nodes - first
-            weights = np.bincount(places * _CLASSES + labels, amounts[0], size * _CLASSES).reshape(size, _CLASSES)
-            shares.append(weights / weights.sum(axis=1, keepdims=True))
-            is_open = (np.bincount(places, amounts[1], size) >= 2 * min_rows) & (shares[-1].max(axis=1) < 1)
-            open_nodes, first = first + np.flatnonzero(is_open), len(trees)
-            if not len(open_nodes):
-                break
-            inside = np.flatnonzero(is_open.take(places))
-            nodes, starts, labels, amounts = (part.take(inside, axis=-1) for part in (nodes, starts, labels, amounts))
-            places = (is_open.cumsum() - 1).take(places.take(inside))
-
-            candidates = _Candidates(self.code_counts, len(open_nodes), random)
-            chosen, *splits = candidates.best_splits(candidates.histogram(codes, starts, places, labels, amounts), min_rows)
-            trees.split(open_nodes[chosen], *splits)
-            nodes = trees.step(codes, starts, nodes)
-            moved = np.flatnonzero(nodes >= first)
-            nodes, starts, labels, amounts = (part.take(moved, axis=-1) for part in (nodes, starts, labels, amounts))
-        return trees, np.vstack(shares)
+    def grow_crowns(self, rows: pa.RecordBatch, grove: int, region: int) -> Iterator[_Crown]:
+        """Grow a grove's trees on bootstrap samples of a region's rows, as many at a time as fit the CPU's cache."""
+        forest, (codes, labels, copies) = self._forest, _columns(rows)
+        random = np.random.default_rng([forest.seed, region])
+        remaining = len(range(grove, forest.trees, len(self.roots)))
+        while count := min(remaining, max(1, _ROWS_GROWN_TOGETHER // len(codes))):
+            draws = random.multinomial(copies.sum(), copies / copies.sum(), count)
+            amounts = np.array([draws * self._class_weights[labels], np.minimum(draws, copies)])
+            trees, shares = grow_fully(codes, self._code_counts, labels, amounts, forest.min_leaf_rows, random)
+            yield trees, np.arange(count), shares
+            remaining -= count
+
+
+def _columns(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return unpack(rows["codes"]), rows["rating"].to_numpy().astype(np.intp) - LOWEST, rows["copies"].to_numpy()
 
 
 def _measure_trunks(batch: pa.RecordBatch, trunks: Mapping[int, _Trunks]) -> Statistics:
     return ((fit, trunks[fit].measure(rows)) for fit, rows in runs(batch, "fit") if fit in trunks)
 
 
-@dataclass(frozen=True)
-class RandomForest:
-    """The settings of a forest. No task grows trees on more than ``region_cells`` feature values."""
+def _regions(trunks: _Trunks, codes: pa.Array) -> pa.Array:
+    """Each row's region in every grove. A fit's regions are numbered from 0."""
+    number_of_leaf = trunks.shape.is_leaf().cumsum(dtype=np.int32) - 1
+    return to_lists(number_of_leaf[trunks.shape.leaves(unpack(codes), trunks.roots)])
 
-    trees: int = 300
-    min_leaf_rows: int = 2
-    seed: int = 42
-    trees_per_grove: int = 20
-    region_cells: int = 4_000_000
 
-    def fit(self, training: TrainingSet) -> ForestModel:
-        """Grow the trunks. The rest of the trees is grown, always alike, whenever the model scores rows."""
-        rows = materialize(binned(training))
-        trunks = {fit: _Trunks(self, summary, training.flag_count) for fit, summary in training.fits.items()}
-        if any(len(trunk.unmeasured) for trunk in trunks.values()):
-            with Scanner(rows.sortWithinPartitions("fit")) as scanner:
-                while growing := {fit: trunk for fit, trunk in trunks.items() if len(trunk.unmeasured)}:
-                    for trunk in growing.values():
-                        trunk.plan_scan()
-                    for fit, sums in scanner.sum(_measure_trunks, growing).items():
-                        growing[fit].split_large(sums)
-        return ForestModel(self, training, rows, trunks)
+def _vote(batches: Iterator[pa.RecordBatch], trunks: Mapping[int, _Trunks]) -> Iterator[pa.RecordBatch]:
+    """The work of one region: grow the crowns on its training rows, then score its probes as they stream by."""
+    crowns: list[_Crown] = []
+    for is_probe, pieces in groupby((piece for batch in batches for piece in runs(batch, "is_probe")), itemgetter(0)):
+        if is_probe:
+            for _, probes in pieces:
+                codes = unpack(probes["codes"])
+                totals = sum(shares[trees.leaves(codes, roots)].sum(axis=1) for trees, roots, shares in crowns)
+                yield pa.record_batch([*probes.select(_PROBE).columns, *totals.T], names=_PROBE + _VOTES)
+        else:
+            rows = pa.concat_batches([batch for _, batch in pieces])
+            fit, grove, region = (rows[name][0].as_py() for name in ("fit", "grove", "region"))
+            crowns = list(trunks[fit].grow_crowns(rows, grove, region))
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """The trunks of each fit, and the binned training rows from which the rest of the trees is grown."""
+    """The trunks of each fit, and the binned training rows from which the crowns are grown."""
 
     forest: RandomForest
     training: TrainingSet
@@ -193,47 +158,24 @@ class ForestModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``scores``, the trees' mean leaf shares of the five ratings, and ``predicted``."""
-        # Rows that look alike and come from the same partition are scored once. So however many copies of a review
-        # there are, neither a region nor the join back gets more than a partition's worth.
+        # Rows that look alike and come from the same partition are scored once, as one *probe*. So however many copies
+        # of a review there are, neither a region nor the join back gets more than a partition's worth.
         coded = materialize(with_codes(rows, self.training).withColumn("origin", F.spark_partition_id()))
-        probes = coded.select(*_PROBE).distinct()
-        votes = self._votes(self.binned_rows.drop("key").unionByName(probes, allowMissingColumns=True))
+        votes = self._votes(self.binned_rows.unionByName(coded.select(*_PROBE).distinct(), allowMissingColumns=True))
         shares = F.array(*(F.sum(vote) / self.forest.trees for vote in _VOTES))
         scored = coded.drop("scores").join(votes.groupBy(*_PROBE).agg(shares.alias("scores")), _PROBE)
         return scored.drop("codes", "origin").withColumn("predicted", best_position(F.col("scores")))
 
     def _votes(self, rows: DataFrame) -> DataFrame:
-        """Send training rows and probes, which have an ``origin``, to their regions; return each probe's votes."""
-        spark, forest = rows.sparkSession, self.forest
-        routes, tasks = {}, 0
-        for fit, trunk in self.trunks.items():
-            is_region = trunk.shape.is_leaf()
-            routes[fit] = trunk, tasks + is_region.cumsum() - 1
-            tasks += int(is_region.sum())
-        shared = spark.sparkContext.broadcast(routes)
-
-        def find_tasks(route: tuple[_Trunks, np.ndarray], codes: pa.Array) -> pa.Array:
-            trunk, task_of_node = route
-            return to_lists(task_of_node[trunk.shape.leaves(unpack(codes), trunk.roots)].astype(np.int32))
-
-        def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pieces = (piece for batch in batches for piece in runs(batch, "is_probe"))
-            for is_probe, group in groupby(pieces, lambda piece: piece[0]):
-                if not is_probe:
-                    region = pa.concat_batches([batch for _, batch in group])
-                    fit, grove, task = (region[name][0].as_py() for name in ("fit", "grove", "task"))
-                    trunk, task_of_node = shared.value[fit]
-                    roots = np.arange(len(range(grove, forest.trees, len(trunk.roots))))
-                    trees, shares = trunk.grow_crowns(region, int(np.searchsorted(task_of_node, task)), len(roots))
-                    continue
-                for _, probes in group:
-                    totals = shares[trees.leaves(unpack(probes["codes"]), roots)].sum(axis=1)
-                    yield pa.record_batch([*probes.select(_PROBE).columns, *totals.T], names=_PROBE + _VOTES)
-
-        placed = rows.withColumn("tasks", per_fit(spark, find_tasks, routes, ["codes"], "array<int>")).select(
-            *rows.columns,
+        """Give every region a task, send it its training rows and probes, and return what it says of each probe."""
+        spark = rows.sparkSession
+        placed = rows.select(
+            "*",
             F.isnotnull("origin").cast("int").alias("is_probe"),
-            F.posexplode_outer("tasks").alias("grove", "task"),
+            F.posexplode(per_fit(spark, _regions, self.trunks, ["codes"], "array<int>")).alias("grove", "region"),
         )
-        regions = placed.repartitionById(tasks, "task").sortWithinPartitions("is_probe", "codes", "rating")
-        return regions.mapInArrow(vote, "fit int, codes binary, origin int, " + ", ".join(f"{v} double" for v in _VOTES))
+        first_tasks = np.cumsum([0, *(self.trunks[fit].shape.is_leaf().sum() for fit in self.training.fits)]).tolist()
+        task = F.lit(first_tasks)[self.training.place_of_fit()] + F.col("region")
+        regions = placed.repartitionById(first_tasks[-1], task).sortWithinPartitions("is_probe", "codes", "rating")
+        trunks = spark.sparkContext.broadcast(self.trunks)
+        return regions.mapInArrow(lambda batches: _vote(batches, trunks.value), _VOTE_SCHEMA)

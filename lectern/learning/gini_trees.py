@@ -1,0 +1,102 @@
+"""Choosing classification splits by Gini impurity, for all nodes of a level at once."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from lectern.functions.ratings import RATINGS
+from lectern.learning.trees import Trees
+
+CLASSES = len(RATINGS)
+
+
+class Candidates:
+    """Randomly drawn features for each of some nodes, the square root of their number.
+
+    Their histogram has a cell for each code of each drawn feature. A cell holds the weight of every class and, last,
+    the number of rows.
+    """
+
+    def __init__(self, code_counts: np.ndarray, nodes: int, random: np.random.Generator) -> None:
+        lots = random.random((nodes, len(code_counts)), np.float32)
+        self._features = lots.argsort(axis=1)[:, : math.isqrt(len(code_counts))].T.copy()
+        widths = code_counts[self._features]
+        self._first_cells = widths.cumsum().reshape(widths.shape) - widths
+        self._size = int(widths.sum())
+
+    def histogram(
+        self, codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray, labels: np.ndarray, amounts: np.ndarray
+    ) -> np.ndarray:
+        """The histogram of the rows that begin at ``starts`` in ``codes``; ``amounts`` are their weights and counts."""
+        sums, class_offsets = np.zeros((CLASSES + 1, self._size)), labels * self._size
+        for features, first_cells in zip(self._features, self._first_cells):
+            cells = first_cells.take(nodes) + codes.take(starts + features.take(nodes))
+            np.add.at(sums.ravel(), class_offsets + cells, amounts[0])
+            np.add.at(sums[-1], cells, amounts[1])
+        return sums
+
+    def best_splits(self, histogram: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The nodes that can be split, with the feature and threshold that lower their impurity most."""
+        cells = np.flatnonzero(histogram[-1] > 0)
+        bounds = np.searchsorted(cells, np.append(self._first_cells, self._size))
+        candidates = np.repeat(np.arange(self._features.size), np.diff(bounds))
+        running = np.zeros((CLASSES + 1, len(cells) + 1))
+        np.cumsum(histogram.take(cells, axis=1), axis=1, out=running[:, 1:])
+
+        before, end, rows = bounds[candidates], bounds[candidates + 1], running[-1]
+        cuts = np.flatnonzero(np.minimum(rows[1:] - rows[before], rows[end] - rows[1:]) >= min_rows)
+        middle = running.take(cuts + 1, axis=1)
+        left, right = middle - running.take(before[cuts], axis=1), running.take(end[cuts], axis=1) - middle
+        purity = sum((side[:-1] ** 2).sum(axis=0) / side[:-1].sum(axis=0) for side in (left, right))
+        # Among equally pure splits the most even one wins, which keeps the trees of one-sided data shallow.
+        purity += 1e-7 * np.minimum(left[-1], right[-1])
+
+        nodes = candidates[cuts] % self._features.shape[1]
+        purest = np.zeros(self._features.shape[1])
+        np.maximum.at(purest, nodes, purity)
+        is_purest = purity == purest[nodes]
+        nodes, firsts = np.unique(nodes[is_purest], return_index=True)
+        cuts = cuts[is_purest][firsts]
+        midway = (cells[cuts] + cells[cuts + 1] - 1) // 2
+        return nodes, self._features.take(candidates[cuts]), midway - self._first_cells.take(candidates[cuts])
+
+
+def grow_fully(
+    codes: np.ndarray,
+    code_counts: np.ndarray,
+    labels: np.ndarray,
+    amounts: np.ndarray,
+    min_leaf_rows: int,
+    random: np.random.Generator,
+) -> tuple[Trees, np.ndarray]:
+    """Grow trees until no leaf can be split, and return them with each node's class shares.
+
+    ``amounts[0, tree, row]`` is a row's weight in a tree, and ``amounts[1, tree, row]`` how many rows it counts as.
+    """
+    trees, shares, level_start = Trees.stumps(amounts.shape[1]), [], 0
+    nodes, rows = np.nonzero(amounts[1])
+    starts, labels, amounts = rows * codes.shape[1], labels[rows], np.array([part[nodes, rows] for part in amounts])
+    places = nodes.copy()
+    while level_start < len(trees):
+        # Rows that stayed in a leaf of the level before are at the extra place after this level's nodes.
+        size = len(trees) - level_start
+        weights = np.bincount(places * CLASSES + labels, amounts[0], (size + 1) * CLASSES).reshape(-1, CLASSES)[:size]
+        shares.append(weights / weights.sum(axis=1, keepdims=True))
+        is_large = np.bincount(places, amounts[1], size)[:size] >= 2 * min_leaf_rows
+        is_open = np.append(is_large & (shares[-1].max(axis=1) < 1), False)
+        open_nodes, level_start = level_start + np.flatnonzero(is_open), len(trees)
+        if not len(open_nodes):
+            break
+        inside = np.flatnonzero(is_open.take(places))
+        starts, labels, amounts = (part.take(inside, axis=-1) for part in (starts, labels, amounts))
+        places = (is_open.cumsum() - 1).take(places.take(inside))
+
+        candidates = Candidates(code_counts, len(open_nodes), random)
+        histogram = candidates.histogram(codes, starts, places, labels, amounts)
+        chosen, features, thresholds = candidates.best_splits(histogram, min_leaf_rows)
+        trees.split(open_nodes[chosen], features, thresholds)
+        places = trees.step(codes, starts, open_nodes.take(places)) - level_start
+        places[places < 0] = len(trees) - level_start
+    return trees, np.vstack(shares)

@@ -32,8 +32,6 @@ from lectern.learning.passes import Scanner, Statistics, per_fit, runs
 from lectern.learning.training import TrainingSet
 from lectern.sources import files
 
-BLOCK_ROWS = 1_000_000
-
 _SCALE = np.array(RATINGS)[:, None]
 _DAMPING = 1e-8
 
@@ -258,7 +256,7 @@ class LinearLearner:
 
     def fit(self, training: TrainingSet) -> LinearModel:
         """Fit one model, or one bagged ensemble, per fit."""
-        with Scanner(training.in_blocks(training.rows, BLOCK_ROWS)) as scanner:
+        with Scanner(training.rows) as scanner:
             solvers = {
                 (fit, member): _Newton(
                     self.loss, weights, 1 + training.fits[fit].dense_count + training.flag_count, self.tolerance

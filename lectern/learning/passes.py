@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import pickle
+import threading
+from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
-from typing import Any
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +54,19 @@ def _merge_partials(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
 class Scanner:
     """Keeps rows cached for an iterative fit, which sums statistics over them again and again.
 
-    Use it as a context manager; the cache is released at the end.
+    Use it as a context manager. Scanners of the same rows share Spark's cache, and the last one to close releases it.
     """
 
+    _users: ClassVar[Counter[int]] = Counter()
+    _lock: ClassVar[threading.Lock] = threading.Lock()
+
     def __init__(self, rows: DataFrame) -> None:
-        self._spark = rows.sparkSession
+        self._spark, self._plan = rows.sparkSession, rows.semanticHash()
         ship_package(self._spark)
-        self._rows = rows.persist()
-        self._partitions = self._rows.rdd.getNumPartitions()
+        self._partitions = rows.rdd.getNumPartitions()
+        with self._lock:
+            self._rows = rows if self._users[self._plan] else rows.persist()
+            self._users[self._plan] += 1
 
     def __enter__(self) -> Scanner:
         return self
@@ -68,8 +75,12 @@ class Scanner:
         self.close()
 
     def close(self) -> None:
-        """Release the cache."""
-        self._rows.unpersist()
+        """Stop using the cache."""
+        with self._lock:
+            self._users[self._plan] -= 1
+            if not self._users[self._plan]:
+                del self._users[self._plan]
+                self._rows.unpersist()
 
     def sum(
         self, measure: Callable[[pa.RecordBatch, Any], Statistics], parameters: Any, tasks: int | None = None

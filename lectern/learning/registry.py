@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 
 from lectern.learning.boosting import GradientBoosting
 from lectern.learning.forest import RandomForest
+from lectern.learning.gradient_trees import TreeLimits
 from lectern.learning.linear import Bagging, Cumulative, LinearLearner, Softmax, SquaredError, SquaredHinge
 from lectern.learning.stacking import Stacking
 from lectern.learning.training import Learner
@@ -15,7 +16,7 @@ MODELS: dict[str, Callable[[int], Learner]] = {
     "linear_svc": lambda seed: LinearLearner(SquaredHinge(), max_iterations=1000),
     "random_forest_cls": lambda seed: RandomForest(trees=300, seed=seed),
     "hist_gradient_boosting": lambda seed: GradientBoosting(
-        max_depth=8, max_leaves=31, min_leaf_rows=20, early_stopping_rows=10_000, seed=seed
+        TreeLimits(max_depth=8, max_leaves=31, min_leaf_rows=20), early_stopping_rows=10_000, seed=seed
     ),
     "bagging_linear": lambda seed: LinearLearner(Softmax(), max_iterations=1000, bagging=Bagging(seed=seed)),
     "stacking_lsvc_logreg_rf": lambda seed: Stacking(
@@ -29,7 +30,7 @@ MODELS: dict[str, Callable[[int], Learner]] = {
     "ridge_regression_round": lambda seed: LinearLearner(SquaredError()),
     "ordinal_logistic": lambda seed: LinearLearner(Cumulative()),
     "xgboost_cls": lambda seed: GradientBoosting(
-        max_depth=6, row_share=0.9, feature_share=0.9, leaf_penalty=1.0, min_leaf_curvature=1.0, seed=seed
+        TreeLimits(max_depth=6, min_leaf_curvature=1.0, leaf_penalty=1.0), row_share=0.9, feature_share=0.9, seed=seed
     ),
 }
 

@@ -14,6 +14,11 @@ from lectern.functions.ratings import RATINGS
 from lectern.session import materialize
 
 
+def ordered_by_fit(rows: DataFrame) -> DataFrame:
+    """Lay rows out in even partitions of few fits each, so that a task reports statistics for those fits only."""
+    return rows.repartitionByRange("fit", "key").sortWithinPartitions("fit")
+
+
 @dataclass(frozen=True)
 class FitSummary:
     """The size of one fit's training rows: ``distinct_rows``, rows per rating with copies, and dense features."""
@@ -44,7 +49,7 @@ class TrainingSet:
     @classmethod
     def of_distinct(cls, rows: DataFrame, flag_count: int) -> TrainingSet:
         """Store rows whose copies are already merged."""
-        stored = materialize(rows.select("fit", "key", "rating", "dense", "flags", "copies"))
+        stored = materialize(ordered_by_fit(rows.select("fit", "key", "rating", "dense", "flags", "copies")))
         per_rating = (F.sum(F.when(F.col("rating") == rating, F.col("copies")).otherwise(0)) for rating in RATINGS)
         summaries = stored.groupBy("fit").agg(F.count("*"), F.array(*per_rating), F.max(F.size("dense"))).collect()
         if not summaries:
@@ -57,17 +62,6 @@ class TrainingSet:
         chosen = {fit: self.fits[fit] for fit in fits}
         return replace(self, rows=self.rows.where(F.col("fit").isin(list(chosen))), fits=chosen)
 
-    def in_blocks(self, rows: DataFrame, block_rows: int) -> DataFrame:
-        """Partition ``rows``, which derive from this set's, into blocks of a single fit and about ``block_rows`` rows.
-
-        A task then reports statistics for few fits instead of all. There is at least one block per core.
-        """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        largest = max(summary.distinct_rows for summary in self.fits.values())
-        blocks = max(-(-largest // block_rows), cores // len(self.fits))
-        block = self.place_of_fit() * blocks + F.pmod("key", F.lit(blocks))
-        return rows.repartitionById(len(self.fits) * blocks, block.cast("int"))
-
     def place_of_fit(self) -> Column:
         """The place of the row's ``fit`` among this set's fits, from 0."""
         return (F.array_position(F.lit(list(self.fits)), F.col("fit")) - 1).cast("int")

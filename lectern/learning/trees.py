@@ -69,6 +69,16 @@ class Trees:
         """``count`` trees of one node each."""
         return cls(np.zeros(count, np.intp), np.full(count, _NEVER, np.uint8), np.arange(count))
 
+    @classmethod
+    def side_by_side(cls, parts: list[Trees]) -> tuple[Trees, np.ndarray]:
+        """The nodes of all parts, and where each part begins among them."""
+        offsets = np.cumsum([0, *map(len, parts)])
+        joined = cls.stumps(offsets[-1])
+        for part, offset in zip(parts, offsets):
+            own = slice(offset, offset + len(part))
+            joined.feature[own], joined.threshold[own], joined.left[own] = part.feature, part.threshold, part.left + offset
+        return joined, offsets[:-1]
+
     def __len__(self) -> int:
         return len(self.left)
 

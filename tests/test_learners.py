@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lectern.learning.arrays import uniform_draws
 from lectern.learning.boosting import GradientBoosting
 from lectern.learning.forest import RandomForest
+from lectern.learning.gradient_trees import TreeLimits
 from lectern.learning.linear import Bagging, LinearModel
 from lectern.learning.passes import FAN_IN, Scanner
 from lectern.learning.registry import MODELS, learners
@@ -129,34 +130,35 @@ def test_bootstrap_weights_have_the_mean_and_variance_of_draws_with_replacement(
 
 def plain_boosting(codes, truth, copies, settings):
     """Margins of a booster that tries every split on the rows themselves and always splits the best leaf."""
+    limits = settings.limits
     margins = np.full(len(truth), np.log(copies[truth].sum() / copies[~truth].sum()))
     for _ in range(settings.iterations):
         probabilities = 1 / (1 + np.exp(-margins))
         slopes, curvatures = (probabilities - truth) * copies, probabilities * (1 - probabilities) * copies
         leaves = [(np.ones(len(truth), bool), 0)]
-        while len(leaves) != settings.max_leaves:
+        while len(leaves) != limits.max_leaves:
             splits = []
             for place, (rows, depth) in enumerate(leaves):
-                for column in codes.T if depth < settings.max_depth else []:
+                for column in codes.T if depth < limits.max_depth else []:
                     for threshold in np.unique(column[rows])[:-1]:
                         parts = rows & (column <= threshold), rows & (column > threshold), rows
-                        if all(copies[part].sum() >= settings.min_leaf_rows for part in parts):
-                            worth = [slopes[part].sum() ** 2 / (curvatures[part].sum() + settings.leaf_penalty) for part in parts]
+                        if all(copies[part].sum() >= limits.min_leaf_rows for part in parts):
+                            worth = [slopes[part].sum() ** 2 / (curvatures[part].sum() + limits.leaf_penalty) for part in parts]
                             splits.append((worth[0] + worth[1] - worth[2], place, [(part, depth + 1) for part in parts[:2]]))
             gain, place, children = max(splits, key=lambda split: split[0], default=(0, None, None))
             if gain <= 1e-7:
                 break
             leaves[place : place + 1] = children
         for rows, _ in leaves:
-            margins[rows] -= settings.learning_rate * slopes[rows].sum() / (curvatures[rows].sum() + settings.leaf_penalty)
+            margins[rows] -= settings.learning_rate * slopes[rows].sum() / (curvatures[rows].sum() + limits.leaf_penalty)
     return margins
 
 
 @pytest.mark.parametrize(
     "learner",
     [
-        GradientBoosting(max_depth=3, iterations=3, learning_rate=0.3, min_leaf_rows=40, leaf_penalty=1.0),
-        GradientBoosting(max_depth=5, iterations=3, learning_rate=0.3, min_leaf_rows=40, max_leaves=6),
+        GradientBoosting(TreeLimits(max_depth=3, min_leaf_rows=40, leaf_penalty=1.0), iterations=3, learning_rate=0.3),
+        GradientBoosting(TreeLimits(max_depth=5, min_leaf_rows=40, max_leaves=6), iterations=3, learning_rate=0.3),
     ],
     ids=["by depth", "best leaf first"],
 )
@@ -171,9 +173,9 @@ def test_boosting_equals_an_exhaustive_search(spark, sample, training, learner):
 def test_boosting_over_many_blocks_grows_the_same_trees(spark, sample):
     rows = sample.rows(spark).unionByName(Sample(300, seed=5, topics=2, fit=3).rows(spark).withColumn("n", F.col("n") + 1000))
     training = TrainingSet.merge_copies(rows, FLAGS)
+    limits = TreeLimits(max_depth=4, max_leaves=9, min_leaf_rows=5)
     learner = GradientBoosting(
-        max_depth=4, iterations=8, learning_rate=0.9, max_leaves=9, min_leaf_rows=5, row_share=0.9, feature_share=0.9,
-        early_stopping_rows=600, patience=1,
+        limits, iterations=8, learning_rate=0.9, row_share=0.9, feature_share=0.9, early_stopping_rows=600, patience=1
     )
     in_one_block, in_many = learner.fit(training), replace(learner, block_cells=1000).fit(training)
     sizes = [len(ensemble.roots) for fit in (0, 3) for ensemble in in_many.ensembles[fit]]
