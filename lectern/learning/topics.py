@@ -21,6 +21,7 @@ from lectern.learning.least_squares import nonnegative_least_squares, quick_leas
 from lectern.learning.passes import Scanner, Statistics, per_fit
 from lectern.learning.vocabulary import TfIdfRows, Vocabulary, VocabularyLimits, fit_vocabularies, load_terms
 from lectern.session import materialize
+from lectern.sources.tables import small_table
 
 _MOMENTUM = 0.75
 
@@ -65,8 +66,7 @@ class TopicModel:
 
     def history(self, spark: SparkSession) -> DataFrame:
         """The ``relative_error`` after each ``iteration``."""
-        iterations = np.arange(1, len(self.errors) + 1, dtype=np.int32)
-        return spark.createDataFrame(pa.table({"iteration": iterations, "relative_error": np.array(self.errors, float)}))
+        return small_table(spark, enumerate(self.errors, start=1), "iteration int, relative_error double")
 
     def top_words(self, count: int = 8) -> list[str]:
         """Each topic's heaviest terms, joined by commas."""

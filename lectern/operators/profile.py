@@ -143,7 +143,7 @@ def headline_figures(reviews: DataFrame) -> DataFrame:
         F.bround(F.avg(difficulty), 3).alias("difficulty_mean"),
         F.bround(F.try_divide(F.regr_sxy(clarity, difficulty), spread_of_both), 3).alias("clarity_difficulty_corr"),
         F.floor(F.median("word_count")).cast("double").alias("median_words_per_review"),
-        percent(F.count_if(F.col("tag_count") > 0), F.count("*")).alias("tagged_review_share_pct"),
+        F.bround(F.avg((F.col("tag_count") > 0).cast("int") * 100), 2).alias("tagged_review_share_pct"),
     )
     top_tag = most_used_tags(reviews, 1)
     return figures.unpivot([], figures.columns, "metric", "value_number").unionByName(

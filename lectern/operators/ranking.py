@@ -32,19 +32,20 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: s
     return rows.orderBy(*order).limit(limit).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def with_global_rank(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
-    """Number all rows from 1 with a distributed sort.
+def number_chunks(rows: DataFrame, chunk: Column, number: str) -> DataFrame:
+    """Number rows from 1, without a shuffle, that already lie in order within chunks such as partitions or file splits.
 
-    Rows are range-partitioned and numbered within their partitions. The numbering is written down, because a second
-    evaluation could draw other ranges, and then shifted by the sizes of the partitions before.
+    ``chunk`` names a row's chunk and orders the chunks. Positions within the partitions are written down, because a
+    second evaluation could partition differently, and then shifted by the sizes of the chunks before.
     """
-    numbered = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    )
-    ranges = numbered.groupBy("_range").agg(F.count("*").alias("size"), F.max("_position").alias("last"))
-    shifts = ranges.select("_range", (F.sum("size").over(Window.orderBy("_range")) - F.col("last")).alias("_shift"))
-    return numbered.join(F.broadcast(shifts), "_range").select(
-        *rows.columns, (F.col("_position") + F.col("_shift")).alias(rank)
+    placed = materialize(rows.withColumns({"_chunk": chunk, "_position": F.monotonically_increasing_id()}))
+    chunks = placed.groupBy("_chunk").agg(F.count("*").alias("size"), F.max("_position").alias("last"))
+    shifts = chunks.select("_chunk", (F.sum("size").over(Window.orderBy("_chunk")) - F.col("last")).alias("_shift"))
+    return placed.join(F.broadcast(shifts), "_chunk").select(
+        *rows.columns, (F.col("_position") + F.col("_shift")).alias(number)
     )
+
+
+def with_global_rank(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
+    """Number all rows from 1 in the given order, with a distributed sort."""
+    return number_chunks(rows.repartitionByRange(*order).sortWithinPartitions(*order), F.spark_partition_id(), rank)

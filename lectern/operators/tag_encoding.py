@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from lectern.functions.tags import tag_column_name
 from lectern.operators.joins import collect_at_most
 from lectern.operators.ranking import with_global_rank
 from lectern.session import materialize
+from lectern.sources.tables import small_table
 
 MAX_TAG_COLUMNS = 10_000
 
@@ -73,8 +73,7 @@ class TagEncoder:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The columns as rows of ``column_name`` and ``owner``."""
-        columns = {"column_name": pa.array(self.names, pa.string()), "owner": pa.array(self.owners, pa.string())}
-        return spark.createDataFrame(pa.table(columns))
+        return small_table(spark, zip(self.names, self.owners), "column_name string, owner string")
 
     def one_hot(self, tags: Column) -> list[Column]:
         """The named 0/1 columns."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from lectern.operators import cleaning, splits
 from lectern.operators.joins import lookup
 from lectern.operators.tag_encoding import TagEncoder
 from lectern.session import materialize
+from lectern.sources.tables import small_table
 
 HOLDOUT = "holdout"
 
@@ -93,13 +93,13 @@ def tag_effects(reviews: DataFrame, targets: Sequence[str] = TARGETS) -> DataFra
     )
     ridge = LinearLearner(SquaredError())
     fitted = {} if rows.isEmpty() else ridge.fit(TrainingSet.merge_copies(rows, len(encoder.names))).coefficients
-    effects = [
-        {"target_col": targets[fit], "place": place, "feature_name": name, "coefficient": coefficient}
+    # The intercept is treated as a flag at place -1 that every row has.
+    effects = (
+        (targets[fit], place, name, coefficient)
         for fit, members in fitted.items()
         for place, (name, coefficient) in enumerate(zip(("intercept", *encoder.names), members[0, 0]), start=-1)
-    ]
-    schema = {"target_col": pa.string(), "place": pa.int32(), "feature_name": pa.string(), "coefficient": pa.float64()}
+    )
+    table = small_table(spark, effects, "target_col string, place int, feature_name string, coefficient double")
     uses = rows.select("target_col", "copies", F.explode(F.array_prepend("flags", -1)).alias("place"))
     row_counts = uses.groupBy("target_col", "place").agg(F.sum("copies").alias("row_count"))
-    table = spark.createDataFrame(pa.Table.from_pylist(effects, pa.schema(schema)))
     return table.join(row_counts, ["target_col", "place"], "left").drop("place").fillna({"row_count": 0})

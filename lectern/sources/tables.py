@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _FETCH = "request_cursor string, fetched_at timestamp_ntz, http_status int, body string"
 
@@ -64,6 +66,13 @@ def read_as_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, table))
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few local rows as a table. Handed over through Arrow, it needs no Python workers to be read."""
+    declared, rows = StructType.fromDDL(schema), list(rows)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(declared.names)}
+    return spark.createDataFrame(pa.table(columns), declared)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail, naming them, if ``rows`` lacks any of the columns."""
     missing = [name for name in names if name not in rows.columns]
