@@ -67,7 +67,7 @@ OPTIONS = {
     "--test-row": {"action": "store_true", "help": "also score the winner on the test side"},
     "--progress": {"help": "a folder for the scores so far; give it again to resume a stopped search"},
     "stream": {"choices": list(STREAMS)},
-    "--watch": {"required": True, "nargs": "+", "help": "the folder in which Parquet files arrive; two for fetch-health"},
+    "--watch": {"required": True, "nargs": "+", "help": "where Parquet files arrive; two folders for fetch-health"},
     "--every": {"help": 'keep running at this interval, such as "1 minute" (default: stop when caught up)'},
     "--scorer": {"help": "the output of train-scorer, for rating-scoring"},
     "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},

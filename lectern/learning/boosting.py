@@ -57,7 +57,7 @@ class GradientBoosting:
     def fit(self, training: TrainingSet) -> BoostedModel:
         """Fit the five boosters of each fit."""
         goals = [
-            _Goal(self, fit, rating, int(count), int(summary.rating_counts.sum()), summary.dense_count, training.flag_count)
+            _Goal(self, fit, rating, int(count), summary.rows, summary.dense_count, training.flag_count)
             for fit, summary in training.fits.items()
             for rating, count in zip(RATINGS, summary.rating_counts)
         ]
@@ -257,7 +257,7 @@ def _boost(goals: list[_Goal], rows: _OneBlock | _Table) -> dict[_Goal, _Ensembl
         }:
             for goal, histograms in rows.answer(questions).items():
                 saplings[goal].extend(histograms)
-        finished = {goal: (sapling, goal.settings.learning_rate * sapling.values()) for goal, sapling in saplings.items()}
+        finished = {goal: (tree, goal.settings.learning_rate * tree.values()) for goal, tree in saplings.items()}
         validation = rows.add(finished)
         for goal, (sapling, values) in finished.items():
             trees[goal].append((sapling.shape, values))

@@ -52,7 +52,8 @@ class Block:
             add(offsets + bins.take(rows), values, feature * BINS)
         entries = np.flatnonzero(is_wanted.take(self._flagged_rows))
         rows = self._flagged_rows.take(entries)
-        add(places.take(rows) * slots + self._flags.take(entries), statistics.take(rows, axis=1), len(self._bins) * BINS)
+        offsets, values = places.take(rows) * slots, statistics.take(rows, axis=1)
+        add(offsets + self._flags.take(entries), values, len(self._bins) * BINS)
         return sums.reshape(len(statistics), count, slots)
 
 

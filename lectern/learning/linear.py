@@ -1,197 +1,66 @@
 """Linear rating models: multinomial and ordinal logistic regression, a support vector classifier, and ridge.
 
-Each minimizes a summed loss plus half the squared coefficients, by Newton's method. One scan sums the loss, gradient
-and Hessian of every fit, and of every member of a bagged ensemble, so hundreds of models converge together in about ten
-scans. Spark ML would need dozens of scans for each of them, and has no squared hinge loss.
+Each minimizes a summed loss plus half the squared coefficients. One scan sums the loss, gradient and Hessian of every
+fit, and of every member of a bagged ensemble, so hundreds of models converge together in about ten scans. Spark ML
+would need dozens of scans for each of them, and has no squared hinge loss.
 """
 
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.functions.ratings import LOWEST, RATINGS, best_position, nearest_rating, ordinal_probabilities
-from lectern.learning.arrays import (
-    CERTAIN,
-    log_odds,
-    log_softmax,
-    sigmoid,
-    to_lists,
-    to_matrix,
-    uniform_draws,
-    with_flags,
-)
+from lectern.functions.ratings import LOWEST, RATINGS
+from lectern.learning.arrays import row_of_each, to_lists, to_matrix, uniform_draws
+from lectern.learning.descent import Descent, Newton, QuasiNewton
+from lectern.learning.losses import LOSSES, Loss
 from lectern.learning.passes import Scanner, Statistics, per_fit, runs
 from lectern.learning.training import TrainingSet
 from lectern.sources import files
 
-_SCALE = np.array(RATINGS)[:, None]
-_DAMPING = 1e-8
 
-
-class Loss(ABC):
-    """A loss on the values of one or more linear functions. Arrays have one row per function, one column per review."""
-
-    name: str
-    functions: int
-    penalizes_intercept = False
-
-    @property
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of functions whose mixed second derivative is not always zero."""
-        return np.arange(self.functions), np.arange(self.functions)
-
-    @abstractmethod
-    def intercepts(self, shares: np.ndarray) -> np.ndarray:
-        """Where the intercepts start, given the share of each rating."""
-
-    @abstractmethod
-    def derivatives(self, values: np.ndarray, ratings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each review's loss, its slope per function, and its curvature per pair of functions."""
-
-    def link(self, values: np.ndarray) -> np.ndarray:
-        """The scores that the model reports."""
-        return values
-
-    def decide(self, scores: Column, seen: Column) -> Column:
-        """The rating for the scores. ``seen`` tells for each rating whether it occurred in training."""
-        return best_position(F.zip_with(scores, seen, lambda score, occurred: F.when(occurred, score)))
-
-
-class Softmax(Loss):
-    """Log loss of the five ratings' probabilities."""
-
-    name, functions = "softmax", len(RATINGS)
-
-    @property
-    def pairs(self):
-        return np.triu_indices(self.functions)
-
-    def intercepts(self, shares):
-        return np.log(shares, out=np.full(len(shares), -CERTAIN), where=shares > 0)
-
-    def derivatives(self, values, ratings):
-        logs, truth = log_softmax(values), ratings == _SCALE
-        probabilities, (first, second) = np.exp(logs), self.pairs
-        curvature = probabilities[first] * ((first == second)[:, None] - probabilities[second])
-        return -(logs * truth).sum(axis=0), probabilities - truth, curvature
-
-    def link(self, values):
-        return np.exp(log_softmax(values))
-
-
-class Cumulative(Loss):
-    """Log losses of the probabilities that the rating exceeds 1, 2, 3 and 4."""
-
-    name, functions = "cumulative", len(RATINGS) - 1
-
-    def intercepts(self, shares):
-        up_to = np.cumsum(shares)
-        return -log_odds(up_to[:-1] / up_to[-1])
-
-    def derivatives(self, values, ratings):
-        probabilities, truth = sigmoid(values), ratings > _SCALE[:-1]
-        losses = np.logaddexp(0, np.where(truth, -values, values))
-        return losses.sum(axis=0), probabilities - truth, probabilities * (1 - probabilities)
-
-    def link(self, values):
-        return sigmoid(values)
-
-    def decide(self, scores, seen):
-        return best_position(ordinal_probabilities(scores))
-
-
-class SquaredHinge(Loss):
-    """Squared hinge losses of each rating against the rest."""
-
-    name, functions, penalizes_intercept = "squared_hinge", len(RATINGS), True
-
-    def intercepts(self, shares):
-        return np.zeros(self.functions)
-
-    def derivatives(self, values, ratings):
-        signs = np.where(ratings == _SCALE, 1.0, -1.0)
-        shortfall = np.maximum(1 - signs * values, 0)
-        return (shortfall**2).sum(axis=0), -2 * signs * shortfall, 2.0 * (shortfall > 0)
-
-
-class SquaredError(Loss):
-    """Half the squared error of the rating as a number, which with the penalty gives ridge regression."""
-
-    name, functions = "squared_error", 1
-
-    def intercepts(self, shares):
-        return shares @ _SCALE
-
-    def derivatives(self, values, ratings):
-        errors = values - ratings
-        return errors[0] ** 2 / 2, errors, np.ones_like(errors)
-
-    def decide(self, scores, seen):
-        return nearest_rating(scores[0])
-
-
-LOSSES = {loss.name: loss for loss in (Softmax(), Cumulative(), SquaredHinge(), SquaredError())}
-
-
-def _design(dense: pa.Array, flags: pa.Array, width: int) -> np.ndarray:
-    """A column of ones for the intercept, then the features."""
-    leading = np.column_stack([np.ones(len(dense)), to_matrix(dense)])
-    return with_flags(leading, flags, width - leading.shape[1])
-
-
-def _weighted_grams(design: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The lower triangle of ``design' diag(w) design`` for each row ``w`` of weights, skipping unset flags."""
-    pieces = []
-    for place, column in enumerate(np.ascontiguousarray(design.T)):
-        rows = np.flatnonzero(column)
-        if 3 * len(rows) > len(column):
-            rows = slice(None)
-        pieces.append(weights[:, rows] @ (design[rows, : place + 1] * column[rows, None]))
-    return np.hstack(pieces)
-
-
-class _Newton:
-    """The progress of one model. Each scan measures ``trial``; a step that does not lower the objective is halved."""
-
-    def __init__(self, loss: Loss, rating_weights: np.ndarray, width: int, tolerance: float) -> None:
-        self._loss, self._tolerance = loss, tolerance
-        self.trial = np.zeros((loss.functions, width))
-        self.trial[:, 0] = loss.intercepts(rating_weights / rating_weights.sum())
-        self.done = False
-        self._penalty = np.ones_like(self.trial)
-        self._penalty[:, 0] = loss.penalizes_intercept
-        self._best, self._lowest = self.trial, math.inf
-
-    def update(self, sums: np.ndarray) -> None:
-        """Take the summed loss, gradient and Hessian triangles at the trial, and choose the next trial."""
-        functions, width = self.trial.shape
-        objective = sums[0] + np.sum(self._penalty * self.trial**2) / 2
-        if objective > self._lowest * (1 + 1e-13):
-            self.trial = (self.trial + self._best) / 2
-            self.done = np.abs(self.trial - self._best).max() < 1e-9
-            return
-        self._best, self._lowest = self.trial, objective
-
-        gradient = sums[1 : 1 + self.trial.size] + (self._penalty * self.trial).ravel()
-        blocks = np.zeros((functions, width, functions, width))
-        down, across = np.tril_indices(width)
-        for first, second, triangle in zip(*self._loss.pairs, sums[1 + self.trial.size :].reshape(-1, len(down))):
-            blocks[first, down, second, across] = blocks[first, across, second, down] = triangle
-            blocks[second, :, first, :] = blocks[first, :, second, :]
-        hessian = blocks.reshape(self.trial.size, -1)
-        # Softmax intercepts can all shift together, and those of absent ratings have no curvature at all.
-        damping = _DAMPING + 1e-12 * hessian.diagonal()
-        step = np.linalg.solve(hessian + np.diag(self._penalty.ravel() + damping), gradient)
-        self.trial = self.trial - step.reshape(functions, width)
-        self.done = step @ gradient < self._tolerance + 1e-12 * objective
+class _Design:
+    """A batch's design matrix: a column of ones, the dense features, and the flags, of which only the ones are kept."""
+
+    def __init__(self, dense: pa.Array, flags: pa.Array, width: int) -> None:
+        self._leading, self._width = np.column_stack([np.ones(len(dense)), to_matrix(dense)]), width
+        self._flag_rows = row_of_each(flags.value_lengths().to_numpy())
+        self._flag_columns = self._leading.shape[1] + flags.flatten().to_numpy().astype(np.intp)
+
+    def values(self, coefficients: np.ndarray) -> np.ndarray:
+        """The value of each function (rows) for each review (columns)."""
+        reviews, leading = self._leading.shape
+        flags = [np.bincount(self._flag_rows, function[self._flag_columns], reviews) for function in coefficients]
+        return coefficients[:, :leading] @ self._leading.T + flags
+
+    def column_sums(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
+        """For each row of weights over the reviews, the weighted sum of every column raised to ``power``."""
+        sums = np.array([np.bincount(self._flag_columns, row[self._flag_rows], self._width) for row in weights], float)
+        sums[:, : self._leading.shape[1]] = weights @ self._leading**power
+        return sums
+
+    def grams(self, weights: np.ndarray) -> np.ndarray:
+        """For each row of weights, the lower triangle of the weighted products of all pairs of columns."""
+        return np.hstack([weights[:, reviews] @ products for reviews, products in self._products])
+
+    @cached_property
+    def _products(self) -> list[tuple[np.ndarray | slice, np.ndarray]]:
+        """Per column, the reviews in which it can be non-zero, and there its products with the columns up to it."""
+        leading = self._leading.shape[1]
+        matrix = np.pad(self._leading, [(0, 0), (0, self._width - leading)])
+        matrix[self._flag_rows, self._flag_columns] = 1
+        flagged = (self._flag_rows[self._flag_columns == column] for column in range(leading, self._width))
+        return [
+            (reviews, matrix[reviews, : column + 1] * matrix[reviews, column, None])
+            for column, reviews in enumerate([*[slice(None)] * leading, *flagged])
+        ]
 
 
 @dataclass(frozen=True)
@@ -207,8 +76,8 @@ class LinearModel:
         loss = self.loss
 
         def score(members: np.ndarray, dense: pa.Array, flags: pa.Array) -> pa.Array:
-            design = _design(dense, flags, members.shape[2])
-            return to_lists(np.mean([loss.link(member @ design.T) for member in members], axis=0).T)
+            design = _Design(dense, flags, members.shape[2])
+            return to_lists(np.mean([loss.link(design.values(member)) for member in members], axis=0).T)
 
         seen = F.create_map(*(F.lit(part) for entry in self.seen.items() for part in entry))[F.col("fit")]
         scored = rows.withColumn("scores", per_fit(rows.sparkSession, score, self.coefficients, ["dense", "flags"]))
@@ -247,35 +116,43 @@ class Bagging:
 
 @dataclass(frozen=True)
 class LinearLearner:
-    """A fit ends when a Newton step promises less than ``tolerance`` of the objective, or after ``max_iterations``."""
+    """The settings of a linear model.
+
+    A fit ends when the next step promises to gain less than ``tolerance``, or after ``max_iterations``. With more than
+    ``max_newton_width`` coefficients per function, the Hessian would be too large to sum, and only its diagonal is.
+    """
 
     loss: Loss
     max_iterations: int = 2000
     bagging: Bagging | None = None
     tolerance: float = 1e-5
+    max_newton_width: int = 128
 
     def fit(self, training: TrainingSet) -> LinearModel:
         """Fit one model, or one bagged ensemble, per fit."""
         with Scanner(training.rows) as scanner:
-            solvers = {
-                (fit, member): _Newton(
-                    self.loss, weights, 1 + training.fits[fit].dense_count + training.flag_count, self.tolerance
-                )
+            descents = {
+                (fit, member): self._begin(weights, 1 + training.fits[fit].dense_count + training.flag_count)
                 for (fit, member), weights in sorted(scanner.sum(self._rating_weights, None).items())
                 if weights.any()
             }
             for _ in range(self.max_iterations):
-                trials = {key: solver.trial for key, solver in solvers.items() if not solver.done}
+                trials = {key: descent.trial for key, descent in descents.items() if not descent.done}
                 if not trials:
                     break
                 for key, sums in scanner.sum(self._measure, trials).items():
-                    solvers[key].update(sums)
+                    descents[key].update(sums)
         coefficients = {
-            fit: np.array([solver.trial for key, solver in solvers.items() if key[0] == fit]) for fit in training.fits
+            fit: np.array([descent.trial for (owner, _), descent in descents.items() if owner == fit])
+            for fit in training.fits
         }
         seen = {fit: (summary.rating_counts > 0).tolist() for fit, summary in training.fits.items()}
         return LinearModel(self.loss, coefficients, seen)
 
+    def _begin(self, rating_weights: np.ndarray, width: int) -> Descent:
+        method = Newton if width <= self.max_newton_width else QuasiNewton
+        return method(self.loss, rating_weights / rating_weights.sum(), width, self.tolerance)
+
     def _samples(self, rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         keys, copies = rows["key"].to_numpy(), rows["copies"].to_numpy().astype(float)
         if self.bagging is None:
@@ -291,13 +168,16 @@ class LinearLearner:
     def _measure(self, batch: pa.RecordBatch, trials: Mapping[tuple[int, int], np.ndarray]) -> Statistics:
         widths = {fit: trial.shape[1] for (fit, _), trial in trials.items()}
         for fit, rows in runs(batch, "fit"):
-            if fit not in widths:
-                continue
-            all_rows, ratings = _design(rows["dense"], rows["flags"], widths[fit]), rows["rating"].to_numpy()
-            for member, weights in self._samples(rows):
-                if (fit, member) in trials:
-                    drawn = np.flatnonzero(weights)
-                    design, weight = all_rows[drawn], weights[drawn]
-                    losses, slopes, curvature = self.loss.derivatives(trials[fit, member] @ design.T, ratings[drawn])
-                    sums = (losses @ weight, (slopes * weight) @ design, _weighted_grams(design, curvature * weight))
-                    yield (fit, member), np.concatenate(sums, axis=None)
+            if fit in widths:
+                design, ratings = _Design(rows["dense"], rows["flags"], widths[fit]), rows["rating"].to_numpy()
+                for member, weights in self._samples(rows):
+                    if (fit, member) in trials:
+                        yield (fit, member), self._sums(design, ratings, weights, trials[fit, member])
+
+    def _sums(self, design: _Design, ratings: np.ndarray, weights: np.ndarray, trial: np.ndarray) -> np.ndarray:
+        losses, slopes, curvature = self.loss.derivatives(design.values(trial), ratings)
+        if trial.shape[1] <= self.max_newton_width:
+            hessian = design.grams(curvature * weights)
+        else:
+            hessian = design.column_sums(curvature[np.equal(*self.loss.pairs)] * weights, power=2)
+        return np.concatenate([losses @ weights, design.column_sums(slopes * weights), hessian], axis=None)

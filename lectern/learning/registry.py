@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable
 from lectern.learning.boosting import GradientBoosting
 from lectern.learning.forest import RandomForest
 from lectern.learning.gradient_trees import TreeLimits
-from lectern.learning.linear import Bagging, Cumulative, LinearLearner, Softmax, SquaredError, SquaredHinge
+from lectern.learning.linear import Bagging, LinearLearner
+from lectern.learning.losses import Cumulative, Softmax, SquaredError, SquaredHinge
 from lectern.learning.stacking import Stacking
 from lectern.learning.training import Learner
 

@@ -17,8 +17,8 @@ _BUCKET_ROWS = 1_000_000
 def halves(training: TrainingSet) -> TrainingSet:
     """Cut each fit into two halves with equal shares of each rating; fit ``f`` becomes fits ``2f`` and ``2f + 1``.
 
-    Rows are hashed into buckets of bounded size. Within a bucket they are lined up by rating and dealt out in turn, copy
-    by copy.
+    Rows are hashed into buckets of bounded size. Within a bucket they are lined up by rating and dealt out in turn,
+    copy by copy.
     """
     buckets = -(-max(summary.distinct_rows for summary in training.fits.values()) // _BUCKET_ROWS)
     line = Window.partitionBy("fit", F.pmod("key", F.lit(buckets))).orderBy("rating", "key")

@@ -27,6 +27,11 @@ class FitSummary:
     rating_counts: np.ndarray
     dense_count: int
 
+    @property
+    def rows(self) -> int:
+        """The number of rows with their copies."""
+        return int(self.rating_counts.sum())
+
 
 @dataclass(frozen=True)
 class TrainingSet:

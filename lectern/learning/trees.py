@@ -76,7 +76,8 @@ class Trees:
         joined = cls.stumps(offsets[-1])
         for part, offset in zip(parts, offsets):
             own = slice(offset, offset + len(part))
-            joined.feature[own], joined.threshold[own], joined.left[own] = part.feature, part.threshold, part.left + offset
+            joined.feature[own], joined.threshold[own] = part.feature, part.threshold
+            joined.left[own] = part.left + offset
         return joined, offsets[:-1]
 
     def __len__(self) -> int:

@@ -175,16 +175,22 @@ class Vocabulary:
 def term_rating_lift(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """For each term of a :func:`fit_vocabulary`, the mean rating of the documents with it and of those without."""
     uses = documents.select("prof_id", "rating", F.explode_outer("terms").alias("term"))
+    numbered = F.broadcast(vocabulary.select("term", "term_index"))
     present = (
-        uses.join(F.broadcast(vocabulary.select("term")), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count("*").alias("support"), F.count_distinct("prof_id").alias("professors"), F.sum("rating").alias("sum"))
+        uses.join(numbered, "term")
+        .groupBy("term_index", "prof_id")
+        .agg(F.count("*").alias("rows"), F.sum("rating").alias("sum"))
+        .groupBy("term_index")
+        .agg(F.sum("rows").alias("support"), F.count("*").alias("professors"), F.sum("sum").alias("sum"))
     )
     everything = documents.agg(F.struct(F.count("*").alias("rows"), F.sum("rating").alias("sum"))).scalar()
-    return present.select(
+    with_term = F.col("sum") / F.col("support")
+    without_term = F.try_divide(everything["sum"] - F.col("sum"), everything["rows"] - F.col("support"))
+    return present.join(numbered, "term_index").select(
         "term",
         "support",
         "professors",
-        (F.col("sum") / F.col("support")).alias("mean_when_present"),
-        F.try_divide(everything["sum"] - F.col("sum"), everything["rows"] - F.col("support")).alias("mean_when_absent"),
-    ).withColumn("rating_lift", F.col("mean_when_present") - F.col("mean_when_absent"))
+        with_term.alias("mean_when_present"),
+        without_term.alias("mean_when_absent"),
+        (with_term - without_term).alias("rating_lift"),
+    )

@@ -13,7 +13,7 @@ from lectern.functions import text
 from lectern.functions.numbers import parse_decimal
 from lectern.functions.ratings import TARGETS, per_target, rating_column, valid_rating, whole_rating
 from lectern.functions.tags import typed_tags
-from lectern.operators.tag_encoding import TagEncoder
+from lectern.operators.tag_encoding import with_tag_columns
 from lectern.session import spread
 from lectern.sources.tables import require_columns
 
@@ -48,7 +48,7 @@ def drop_noisy_comments(reviews: DataFrame, names: ColumnNames = DEFAULT_NAMES)
 
 def kept_tags(reviews: DataFrame, names: ColumnNames = DEFAULT_NAMES) -> DataFrame:
     """The ``tags`` of the rows that cleaning keeps, from which the tag columns are learned."""
-    return drop_noisy_comments(reviews, names).select(typed_tags(F.col(names.rating_tags)).alias("tags"))
+    return drop_noisy_comments(spread(reviews), names).select(typed_tags(F.col(names.rating_tags)).alias("tags"))
 
 
 def preprocess(reviews: DataFrame, names: ColumnNames = DEFAULT_NAMES) -> DataFrame:
@@ -93,9 +93,9 @@ def by_target(labelled: DataFrame, targets: Sequence[str] = TARGETS) -> DataFram
     return labelled.select("*", F.inline(F.filter(pairs, lambda pair: pair["rating"].isNotNull()))).drop(*targets)
 
 
-def model_ready(reviews: DataFrame, encoder: TagEncoder, targets: Sequence[str] = TARGETS) -> DataFrame:
-    """One row per review and target that it can be used for."""
-    encoded = with_labels(reviews, targets).withColumn("tag_columns", encoder.set_columns(F.col("tags")))
+def model_ready(reviews: DataFrame, tag_owners: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+    """One row per review and target that it can be used for, with the tag columns that it sets."""
+    encoded = with_tag_columns(with_labels(reviews, targets), tag_owners)
     columns = ["target_col", "review_id", "prof_id", "rating", "comment_clean", "labeled", "tag_columns"]
     return by_target(encoded, targets).select(*columns)
 

@@ -52,9 +52,13 @@ def lookup(
     return dealt.drop("_key", "_salts").join(copied.drop("_key", "_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+class TooManyRows(ValueError):
+    """A table that was to be collected is larger than allowed."""
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     """Collect a table that is small by nature, failing instead of exhausting memory if it is not."""
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
-        raise ValueError(f"There are more than {limit:,} {what}.")
+        raise TooManyRows(f"There are more than {limit:,} {what}.")
     return collected

@@ -49,18 +49,27 @@ def _f1(rating: int) -> Column:
 
 
 class Tally:
-    """The confusion counts of ``predictions`` per ``keys``, and the reports that follow from them."""
+    """The confusion counts of ``predictions`` per ``keys``, and the reports that follow from them.
 
-    def __init__(self, predictions: DataFrame, keys: Sequence[str] = CONFIGURATION) -> None:
+    A row counts once, or as often as ``weight`` says.
+    """
+
+    def __init__(
+        self, predictions: DataFrame, keys: Sequence[str] = CONFIGURATION, weight: Column | int = 1
+    ) -> None:
         self.keys = list(keys)
-        pair = F.when(is_usable(), F.col("true_rating") * 10 + F.col("predicted_rating"))
+
+        def rows_with(condition: Column) -> Column:
+            return F.sum(F.when(condition, weight).otherwise(0))
+
+        pair = F.col("pair")
         cells = (
-            predictions.select(*keys, pair.alias("pair"))
+            predictions.withColumn("pair", F.when(is_usable(), F.col("true_rating") * 10 + F.col("predicted_rating")))
             .groupBy(*keys)
             .agg(
-                F.count("pair").alias("scored_rows"),
-                F.count_if(F.isnull("pair")).alias("skipped_rows"),
-                *(F.count_if(F.col("pair") == t * 10 + p).alias(f"n_{t}_{p}") for t, p in product(RATINGS, RATINGS)),
+                rows_with(pair.isNotNull()).alias("scored_rows"),
+                rows_with(pair.isNull()).alias("skipped_rows"),
+                *(rows_with(pair == t * 10 + p).alias(f"n_{t}_{p}") for t, p in product(RATINGS, RATINGS)),
             )
         )
         self.counts = cells.select(

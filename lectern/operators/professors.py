@@ -31,7 +31,9 @@ def professor_scorecard(reviews: DataFrame, professors: DataFrame) -> DataFrame:
             F.max(posted_at(F.col("date_text"))).alias("last_posted_at"),
         )
     )
-    listed = professors.groupBy("prof_id").agg(F.max("num_ratings").alias("listed_ratings"), F.lit(True).alias("listed"))
+    listed = professors.groupBy("prof_id").agg(
+        F.max("num_ratings").alias("listed_ratings"), F.lit(True).alias("listed")
+    )
     status = F.when(F.isnull("review_rows"), "no_reviews").when(F.isnull("listed"), "unlisted").otherwise("both")
     return (
         collected.join(listed, "prof_id", "full")

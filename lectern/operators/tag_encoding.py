@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.tags import tag_column_name
-from lectern.operators.joins import collect_at_most
+from lectern.operators.joins import TooManyRows, collect_at_most, lookup
 from lectern.operators.ranking import with_global_rank
 from lectern.session import materialize
 from lectern.sources.tables import small_table
@@ -31,6 +31,11 @@ def _owners(spellings: DataFrame) -> DataFrame:
     return spellings.groupBy("column_name").agg(F.max("raw_tag").alias("owner"))
 
 
+def column_owners(tagged: DataFrame, prefix: str = "tag") -> DataFrame:
+    """Each ``column_name`` that the ``tags`` lists give rise to, with the spelling that is its ``owner``."""
+    return _owners(_spellings(tagged, prefix))
+
+
 def tag_vocabulary(tagged: DataFrame, prefix: str = "tag") -> DataFrame:
     """Every spelling in the ``tags`` lists with its row count, its column and the column's place.
 
@@ -58,7 +63,7 @@ class TagEncoder:
     @classmethod
     def fit(cls, tagged: DataFrame, prefix: str = "tag") -> TagEncoder:
         """Learn the columns from the ``tags`` lists."""
-        return cls.from_table(_owners(_spellings(tagged, prefix)))
+        return cls.from_table(column_owners(tagged, prefix))
 
     @classmethod
     def from_vocabulary(cls, vocabulary: DataFrame) -> TagEncoder:
@@ -97,6 +102,20 @@ class TagEncoder:
         return F.size(F.array_except(tags, _texts(self.owners)))
 
 
+def with_tag_columns(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """Add ``tag_columns``, the sorted names of those of the :func:`column_owners` that a row's ``tags`` set.
+
+    With too many columns for a :class:`TagEncoder`, the names are worked out per distinct tag list and joined on.
+    """
+    try:
+        return rows.withColumn("tag_columns", TagEncoder.from_table(owners).set_columns(F.col("tags")))
+    except TooManyRows:
+        members = materialize(rows.select("tags").distinct().withColumn("owner", F.explode_outer("tags")))
+        named = lookup(members, owners, ["owner"]).groupBy("tags")
+        columns = named.agg(F.sort_array(F.collect_set("column_name")).alias("tag_columns"))
+        return lookup(rows, materialize(columns), ["tags"])
+
+
 def tag_columns_of(table: DataFrame, prefix: str = "tag") -> list[str]:
     """The sorted one-hot columns of a cleaned table."""
     return sorted(name for name, kind in table.dtypes if name.startswith(f"{prefix}_") and kind == "int")

@@ -27,7 +27,7 @@ def _address(cursor: str) -> Column:
 
 
 def _follow_short(links: DataFrame) -> DataFrame:
-    """Mark the pages reached from the first page by stepping through a map of the walk's links."""
+    """The pages reached from the first page, by stepping through a map of the walk's links."""
     successors = F.col("successors")
 
     def step(path: Column, _: Column) -> Column:
@@ -45,7 +45,7 @@ def _follow_short(links: DataFrame) -> DataFrame:
 
 
 def _follow_long(links: DataFrame, longest: int) -> DataFrame:
-    """Mark the pages reached from the first page by pointer doubling.
+    """The pages reached from the first page, by pointer doubling.
 
     After ``n`` steps the first ``2 ** n`` pages of each chain are marked, and ``jump`` leads ``2 ** n`` pages ahead.
     """
@@ -59,10 +59,9 @@ def _follow_long(links: DataFrame, longest: int) -> DataFrame:
             .drop("landed")
         )
         # A page without a jump looks itself up, so that such pages do not pile up under a null key.
-        ahead = state.select("walk", F.col("page").alias("via"), "jump")
-        state = loop.replace(
-            marked.withColumn("via", F.coalesce("jump", "page")).drop("jump").join(ahead, ["walk", "via"], "left").drop("via")
-        )
+        halfway = marked.withColumn("via", F.coalesce("jump", "page")).drop("jump")
+        onward = state.select("walk", F.col("page").alias("via"), "jump")
+        state = loop.replace(halfway.join(onward, ["walk", "via"], "left").drop("via"))
     return state.where("reached").select(*links.columns)
 
 

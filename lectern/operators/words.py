@@ -42,7 +42,8 @@ def exact_sample(rows: DataFrame, size: int, total: int, seed: int) -> DataFrame
     if total <= size:
         return rows
     ceiling = (size + 12 * math.sqrt(size) + 72) / total
-    return rows.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < ceiling).orderBy("_draw").limit(size).drop("_draw")
+    contenders = rows.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < ceiling)
+    return contenders.orderBy("_draw").limit(size).drop("_draw")
 
 
 def sampled_top_words(

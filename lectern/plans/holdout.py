@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lectern.functions.ratings import TARGETS
 from lectern.learning.corpus import Corpus
 from lectern.learning.features import Features, Split, fit_features
-from lectern.learning.linear import LinearLearner, SquaredError
+from lectern.learning.linear import LinearLearner
+from lectern.learning.losses import SquaredError
 from lectern.learning.topics import DEFAULT_SETTINGS, TopicSettings, dominant_topic, topic_summary
 from lectern.learning.training import Learner, TrainingSet
 from lectern.operators import cleaning, splits
@@ -30,8 +31,8 @@ def holdout_features(
     settings: TopicSettings = DEFAULT_SETTINGS,
 ) -> Features:
     """The features of both sides for each topic count, fitted on the train side alone."""
-    is_test = corpus.is_test(target, test_share, settings.seed)
-    return fit_features(corpus.documents(target), corpus.tag_encoder, {HOLDOUT: Split(~is_test, topic_counts)}, settings)
+    split = Split(~corpus.is_test(target, test_share, settings.seed), topic_counts)
+    return fit_features(corpus.documents(target), corpus.tag_encoder, {HOLDOUT: split}, settings)
 
 
 def fold_features(
@@ -43,14 +44,15 @@ def fold_features(
 ) -> Features:
     """The features for each ``(number of folds, fold)`` and its topic counts, fitted on the other folds alone.
 
-    ``professors`` is a condition that selects whose documents are divided. A row's fold among ``n`` is in ``fold_of_n``.
+    The condition ``professors`` selects whose documents are divided. A row's fold among ``n`` is in ``fold_of_n``.
     """
     chosen = F.lit(True) if professors is None else professors
     columns = {f"fold_of_{folds}": folds for folds, _ in topic_counts}
     assigned = splits.assign_folds(corpus.professor_sizes(target).where(chosen), columns).drop("row_count")
     documents = lookup(corpus.documents(target).where(chosen), materialize(assigned), ["prof_id"], "inner")
     held_out = {
-        (folds, fold): Split(F.col(f"fold_of_{folds}") != fold, counts) for (folds, fold), counts in topic_counts.items()
+        (folds, fold): Split(F.col(f"fold_of_{folds}") != fold, counts)
+        for (folds, fold), counts in topic_counts.items()
     }
     return fit_features(documents, corpus.tag_encoder, held_out, settings)
 
@@ -70,7 +72,8 @@ def predict_held_out(features: Features, training: TrainingSet, learner: Learner
 def train_topic_summary(features: Features, fit: int) -> DataFrame:
     """The topics of one fit, described by the train rows that they dominate."""
     rows = features.rows.where(F.col("is_train") & (F.col("fit") == fit))
-    return topic_summary(rows.withColumn("dominant_topic", dominant_topic(F.col("dense"))), features.models[fit].topic_model)
+    dominated = rows.withColumn("dominant_topic", dominant_topic(F.col("dense")))
+    return topic_summary(dominated, features.models[fit].topic_model)
 
 
 def tag_effects(reviews: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:

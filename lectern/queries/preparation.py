@@ -21,7 +21,8 @@ def review_preprocess(
     """The reviews without placeholder and HTML-escaped comments, with cleaned text and expanded tags."""
     reviews = read_as_stored(spark, data, "reviews")
     cleaned = preparation.publish_cleaned(reviews, output or new_folder(spark, "cleaned"), names)
-    return cleaned.select("review_id", "prof_id", names.no_numbers, names.clean, names.tags, names.labeled, "tag_columns")
+    added = [names.no_numbers, names.clean, names.tags, names.labeled, "tag_columns"]
+    return cleaned.select("review_id", "prof_id", *added)
 
 
 def model_ready_reviews(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -42,7 +43,7 @@ def tag_vocabulary(spark: SparkSession, data: str, output: str | None = None) ->
 
 def tag_one_hot(spark: SparkSession, data: str) -> DataFrame:
     """The tags of the exported reviews as 0/1 flags over the columns learned from the stored reviews."""
-    encoder, tags = TagEncoder.fit(kept_tags(spread(read_table(spark, data, "reviews")))), F.col("tags")
+    encoder, tags = TagEncoder.fit(kept_tags(read_table(spark, data, "reviews"))), F.col("tags")
     records = ok_records(spread(read_table(spark, data, "review_csv")))
     return records.withColumn("tags", typed_tags(F.col("rating_tags"))).select(
         "line_id",

@@ -1,7 +1,7 @@
 """What the exact queries return, stated independently in DuckDB SQL. The tests compare the two.
 
-``NAME.sql`` states the query ``NAME`` over views named like the input tables. A first line ``-- uses: a, b`` makes other
-statements, or the building blocks in ``parts``, available under their names.
+``NAME.sql`` states the query ``NAME`` over views named like the input tables. A first line ``-- uses: a, b`` makes
+other statements, or the building blocks in ``parts``, available under their names.
 """
 
 from __future__ import annotations

@@ -118,7 +118,7 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as bundle:
                 for source in sorted(package.rglob("*.py")):
                     bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-            path = f"{scratch_folder(spark, 'package')}/lectern-workers.zip"
+            path = f"{scratch_folder(spark, 'package')}/lectern-{uuid.uuid4().hex}.zip"
             files.write_bytes(spark, path, archive.getvalue())
             context.addPyFile(files.qualified(spark, path))
         _shipped_to.add(context.applicationId)

@@ -35,7 +35,7 @@ def open_table(spark: SparkSession, path: str, table: str) -> DataFrame:
 def open_reviews(spark: SparkSession, path: str, max_rows: int | None = None) -> DataFrame:
     """Read reviews, leaving out malformed CSV records.
 
-    For a trial run, ``max_rows`` keeps the first records of CSV files, or the lowest ids of a table, which has no order.
+    For a trial run, ``max_rows`` keeps the first records of CSV files, or the lowest ids of a Parquet table.
     """
     path = locate(spark, path, "reviews")
     if not is_csv(spark, path):

@@ -95,13 +95,10 @@ def good_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("failure").isNull())
 
 
-def _edges(parsed: DataFrame) -> DataFrame:
-    return parsed.select("*", F.posexplode("nodes").alias("place", "node")).withColumn("edge_no", F.col("place") + 1)
-
-
 def _records(parsed: DataFrame, fields: dict[str, str], **special: Column) -> DataFrame:
     columns = [special.get(name, F.col("node")[field]).alias(name) for name, field in fields.items()]
-    return _edges(parsed).where(F.col("node.legacyId").isNotNull()).select("fetched_at", "fetch_id", "edge_no", *columns)
+    edges = parsed.select("*", F.posexplode("nodes").alias("place", "node")).where(F.col("node.legacyId").isNotNull())
+    return edges.select("fetched_at", "fetch_id", (F.col("place") + 1).alias("edge_no"), *columns)
 
 
 def review_records(parsed: DataFrame) -> DataFrame:

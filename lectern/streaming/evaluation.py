@@ -1,60 +1,79 @@
-"""Running model scores, where a newer row replaces what an earlier one contributed."""
+"""Running model scores, where a newer row replaces what an earlier one contributed.
 
-from __future__ import annotations
+A streaming aggregation cannot take back what it has added. So these jobs store the row that currently counts for each
+key, and derive their summaries from that table batch by batch.
+"""
 
-from collections.abc import Callable, Sequence
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lectern.operators import fold_scores, metrics
-from lectern.operators.joins import lookup
+from lectern.operators import fold_scores
+from lectern.operators.fold_scores import RUN
+from lectern.operators.metrics import CONFIGURATION, Tally, is_usable
 from lectern.operators.ranking import first_per_group
-from lectern.sources.incremental import UpsertTable
+from lectern.sources.incremental import SnapshotTable, UpsertTable
 from lectern.streaming.runtime import StreamJob
 
+_REVIEW = (*CONFIGURATION, "review_id")
+_CONFUSION_CELL = (*CONFIGURATION, "true_rating", "predicted_rating")
+_GRID_CELL = (*RUN, "fold", "k", "model")
 
-def _summarize_winners(
-    rows: DataFrame,
-    group: Sequence[str],
-    item: Sequence[str],
-    order: Sequence[Column],
-    summarize: Callable[[DataFrame], DataFrame],
-    output: str,
-) -> StreamJob:
-    """Keep the first row by ``order`` of each item of each group, and a summary of every group's kept rows.
 
-    A stream cannot take back what it has aggregated. So the winning rows are stored, and after each batch only the
-    groups that it touched are summarized again.
-    """
-    spark, keys = rows.sparkSession, [*group, *item]
+def _latest_predictions(rows: DataFrame) -> DataFrame:
+    return first_per_group(rows, _REVIEW, [F.desc("scored_at"), F.desc("predicted_rating"), F.desc("true_rating")])
 
-    def winning(candidates: DataFrame) -> DataFrame:
-        return first_per_group(candidates, keys, order)
 
-    winners = UpsertTable(spark, f"{output}/winners", rows.schema, keys, winning)
-    summaries = UpsertTable(spark, f"{output}/table", summarize(winners.read()).schema, group)
+def _summed_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_CONFUSION_CELL).agg(F.sum("reviews").alias("reviews"))
 
-    def store(batch: DataFrame, number: int) -> None:
-        touched = winners.upsert(winning(batch), number).select(*group).distinct()
-        summaries.upsert(summarize(winners.read(lambda stored: lookup(stored, touched, group, "left_semi"))), number)
 
-    return StreamJob(rows, output, "append", store, summaries.read)
+def _count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    return _summed_counts(after.withColumn("reviews", F.lit(1)).unionByName(before.withColumn("reviews", F.lit(-1))))
+
+
+def _metrics(counts: DataFrame) -> DataFrame:
+    scores = Tally(counts, weight=F.col("reviews")).scores()
+    return scores.drop("skipped_rows").withColumnRenamed("scored_rows", "scored_reviews")
 
 
 def prediction_metrics(predictions: DataFrame, output: str) -> StreamJob:
-    """Accuracy, macro-F1 and error of each configuration, over the latest usable prediction for each review."""
+    """Accuracy, macro-F1 and error of each configuration, over the latest usable prediction for each review.
+
+    A batch looks up only its own reviews, and moves the stored confusion counts by what changed for them.
+    """
+    spark, usable = predictions.sparkSession, predictions.where(is_usable()).drop("prof_id")
+    latest = UpsertTable(spark, f"{output}/latest", usable.schema, _REVIEW, _latest_predictions)
+    counts = UpsertTable(
+        spark, f"{output}/counts", _count_changes(usable, usable).schema, _CONFUSION_CELL, _summed_counts
+    )
+    metrics = SnapshotTable(spark, f"{output}/table", _metrics(counts.read()).schema)
 
-    def summarize(latest: DataFrame) -> DataFrame:
-        return metrics.Tally(latest).scores().drop("skipped_rows").withColumnRenamed("scored_rows", "scored_reviews")
+    def store(batch: DataFrame, number: int) -> None:
+        arrived = latest.upsert(_latest_predictions(batch), number)
+        before = latest.read(only=arrived.select(*_REVIEW), before=number)
+        counts.upsert(_count_changes(before, _latest_predictions(before.unionByName(arrived))), number)
+        metrics.publish(_metrics(counts.read()))
+
+    return StreamJob(usable, output, "append", store, metrics.read)
 
-    order = [F.desc("scored_at"), F.desc("predicted_rating"), F.desc("true_rating")]
-    usable = predictions.where(metrics.is_usable()).drop("prof_id")
-    return _summarize_winners(usable, metrics.CONFIGURATION, ["review_id"], order, summarize, output)
+
+def _latest_scores(rows: DataFrame) -> DataFrame:
+    return first_per_group(rows, _GRID_CELL, [F.desc("logged_at"), F.desc("accuracy"), F.desc("macro_f1"), "mae"])
 
 
 def leaderboard(logged: DataFrame, output: str) -> StreamJob:
-    """Each running search's best finished configuration, over the latest complete scores of each cell."""
-    order = [F.desc("logged_at"), F.desc("accuracy"), F.desc("macro_f1"), F.asc("mae")]
-    scored = logged.where(fold_scores.is_scored())
-    return _summarize_winners(scored, fold_scores.RUN, ["fold", "k", "model"], order, fold_scores.leaderboard, output)
+    """Each running search's best finished configuration, over the latest complete scores of each cell.
+
+    A run has few cells, so those that a batch touches are simply ranked again.
+    """
+    spark, scored = logged.sparkSession, logged.where(fold_scores.is_scored())
+    cells = UpsertTable(spark, f"{output}/latest", scored.schema, _GRID_CELL, _latest_scores)
+    leaders = UpsertTable(spark, f"{output}/table", fold_scores.leaderboard(cells.read()).schema, RUN)
+
+    def store(batch: DataFrame, number: int) -> None:
+        touched = cells.upsert(_latest_scores(batch), number).select(*RUN).distinct()
+        leaders.upsert(fold_scores.leaderboard(cells.read(only=touched)), number)
+
+    return StreamJob(scored, output, "append", store, leaders.read)

@@ -83,7 +83,10 @@ def review_cleaning(records: DataFrame, output: str, target: str = "clarity") ->
 
 def fetch_health(review_pages: DataFrame, professor_pages: DataFrame, output: str) -> StreamJob:
     """Count the good and the failed requests of both crawls per hour. A late row corrects its own hour."""
-    crawls = {"reviews": pages.parse_review_pages(review_pages), "professors": pages.parse_professor_pages(professor_pages)}
+    crawls = {
+        "reviews": pages.parse_review_pages(review_pages),
+        "professors": pages.parse_professor_pages(professor_pages),
+    }
     reviews, professors = (
         parsed.select(F.lit(name).alias("crawl"), "fetched_at", "failure") for name, parsed in crawls.items()
     )

@@ -16,6 +16,7 @@ from lectern.functions.dates import posted_at
 from lectern.functions.ratings import TARGETS, mean_valid_ratings, rating_column
 from lectern.functions.sharing import pinned
 from lectern.functions.tags import display_tags
+from lectern.sources.incremental import SnapshotTable
 from lectern.sources.tables import REVIEW_COLUMNS
 from lectern.streaming.runtime import StreamJob, upserting
 
@@ -27,7 +28,10 @@ def professor_ratings(reviews: DataFrame, output: str) -> StreamJob:
     """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256).substr(1, 32))
     facts = reviews.where(F.col("prof_id").isNotNull()).select(
-        digest.alias("digest"), "prof_id", *map(rating_column, TARGETS), posted_at(F.col("date_text")).alias("posted_at")
+        digest.alias("digest"),
+        "prof_id",
+        *map(rating_column, TARGETS),
+        posted_at(F.col("date_text")).alias("posted_at"),
     )
     professors = (
         _distinct_per_batch(facts)
@@ -54,13 +58,14 @@ def _distinct_per_batch(rows: DataFrame) -> DataFrame:
 
 
 def tag_ratings(reviews: DataFrame, output: str) -> StreamJob:
-    """The uses and mean ratings of every tag; the stored table is current after each batch."""
+    """The uses and mean ratings of every tag, published anew after each batch."""
     tags = (
         reviews.withColumn("tag", F.explode(display_tags(F.col("rating_tags"))))
         .groupBy("tag")
         .agg(F.count("*").alias("tag_uses"), *(F.avg(rating_column(name)).alias(f"avg_{name}") for name in TARGETS))
     )
-    return upserting(tags, ["tag"], output)
+    table = SnapshotTable(reviews.sparkSession, f"{output}/table", tags.schema)
+    return StreamJob(tags, output, "complete", lambda current, _: table.publish(current), table.read)
 
 
 def rating_windows(reviews: DataFrame, output: str) -> StreamJob:

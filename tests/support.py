@@ -65,7 +65,8 @@ def _flat_rows(table: pa.Table) -> list[list]:
     ]
 
     def order(row: list) -> tuple:
-        return repr([part for part in row if not isinstance(part, float)]), [part for part in row if isinstance(part, float)]
+        exact = [part for part in row if not isinstance(part, float)]
+        return repr(exact), [part for part in row if isinstance(part, float)]
 
     return sorted(rows, key=order)
 

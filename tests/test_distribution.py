@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lectern.operators import splits, walks, words
+from lectern.operators import splits, tag_encoding, walks, words
 from lectern.operators.joins import collect_at_most, lookup
 from lectern.operators.ranking import first_per_group, with_global_rank
+from lectern.queries.preparation import model_ready_reviews
 from lectern.sources.pages import parse_review_pages
 from lectern.sources.tables import read_table
 from tests.support import assert_same_rows, fetch, frame, page_body, stated_result
@@ -50,6 +51,11 @@ def test_a_table_that_should_be_small_is_not_collected_if_it_is_not(spark):
         collect_at_most(spark.range(4), 3, "things")
 
 
+def test_tag_columns_are_joined_on_when_there_are_too_many_to_collect(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(tag_encoding, "MAX_TAG_COLUMNS", 2)
+    assert_same_rows(model_ready_reviews(spark, awkward_data), stated_result("model_ready_reviews", awkward_data))
+
+
 @pytest.mark.parametrize("short_walk_pages", [0, 2])
 def test_pointer_doubling_finds_the_same_endings(spark, awkward_data, short_walk_pages):
     parsed = parse_review_pages(read_table(spark, awkward_data, "review_pages"))

@@ -33,7 +33,8 @@ def test_review_collection_quarantines_with_reasons_and_round_trips(spark, tmp_p
     collected = collection.collect_reviews(frame(spark, "review_pages", captured), listed, str(tmp_path))
     assert collected.select("fetch_id", "edge_no", "review_id", "comment_text").collect() == [(5, 2, 5, 'a,"b" 🔥')]
     assert_same_rows(collection.read_collected(spark, str(tmp_path), "reviews"), collected.drop("fetch_id", "edge_no"))
-    assert sorted(read_published(spark, str(tmp_path), "quarantine").select("fetch_id", "edge_no", "reason").collect()) == [
+    quarantine = read_published(spark, str(tmp_path), "quarantine")
+    assert sorted(quarantine.select("fetch_id", "edge_no", "reason").collect()) == [
         (1, None, "connection_failure"),
         (2, None, "throttled"),
         (3, None, "http_error"),
@@ -77,12 +78,14 @@ def test_cleaning_takes_any_column_names_and_the_last_spelling_owns_a_tag(spark,
     table = read_published(spark, str(tmp_path), "reviews")
     assert table.columns == ["body", "marks", "x", "y", "z", "l", "has_tough_grader", "has_unknown"]
     assert sorted(table.select("y", *tag_columns_of(table, "has")).collect()) == [("a", 1, 0), ("b", 0, 1)]
-    assert TagEncoder.from_vocabulary(read_published(spark, str(tmp_path), "tag_vocabulary")).owners == ("tough grader", "!")
+    vocabulary = read_published(spark, str(tmp_path), "tag_vocabulary")
+    assert TagEncoder.from_vocabulary(vocabulary).owners == ("tough grader", "!")
 
 
 def test_without_any_tag_there_are_no_flags(spark):
     encoder, tags = TagEncoder.fit(kept_tags(frame(spark, "reviews", [{"review_id": 1}]))), F.lit(["new", "new"])
-    assert spark.range(1).select(encoder.flags(tags), encoder.set_columns(tags), encoder.ignored(tags)).first() == ([], [], 1)
+    encoded = spark.range(1).select(encoder.flags(tags), encoder.set_columns(tags), encoder.ignored(tags))
+    assert encoded.first() == ([], [], 1)
 
 
 def test_modelling_data_accepts_ratings_as_text_and_reports_its_size(spark, tmp_path):
@@ -176,7 +179,8 @@ def test_length_quantiles_are_within_their_rank_error(spark, data, periods):
     for period, percent, size, length in quantiles:
         lengths = periods[period].word_count
         assert size == len(lengths) and (lengths == length).any()
-        assert (lengths < length).sum() - 1 - size / 1000 <= size * percent / 100 <= (lengths <= length).sum() + 1 + size / 1000
+        slack = 1 + size / 1000
+        assert (lengths < length).sum() - slack <= size * percent / 100 <= (lengths <= length).sum() + slack
 
 
 def test_frequent_terms_miss_none_and_undercount_little(spark, data):

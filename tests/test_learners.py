@@ -112,6 +112,12 @@ def test_the_support_vector_classifier_reaches_a_zero_gradient(sample, training)
         assert np.linalg.norm(gradient) < 1e-3
 
 
+@pytest.mark.parametrize("name", ["multinomial_logreg", "ordinal_logistic", "linear_svc", "ridge_regression_round"])
+def test_wide_models_reach_the_same_optimum_without_a_hessian(spark, sample, training, name):
+    exact, wide = (replace(LEARNERS[name], max_newton_width=width).fit(training) for width in (100, 0))
+    assert answers(wide, sample.rows(spark))[0] == pytest.approx(answers(exact, sample.rows(spark))[0], abs=1e-4)
+
+
 def test_a_linear_model_survives_saving(spark, sample, training, tmp_path):
     model = LEARNERS["ordinal_logistic"].fit(training)
     model.save(spark, f"{tmp_path}/model.json")
@@ -128,29 +134,39 @@ def test_bootstrap_weights_have_the_mean_and_variance_of_draws_with_replacement(
     assert np.array_equal(uniform_draws(keys, 1)[::-1], uniform_draws(keys[::-1].copy(), 1))
 
 
+def plain_leaves(codes, slopes, curvatures, copies, limits):
+    """The leaves of a tree that tries every split on the rows themselves and always splits the best leaf."""
+
+    def worth(rows):
+        return slopes[rows].sum() ** 2 / (curvatures[rows].sum() + limits.leaf_penalty)
+
+    def splits(rows):
+        for column in codes.T:
+            for threshold in np.unique(column[rows]):
+                left, right = rows & (column <= threshold), rows & (column > threshold)
+                if min(copies[left].sum(), copies[right].sum()) >= limits.min_leaf_rows:
+                    yield worth(left) + worth(right) - worth(rows), left, right
+
+    leaves, depths = [np.ones(len(codes), bool)], [0]
+    while len(leaves) != limits.max_leaves:
+        shallow = [place for place, depth in enumerate(depths) if depth < limits.max_depth]
+        options = [(*split, place) for place in shallow for split in splits(leaves[place]) if split[0] > 1e-7]
+        if not options:
+            break
+        _, left, right, place = max(options, key=lambda option: option[0])
+        leaves[place : place + 1], depths[place : place + 1] = [left, right], [depths[place] + 1] * 2
+    return leaves
+
+
 def plain_boosting(codes, truth, copies, settings):
-    """Margins of a booster that tries every split on the rows themselves and always splits the best leaf."""
-    limits = settings.limits
+    """The margins of a booster made of such trees."""
     margins = np.full(len(truth), np.log(copies[truth].sum() / copies[~truth].sum()))
     for _ in range(settings.iterations):
         probabilities = 1 / (1 + np.exp(-margins))
         slopes, curvatures = (probabilities - truth) * copies, probabilities * (1 - probabilities) * copies
-        leaves = [(np.ones(len(truth), bool), 0)]
-        while len(leaves) != limits.max_leaves:
-            splits = []
-            for place, (rows, depth) in enumerate(leaves):
-                for column in codes.T if depth < limits.max_depth else []:
-                    for threshold in np.unique(column[rows])[:-1]:
-                        parts = rows & (column <= threshold), rows & (column > threshold), rows
-                        if all(copies[part].sum() >= limits.min_leaf_rows for part in parts):
-                            worth = [slopes[part].sum() ** 2 / (curvatures[part].sum() + limits.leaf_penalty) for part in parts]
-                            splits.append((worth[0] + worth[1] - worth[2], place, [(part, depth + 1) for part in parts[:2]]))
-            gain, place, children = max(splits, key=lambda split: split[0], default=(0, None, None))
-            if gain <= 1e-7:
-                break
-            leaves[place : place + 1] = children
-        for rows, _ in leaves:
-            margins[rows] -= settings.learning_rate * slopes[rows].sum() / (curvatures[rows].sum() + limits.leaf_penalty)
+        for rows in plain_leaves(codes, slopes, curvatures, copies, settings.limits):
+            step = slopes[rows].sum() / (curvatures[rows].sum() + settings.limits.leaf_penalty)
+            margins[rows] -= settings.learning_rate * step
     return margins
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from lectern.session import materialize, shared_folder
 from lectern.sources import exports, files, inputs
-from lectern.sources.incremental import AppendTable, UpsertTable
+from lectern.sources.incremental import AppendTable, SnapshotTable, UpsertTable
 from lectern.sources.pages import REVIEW_FIELDS
 from lectern.sources.published import current, publishing, read_published
 from tests.support import assert_same_rows, frame
@@ -64,24 +64,34 @@ def test_repeated_and_half_written_parts_do_not_count(spark, tmp_path):
     assert (table.names(), table.read().count()) == (["first"], 2)
 
 
-def test_upserts_survive_snapshots_and_replayed_batches(spark, tmp_path):
+def test_upserts_survive_compaction_and_replayed_batches(spark, tmp_path):
     schema, expected = "key int, value int", {}
 
     def open_table():
-        return UpsertTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], snapshot_every=2)
+        return UpsertTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], compact_every=2)
 
     table = open_table()
-    for batch in range(8):
+    for batch in range(10):
         changes = {batch % 3: batch, 10 + batch: batch}
         rows = frame(spark, schema, ({"key": key, "value": value} for key, value in changes.items()))
         assert dict(table.upsert(rows, batch).collect()) == changes
-        if batch == 2:
+        if batch == 3:
             inherited, table = set(tmp_path.glob("0*")), open_table()
             table.upsert(rows, batch)
+        assert dict(table.read(before=batch).collect()) == expected
         expected |= changes
         assert sorted(table.read().collect()) == sorted(expected.items())
     assert inherited <= set(tmp_path.glob("0*"))
-    assert not list(tmp_path.glob("*03-changes*"))
+    assert not list(tmp_path.glob("*04-changes*"))
+
+
+def test_snapshots_of_an_earlier_run_are_left_alone(spark, tmp_path):
+    for _ in range(2):
+        table = SnapshotTable(spark, str(tmp_path), spark.range(0).schema, keep=1)
+        for size in (1, 2):
+            table.publish(spark.range(size))
+            assert table.read().count() == size
+    assert files.children(spark, str(tmp_path)) == ["v000002", "v000004"]
 
 
 def test_exports_round_trip_exactly(spark, tmp_path):
@@ -129,7 +139,8 @@ def test_files_without_quoted_line_breaks_can_be_read_as_plain_lines(spark, csv_
 
 
 def test_a_trial_run_takes_the_first_good_records(spark, csv_folder):
-    assert sorted(row.review_id for row in inputs.open_reviews(spark, str(csv_folder), max_rows=3).collect()) == [1, 2, 3]
+    reviews = inputs.open_reviews(spark, str(csv_folder), max_rows=3)
+    assert sorted(row.review_id for row in reviews.collect()) == [1, 2, 3]
 
 
 @pytest.mark.parametrize("column", ["clarityRating", "difficultyRating"])
