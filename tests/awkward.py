@@ -18,14 +18,63 @@ PHRASES = [
     "clear lectures", "the exams were hard", "kind and fair", "I'll pass", "zzz", "Café oﬃce hours", "room 101b",
     "٣ quizzes", "tab\there", 'she said "no", twice', "two\nlines", "back\\slash", "Q&A;", "wide\u2003gap", "🔥🔥",
 ]
-COMMENTS = [None, "", " ", "No Comments", "\xa0no comments\t", "no comments!", "a &amp; b", "&#39;", "123", "aa bb", "N/A"]
-TAGS = ["Kind", "kind", " KIND\t", "Strict  marking", "Strict marking", "3rd-year", "you'll see", "★", "推荐", "", "-Funny"]
+COMMENTS = [
+    None,
+    "",
+    " ",
+    "No Comments",
+    "\xa0no comments\t",
+    "no comments!",
+    "a &amp; b",
+    "&#39;",
+    "123",
+    "aa bb",
+    "N/A",
+]
+TAGS = [
+    "Kind",
+    "kind",
+    " KIND\t",
+    "Strict  marking",
+    "Strict marking",
+    "3rd-year",
+    "you'll see",
+    "★",
+    "推荐",
+    "",
+    "-Funny",
+]
 RATINGS = [1.0, 2.0, 3.0, 4.0, 5.0] * 4 + [None, 0.5, 4.5, 5.5, -1.0, 0.0]
 DATES = [
-    None, "", "2018-05-06", "2019-02-30 10:00:00 +0000 UTC", "2019-03-10 02:30:00 +0000 UTC", "2019-12-31 23:30:00 -0800",
-    "2020-01-06 00:00:00 +0000 UTC", "2020-01-06 05:29:59 +0530 UTC", "2020-12-01 00:00:00 +0000", "2021-01-01 00:00:00 -0800 PST",
+    None,
+    "",
+    "2018-05-06",
+    "2019-02-30 10:00:00 +0000 UTC",
+    "2019-03-10 02:30:00 +0000 UTC",
+    "2019-12-31 23:30:00 -0800",
+    "2020-01-06 00:00:00 +0000 UTC",
+    "2020-01-06 05:29:59 +0530 UTC",
+    "2020-12-01 00:00:00 +0000",
+    "2021-01-01 00:00:00 -0800 PST",
+]
+NUMBERS = [
+    "0.5",
+    "0.5",
+    "0.25",
+    " 0.75 ",
+    "5e-1",
+    "+.5",
+    "1.",
+    None,
+    "",
+    "nan",
+    "inf",
+    "1e999",
+    "0,5",
+    "51%",
+    "1d",
+    "0x1p2",
 ]
-NUMBERS = ["0.5", "0.5", "0.25", " 0.75 ", "5e-1", "+.5", "1.", None, "", "nan", "inf", "1e999", "0,5", "51%", "1d", "0x1p2"]
 
 
 class _Tables:
@@ -78,8 +127,19 @@ class _Tables:
         pages, cursors = [], [None, None, "", "a", "b", "c"]
         for fetch_id in range(240):
             nodes = [self.pick([make_node()] * 8 + [None, {}]) for _ in range(self._random.randint(0, 4))]
-            body = page_body(nodes, self.pick(cursors), self.pick([True] * 4 + [False]), crawl, resultCount=self.pick([None, 3, 90]))
-            broken = [None, "", body[:-1], body[:40], body + " x", '{"data":{"node":null}}', '{"errors":[]}', f"[{body}]"]
+            body = page_body(
+                nodes, self.pick(cursors), self.pick([True] * 4 + [False]), crawl, resultCount=self.pick([None, 3, 90])
+            )
+            broken = [
+                None,
+                "",
+                body[:-1],
+                body[:40],
+                body + " x",
+                '{"data":{"node":null}}',
+                '{"errors":[]}',
+                f"[{body}]",
+            ]
             walk = self.pick([1, self._random.randint(2, 45), self._random.randint(2, 45)])
             request = {"walk_id": walk, "prof_id": walk, "school_id": walk % 4, "request_cursor": self.pick(cursors)}
             answer = {"fetched_at": self._time(), "http_status": self.pick([200] * 12 + [None, 429, 500])}
@@ -93,7 +153,10 @@ class _Tables:
         return self._with_copies(self._professor, 60)
 
     def schools(self):
-        return [{"school_id": n, "school_code": name[0], "school_name": name} for n, name in {1: "North", 2: "South", 9: "Far"}.items()]
+        return [
+            {"school_id": n, "school_code": name[0], "school_name": name}
+            for n, name in {1: "North", 2: "South", 9: "Far"}.items()
+        ]
 
     def review_pages(self):
         def node() -> dict:
@@ -111,12 +174,16 @@ class _Tables:
 
     def review_csv(self):
         def line() -> str:
-            record, review = io.StringIO(), self._review() | self.pick([{}] * 5 + [{"clarity_rating": self.pick(NUMBERS)}])
+            record, review = io.StringIO(), self._review() | self.pick(
+                [{}] * 5 + [{"clarity_rating": self.pick(NUMBERS)}]
+            )
             review |= self.pick([{}] * 9 + [{"prof_id": self.pick([" 7 ", "-7", "7.0", "9" * 19])}])
             quoting = self.pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             csv.writer(record, quoting=quoting).writerow(review[name] for name in REVIEW_FIELDS)
             text = record.getvalue().removesuffix("\r\n")
-            return self.pick([text] * 20 + ["", " ", ",", text + ",", text[:12], 'a"b', '"a"b', ",".join(REVIEW_FIELDS.values())])
+            return self.pick(
+                [text] * 20 + ["", " ", ",", text + ",", text[:12], 'a"b', '"a"b', ",".join(REVIEW_FIELDS.values())]
+            )
 
         return [{"line_id": 900 - n, "file_name": f"{n % 2}.csv", "line_text": line()} for n in range(800)]
 
@@ -125,16 +192,36 @@ class _Tables:
         return [{"word": word, "list_name": name} for word, name in listed]
 
     def saved_topics(self):
-        terms = ["clear", "clear lectures", "exams hard", "kind", "fair", "cafe", "office hours", "pass", "lines", "gap", "unused"]
+        terms = [
+            "clear",
+            "clear lectures",
+            "exams hard",
+            "kind",
+            "fair",
+            "cafe",
+            "office hours",
+            "pass",
+            "lines",
+            "gap",
+            "unused",
+        ]
         return [
-            {"term": term, "idf": 1 + self._random.random(), "weights": self._random.choices([0, 0, 0.1, 0.1, 0.7], k=8)}
+            {
+                "term": term,
+                "idf": 1 + self._random.random(),
+                "weights": self._random.choices([0, 0, 0.1, 0.1, 0.7], k=8),
+            }
             for term in terms
         ]
 
     def fold_scores(self):
         def cell() -> dict:
             scores = {name: self.pick([0.1, 0.2, 0.3] * 4 + [None]) for name in ("accuracy", "macro_f1", "mae")}
-            place = {"fold": self._random.randint(1, 6), "k": self.pick([3, 4, 5]), "model": self.pick(list(MODELS)[:2])}
+            place = {
+                "fold": self._random.randint(1, 6),
+                "k": self.pick([3, 4, 5]),
+                "model": self.pick(list(MODELS)[:2]),
+            }
             return self._run() | place | scores | {"logged_at": self._time()}
 
         return self._with_copies(cell, 500)
@@ -156,7 +243,11 @@ class _Tables:
         def answer() -> dict:
             ratings = {name: self.pick([1, 2, 2, 3, 5, 5, 0, 6, None]) for name in ("true_rating", "predicted_rating")}
             review = {"review_id": self._random.randint(1, 30), "prof_id": self.pick([None, self._professor_id()])}
-            return self._run() | {"model": "linear_svc", "k": self.pick([3] * 40 + [5]), "scored_at": self._time()} | review | ratings
+            return self._run() | {
+                "model": "linear_svc",
+                "k": self.pick([3] * 40 + [5]),
+                "scored_at": self._time(),
+            } | review | ratings
 
         return self._with_copies(answer, 400)
 
@@ -164,7 +255,12 @@ class _Tables:
         values = [0.0, 0.25, 0.5, 0.5, 0.9, 1.0, 2.5, 3.5, 5.5, -0.5, 1e300] * 2 + [None]
         families = ["regressor", "classifier", "ordinal", "Ordinal"]
         return [
-            {"score_id": n, "review_id": n % 7, "model_family": self.pick(families), "scores": self._some(values, 5) if n % 30 else None}
+            {
+                "score_id": n,
+                "review_id": n % 7,
+                "model_family": self.pick(families),
+                "scores": self._some(values, 5) if n % 30 else None,
+            }
             for n in range(900)
         ]
 

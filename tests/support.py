@@ -41,7 +41,9 @@ def page_body(nodes: list, end_cursor: str | None = None, has_next: bool | None
     """The JSON of a made-up response that lists the nodes."""
     paging = {"hasNextPage": end_cursor is not None if has_next is None else has_next, "endCursor": end_cursor}
     listing = {"edges": [{"node": node} for node in nodes], "pageInfo": paging, **more}
-    return json.dumps({"data": {"node": {"ratings": listing}} if crawl == "reviews" else {"newSearch": {"teachers": listing}}})
+    return json.dumps(
+        {"data": {"node": {"ratings": listing}} if crawl == "reviews" else {"newSearch": {"teachers": listing}}}
+    )
 
 
 def fetch(fetch_id: int, body: str | None, **fields) -> dict:

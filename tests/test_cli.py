@@ -34,9 +34,12 @@ def test_from_pages_to_an_analysed_model(spark, run, tmp_path):
     assert read_published(spark, f"{tmp_path}/typed", "reviews").count() == collected > 0
 
     modelling = "--target clarity --reviews reviews --max-rows 1500 --min-docs 30 --seed 7 --test-share 0.3"
-    run(f"select-model {modelling} --models ridge_regression_round --topic-counts 2 --folds 2 --test-row --output search")
+    grid = "--models ridge_regression_round --topic-counts 2 --folds 2"
+    run(f"select-model {modelling} {grid} --test-row --output search")
     run(f"analyse {modelling} --results search --output analysis")
-    tested, diagnosed = (read_published(spark, f"{tmp_path}/analysis", name).first() for name in ("test_rows", "diagnosis"))
+    tested, diagnosed = (
+        read_published(spark, f"{tmp_path}/analysis", name).first() for name in ("test_rows", "diagnosis")
+    )
     assert diagnosed.test_mae == pytest.approx(tested.mae)
 
 
@@ -48,7 +51,10 @@ def test_from_pages_to_an_analysed_model(spark, run, tmp_path):
         ("split --reviews @reviews --max-rows 200", "clarity/test"),
         ("report --reviews @reviews --max-rows 200 --stop-words @stop_words", "sampled_top_words"),
         ("merge-reviews --reviews @reviews --review-pages @review_pages", "reviews"),
-        ("merge-professors --professors @professors --professor-pages @professor_pages --schools @schools", "professors"),
+        (
+            "merge-professors --professors @professors --professor-pages @professor_pages --schools @schools",
+            "professors",
+        ),
     ],
 )
 def test_commands_publish_their_tables(spark, run, tmp_path, line, table):

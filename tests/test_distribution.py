@@ -70,7 +70,9 @@ def test_long_chains_end_complete_looping_or_stopped(spark, short_walk_pages):
         cursors = [None, *map(str, range(1, length)), last_cursor]
         for request, end in [*zip(cursors, cursors[1:]), ("stray", "5")]:
             pages.append(fetch(len(pages), page_body([{}, None], end), walk_id=walk, request_cursor=request))
-    endings = walks.resume_points(parse_review_pages(frame(spark, "review_pages", pages)), ["walk_id"], short_walk_pages)
+    endings = walks.resume_points(
+        parse_review_pages(frame(spark, "review_pages", pages)), ["walk_id"], short_walk_pages
+    )
     assert sorted(map(tuple, endings.collect())) == [
         (0, "complete", None, 64, 128, 1),
         (1, "loop", None, 65, 130, 1),
@@ -79,7 +81,9 @@ def test_long_chains_end_complete_looping_or_stopped(spark, short_walk_pages):
 
 
 def sizes_frame(spark, sizes):
-    return frame(spark, "prof_id bigint, row_count bigint", ({"prof_id": n, "row_count": size} for n, size in enumerate(sizes)))
+    return frame(
+        spark, "prof_id bigint, row_count bigint", ({"prof_id": n, "row_count": size} for n, size in enumerate(sizes))
+    )
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -101,7 +105,9 @@ def test_more_folds_than_professors_are_refused(spark):
         splits.assign_folds(sizes_frame(spark, [3, 2, 1, 1]), {"fold": 5})
 
 
-@pytest.mark.parametrize(("professors", "share", "expected"), [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (70_001, 0.2, 14_001)])
+@pytest.mark.parametrize(
+    ("professors", "share", "expected"), [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (100, 0.07, 7), (70_001, 0.2, 14_001)]
+)
 def test_the_test_side_has_exactly_its_share_of_professors(spark, professors, share, expected):
     ids = spark.range(professors).toDF("prof_id")
     assert ids.where(splits.holdout_rule(ids, share)).count() == expected

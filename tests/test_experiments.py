@@ -83,13 +83,18 @@ def test_saved_features_reproduce_the_returned_ones(spark, awkward_data, tmp_pat
     saved = FeatureModel.load(spark, f"{current(spark, str(tmp_path))}/clarity")
     applied = saved.transform(Corpus(*inputs(spark, awkward_data), ["clarity"]).documents("clarity"))
     vector = F.concat("dense", saved.tag_encoder.flags(F.col("tags"))).alias("features")
-    assert_same_rows(applied.select("review_id", vector), returned.where("target_col = 'clarity'").select("review_id", "features"))
+    assert_same_rows(
+        applied.select("review_id", vector), returned.where("target_col = 'clarity'").select("review_id", "features")
+    )
 
 
 def test_the_test_side_never_affects_the_fit(spark, tiny_data):
     reviews, stop_words = inputs(spark, tiny_data)
     is_test = Corpus(reviews, stop_words, ["clarity"]).is_test("clarity") & F.col("comment_text").rlike("[a-z]{9}")
-    changes = {"comment_text": F.concat("comment_text", F.lit(" brand new words")), "clarity_rating": 6 - F.col("clarity_rating")}
+    changes = {
+        "comment_text": F.concat("comment_text", F.lit(" brand new words")),
+        "clarity_rating": 6 - F.col("clarity_rating"),
+    }
     altered = reviews.withColumns({name: F.when(is_test, new).otherwise(F.col(name)) for name, new in changes.items()})
 
     def train_answers(table):
@@ -167,7 +172,10 @@ def test_the_analysis_rebuilds_what_the_search_tested(spark, tiny_data, searched
     assert best[0][-3:] == pytest.approx((tested.accuracy, tested.macro_f1, tested.mae))
     counts = np.array([row.predicted_counts for row in best])
     assert counts.trace() / counts.sum() == pytest.approx(tested.accuracy)
-    sizes = {name: read_published(spark, str(tmp_path), name).count() for name in ("leaders", "confusion", "precision_recall")}
+    sizes = {
+        name: read_published(spark, str(tmp_path), name).count()
+        for name in ("leaders", "confusion", "precision_recall")
+    }
     assert sizes == {"leaders": 3, "confusion": 75, "precision_recall": 24}
 
     with pytest.raises(KeyError, match="perceptron"):
@@ -178,7 +186,9 @@ def test_the_analysis_rebuilds_what_the_search_tested(spark, tiny_data, searched
 
 def test_the_workflow_skips_finished_stages_after_a_stop(spark, awkward_data, tmp_path, monkeypatch):
     captured = [read_table(spark, awkward_data, name) for name in ("professor_pages", "schools", "review_pages")]
-    searches = [SearchConfig(target, ("ridge_regression_round",), Grid(2, (2,))) for target in ("clarity", "difficulty")]
+    searches = [
+        SearchConfig(target, ("ridge_regression_round",), Grid(2, (2,))) for target in ("clarity", "difficulty")
+    ]
 
     def stop_halfway(_pages, _professors, output):
         spark.range(3).write.csv(f"{output}/v000001/reviews")

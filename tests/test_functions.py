@@ -14,7 +14,14 @@ from tests.support import apply
 
 CASES = {
     text.is_placeholder: {" No Comments\xa0": True, "NO COMMENTS\n": True, "no comments!": False, None: False},
-    text.has_html_entity: {"a &amp; b": True, "&#39;": True, "&#x2F;": True, "&#X2F;": False, "&x;": False, None: False},
+    text.has_html_entity: {
+        "a &amp; b": True,
+        "&#39;": True,
+        "&#x2F;": True,
+        "&#X2F;": False,
+        "&x;": False,
+        None: False,
+    },
     text.without_digits: {"abc123def 45": "abc def", "٣ x ８": "x", "x²": "x²", None: ""},
     text.without_repeated_character_words: {"zzz aa ab Aa éé ___ I'll": "ab Aa I'", "aa-aa": "-", "z" * 50_000: ""},
     text.sanitize: {"a\x01\x85b\n c ": "a b c", None: ""},
@@ -24,7 +31,13 @@ CASES = {
     tags.display_tags: {"you'll  SEE-- --3rd-year": ["You'Ll See", "3Rd-Year"], "中a ßx": ["中A Ssx"], None: []},
     tags.tag_count: {"a--a--\xa0--": 2, None: 0},
     numbers.parse_decimal: {" +4.5e0 ": 4.5, ".5": 0.5, "4,5": None, "1d": None, "NaN": None, "1e999": None, "٣": None},
-    numbers.parse_id: {" 007 ": 7, "9223372036854775807": 2**63 - 1, "9223372036854775808": None, "-1": None, "1.0": None},
+    numbers.parse_id: {
+        " 007 ": 7,
+        "9223372036854775807": 2**63 - 1,
+        "9223372036854775808": None,
+        "-1": None,
+        "1.0": None,
+    },
     numbers.parse_positive_int: {"5.0": 5, "5.5": None, "0": None, "2147483648": None},
     node_id: {"742": "VGVhY2hlci03NDI="},
     dates.posted_at: {

@@ -73,7 +73,9 @@ def test_merging_the_same_pages_again_changes_no_values(spark, awkward_data, tmp
 
 def test_cleaning_takes_any_column_names_and_the_last_spelling_owns_a_tag(spark, tmp_path):
     rows = [{"body": "a1", "marks": "Tough Grader--tough grader"}, {"body": "b", "marks": "Tough Grader--!"}]
-    names = ColumnNames(comment="body", rating_tags="marks", no_numbers="x", clean="y", tags="z", labeled="l", tag_prefix="has")
+    names = ColumnNames(
+        comment="body", rating_tags="marks", no_numbers="x", clean="y", tags="z", labeled="l", tag_prefix="has"
+    )
     preparation.publish_cleaned(frame(spark, "body string, marks string", rows), str(tmp_path), names)
     table = read_published(spark, str(tmp_path), "reviews")
     assert table.columns == ["body", "marks", "x", "y", "z", "l", "has_tough_grader", "has_unknown"]
@@ -91,10 +93,15 @@ def test_without_any_tag_there_are_no_flags(spark):
 def test_modelling_data_accepts_ratings_as_text_and_reports_its_size(spark, tmp_path):
     schema = "review_id bigint, prof_id bigint, comment_text string, rating_tags string, clarity_rating string"
     stated = ["4.5", " 1 ", "five", "5.1", None]
-    reviews = frame(spark, schema, ({"prof_id": 1, "comment_text": "ok", "rating_tags": "a", "clarity_rating": s} for s in stated))
+    reviews = frame(
+        spark, schema, ({"prof_id": 1, "comment_text": "ok", "rating_tags": "a", "clarity_rating": s} for s in stated)
+    )
     ready = preparation.publish_model_ready(reviews, str(tmp_path), ["clarity"])
     assert sorted(row.rating for row in ready.collect()) == [1, 4]
-    assert files.read_json(spark, f"{current(spark, str(tmp_path))}/report.json") == {"rows": {"clarity": 2}, "tag_columns": 1}
+    assert files.read_json(spark, f"{current(spark, str(tmp_path))}/report.json") == {
+        "rows": {"clarity": 2},
+        "tag_columns": 1,
+    }
     with pytest.raises(KeyError, match="difficulty_rating"):
         preparation.publish_model_ready(reviews, str(tmp_path))
 
@@ -132,7 +139,9 @@ def test_result_files_have_only_their_own_columns_and_a_folder_per_target(spark,
 
 
 def test_summary_files_may_lack_columns(spark, tmp_path):
-    (tmp_path / "summary.csv").write_text("k,model,mean_accuracy\n3,linear_svc,0.4\n5.0,linear_svc,5e-1\nauto,linear_svc,0.9\n")
+    (tmp_path / "summary.csv").write_text(
+        "k,model,mean_accuracy\n3,linear_svc,0.4\n5.0,linear_svc,5e-1\nauto,linear_svc,0.9\n"
+    )
     results = result_files.read_saved_summary(spark, str(tmp_path), "clarity")
     leaders = dict(saved_results.metric_leaders(results).select("selection_label", "k").collect())
     assert leaders == {"Best by Accuracy": 5, "Best by Macro-F1": 5, "Best by MAE": 5}
@@ -163,7 +172,9 @@ def test_distinct_estimates_are_close(spark, data, periods):
     estimates = QUERIES["approx_distinct_profile"](spark, data).collect()
     assert {row.period: row.review_rows for row in estimates} == {period: len(rows) for period, rows in periods.items()}
     for row in estimates:
-        assert list(row[2:]) == pytest.approx(periods[row.period][["review_id", "prof_id", "class_name"]].nunique().tolist(), rel=0.05)
+        assert list(row[2:]) == pytest.approx(
+            periods[row.period][["review_id", "prof_id", "class_name"]].nunique().tolist(), rel=0.05
+        )
 
 
 def test_distinct_estimates_ignore_repeats_and_partitioning(spark):
@@ -196,6 +207,7 @@ def test_frequent_terms_miss_none_and_undercount_little(spark, data):
 def test_sampled_words_are_exact_for_a_small_table_and_proportional_for_a_sample(spark, data):
     exact = {row["word"]: row["occurrences"] for row in stated_result("top_words", data).to_pylist()}
     assert dict(QUERIES["sampled_top_words"](spark, data).select("word", "sample_count").collect()) == exact
-    reviews, ignored = read_table(spark, data, "reviews"), words.stop_word_set(read_table(spark, data, "stop_words"), "english")
+    reviews = read_table(spark, data, "reviews")
+    ignored = words.stop_word_set(read_table(spark, data, "stop_words"), "english")
     for row in words.sampled_top_words(reviews, ignored, size=5000, limit=5).collect():
         assert row.sample_count == pytest.approx(exact[row.word] * row.sample_rows / reviews.count(), rel=0.1)

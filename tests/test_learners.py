@@ -74,11 +74,19 @@ def training(spark, sample):
 
 
 def spark_ml_probabilities(spark, sample, labels, family):
-    rows = ({"x": x.tolist(), "label": y, "copies": c} for x, y, c in zip(sample.features, labels.astype(float), sample.copies))
+    rows = (
+        {"x": x.tolist(), "label": y, "copies": c}
+        for x, y, c in zip(sample.features, labels.astype(float), sample.copies)
+    )
     table = frame(spark, "x array<double>, label double, copies bigint", rows).coalesce(1)
     table = table.withColumn("features", array_to_vector("x"))
     estimator = LogisticRegression(
-        family=family, regParam=1 / sample.copies.sum(), standardization=False, weightCol="copies", tol=1e-10, maxIter=300
+        family=family,
+        regParam=1 / sample.copies.sum(),
+        standardization=False,
+        weightCol="copies",
+        tol=1e-10,
+        maxIter=300,
     )
     return np.array([row.probability.toArray() for row in estimator.fit(table).transform(table).collect()])
 
@@ -92,13 +100,17 @@ def test_multinomial_regression_equals_spark_ml(spark, sample, training):
 def test_ordinal_regression_equals_spark_ml(spark, sample, training):
     scores, _ = answers(LEARNERS["ordinal_logistic"].fit(training), sample.rows(spark))
     for threshold, above in enumerate(scores.T, start=1):
-        assert above == pytest.approx(spark_ml_probabilities(spark, sample, sample.ratings > threshold, "binomial")[:, 1], abs=1e-4)
+        assert above == pytest.approx(
+            spark_ml_probabilities(spark, sample, sample.ratings > threshold, "binomial")[:, 1], abs=1e-4
+        )
 
 
 def test_ridge_equals_the_closed_form(spark, sample, training):
     design = sample.design()
     penalty = np.diag([0] + [1] * sample.features.shape[1])
-    solution = np.linalg.solve((design.T * sample.copies) @ design + penalty, (design.T * sample.copies) @ sample.ratings)
+    solution = np.linalg.solve(
+        (design.T * sample.copies) @ design + penalty, (design.T * sample.copies) @ sample.ratings
+    )
     scores, predicted = answers(LEARNERS["ridge_regression_round"].fit(training), sample.rows(spark))
     assert scores[:, 0] == pytest.approx(design @ solution, abs=1e-9)
     assert np.array_equal(predicted, np.clip(np.rint(scores[:, 0]), 1, 5))
@@ -180,14 +192,18 @@ def plain_boosting(codes, truth, copies, settings):
 )
 def test_boosting_equals_an_exhaustive_search(spark, sample, training, learner):
     codes = np.ceil(np.sqrt(sample.features) * (BINS - 1))
-    margins = np.array([plain_boosting(codes, sample.ratings == rating, sample.copies, learner) for rating in range(1, 6)])
+    margins = np.array(
+        [plain_boosting(codes, sample.ratings == rating, sample.copies, learner) for rating in range(1, 6)]
+    )
     expected = 1 / (1 + np.exp(-margins.T))
     scores, _ = answers(learner.fit(training), sample.rows(spark))
     assert scores == pytest.approx(expected / expected.sum(axis=1, keepdims=True), abs=1e-9)
 
 
 def test_boosting_over_many_blocks_grows_the_same_trees(spark, sample):
-    rows = sample.rows(spark).unionByName(Sample(300, seed=5, topics=2, fit=3).rows(spark).withColumn("n", F.col("n") + 1000))
+    rows = sample.rows(spark).unionByName(
+        Sample(300, seed=5, topics=2, fit=3).rows(spark).withColumn("n", F.col("n") + 1000)
+    )
     training = TrainingSet.merge_copies(rows, FLAGS)
     limits = TreeLimits(max_depth=4, max_leaves=9, min_leaf_rows=5)
     learner = GradientBoosting(
@@ -216,7 +232,11 @@ def test_a_forest_grown_in_regions_keeps_them_small_and_predicts_as_well(spark):
 
 def test_a_forest_weighs_all_ratings_the_same(spark):
     counts = {1: 9000, 2: 1000}
-    rows = frame(spark, SCHEMA, ({"fit": 0, "n": r, "rating": r, "copies": c, "dense": [0.0], "flags": []} for r, c in counts.items()))
+    rows = frame(
+        spark,
+        SCHEMA,
+        ({"fit": 0, "n": r, "rating": r, "copies": c, "dense": [0.0], "flags": []} for r, c in counts.items()),
+    )
     model = RandomForest(trees=20).fit(TrainingSet.merge_copies(rows.withColumn("key", F.xxhash64("n")), 0))
     assert answers(model, rows)[0][0] == pytest.approx([0.5, 0.5, 0, 0, 0], abs=0.01)
 
@@ -240,7 +260,8 @@ def test_models_learn_and_do_not_depend_on_other_fits_or_row_order(spark, sample
 
 @pytest.mark.parametrize("name", MODELS)
 def test_ratings_that_never_occur_are_never_predicted(spark, name):
-    rows = Sample(60, seed=6, ratings=(2, 3)).rows(spark).unionByName(Sample(3, seed=7, fit=1, ratings=(4, 4)).rows(spark))
+    two_ratings, one_rating = Sample(60, seed=6, ratings=(2, 3)), Sample(3, seed=7, fit=1, ratings=(4, 4))
+    rows = two_ratings.rows(spark).unionByName(one_rating.rows(spark))
     scored = LEARNERS[name].fit(TrainingSet.merge_copies(rows, FLAGS)).transform(rows).collect()
     assert np.isfinite([row.scores for row in scored]).all()
     assert {row.predicted for row in scored if row.fit == 1} == {4}

@@ -95,8 +95,22 @@ def test_snapshots_of_an_earlier_run_are_left_alone(spark, tmp_path):
 
 
 def test_exports_round_trip_exactly(spark, tmp_path):
-    texts = [None, "", " padded ", 'a "quote", a comma', "line\nbreak\r\nand\rmore", "back\\slash\\", "é中🔥", "NA", '"', "#1"]
-    rows = [{"review_id": n, "clarity_rating": n / 3, "class_name": text, "rating_tags": text} for n, text in enumerate(texts)]
+    texts = [
+        None,
+        "",
+        " padded ",
+        'a "quote", a comma',
+        "line\nbreak\r\nand\rmore",
+        "back\\slash\\",
+        "é中🔥",
+        "NA",
+        '"',
+        "#1",
+    ]
+    rows = [
+        {"review_id": n, "clarity_rating": n / 3, "class_name": text, "rating_tags": text}
+        for n, text in enumerate(texts)
+    ]
     reviews = frame(spark, "reviews", rows)
     exports.write_export(reviews, "reviews", f"{tmp_path}/reviews")
     assert_same_rows(exports.read_export(spark, "reviews", f"{tmp_path}/reviews"), reviews)
@@ -113,7 +127,14 @@ def test_a_hand_over_that_breaks_the_schema_is_refused(spark, tmp_path, content)
 def csv_folder(tmp_path) -> Path:
     folder = tmp_path / "exports"
     folder.mkdir()
-    first = [HEADER, '5,A,"two\nlines",,1,1,,7', '3,B,"broke off, here', "4,C,plain,,2,2,,7", '2,D,"a, b",,2,3,,7', "1,E"]
+    first = [
+        HEADER,
+        '5,A,"two\nlines",,1,1,,7',
+        '3,B,"broke off, here',
+        "4,C,plain,,2,2,,7",
+        '2,D,"a, b",,2,3,,7',
+        "1,E",
+    ]
     (folder / "a.csv").write_bytes("\n".join(first).encode())
     (folder / "b.csv").write_bytes(f"{HEADER}\r\nNA,N/A,too many,,1,4,,7,x\r\nfive,null,last,,1,5,,7\r\n".encode())
     return folder
@@ -145,6 +166,8 @@ def test_a_trial_run_takes_the_first_good_records(spark, csv_folder):
 
 @pytest.mark.parametrize("column", ["clarityRating", "difficultyRating"])
 def test_a_header_without_a_rating_column_is_named(spark, column):
-    records = frame(spark, "review_csv", [{"line_id": 1, "file_name": "a.csv", "line_text": HEADER.replace(f"{column},", "")}])
+    records = frame(
+        spark, "review_csv", [{"line_id": 1, "file_name": "a.csv", "line_text": HEADER.replace(f"{column},", "")}]
+    )
     with pytest.raises(KeyError, match=f"a.csv has no column {column}"):
         exports.check_headers(records)

@@ -106,7 +106,9 @@ def test_the_fit_converges_to_a_good_factorization(spark, data, matrix, tmp_path
     assert error - best_mixes(mixes.T, matrix.T / 100)[1].sum() * 100**2 / total < 1e-4
     assert 1 - error > 0.95 * explained_by_rank(matrix)[5]
 
-    history = [row.relative_error for row in read_published(spark, str(tmp_path), "history_5").orderBy("iteration").collect()]
+    history = [
+        row.relative_error for row in read_published(spark, str(tmp_path), "history_5").orderBy("iteration").collect()
+    ]
     assert history == sorted(history, reverse=True)
     assert TopicModel.from_table(read_published(spark, str(tmp_path), "topics_5")).topics == pytest.approx(topics)
 
@@ -135,7 +137,9 @@ def test_saved_topics_are_applied_exactly(spark, request, tables):
 
     ratings = rows.groupby("dominant_topic").rating
     ranked = sorted(ratings.groups, key=lambda topic: (-ratings.mean()[topic], -ratings.size()[topic], topic))
-    heaviest = [", ".join(row.term for row in sorted(saved, key=lambda row: -row.weights[topic])[:8]) for topic in range(8)]
+    heaviest = [
+        ", ".join(row.term for row in sorted(saved, key=lambda row: -row.weights[topic])[:8]) for topic in range(8)
+    ]
     assert text.topic_rating_summary(spark, folder).orderBy("topic_rank").collect() == [
         (topic, ratings.size()[topic], pytest.approx(ratings.mean()[topic]), heaviest[topic], rank)
         for rank, topic in enumerate(ranked, start=1)
