@@ -51,12 +51,22 @@ def _merge_partials(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
     return pa.Table.from_batches(list(_partial_rows(key[0].as_py() // FAN_IN, statistics)))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"batch": [pickle.dumps(batch)]}) for batch in batches)
+
+
+def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pickle.loads(value.as_buffer()) for values in packed for value in values["batch"])
+
+
 class Scanner:
     """Keeps rows cached for an iterative fit, which sums statistics over them again and again.
 
-    Use it as a context manager. Scanners of the same rows share Spark's cache, and the last one to close releases it.
+    The cache holds whole Arrow batches, so the rows are converted only once. Use it as a context manager. Scanners of
+    the same rows share the cache, and the last one to close releases it.
     """
 
+    _caches: ClassVar[dict[int, DataFrame]] = {}
     _users: ClassVar[Counter[int]] = Counter()
     _lock: ClassVar[threading.Lock] = threading.Lock()
 
@@ -65,7 +75,9 @@ class Scanner:
         ship_package(self._spark)
         self._partitions = rows.rdd.getNumPartitions()
         with self._lock:
-            self._rows = rows if self._users[self._plan] else rows.persist()
+            if not self._users[self._plan]:
+                self._caches[self._plan] = rows.mapInArrow(_pack, "batch binary").persist()
+            self._rows = self._caches[self._plan]
             self._users[self._plan] += 1
 
     def __enter__(self) -> Scanner:
@@ -80,7 +92,7 @@ class Scanner:
             self._users[self._plan] -= 1
             if not self._users[self._plan]:
                 del self._users[self._plan]
-                self._rows.unpersist()
+                self._caches.pop(self._plan).unpersist()
 
     def sum(
         self, measure: Callable[[pa.RecordBatch, Any], Statistics], parameters: Any, tasks: int | None = None
@@ -95,7 +107,7 @@ class Scanner:
         shared = context.broadcast(parameters)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            statistics = (statistic for batch in batches for statistic in measure(batch, shared.value))
+            statistics = (statistic for batch in _unpack(batches) for statistic in measure(batch, shared.value))
             return _partial_rows(TaskContext.get().partitionId() // FAN_IN, statistics)
 
         partials = self._rows.coalesce(tasks).mapInArrow(scan, _PARTIAL)
