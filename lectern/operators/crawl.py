@@ -72,3 +72,13 @@ def school_coverage(schools: DataFrame, parsed: DataFrame) -> DataFrame:
         .select("school_id", "school_code", *counts, "claimed_total")
         .withColumn("shortfall", F.col("claimed_total") - F.col("professors_found"))
     )
+
+
+def quarantine_summary(parsed: DataFrame, crawl: str) -> DataFrame:
+    """For each reason to set a page or an edge aside: how many were, and in how many fetches and walks."""
+    reasons = pages.quarantine(parsed).groupBy(F.lit(crawl).alias("crawl"), "reason")
+    return reasons.agg(
+        F.count("*").alias("rejected"),
+        F.count_distinct("fetch_id").alias("fetches"),
+        F.count_distinct("walk_id").alias("walks"),
+    )

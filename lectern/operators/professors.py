@@ -51,15 +51,23 @@ def school_department_ratings(reviews: DataFrame, professors: DataFrame) -> Data
         *(F.sum(rating).alias(f"{target}_sum") for target, rating in ratings.items()),
         *(F.count(rating).alias(f"{target}_count") for target, rating in ratings.items()),
     )
-    grain = F.when(F.grouping("school_name") == 1, "all").when(F.grouping("department") == 1, "school")
-    totals = (
+    sums = per_professor.columns[1:]
+    departments = (
         per_professor.join(main_listings(professors), "prof_id", "left")
-        .rollup("school_name", "department")
-        .agg(
-            grain.otherwise("department").alias("grain"),
-            F.sum("rows").alias("review_rows"),
-            F.count("prof_id").alias("professors"),
+        .groupBy("school_name", "department")
+        .agg(F.count("prof_id").alias("professors"), *(F.sum(name).alias(name) for name in sums))
+    )
+
+    def totals(grain: str, *keys: str) -> DataFrame:
+        groups = departments.groupBy(*keys).agg(
+            F.zeroifnull(F.sum("rows")).alias("review_rows"),
+            F.zeroifnull(F.sum("professors")).alias("professors"),
             *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"avg_{name}") for name in TARGETS),
         )
+        return groups.select(F.lit(grain).alias("grain"), "*")
+
+    return (
+        totals("department", "school_name", "department")
+        .unionByName(totals("school", "school_name"), allowMissingColumns=True)
+        .unionByName(totals("all"), allowMissingColumns=True)
     )
-    return totals.select("grain", *totals.drop("grain").columns)

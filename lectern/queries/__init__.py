@@ -1,5 +1,5 @@
 """The library's jobs with their standard settings, each a function of a session and a data folder.
 
-A data folder holds the tables of :mod:`lectern.sources.tables` as ``NAME.parquet``. A query that writes takes an
-``output`` path; without one it writes into a new folder inside ``spark.checkpoint.dir``.
+A data folder holds the tables of :mod:`lectern.sources.tables` as ``NAME.parquet``. A query that writes uses a new
+folder inside ``spark.checkpoint.dir`` unless it is given an ``output`` path.
 """

@@ -67,3 +67,10 @@ def school_crawl_coverage(spark: SparkSession, data: str) -> DataFrame:
     schools = read_table(spark, data, "schools")
     parsed = crawl.pages_of_schools(spread(read_table(spark, data, "professor_pages")), schools)
     return crawl.school_coverage(schools, materialize(parsed.drop("body")))
+
+
+def crawl_quarantine_summary(spark: SparkSession, data: str) -> DataFrame:
+    """Why pages and edges of both crawls are unusable, and how many fetches and walks each reason affects."""
+    reviews = pages.parse_review_pages(spread(read_table(spark, data, "review_pages")))
+    professors = pages.parse_professor_pages(spread(read_table(spark, data, "professor_pages")))
+    return crawl.quarantine_summary(reviews, "reviews").unionByName(crawl.quarantine_summary(professors, "professors"))

@@ -62,9 +62,11 @@ def group_holdout_split(
     return preparation.publish_holdout_split(reviews, output or new_folder(spark, "split"), test_share, seed)
 
 
-def holdout_split_sizes(spark: SparkSession, data: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+def holdout_split_sizes(
+    spark: SparkSession, data: str, output: str | None = None, test_share: float = 0.2, seed: int = 42
+) -> DataFrame:
     """The rows and professors on each side of the split, which show how far a large professor tilts it."""
-    output = new_folder(spark, "split")
+    output = output or new_folder(spark, "split")
     group_holdout_split(spark, data, output, test_share, seed)
     return read_published(spark, output, "sizes")
 
