@@ -25,7 +25,7 @@ from lectern.plans.results_analysis import analyse_results
 from lectern.plans.workflow import run_workflow
 from lectern.queries.catalog import QUERIES
 from lectern.session import build_session
-from lectern.sources import exports, files, inputs
+from lectern.sources import files, inputs
 from lectern.streaming import evaluation, ingest, ratings, scoring
 from lectern.streaming.runtime import watch_folder
 
@@ -49,7 +49,6 @@ OPTIONS = {
     "--professor-pages": {"required": True, "help": "captured search pages"},
     "--review-pages": {"required": True, "help": "captured review pages"},
     "--review-csv": {"required": True, "help": "a CSV file, a folder of them, or a Parquet table of records"},
-    "--single-line": {"action": "store_true", "help": "no field holds a line break, so large files can be split"},
     "--results": {"required": True, "help": "the output of select-model, a summary CSV, or a table of saved results"},
     "--stop-words": {"help": "a table of word and list_name (default: Spark's English list)"},
     "--output": {"required": True, "help": "the folder to publish under"},
@@ -148,14 +147,10 @@ def _collect_reviews(run: Invocation) -> DataFrame:
     return collection.collect_reviews(run.table("review_pages"), run.table("professors"), run.path("output"))
 
 
-@_command("load-exports", "--review-csv", "--single-line", "--output")
+@_command("load-exports", "--review-csv", "--output")
 def _load_exports(run: Invocation) -> DataFrame:
     """Load exported CSV files into a typed review table."""
-    if run.args.single_line:
-        records = exports.read_records(run.spark, run.path("review_csv"), multiline=False)
-    else:
-        records = run.table("review_csv")
-    return collection.load_exports(records, run.path("output"))
+    return collection.load_exports(run.table("review_csv"), run.path("output"))
 
 
 @_command("merge-professors", "--professors", "--professor-pages", "--schools", "--output")

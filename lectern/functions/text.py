@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Pattern pieces: white space, the characters of a word, and a decimal, hexadecimal or named HTML escape.
 SPACE = r"\p{IsWhite_Space}"
 WORD = r"\p{L}\p{N}_"
 HTML_ENTITY = r"&(?:#\p{Nd}+|#x[0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]+);"

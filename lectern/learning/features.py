@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.learning.topics import DEFAULT_SETTINGS, TopicModel, TopicSettings, fit_topic_models, topic_mix
+from lectern.learning.topics import DEFAULT_SETTINGS, TopicModel, TopicSettings, fit_topic_models, projections
 from lectern.learning.training import TrainingSet
 from lectern.operators.tag_encoding import TagEncoder
 from lectern.session import materialize
@@ -28,9 +28,12 @@ class FeatureModel:
 
     def transform(self, documents: DataFrame, fit: int = 0) -> DataFrame:
         """Add ``fit``, ``dense`` and ``flags`` to documents with ``terms`` and ``tags``. Works on streams too."""
-        encoded = self.topic_model.vocabulary.encode(documents).withColumn("fit", F.lit(fit))
-        dense = topic_mix(documents.sparkSession, {fit: self.topic_model})
-        return encoded.withColumns({"dense": dense, "flags": self.tag_encoder.indices(F.col("tags"))}).drop("term_ids")
+        return self.topic_model.transform(documents).select(
+            *documents.columns,
+            F.lit(fit).alias("fit"),
+            F.col("topic_mix").alias("dense"),
+            self.tag_encoder.indices(F.col("tags")).alias("flags"),
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the vocabulary with its topics, and the tag columns."""
@@ -58,17 +61,24 @@ class Split:
 class Features:
     """The features of every document under every fit, a fit being a split with one of its topic counts.
 
-    ``rows`` has the documents' columns, without their text, and ``fit``, ``is_train``, ``dense`` and ``flags``.
+    ``documents`` has one row per document, without its text but with ``flags``, and with ``views``: its ``fit``,
+    ``is_train`` and ``dense`` under each fit.
     """
 
-    rows: DataFrame
+    documents: DataFrame
     fits: Mapping[tuple[Hashable, int], int]
     models: Mapping[int, FeatureModel]
     flag_count: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """One row per document and fit."""
+        return self.documents.select("*", F.inline("views")).drop("views")
+
     def training_set(self) -> TrainingSet:
-        """The train rows of all fits."""
-        return TrainingSet.merge_copies(self.rows.where("is_train").withColumn("copies", F.lit(1)), self.flag_count)
+        """The train rows of all fits. Copies of a review are merged once, before they are multiplied by the fits."""
+        distinct = self.documents.groupBy("key", "rating", "flags", "views").agg(F.count("*").alias("copies"))
+        return TrainingSet.of_distinct(distinct.select("*", F.inline("views")).where("is_train"), self.flag_count)
 
     def held_out(self, fits: Collection[int]) -> DataFrame:
         """The rows that the given fits have not learned from."""
@@ -96,13 +106,16 @@ def fit_features(
     subsets = [(split.is_train, split.topic_counts) for split in splits.values()]
     fitted, encoded = fit_topic_models(keyed, subsets, settings)
 
-    topic_models = dict(enumerate(fitted.values()))
-    roles = F.posexplode(F.array(*(subsets[subset][0] for subset, _ in fitted))).alias("fit", "is_train")
-    rows = encoded.select("*", roles).sortWithinPartitions("fit")
+    views, start = [], 1
+    for fit, (subset, k) in enumerate(fitted):
+        is_train, dense = subsets[subset][0].alias("is_train"), F.slice("projected", start, k).alias("dense")
+        views.append(F.struct(F.lit(fit).alias("fit"), is_train, dense))
+        start += k + 1
+    projected = encoded.withColumn("projected", projections(documents.sparkSession, list(fitted.values())))
     names = list(splits)
     return Features(
-        rows=materialize(rows.withColumn("dense", topic_mix(documents.sparkSession, topic_models)).drop("term_ids")),
+        documents=materialize(projected.withColumn("views", F.array(*views)).drop("term_ids", "projected")),
         fits={(names[subset], k): fit for fit, (subset, k) in enumerate(fitted)},
-        models={fit: FeatureModel(model, tag_encoder) for fit, model in topic_models.items()},
+        models={fit: FeatureModel(model, tag_encoder) for fit, model in enumerate(fitted.values())},
         flag_count=len(tag_encoder.names),
     )

@@ -5,8 +5,8 @@ from __future__ import annotations
 import math
 import pickle
 import threading
-from collections import Counter
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from typing import Any, ClassVar
 
 import numpy as np
@@ -59,6 +59,14 @@ def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (pickle.loads(value.as_buffer()) for values in packed for value in values["batch"])
 
 
+@dataclass(eq=False)
+class _Cache:
+    source: DataFrame
+    batches: DataFrame
+    partitions: int
+    users: int = 0
+
+
 class Scanner:
     """Keeps rows cached for an iterative fit, which sums statistics over them again and again.
 
@@ -66,19 +74,18 @@ class Scanner:
     the same rows share the cache, and the last one to close releases it.
     """
 
-    _caches: ClassVar[dict[int, DataFrame]] = {}
-    _users: ClassVar[Counter[int]] = Counter()
+    _caches: ClassVar[list[_Cache]] = []
     _lock: ClassVar[threading.Lock] = threading.Lock()
 
     def __init__(self, rows: DataFrame) -> None:
-        self._spark, self._plan = rows.sparkSession, rows.semanticHash()
-        ship_package(self._spark)
-        self._partitions = rows.rdd.getNumPartitions()
+        ship_package(rows.sparkSession)
         with self._lock:
-            if not self._users[self._plan]:
-                self._caches[self._plan] = rows.mapInArrow(_pack, "batch binary").persist()
-            self._rows = self._caches[self._plan]
-            self._users[self._plan] += 1
+            cache = next((cache for cache in self._caches if cache.source.sameSemantics(rows)), None)
+            if cache is None:
+                cache = _Cache(rows, rows.mapInArrow(_pack, "batch binary").persist(), rows.rdd.getNumPartitions())
+                self._caches.append(cache)
+            cache.users += 1
+        self._cache = cache
 
     def __enter__(self) -> Scanner:
         return self
@@ -89,10 +96,10 @@ class Scanner:
     def close(self) -> None:
         """Stop using the cache."""
         with self._lock:
-            self._users[self._plan] -= 1
-            if not self._users[self._plan]:
-                del self._users[self._plan]
-                self._caches.pop(self._plan).unpersist()
+            self._cache.users -= 1
+            if not self._cache.users:
+                self._caches.remove(self._cache)
+                self._cache.batches.unpersist()
 
     def sum(
         self, measure: Callable[[pa.RecordBatch, Any], Statistics], parameters: Any, tasks: int | None = None
@@ -102,15 +109,15 @@ class Scanner:
         The size of the arrays must depend on the model only, not on the rows. Each task, by default one per core,
         reports one sum per key. More than ``FAN_IN`` reports are merged on the executors, level by level.
         """
-        context = self._spark.sparkContext
-        tasks = max(1, min(self._partitions, tasks or context.defaultParallelism))
+        context = self._cache.source.sparkSession.sparkContext
+        tasks = max(1, min(self._cache.partitions, tasks or context.defaultParallelism))
         shared = context.broadcast(parameters)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             statistics = (statistic for batch in _unpack(batches) for statistic in measure(batch, shared.value))
             return _partial_rows(TaskContext.get().partitionId() // FAN_IN, statistics)
 
-        partials = self._rows.coalesce(tasks).mapInArrow(scan, _PARTIAL)
+        partials = self._cache.batches.coalesce(tasks).mapInArrow(scan, _PARTIAL)
         if tasks > FAN_IN:
             while tasks > 1:
                 partials = partials.groupBy("slot", "name").applyInArrow(_merge_partials, _PARTIAL)

@@ -12,6 +12,7 @@ from lectern.learning.losses import Cumulative, Softmax, SquaredError, SquaredHi
 from lectern.learning.stacking import Stacking
 from lectern.learning.training import Learner
 
+# Each model with its standard settings, as a function of the seed.
 MODELS: dict[str, Callable[[int], Learner]] = {
     "multinomial_logreg": lambda seed: LinearLearner(Softmax()),
     "linear_svc": lambda seed: LinearLearner(SquaredHinge(), max_iterations=1000),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lectern.functions.ratings import best_position
 from lectern.learning.arrays import to_lists, to_matrix
 from lectern.learning.least_squares import nonnegative_least_squares, quick_least_squares
-from lectern.learning.passes import Scanner, Statistics, per_fit
+from lectern.learning.passes import Scanner, Statistics
 from lectern.learning.vocabulary import TfIdfRows, Vocabulary, VocabularyLimits, fit_vocabularies, load_terms
 from lectern.session import materialize
 from lectern.sources.tables import small_table
@@ -76,38 +76,32 @@ class TopicModel:
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Add each document's closest ``topic_mix``, its ``dominant_topic`` and the ``residual`` summed squares."""
-        k = len(self.topics)
-        encoded = self.vocabulary.encode(documents).withColumn("fit", F.lit(0))
-        projection = per_fit(documents.sparkSession, _mix_and_residual, _parameters({0: self}), ["term_ids"])
+        k, projected = len(self.topics), F.col("projected")
         return (
-            encoded.withColumn("projection", projection)
-            .withColumn("topic_mix", F.slice("projection", 1, k))
-            .select(
-                *documents.columns,
-                "topic_mix",
-                dominant_topic(F.col("topic_mix")).alias("dominant_topic"),
-                F.col("projection")[k].alias("residual"),
-            )
+            self.vocabulary.encode(documents)
+            .withColumn("projected", projections(documents.sparkSession, [self]))
+            .withColumn("topic_mix", F.slice(projected, 1, k))
+            .withColumns({"dominant_topic": dominant_topic(F.col("topic_mix")), "residual": projected[k]})
+            .drop("term_ids", "projected")
         )
 
 
-def _parameters(models: Mapping[int, TopicModel]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    return {fit: (model.vocabulary.idf, model.topics) for fit, model in models.items()}
-
-
-def _mix_and_residual(model: tuple[np.ndarray, np.ndarray], term_ids: pa.Array) -> pa.Array:
-    idf, topics = model
+def _project(term_ids: pa.Array, idf: np.ndarray, topics: np.ndarray) -> np.ndarray:
     rows, gram = TfIdfRows(term_ids, idf), topics @ topics.T
     products = rows.dot(topics)
     mixes = nonnegative_least_squares(gram, products)
     residuals = np.maximum(rows.is_unit - (mixes * (2 * products - gram @ mixes)).sum(axis=0), 0)
-    return to_lists(np.column_stack([mixes.T, residuals]))
+    return np.column_stack([mixes.T, residuals])
+
+
+def projections(spark: SparkSession, models: Sequence[TopicModel]) -> Column:
+    """One list of numbers per row: for each model in turn, the closest mix to ``term_ids`` and then its residual."""
+    shared = spark.sparkContext.broadcast([(model.vocabulary.idf, model.topics) for model in models])
 
+    def project(term_ids: pa.Array) -> pa.Array:
+        return to_lists(np.hstack([_project(term_ids, idf, topics) for idf, topics in shared.value]))
 
-def topic_mix(spark: SparkSession, models: Mapping[int, TopicModel]) -> Column:
-    """The mix of the row's ``term_ids`` under the model of its ``fit``."""
-    projection = per_fit(spark, _mix_and_residual, _parameters(models), ["term_ids"])
-    return F.slice(projection, 1, F.size(projection) - 1)
+    return F.arrow_udf(project, "array<double>")("term_ids")
 
 
 def dominant_topic(mix: Column) -> Column:

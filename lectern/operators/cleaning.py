@@ -18,6 +18,7 @@ from lectern.session import spread
 from lectern.sources.tables import require_columns
 
 KEPT = "kept"
+# What can become of a review, in the order in which the rules apply.
 OUTCOMES = (
     "no_comments", "html_entity", "missing_rating", "missing_professor", "blank_comment", "rating_out_of_range", KEPT,
 )

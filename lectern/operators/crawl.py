@@ -9,6 +9,7 @@ from lectern.operators.joins import lookup
 from lectern.operators.ranking import first_per_group
 from lectern.sources import pages
 
+# The reviews on one full page of the site.
 PAGE_SIZE = 20
 
 

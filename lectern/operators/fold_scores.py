@@ -29,6 +29,7 @@ class Grid:
         return list(product(range(1, self.folds + 1), dict.fromkeys(self.topic_counts)))
 
 
+# The standard search: the grid of every model, and the smaller one of the support vector classifier.
 FULL_GRID = Grid(folds=5, topic_counts=(3, 5, 8, 10))
 REDUCED_GRID = Grid(folds=2, topic_counts=(3, 5))
 REDUCED_GRID_MODEL = "linear_svc"

@@ -11,6 +11,7 @@ from lectern.session import materialize
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 2_000_000
+# Bounds the broadcast list of hot keys. Any further ones are joined unsalted, with the same result.
 HOT_KEYS = 100_000
 
 

@@ -10,6 +10,8 @@ FROM (
     FROM term_uses JOIN sides USING (prof_id)
     GROUP BY ALL
 )
-JOIN (SELECT fold, count(*) AS n FROM clarity_documents JOIN sides USING (prof_id) WHERE NOT held_out GROUP BY 1) USING (fold)
+JOIN (
+    SELECT fold, count(*) AS n FROM clarity_documents JOIN sides USING (prof_id) WHERE NOT held_out GROUP BY fold
+) USING (fold)
 WHERE doc_count BETWEEN 200 AND 0.6 * n
 QUALIFY row_number() OVER (PARTITION BY fold ORDER BY doc_count DESC, term) <= 200000

@@ -8,4 +8,6 @@ SELECT DISTINCT
     avg(valid_clarity) OVER twelve_months AS clarity_12m,
     avg(valid_difficulty) OVER twelve_months AS difficulty_12m
 FROM (SELECT *, date_trunc('month', posted_at)::DATE AS month_start FROM derived_reviews WHERE posted_at IS NOT NULL)
-WINDOW this_month AS (PARTITION BY month_start), twelve_months AS (ORDER BY month_start RANGE INTERVAL 11 MONTH PRECEDING)
+WINDOW
+    this_month AS (PARTITION BY month_start),
+    twelve_months AS (ORDER BY month_start RANGE INTERVAL 11 MONTH PRECEDING)

@@ -8,15 +8,16 @@ SELECT
     [word FOR word IN regexp_extract_all(folded, '[\pL\pN_]{3,}') IF NOT list_contains(ignored, word)] AS tokens,
     list_sort(list_distinct(
         tokens
-        || [concat_ws(' ', tokens[n], tokens[n + 1]) FOR n IN range(1, len(tokens))]
-        || [concat_ws(' ', tokens[n], tokens[n + 1], tokens[n + 2]) FOR n IN range(1, len(tokens) - 1)]
+        || [concat_ws(' ', run[1], run[2]) FOR run IN list_zip(tokens, tokens[2:], true)]
+        || [concat_ws(' ', run[1], run[2], run[3]) FOR run IN list_zip(tokens, tokens[2:], tokens[3:], true)]
     )) AS terms
 FROM (
     SELECT
         *,
         ARRAY(SELECT word FROM stop_words) AS ignored,
         strip_accents(lower(comment_clean))
-            .replace('ﬀ', 'ff').replace('ﬁ', 'fi').replace('ﬂ', 'fl').replace('ﬃ', 'ffi').replace('ﬄ', 'ffl') AS folded
+            .replace('ﬀ', 'ff').replace('ﬁ', 'fi').replace('ﬂ', 'fl')
+            .replace('ﬃ', 'ffi').replace('ﬄ', 'ffl') AS folded
     FROM model_ready_reviews
     WHERE target_col = 'clarity'
 )

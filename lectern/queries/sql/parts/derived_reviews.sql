@@ -5,7 +5,9 @@ SELECT
     END AS posted_at,
     len(regexp_extract_all(coalesce(comment_text, ''), '[^\t-\r\x{85}\pZ]+'))::INT AS word_count,
     [
-        array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(tag, '[\p{Lu}\p{Ll}\p{Lt}]+|.')], '')
+        array_to_string(
+            [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(tag, '[\p{Lu}\p{Ll}\p{Lt}]+|.')], ''
+        )
         FOR tag IN [
             trim(regexp_replace(piece, '[\t-\r\x{85}\pZ]+', ' ', 'g'))
             FOR piece IN string_split(coalesce(rating_tags, ''), '--')

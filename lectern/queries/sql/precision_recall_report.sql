@@ -10,7 +10,10 @@ WITH lines AS (
 )
 FROM lines
 UNION ALL
-SELECT run_id, target_col, model, k, 'accuracy', NULL, NULL, sum(correct) / greatest(sum(support), 1), sum(support)::BIGINT
+SELECT
+    run_id, target_col, model, k, 'accuracy', NULL, NULL,
+    sum(correct) / greatest(sum(support), 1),
+    sum(support)::BIGINT
 FROM rating_tallies
 GROUP BY run_id, target_col, model, k
 UNION ALL

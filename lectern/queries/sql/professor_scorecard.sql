@@ -10,5 +10,7 @@ SELECT
     listed_ratings,
     listed_ratings - distinct_reviews AS uncollected
 FROM (FROM derived_reviews WHERE prof_id IS NOT NULL)
-FULL JOIN (SELECT prof_id, count(*) AS listings, max(num_ratings) AS listed_ratings FROM professors GROUP BY 1) USING (prof_id)
+FULL JOIN (
+    SELECT prof_id, count(*) AS listings, max(num_ratings) AS listed_ratings FROM professors GROUP BY prof_id
+) USING (prof_id)
 GROUP BY prof_id, listings, listed_ratings

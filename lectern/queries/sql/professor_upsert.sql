@@ -1,5 +1,7 @@
 -- uses: professor_collection
-SELECT *, NULL::TIMESTAMP AS refreshed_at, 'kept' AS change FROM professors ANTI JOIN professor_collection USING (prof_id)
+SELECT *, NULL::TIMESTAMP AS refreshed_at, 'kept' AS change
+FROM professors
+ANTI JOIN professor_collection USING (prof_id)
 UNION ALL
 SELECT
     collected.* EXCLUDE (fetch_id, edge_no),

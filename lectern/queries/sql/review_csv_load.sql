@@ -11,7 +11,9 @@ WITH split AS (
                 '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>',
                 '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
             ], field) THEN field END
-            FOR field IN [CASE WHEN piece[2] = '"' THEN replace(piece[3:-2], '""', '"') ELSE piece[2:] END FOR piece IN pieces]
+            FOR field IN [
+                CASE WHEN piece[2] = '"' THEN replace(piece[3:-2], '""', '"') ELSE piece[2:] END FOR piece IN pieces
+            ]
         ] END AS fields,
         [
             CASE WHEN regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
@@ -22,6 +24,7 @@ WITH split AS (
     FROM split
 )
 SELECT
-    line_id, status, ids[6] AS review_id, ids[8] AS prof_id, numbers[1] AS clarity_rating, numbers[5] AS difficulty_rating,
+    line_id, status, ids[6] AS review_id, ids[8] AS prof_id,
+    numbers[1] AS clarity_rating, numbers[5] AS difficulty_rating,
     fields[2] AS class_name, fields[3] AS comment_text, fields[4] AS date_text, fields[7] AS rating_tags
 FROM records

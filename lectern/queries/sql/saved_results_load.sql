@@ -8,7 +8,9 @@ SELECT
 FROM (
     SELECT
         *,
-        [k, mean_accuracy, std_accuracy, mean_macro_f1, std_macro_f1, mean_mae, std_mae, accuracy, macro_f1, mae] AS texts,
+        [
+            k, mean_accuracy, std_accuracy, mean_macro_f1, std_macro_f1, mean_mae, std_mae, accuracy, macro_f1, mae
+        ] AS texts,
         [
             CASE WHEN regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 AND isfinite(TRY_CAST(field AS DOUBLE)) THEN TRY_CAST(field AS DOUBLE) END

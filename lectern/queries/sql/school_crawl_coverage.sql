@@ -7,7 +7,9 @@ FROM (
         school_code,
         (SELECT count(DISTINCT walk_id) FROM professor_pages WHERE school_id = schools.school_id) AS walks,
         (SELECT count(*) FROM professor_pages WHERE school_id = schools.school_id) AS fetches,
-        (SELECT count(*) FROM parsed_professor_pages WHERE school_id = schools.school_id AND NOT good) AS failed_fetches,
+        (
+            SELECT count(*) FROM parsed_professor_pages WHERE school_id = schools.school_id AND NOT good
+        ) AS failed_fetches,
         (SELECT count(DISTINCT prof_id) FROM found WHERE school_id = schools.school_id) AS professors_found,
         (
             SELECT count(DISTINCT prof_id) FROM found

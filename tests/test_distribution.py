@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lectern.operators import splits, tag_encoding, walks, words
 from lectern.operators.joins import collect_at_most, lookup
 from lectern.operators.ranking import first_per_group, with_global_rank
-from lectern.queries.preparation import model_ready_reviews
+from lectern.queries.catalog import QUERIES
 from lectern.sources.pages import parse_review_pages
 from lectern.sources.tables import read_table
-from tests.support import assert_same_rows, fetch, frame, page_body, stated_result
+from tests.support import assert_same_rows, configured, fetch, frame, page_body, stated_result
 
 
 def plan_of(rows) -> str:
@@ -36,12 +36,20 @@ def test_groups_are_cut_down_before_the_shuffle(skewed):
     assert "Partial" in plan_of(first_per_group(skewed, ["key"], ["id"])).partition("Exchange")[2]
 
 
+@pytest.mark.parametrize("name", ["tag_rating_summary", "tag_rating_lift", "monthly_rating_trends"])
+def test_comments_are_not_read_where_they_are_not_needed(spark, tiny_data, name):
+    assert "comment_text" not in plan_of(QUERIES[name](spark, tiny_data))
+
+
+@pytest.mark.parametrize("name", ["comment_tokens", "tfidf_saved_vocabulary", "topic_weights"])
+def test_each_comment_is_cleaned_and_tokenized_once(spark, tiny_data, name):
+    plan = plan_of(QUERIES[name](spark, tiny_data))
+    assert plan.count("{3,}") == plan.count(r"\2++") == 1
+
+
 def test_global_ranks_run_through_all_partitions(spark, skewed):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_global_rank(skewed, [F.desc("id")], "rank")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(ranked.inputFiles()) > 1
     assert {row.id + row.rank for row in ranked.collect()} == {900}
 
@@ -53,7 +61,8 @@ def test_a_table_that_should_be_small_is_not_collected_if_it_is_not(spark):
 
 def test_tag_columns_are_joined_on_when_there_are_too_many_to_collect(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(tag_encoding, "MAX_TAG_COLUMNS", 2)
-    assert_same_rows(model_ready_reviews(spark, awkward_data), stated_result("model_ready_reviews", awkward_data))
+    ready = QUERIES["model_ready_reviews"](spark, awkward_data)
+    assert_same_rows(ready, stated_result("model_ready_reviews", awkward_data))
 
 
 @pytest.mark.parametrize("short_walk_pages", [0, 2])

@@ -1,5 +1,8 @@
 """Published outputs, incremental tables and CSV files. The broken records are made up for the tests."""
 
+import csv
+import io
+import random
 from pathlib import Path
 
 import pytest
@@ -11,7 +14,7 @@ from lectern.sources import exports, files, inputs
 from lectern.sources.incremental import AppendTable, SnapshotTable, UpsertTable
 from lectern.sources.pages import REVIEW_FIELDS
 from lectern.sources.published import current, publishing, read_published
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, configured, frame
 
 HEADER = ",".join(REVIEW_FIELDS.values())
 
@@ -154,9 +157,27 @@ def test_csv_files_become_records_in_reading_order(spark, csv_folder):
     ]
 
 
-def test_files_without_quoted_line_breaks_can_be_read_as_plain_lines(spark, csv_folder):
-    path = str(csv_folder / "b.csv")
-    assert_same_rows(exports.read_records(spark, path, multiline=False), exports.read_records(spark, path))
+def test_a_large_file_without_quoted_line_breaks_is_split_and_keeps_its_order(spark, tmp_path):
+    (tmp_path / "all.csv").write_text("\n".join([HEADER, *(f'5,A,"a, b",,1,{n},,7' for n in range(2, 2002))]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        records = exports.read_records(spark, str(tmp_path))
+    assert len(records.inputFiles()) > 1
+    assert exports.ok_records(records).where("line_id = review_id").count() == 2000
+
+
+def test_any_text_survives_quoting(spark):
+    generator = random.Random(5)
+    alphabet = ["a", " ", '"', ",", "\n", "\r\n", "\r", "\\", "#", "é", "\0", "\t", "'"]
+    texts = [["".join(generator.choices(alphabet, k=generator.randint(0, 4))) for _ in range(3)] for _ in range(3000)]
+
+    def record(line_id):
+        line = io.StringIO()
+        csv.writer(line).writerow(["", *texts[line_id]])
+        return {"line_id": line_id, "line_text": line.getvalue().removesuffix("\r\n")}
+
+    parsed = exports.ok_records(frame(spark, "review_csv", map(record, range(len(texts))))).orderBy("line_id")
+    fields = parsed.select("class_name", "comment_text", "date_text").fillna("").collect()
+    assert list(map(list, fields)) == texts
 
 
 def test_a_trial_run_takes_the_first_good_records(spark, csv_folder):
@@ -171,3 +192,9 @@ def test_a_header_without_a_rating_column_is_named(spark, column):
     )
     with pytest.raises(KeyError, match=f"a.csv has no column {column}"):
         exports.check_headers(records)
+
+
+def test_a_header_in_another_order_is_refused(spark):
+    header = ",".join(reversed(REVIEW_FIELDS.values()))
+    with pytest.raises(KeyError, match="a.csv has clarityRating elsewhere than in column 1"):
+        exports.check_headers(frame(spark, "review_csv", [{"line_id": 1, "file_name": "a.csv", "line_text": header}]))
