@@ -43,13 +43,17 @@ _Crown = tuple[Trees, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class RandomForest:
-    """The settings of a forest. No task grows trees on more than ``region_cells`` feature values."""
+    """The settings of a forest.
+
+    A region has at most ``region_cells`` feature values. Each gets a task, until they must share ``max_tasks`` tasks.
+    """
 
     trees: int = 300
     min_leaf_rows: int = 2
     seed: int = 42
     trees_per_grove: int = 20
     region_cells: int = 4_000_000
+    max_tasks: int = 100_000
 
     def fit(self, training: TrainingSet) -> ForestModel:
         """Grow the trunks. The crowns are grown, always alike, whenever the model scores rows."""
@@ -133,10 +137,10 @@ def _regions(trunks: _Trunks, codes: pa.Array) -> pa.Array:
 
 
 def _vote(batches: Iterator[pa.RecordBatch], trunks: Mapping[int, _Trunks]) -> Iterator[pa.RecordBatch]:
-    """The work of one region: grow the crowns on its training rows, then score its probes as they stream by."""
+    """Region by region, grow the crowns on the training rows, then score the probes as they stream by."""
     crowns: list[_Crown] = []
-    for is_probe, pieces in groupby((piece for batch in batches for piece in runs(batch, "is_probe")), itemgetter(0)):
-        if is_probe:
+    for turn, pieces in groupby((piece for batch in batches for piece in runs(batch, "turn")), itemgetter(0)):
+        if turn % 2:
             for _, probes in pieces:
                 codes = unpack(probes["codes"])
                 totals = sum(shares[trees.leaves(codes, roots)].sum(axis=1) for trees, roots, shares in crowns)
@@ -167,15 +171,17 @@ class ForestModel:
         return scored.drop("codes", "origin").withColumn("predicted", best_position(F.col("scores")))
 
     def _votes(self, rows: DataFrame) -> DataFrame:
-        """Give every region a task, send it its training rows and probes, and return what it says of each probe."""
+        """Send every region its training rows and probes, and return what it says of each probe."""
         spark = rows.sparkSession
-        placed = rows.select(
-            "*",
-            F.isnotnull("origin").cast("int").alias("is_probe"),
-            F.posexplode(per_fit(spark, _regions, self.trunks, ["codes"], "array<int>")).alias("grove", "region"),
+        regions = F.posexplode(per_fit(spark, _regions, self.trunks, ["codes"], "array<int>")).alias("grove", "region")
+        # Regions are numbered across fits. Each has an even turn for its training rows and the next for its probes.
+        offsets = np.cumsum([0, *(self.trunks[fit].shape.is_leaf().sum() for fit in self.training.fits)]).tolist()
+        number = F.lit(offsets)[self.training.place_of_fit()] + F.col("region")
+        lined_up = (
+            rows.select("*", regions)
+            .repartitionById(min(offsets[-1], self.forest.max_tasks), number)
+            .withColumn("turn", 2 * number.cast("bigint") + F.isnotnull("origin").cast("int"))
+            .sortWithinPartitions("turn", "codes", "rating")
         )
-        first_tasks = np.cumsum([0, *(self.trunks[fit].shape.is_leaf().sum() for fit in self.training.fits)]).tolist()
-        task = F.lit(first_tasks)[self.training.place_of_fit()] + F.col("region")
-        regions = placed.repartitionById(first_tasks[-1], task).sortWithinPartitions("is_probe", "codes", "rating")
         trunks = spark.sparkContext.broadcast(self.trunks)
-        return regions.mapInArrow(lambda batches: _vote(batches, trunks.value), _VOTE_SCHEMA)
+        return lined_up.mapInArrow(lambda batches: _vote(batches, trunks.value), _VOTE_SCHEMA)

@@ -24,7 +24,7 @@ def resolve(path: str, base: str | None = None) -> str:
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of ``path``."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -230,6 +230,12 @@ def test_a_forest_grown_in_regions_keeps_them_small_and_predicts_as_well(spark):
     assert np.mean(predicted == unseen.ratings) > np.mean(plain == unseen.ratings) - 0.03
 
 
+def test_regions_that_share_a_task_vote_as_they_do_apart(spark, sample, training):
+    forest, few_rows = RandomForest(trees=6, trees_per_grove=2, region_cells=100 * 7), sample.rows(spark).where("n < 5")
+    apart, together = (replace(forest, max_tasks=tasks).fit(training) for tasks in (1000, 2))
+    assert answers(together, few_rows)[0] == pytest.approx(answers(apart, few_rows)[0])
+
+
 def test_a_forest_weighs_all_ratings_the_same(spark):
     counts = {1: 9000, 2: 1000}
     rows = frame(
