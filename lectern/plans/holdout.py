@@ -94,7 +94,8 @@ def tag_effects(reviews: DataFrame, targets: Sequence[str] = TARGETS) -> DataFra
             "flags": encoder.indices(F.col("tags")),
         }
     )
-    ridge = LinearLearner(SquaredError())
+    # The coefficients are the result here, and with one function per fit even a wide Hessian is affordable.
+    ridge = LinearLearner(SquaredError(), tolerance=1e-12, max_newton_width=1024)
     fitted = {} if rows.isEmpty() else ridge.fit(TrainingSet.merge_copies(rows, len(encoder.names))).coefficients
     # The intercept is treated as a flag at place -1 that every row has.
     effects = (
