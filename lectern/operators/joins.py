@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.session import materialize
@@ -15,8 +15,13 @@ ROWS_PER_SALT = 2_000_000
 HOT_KEYS = 100_000
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, in any case."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def lookup(
@@ -29,28 +34,42 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    The table is measured and broadcast if it is small. Otherwise both sides are shuffled, and the rows of each hot key,
-    null included, are dealt out over several tasks that each get a copy of that key's table row.
+    The table is measured and broadcast if it is small. Otherwise this is a :func:`salted_join`.
     """
-    keys = list(keys)
-    if _measured_bytes(table) <= broadcast_bytes:
-        return rows.join(F.broadcast(table), keys, how)
+    measured_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if measured_bytes <= broadcast_bytes:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, rows_per_salt)
 
-    key_hash = F.xxhash64(*keys).alias("_key")
-    hot_keys = materialize(
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows_per_salt: int = ROWS_PER_SALT
+) -> DataFrame:
+    """Join as :func:`lookup` does, for a table that grows with the rows.
+
+    The rows of each hot key, null included, are dealt out over several tasks that each get a copy of that key's row.
+    """
+    key, salts, salt = (unused_name(stem, rows, table) for stem in ("key", "salts", "salt"))
+    key_hash = F.xxhash64(*keys).alias(key)
+    hot_keys = (
         rows.groupBy(key_hash)
-        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias(salts))
+        .where(F.col(salts) > 1)
+        .orderBy(F.desc(salts))
         .limit(HOT_KEYS)
+        .toArrow()
     )
+    if not hot_keys.num_rows:
+        return rows.join(table, list(keys), how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
+    salt_count = F.coalesce(salts, F.lit(1))
 
-    def with_salts(side: DataFrame) -> DataFrame:
-        return side.select("*", key_hash).join(F.broadcast(hot_keys), "_key", "left").fillna({"_salts": 1})
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot, key, "left").withColumn(salt, value).drop(key, salts)
 
-    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
-    copied = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return dealt.drop("_key", "_salts").join(copied.drop("_key", "_salts"), [*keys, "_salt"], how).drop("_salt")
+    dealt = salted(rows, F.pmod(F.spark_partition_id(), salt_count))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 class TooManyRows(ValueError):

@@ -79,19 +79,41 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-class LoopState:
-    """The table that an iterative job carries from step to step; only the newest one is kept on disk."""
+class Scratch:
+    """The intermediate tables of one job, removed when its ``with`` block ends.
+
+    Whatever the job returns must no longer read them.
+    """
 
     def __init__(self) -> None:
-        self._folder: str | None = None
+        self._folders: list[tuple[SparkSession, str]] = []
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the rows for the time of the block."""
+        folder = scratch_folder(rows.sparkSession, "table")
+        self._folders.append((rows.sparkSession, folder))
+        return materialize(rows, folder)
+
+    def release(self) -> None:
+        """Remove the tables made so far."""
+        while self._folders:
+            files.remove(*self._folders.pop())
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
+
+class LoopState(Scratch):
+    """The table that an iterative job carries from step to step; only the newest one is kept on disk."""
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state and drop the one before it, which must not be read again."""
-        spark = rows.sparkSession
-        outdated, self._folder = self._folder, scratch_folder(spark, "state")
-        state = materialize(rows, self._folder)
-        if outdated:
-            files.remove(spark, outdated)
+        state = self.table(rows)
+        while len(self._folders) > 1:
+            files.remove(*self._folders.pop(0))
         return state
 
 
