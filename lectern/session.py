@@ -7,8 +7,10 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import TypeVar
 
@@ -33,6 +35,7 @@ SETTINGS = {
 
 _setup_lock = threading.RLock()
 _shipped_to: set[str] = set()
+_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(app_name: str = "lectern", settings: dict[str, str] | None = None) -> SparkSession:
@@ -62,9 +65,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a folder inside the shared folder that is removed again when the application ends."""
+    """Make a folder inside the shared folder that lasts as long as its :func:`scratch_scope`, or the application."""
     folder = new_folder(spark, label)
     files.make_temporary(spark, folder)
+    if (scope := _scope.get()) is not None:
+        scope.append((spark, folder))
     return folder
 
 
@@ -79,41 +84,35 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-class Scratch:
-    """The intermediate tables of one job, removed when its ``with`` block ends.
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the intermediate tables that were made inside it.
 
-    Whatever the job returns must no longer read them.
+    The block gets a function that materializes a result for use after it.
     """
+    outside, made = copy_context(), []
+    token = _scope.set(made)
+    try:
+        yield lambda rows: outside.copy().run(materialize, rows)
+    finally:
+        _scope.reset(token)
+        for spark, folder in made:
+            files.remove(spark, folder)
 
-    def __init__(self) -> None:
-        self._folders: list[tuple[SparkSession, str]] = []
-
-    def table(self, rows: DataFrame) -> DataFrame:
-        """:func:`materialize` the rows for the time of the block."""
-        folder = scratch_folder(rows.sparkSession, "table")
-        self._folders.append((rows.sparkSession, folder))
-        return materialize(rows, folder)
-
-    def release(self) -> None:
-        """Remove the tables made so far."""
-        while self._folders:
-            files.remove(*self._folders.pop())
-
-    def __enter__(self) -> Scratch:
-        return self
 
-    def __exit__(self, *error: object) -> None:
-        self.release()
-
-
-class LoopState(Scratch):
+class LoopState:
     """The table that an iterative job carries from step to step; only the newest one is kept on disk."""
 
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Materialize the next state and drop the one before it, which must not be read again."""
-        state = self.table(rows)
-        while len(self._folders) > 1:
-            files.remove(*self._folders.pop(0))
+        spark = rows.sparkSession
+        outdated, self._folder = self._folder, scratch_folder(spark, "state")
+        state = materialize(rows, self._folder)
+        if outdated:
+            files.remove(spark, outdated)
         return state
 
 
@@ -140,7 +139,8 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as bundle:
                 for source in sorted(package.rglob("*.py")):
                     bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-            path = f"{scratch_folder(spark, 'package')}/lectern-{uuid.uuid4().hex}.zip"
+            files.make_temporary(spark, folder := new_folder(spark, "package"))
+            path = f"{folder}/lectern-{uuid.uuid4().hex}.zip"
             files.write_bytes(spark, path, archive.getvalue())
             context.addPyFile(files.qualified(spark, path))
         _shipped_to.add(context.applicationId)
@@ -151,5 +151,5 @@ def concurrently(
 ) -> list[Result]:
     """Run one Spark action per item, ``width`` at a time, so that short jobs fill the gaps of long ones."""
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
