@@ -26,29 +26,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     high, low = F.col("high"), F.col("low")
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).where(high != low)
-    node_state = LoopState()
-    with LoopState() as edge_state:
-        while True:
-            edges = edge_state.replace(edges.distinct())
-            ends = edges.select(F.explode(F.array(high, low)).alias("node"), low)
-            downward = F.col("node") != low
-            nodes = node_state.replace(
-                ends.groupBy("node").agg(
-                    F.min(low).alias("parent"), (F.bool_or(downward) & (F.count("*") > 1)).alias("unsettled")
-                )
-            )
-            if nodes.where("unsettled").isEmpty():
-                return nodes.select("node", F.col("parent").alias("component"))
-            above_high, above_low = (
-                nodes.select(F.col("node").alias(end), F.col("parent").alias(f"above_{end}")) for end in ("high", "low")
-            )
-            moved = F.when(F.col("above_high") == low, high).otherwise(F.col("above_high"))
-            edges = (
-                edges.join(above_high, "high")
-                .join(above_low, "low")
-                .select(F.greatest(moved, "above_low").alias("high"), F.least(moved, "above_low").alias("low"))
-                .where(high != low)
+    edge_state, node_state = LoopState(), LoopState()
+    while True:
+        edges = edge_state.replace(edges.distinct())
+        ends = edges.select(F.explode(F.array(high, low)).alias("node"), low)
+        downward = F.col("node") != low
+        nodes = node_state.replace(
+            ends.groupBy("node").agg(
+                F.min(low).alias("parent"), (F.bool_or(downward) & (F.count("*") > 1)).alias("unsettled")
             )
+        )
+        if nodes.where("unsettled").isEmpty():
+            return nodes.select("node", F.col("parent").alias("component"))
+        above_high, above_low = (
+            nodes.select(F.col("node").alias(end), F.col("parent").alias(f"above_{end}")) for end in ("high", "low")
+        )
+        moved = F.when(F.col("above_high") == low, high).otherwise(F.col("above_high"))
+        edges = (
+            edges.join(above_high, "high")
+            .join(above_low, "low")
+            .select(F.greatest(moved, "above_low").alias("high"), F.least(moved, "above_low").alias("low"))
+            .where(high != low)
+        )
 
 
 def local_roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lectern.llm.columns import document_key, named, text_or_empty
 from lectern.llm.joining import attach, screen
 from lectern.operators.joins import lookup, unused_name
-from lectern.session import Scratch, materialize
+from lectern.session import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -96,16 +96,16 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     to be told from chance and matches nothing. Repeated items count once.
     """
     key = list(document_key())
-    with Scratch() as scratch:
-        item_seeds = scratch.table(
+    with scratch_scope() as keep:
+        item_seeds = materialize(
             _seeds(benchmark.select("item_id", "text"), rule)
             .groupBy("seed", F.col("around").alias("item_around"), F.least("length", F.lit(rule.window)).alias("width"))
             .agg(F.min("item_id").alias("item_id"))
         )
         document_seeds = _seeds(documents.select(*named(document_key()), "text"), rule).drop("length")
-        hits = scratch.table(screen(document_seeds, F.col("seed"), item_seeds.select("seed")))
+        hits = materialize(screen(document_seeds, F.col("seed"), item_seeds.select("seed")))
         tolerated = F.when(F.col("width") == rule.window, rule.substitutions).otherwise(0)
-        return materialize(
+        return keep(
             lookup(hits, item_seeds, ["seed"], "inner")
             .withColumn("equal", F.zip_with("around", "item_around", lambda ours, theirs: (ours == theirs).cast("int")))
             .where(_matching_tokens(rule) >= F.col("width") - tolerated)

@@ -21,7 +21,7 @@ from lectern.llm.joining import attach
 from lectern.llm.tiles import TILE, deal_to_tiles
 from lectern.operators.joins import salted_join
 from lectern.operators.ranking import with_global_rank
-from lectern.session import Scratch, materialize, ship_package
+from lectern.session import materialize, scratch_scope, ship_package
 
 _SIGNATURE_BITS = 64
 
@@ -163,12 +163,12 @@ def link_near_vectors(embeddings: DataFrame, search: ProjectionSearch = Projecti
     kept if its id is its component's; null is that id only if the component has no other.
     """
     ship_package(embeddings.sparkSession)
-    with Scratch() as scratch:
-        vectors = scratch.table(_distinct_vectors(embeddings, search))
+    with scratch_scope() as keep:
+        vectors = materialize(_distinct_vectors(embeddings, search))
         groups = connected_components(_window_links(vectors, search)).withColumnRenamed("component", "group")
-        members = scratch.table(vectors.select("node", "copies", "embedding").join(groups, "node"))
-        links = _link_counts(scratch.table(_mark_cores(members, search)), search)
-        facts = materialize(
+        members = materialize(vectors.select("node", "copies", "embedding").join(groups, "node"))
+        links = _link_counts(materialize(_mark_cores(members, search)), search)
+        facts = keep(
             vectors.join(groups, "node", "left")
             .join(links, "node", "left")
             .select(

@@ -25,7 +25,7 @@ from lectern.llm.components import connected_components, copies_node, local_root
 from lectern.llm.joining import attach, screen
 from lectern.llm.tiles import TILE, deal_to_tiles
 from lectern.operators.joins import HOT_KEYS, unused_name
-from lectern.session import Scratch, materialize, ship_package
+from lectern.session import materialize, scratch_scope, ship_package
 
 
 @dataclass(frozen=True)
@@ -177,12 +177,12 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     ship_package(documents.sparkSession)
     texts = documents.select(*named(fingerprint(text_or_empty())), text_or_empty().alias("text"))
     copies = documents.select(*named(document_key())).groupBy(*FINGERPRINT).agg(copies_node("doc_id"), F.count("*").alias("copies"))
-    with Scratch() as scratch:
-        hot_shingles = scratch.table(_hot_shingles(texts, similarity))
-        nodes = scratch.table(_routes(texts, hot_shingles, similarity).join(copies, FINGERPRINT))
-        links = scratch.table(_links(nodes, texts, similarity))
+    with scratch_scope() as keep:
+        hot_shingles = materialize(_hot_shingles(texts, similarity))
+        nodes = materialize(_routes(texts, hot_shingles, similarity).join(copies, FINGERPRINT))
+        links = materialize(_links(nodes, texts, similarity))
         components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        return materialize(
+        return keep(
             nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(components, "node", "left")
             .select(

@@ -21,7 +21,7 @@ from lectern.llm.columns import FINGERPRINT, fingerprint, named, text_or_empty
 from lectern.llm.joining import attach
 from lectern.llm.ngram_counts import STATISTICS, LoadedShards, NgramCounts, ngrams_of, packets, unpacked
 from lectern.operators.joins import unused_name
-from lectern.session import Scratch, materialize, ship_package
+from lectern.session import materialize, scratch_scope, ship_package
 
 BROADCAST_BYTES = 256 << 20
 PSEUDO_COUNT = 0.1
@@ -98,8 +98,8 @@ def _score_by_shuffle(documents: DataFrame, counts: NgramCounts) -> DataFrame:
         return pa.table([*chunk.select(FINGERPRINT).columns, *scores.columns], [*FINGERPRINT, *scores.column_names])
 
     key = fingerprint(text_or_empty())
-    with Scratch() as scratch:
-        texts = scratch.table(documents.select(*named(key), text_or_empty().alias("text")).dropDuplicates(FINGERPRINT))
+    with scratch_scope() as keep:
+        texts = materialize(documents.select(*named(key), text_or_empty().alias("text")).dropDuplicates(FINGERPRINT))
         chunk_count = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // tokens.CHUNK_BYTES + 1
         chunks = texts.withColumn("chunk", F.pmod("hash", F.lit(chunk_count))).groupBy("chunk")
         answers = (
@@ -109,7 +109,7 @@ def _score_by_shuffle(documents: DataFrame, counts: NgramCounts) -> DataFrame:
             .applyInArrow(answer, ", ".join(["asker long, shard long", *(f"{name} array<double>" for name in STATISTICS)]))
         )
         scored = chunks.cogroup(answers.groupBy("asker")).applyInArrow(score_chunk, f"hash long, check long, {_SCORES}")
-        return attach(documents, key, materialize(scored), hot_keys=True)
+        return attach(documents, key, keep(scored), hot_keys=True)
 
 
 def score_texts(documents: DataFrame, counts: NgramCounts, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lectern.llm.columns import WHITE_SPACE, document_key, fingerprint, lower_ascii, named, text_or_empty
 from lectern.llm.joining import attach
 from lectern.operators.joins import HOT_KEYS, unused_name
-from lectern.session import Scratch, materialize
+from lectern.session import materialize, scratch_scope
 
 _WORD_BITS = 64
 _LINE = ["line_hash", "line_check"]
@@ -91,10 +91,10 @@ def keep_bitmaps(
     turn = F.bitwise_not("doc_id") if largest_id_first else F.col("doc_id")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % _WORD_BITS)
     key = list(document_key())
-    with Scratch() as scratch:
-        occurrences = scratch.table(_occurrences(documents, min_length)).withColumn("turn", turn)
-        hot_lines = scratch.table(_hot_lines(occurrences, probe_share))
-        return materialize(
+    with scratch_scope() as keep:
+        occurrences = materialize(_occurrences(documents, min_length)).withColumn("turn", turn)
+        hot_lines = materialize(_hot_lines(occurrences, probe_share))
+        return keep(
             _repeats(occurrences, hot_lines, min_documents)
             .repartition(*key)
             .groupBy(*key, F.floor(F.col("position") / _WORD_BITS).alias("word"))

@@ -17,7 +17,7 @@ from lectern.llm.joining import attach
 from lectern.llm.running_totals import with_total_before
 from lectern.operators.joins import unused_name
 from lectern.operators.ranking import with_global_rank
-from lectern.session import Scratch, materialize
+from lectern.session import materialize, scratch_scope
 
 Weighting = Callable[[DataFrame], DataFrame]
 """Adds a ``weight`` to a table with one row per ``source`` and its ``source_size``."""
@@ -96,20 +96,20 @@ def _decide(documents: DataFrame, mixture: Mixture) -> DataFrame:
     text_words = unused_name("words", documents)
     quality = _positive(mixture.quality(F.col(text_words)).cast("double"), _LEAST_QUALITY)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), *document_key()), 12) + 0.5) / float(1 << 52)
-    with Scratch() as scratch:
-        drawn = scratch.table(
+    with scratch_scope() as keep:
+        drawn = materialize(
             documents.withColumn(text_words, words(text_or_empty()))
             .select(*named(_mix_key()), F.size(text_words).cast("long").alias("size"), quality.alias("quality"))
             .groupBy(*_mix_key(), "size")
             .agg(F.sum("size").alias("total_size"), (-F.log(uniform) / F.max("quality")).alias("draw"))
         )
         sources = drawn.groupBy("source").agg(F.sum("total_size").alias("source_size"))
-        targets = _with_targets(scratch.table(mixture.weighting(sources)), mixture)
+        targets = _with_targets(materialize(mixture.weighting(sources)), mixture)
         queued = with_total_before(drawn, "source", ["draw", *document_key()], "total_size", "before")
 
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
         sampled = F.col("before") + F.col("total_size") / 2 < F.col("target") - epochs * F.col("source_size")
-        return materialize(
+        return keep(
             attach(queued, {"source": F.col("source")}, targets, hot_keys=True).select(
                 *_mix_key(), "size", "source_size", "target", (epochs + sampled.cast("int")).cast("int").alias("copies")
             )

@@ -15,7 +15,7 @@ from lectern.llm.joining import attach
 from lectern.llm.running_totals import with_total_before
 from lectern.operators.joins import lookup, unused_name
 from lectern.operators.ranking import with_global_rank
-from lectern.session import Scratch, materialize
+from lectern.session import materialize, scratch_scope
 from lectern.sources.tables import small_table
 
 RECORD_OVERHEAD = 16
@@ -68,17 +68,17 @@ def assign_shards(
         raise ValueError("Give either a positive capacity or a positive number of shards.")
     group = F.struct(*named(fingerprint(text_or_empty()))) if group is None else group
     key = {**document_key(), "group": group}
-    with Scratch() as scratch:
-        distinct = scratch.table(
+    with scratch_scope() as keep:
+        distinct = materialize(
             documents.select(*named(key), _size().alias("size"))
             .groupBy(*key)
             .agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
         )
-        groups = scratch.table(distinct.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size")))
-        packed = scratch.table(_pack_groups(groups, capacity, shards))
+        groups = materialize(distinct.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size")))
+        packed = materialize(_pack_groups(groups, capacity, shards))
         placed = attach(distinct, {"group": F.col("group")}, packed, hot_keys=True)
         slots = with_total_before(placed, "shard", list(key), "rows", "slot")
-        manifest = materialize(slots.select(*key, "shard", "slot"))
+        manifest = keep(slots.select(*key, "shard", "slot"))
 
     copy = unused_name("copy", documents)
     assigned = attach(documents, key, manifest, number_copies=copy)
