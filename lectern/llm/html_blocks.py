@@ -17,6 +17,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _NAME_PART = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 
 # HTML elements by how they affect the text: never shown, without an end tag, starting a block, and page furniture.
@@ -161,7 +163,7 @@ def text_blocks(html: str) -> list[Block]:
     reader = _Reader()
     for text, closing, tag, attributes in _events(html):
         if text:
-            reader.add_text(unescape(text))
+            reader.add_text(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
         if tag and closing:
             reader.end(tag)
         elif tag:

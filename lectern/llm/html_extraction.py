@@ -57,7 +57,7 @@ def _regions(blocks: Sequence[Block]) -> list[Region]:
 
 
 def _gains(blocks: Sequence[Block], regions: Sequence[Region], weights: Sequence[float]) -> Iterator[int]:
-    """The terminal capacities: the log-odds of each block's shape plus those of its region."""
+    """The terminal capacities: the log-odds of each block's region and shape. A few plain words say little."""
     lengths: Counter[Region] = Counter()
     for block, region in zip(blocks, regions):
         lengths[region] += len(block.text) * (region != Region.FURNITURE)
@@ -67,7 +67,8 @@ def _gains(blocks: Sequence[Block], regions: Sequence[Region], weights: Sequence
     for block, region in zip(blocks, regions):
         evidence = -_REGION_EVIDENCE[main] if Region.FURNITURE < region < main else _REGION_EVIDENCE[region]
         shape = max(-_SHAPE_LIMIT, min(_SHAPE_LIMIT, sum(map(mul, weights, _shape(block)))))
-        yield round((shape + evidence) * _CAPACITY_UNITS)
+        trust = min(1.0, len(block.text) / _TYPICAL_LENGTH + block.link_share)
+        yield round((trust * shape + evidence) * _CAPACITY_UNITS)
 
 
 def _ties(blocks: Sequence[Block], regions: Sequence[Region]) -> Iterator[tuple[int, int, int]]:
