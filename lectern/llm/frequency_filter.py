@@ -15,8 +15,8 @@ from lectern.llm.tokens import scramble
 BITS_PER_EVENT = 16
 _BITS_SET = 6
 
-# The least count of each level: 1, 2, 3, 4, 6, 8, 12, 16 and so on. A level is read as the middle of its counts.
-_LEAST_COUNTS = np.unique(np.ceil(2 ** (np.arange(125) / 2))).astype(np.int64)
+# The least count of each level: 1, 2, 3, 4, 5, 6, 8, 10, 13, 16 and so on. A level is read as the middle of its counts.
+_LEAST_COUNTS = np.unique(np.rint(2 ** (np.arange(187) / 3))).astype(np.int64)
 _ESTIMATES = np.concatenate([[0], np.sqrt(_LEAST_COUNTS[:-1] * (_LEAST_COUNTS[1:] - 1.0)), _LEAST_COUNTS[-1:]])
 
 _LEVEL_SALTS = scramble(np.arange(len(_LEAST_COUNTS), dtype=np.uint64))
