@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.sources import exports, files
+from lectern.sources.csv_records import read_records
 from lectern.sources.published import find_current, read_csv
 from lectern.sources.tables import REVIEW_COLUMNS, SCHEMAS
 
@@ -26,7 +27,7 @@ def open_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     if not is_csv(spark, path):
         return spark.read.schema(SCHEMAS[table]).parquet(path)
     if table == "review_csv":
-        return exports.read_records(spark, path)
+        return read_records(spark, path)
     if table == "professors":
         return exports.read_export(spark, table, path)
     return read_csv(spark, path, SCHEMAS[table])
@@ -41,7 +42,7 @@ def open_reviews(spark: SparkSession, path: str, max_rows: int | None = None) ->
     if not is_csv(spark, path):
         reviews = spark.read.parquet(path)
         return reviews if max_rows is None else reviews.orderBy("review_id").limit(max_rows)
-    records = exports.read_records(spark, path)
+    records = read_records(spark, path)
     exports.check_headers(records)
     parsed = exports.ok_records(records) if max_rows is None else exports.first_records(records, max_rows)
     return parsed.select(*REVIEW_COLUMNS)

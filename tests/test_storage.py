@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lectern.session import materialize, shared_folder
+from lectern.session import concurrently, materialize, scratch_scope, shared_folder
 from lectern.sources import exports, files, inputs
+from lectern.sources.csv_records import read_records
 from lectern.sources.incremental import AppendTable, SnapshotTable, UpsertTable
 from lectern.sources.pages import REVIEW_FIELDS
 from lectern.sources.published import current, publishing, read_published
@@ -144,7 +145,7 @@ def csv_folder(tmp_path) -> Path:
 
 
 def test_csv_files_become_records_in_reading_order(spark, csv_folder):
-    records = exports.read_records(spark, "exports", base=str(csv_folder.parent))
+    records = read_records(spark, "exports", base=str(csv_folder.parent))
     parsed = exports.parse_records(records).orderBy("line_id").select("file_name", "status", "comment_text", "prof_id")
     assert list(map(tuple, parsed.collect())) == [
         ("a.csv", "ok", "two\nlines", 7),
@@ -160,7 +161,7 @@ def test_csv_files_become_records_in_reading_order(spark, csv_folder):
 def test_a_large_file_without_quoted_line_breaks_is_split_and_keeps_its_order(spark, tmp_path):
     (tmp_path / "all.csv").write_text("\n".join([HEADER, *(f'5,A,"a, b",,1,{n},,7' for n in range(2, 2002))]))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
-        records = exports.read_records(spark, str(tmp_path))
+        records = read_records(spark, str(tmp_path))
     assert len(records.inputFiles()) > 1
     assert exports.ok_records(records).where("line_id = review_id").count() == 2000
 
@@ -198,3 +199,22 @@ def test_a_header_in_another_order_is_refused(spark):
     header = ",".join(reversed(REVIEW_FIELDS.values()))
     with pytest.raises(KeyError, match="a.csv has clarityRating elsewhere than in column 1"):
         exports.check_headers(frame(spark, "review_csv", [{"line_id": 1, "file_name": "a.csv", "line_text": header}]))
+
+
+def test_field_names_are_a_header_only_in_a_files_first_line(spark):
+    lines = ({"line_id": n, "file_name": "a.csv", "line_text": text} for n, text in enumerate([HEADER, "class,comment,date,class"]))
+    records = frame(spark, "review_csv", lines)
+    exports.check_headers(records)
+    assert exports.ok_records(records).select("class_name", "comment_text").collect() == [("comment", "date")]
+
+
+def test_a_scope_removes_its_intermediate_tables_but_not_what_it_keeps(spark):
+    def tables():
+        return set(files.children(spark, f"{shared_folder(spark)}/lectern"))
+
+    before = tables()
+    with scratch_scope() as keep:
+        first, second = concurrently(spark, materialize, [spark.range(3), spark.range(4)])
+        kept = keep(first.union(second))
+        assert len(tables() - before) == 3
+    assert (len(tables() - before), kept.count()) == (1, 7)
