@@ -55,7 +55,9 @@ def _parse(pages: DataFrame, parent: str, listing: str, node: str) -> DataFrame:
     schema = f"data struct<{parent} struct<{listing} {connection}>>"
     body, status = F.col("body"), F.col("http_status")
     # from_json ignores what follows the first value and salvages parts of broken input, so syntax is checked apart.
-    complete = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    # As the element of a list a body could end that list itself, but then a further element would go uncounted.
+    alone, followed = (F.json_array_length(F.concat(F.lit("["), body, F.lit(end))) for end in ("]", ",0]"))
+    complete = (alone == 1) & (followed == 2)
     # Half a surrogate pair has no UTF-8 form, and the parser would turn it into a question mark.
     repaired = F.when(body.contains("\\u"), F.regexp_replace(body, _SURROGATE_ESCAPES, "$1")).otherwise(body)
     content = F.when((status == 200) & complete, F.from_json(repaired, schema, _STRICT_JSON)["data"][parent][listing])
