@@ -34,42 +34,43 @@ def _follow_short(links: DataFrame) -> DataFrame:
         following = F.try_element_at(successors, F.element_at(path, -1))
         return F.when(following.isNull(), path).otherwise(F.array_append(path, following))
 
-    walks = links.groupBy("walk").agg(F.collect_list(F.struct("page", "next", "edges")).alias("pages"))
+    walks = links.groupBy("walk").agg(F.collect_list(F.struct(*links.drop("walk").columns)).alias("pages"))
     return (
         walks.withColumn("successors", F.map_from_arrays("pages.page", "pages.next"))
         .withColumn("path", F.aggregate(F.map_keys(successors), F.array(F.lit(_FIRST_PAGE)), step))
         .select("walk", "path", F.inline("pages"))
-        .where(F.array_contains("path", F.col("page")))
-        .select(*links.columns)
+        .select(*links.columns, F.array_position("path", F.col("page")).alias("step"))
+        .where(F.col("step") > 0)
     )
 
 
 def _follow_long(links: DataFrame, longest: int) -> DataFrame:
     """The pages reached from the first page, by pointer doubling.
 
-    After ``n`` steps the first ``2 ** n`` pages of each chain are marked, and ``jump`` leads ``2 ** n`` pages ahead.
+    After ``n`` steps the first ``2 ** n`` pages of each chain have their ``step``, and
+    ``jump`` leads ``2 ** n`` pages ahead.
     """
     loop = LoopState()
-    state = links.withColumns({"jump": F.col("next"), "reached": F.col("page") == _FIRST_PAGE})
-    for _ in range((longest - 1).bit_length()):
-        landings = state.where(F.col("reached") & F.col("jump").isNotNull()).select("walk", F.col("jump").alias("page"))
+    first_step = F.when(F.col("page") == _FIRST_PAGE, F.lit(1).cast("long"))
+    state = links.withColumns({"jump": F.col("next"), "step": first_step})
+    for doubling in range((longest - 1).bit_length()):
+        landings = (
+            state.dropna(subset=["step", "jump"])
+            .groupBy("walk", F.col("jump").alias("page"))
+            .agg((F.min("step") + 2**doubling).alias("landed"))
+        )
         marked = (
-            state.join(landings.distinct().withColumn("landed", F.lit(True)), ["walk", "page"], "left")
-            .withColumn("reached", F.col("reached") | F.col("landed").isNotNull())
-            .drop("landed")
+            state.join(landings, ["walk", "page"], "left").withColumn("step", F.least("step", "landed")).drop("landed")
         )
         # A page without a jump looks itself up, so that such pages do not pile up under a null key.
         halfway = marked.withColumn("via", F.coalesce("jump", "page")).drop("jump")
         onward = state.select("walk", F.col("page").alias("via"), "jump")
         state = loop.replace(halfway.join(onward, ["walk", "via"], "left").drop("via"))
-    return state.where("reached").select(*links.columns)
-
+    return state.dropna(subset="step").select(*links.columns, "step")
 
-def resume_points(parsed: DataFrame, keys: Sequence[str], short_walk_pages: int = SHORT_WALK_PAGES) -> DataFrame:
-    """For each walk, named by ``keys``: whether it is ``complete``, ran into a ``loop`` or ``stopped``, and where.
 
-    Of several good answers to the same request, the first counts.
-    """
+def _follow(parsed: DataFrame, keys: Sequence[str], short_walk_pages: int) -> tuple[DataFrame, DataFrame]:
+    """Each walk's number of good ``pages``, and the pages on its chain. Of several good answers, the first counts."""
     good = F.col("failure").isNull()
     requests = parsed.select(
         F.struct(*keys).alias("walk"),
@@ -78,20 +79,30 @@ def resume_points(parsed: DataFrame, keys: Sequence[str], short_walk_pages: int
         F.array_size("nodes").alias("edges"),
         good.alias("good"),
         "fetch_id",
+        "fetched_at",
     )
     answers = materialize(first_per_group(requests, ["walk", "page"], [F.desc("good"), "fetch_id"]))
-    links = answers.where("good").select("walk", "page", "next", "edges")
+    links = answers.where("good").drop("good")
     walks = answers.groupBy("walk").agg(F.count_if("good").alias("pages"))
 
     longest = walks.agg(F.max("pages")).first()[0] or 0
     if longest <= short_walk_pages:
-        reached = _follow_short(links)
-    else:
-        long_walks = walks.where(F.col("pages") > short_walk_pages).select("walk", F.lit(True).alias("is_long"))
-        sorted_out = lookup(links, long_walks, ["walk"])
-        reached = _follow_short(sorted_out.where(F.isnull("is_long")).drop("is_long")).unionByName(
-            _follow_long(sorted_out.where("is_long").drop("is_long"), longest)
-        )
+        return walks, _follow_short(links)
+    long_walks = walks.where(F.col("pages") > short_walk_pages).select("walk", F.lit(True).alias("is_long"))
+    sorted_out = lookup(links, long_walks, ["walk"])
+    short, long = (sorted_out.where(chosen("is_long")).drop("is_long") for chosen in (F.isnull, F.isnotnull))
+    return walks, _follow_short(short).unionByName(_follow_long(long, longest))
+
+
+def visited_pages(parsed: DataFrame, keys: Sequence[str], short_walk_pages: int = SHORT_WALK_PAGES) -> DataFrame:
+    """The pages on each walk's chain, with their ``step`` from 1. ``is_last`` marks the end of a complete walk."""
+    _, reached = _follow(parsed, keys, short_walk_pages)
+    return reached.select("walk.*", "step", "fetch_id", "fetched_at", F.isnull("next").alias("is_last"))
+
+
+def resume_points(parsed: DataFrame, keys: Sequence[str], short_walk_pages: int = SHORT_WALK_PAGES) -> DataFrame:
+    """For each walk, named by ``keys``: whether it is ``complete``, ran into a ``loop`` or ``stopped``, and where."""
+    walks, reached = _follow(parsed, keys, short_walk_pages)
 
     # Along a chain every address is asked for and answered. One that is only asked for is where the walk stopped.
     answered = F.struct(F.col("page").alias("address"), "edges")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.operators import crawl
+from lectern.operators.changes import change_log
 from lectern.operators.merge import merge_newest
-from lectern.session import materialize, spread
+from lectern.session import materialize, scratch_scope, spread
 from lectern.sources import exports, pages
+from lectern.sources.csv_records import read_records
 from lectern.sources.published import current, find_current, publishing, read_published, write_tables
 from lectern.sources.tables import PROFESSOR_COLUMNS, REVIEW_COLUMNS, column_names
 
@@ -52,6 +54,24 @@ def load_exports(records: DataFrame, output: str) -> DataFrame:
     return parsed.select("line_id", "status", *REVIEW_COLUMNS)
 
 
+def load_export_folder(spark: SparkSession, path: str, output: str, base: str | None = None) -> DataFrame:
+    """Like :func:`load_exports`, for a CSV file or a folder of them, each read by its own header.
+
+    A relative ``path`` starts from ``base``. Rows are named by ``file_name`` and ``line_no``.
+    """
+    is_ok, place = F.col("status") == "ok", ["file_name", "line_no"]
+    with scratch_scope(), publishing(spark, output) as folder:
+        parsed = materialize(exports.parse_by_header(read_records(spark, path, base)))
+        tables = {
+            "reviews": parsed.where(is_ok).select(*place, *REVIEW_COLUMNS),
+            "quarantine": parsed.where(~is_ok).select(*place, "line_text"),
+        }
+        write_tables(spark, folder, tables)
+    loaded = read_published(spark, output, "reviews").select(*place, F.lit("ok").alias("status"), *REVIEW_COLUMNS)
+    rejected = read_published(spark, output, "quarantine").select(*place, F.lit("malformed").alias("status"))
+    return loaded.unionByName(rejected, allowMissingColumns=True)
+
+
 def _merge(stored: DataFrame, parsed: DataFrame, updates: DataFrame, table: str, key: str, output: str) -> DataFrame:
     spark = stored.sparkSession
     base = read_published(spark, output, table) if find_current(spark, output) else stored
@@ -73,3 +93,11 @@ def merge_professors(stored: DataFrame, professor_pages: DataFrame, schools: Dat
     updates = pages.professor_records(crawl.first_answers(parsed)).drop("school_id")
     merged = _merge(stored, parsed, updates, "professors", "prof_id", output)
     return merged.select(*PROFESSOR_COLUMNS, F.col("fetched_at").alias("refreshed_at"), "change")
+
+
+def publish_change_log(stored: DataFrame, review_pages: DataFrame, output: str) -> DataFrame:
+    """Publish and return the ``changes`` between the stored reviews and the complete walks of a new crawl."""
+    with scratch_scope(), publishing(stored.sparkSession, output) as folder:
+        parsed = materialize(pages.parse_review_pages(spread(review_pages)))
+        change_log(stored, parsed).write.parquet(f"{folder}/changes")
+    return read_published(stored.sparkSession, output, "changes")

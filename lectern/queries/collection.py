@@ -45,6 +45,12 @@ def professor_upsert(spark: SparkSession, data: str, output: str | None = None)
     return collection.merge_professors(stored, captured, schools, output or new_folder(spark, "merged-professors"))
 
 
+def review_change_log(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Which reviews of the completely recrawled professors are new, edited, removed or unchanged."""
+    stored, captured = read_table(spark, data, "reviews"), read_table(spark, data, "review_pages")
+    return collection.publish_change_log(stored, captured, output or new_folder(spark, "change-log"))
+
+
 def review_request_list(spark: SparkSession, data: str) -> DataFrame:
     """The work list of the review crawl: each professor's API id and the pages to expect."""
     return crawl.review_request_list(read_table(spark, data, "professors"), read_table(spark, data, "review_pages"))

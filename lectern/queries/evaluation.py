@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.operators import decoding, fold_scores, metrics, saved_results
+from lectern.operators import comparison, decoding, fold_scores, metrics, saved_results
 from lectern.plans.result_files import publish_logged_runs
 from lectern.session import new_folder
 from lectern.sources.tables import read_as_stored, read_table
@@ -44,6 +44,11 @@ def precision_recall_report(spark: SparkSession, data: str) -> DataFrame:
     return _tally(spark, data).precision_recall()
 
 
+def paired_model_comparison(spark: SparkSession, data: str) -> DataFrame:
+    """How much each configuration beats each other on the same reviews, with standard errors clustered by professor."""
+    return comparison.paired_comparison(read_table(spark, data, "predictions"))
+
+
 def errors_by_department(spark: SparkSession, data: str) -> DataFrame:
     """Each configuration's errors by the department of the professor reviewed."""
     return metrics.errors_by_department(read_table(spark, data, "predictions"), read_table(spark, data, "professors"))

@@ -5,7 +5,8 @@ SELECT
     review_id,
     prof_id,
     rating,
-    [word FOR word IN regexp_extract_all(folded, '[\pL\pN_]{3,}') IF NOT list_contains(ignored, word)] AS tokens,
+    regexp_extract_all(folded, '[\pL\pN_]{3,}') AS all_words,
+    [word FOR word IN all_words IF NOT list_contains(ignored, word)] AS tokens,
     list_sort(list_distinct(
         tokens
         || [concat_ws(' ', run[1], run[2]) FOR run IN list_zip(tokens, tokens[2:], true)]

@@ -6,6 +6,7 @@ WITH RECURSIVE fetches AS (
 ), answers AS (
     SELECT DISTINCT ON (walk, request_cursor)
         walk,
+        fetch_id,
         request_cursor,
         listing ->> '$.pageInfo.endCursor' AS end_cursor,
         coalesce((listing ->> '$.pageInfo.hasNextPage') = 'true', false) AS has_next,
@@ -14,7 +15,9 @@ WITH RECURSIVE fetches AS (
     WHERE good
     ORDER BY fetch_id
 ), steps AS (
-    SELECT DISTINCT walk, 'stopped' AS state, NULL::VARCHAR AS wanted, []::VARCHAR[] AS visited, 0::BIGINT AS edges_seen
+    SELECT DISTINCT
+        walk, 'stopped' AS state, NULL::VARCHAR AS wanted, []::VARCHAR[] AS visited, 0::BIGINT AS edges_seen,
+        []::BIGINT[] AS fetch_ids
     FROM fetches
     UNION ALL
     SELECT
@@ -26,7 +29,8 @@ WITH RECURSIVE fetches AS (
         END,
         end_cursor,
         list_append(visited, wanted),
-        edges_seen + edges
+        edges_seen + edges,
+        list_append(fetch_ids, fetch_id)
     FROM steps
     JOIN answers ON answers.walk = steps.walk AND request_cursor IS NOT DISTINCT FROM wanted
     WHERE state = 'stopped'
@@ -37,6 +41,7 @@ SELECT DISTINCT ON (walk)
     CASE WHEN state = 'stopped' THEN wanted END AS resume_cursor,
     len(visited) AS pages_followed,
     edges_seen,
-    (SELECT count(*) FROM answers WHERE answers.walk = steps.walk) - len(visited) AS pages_unreached
+    (SELECT count(*) FROM answers WHERE answers.walk = steps.walk) - len(visited) AS pages_unreached,
+    fetch_ids
 FROM steps
 ORDER BY len(visited) DESC

@@ -1,4 +1,4 @@
 -- uses: walk_endings
-SELECT walk.walk_id AS walk_id, walk.subject AS school_id, * EXCLUDE (walk)
+SELECT walk.walk_id AS walk_id, walk.subject AS school_id, * EXCLUDE (walk, fetch_ids)
 FROM walk_endings
 WHERE walk.crawl = 'professors'
