@@ -6,19 +6,21 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.functions.ratings import TARGETS
 from lectern.learning.registry import MODELS
+from lectern.learning.scorer import RatingScorer
 from lectern.learning.topics import TopicSettings
 from lectern.learning.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 from lectern.operators import saved_results
 from lectern.operators.fold_scores import FULL_GRID, REDUCED_GRID, Grid
 from lectern.operators.splits import side_totals
 from lectern.operators.words import stop_word_set
-from lectern.plans import collection, preparation, result_files
+from lectern.plans import collection, preparation, release, result_files
+from lectern.plans.ablation import publish_ablation
 from lectern.plans.model_selection import SearchConfig, select_model
 from lectern.plans.report import publish_review_report
 from lectern.plans.results_analysis import analyse_results
@@ -50,7 +52,10 @@ OPTIONS = {
     "--review-pages": {"required": True, "help": "captured review pages"},
     "--review-csv": {"required": True, "help": "a CSV file, a folder of them, or a Parquet table of records"},
     "--results": {"required": True, "help": "the output of select-model, a summary CSV, or a table of saved results"},
-    "--stop-words": {"help": "a table of word and list_name (default: Spark's English list)"},
+    "--stop-words": {"required": True, "help": "a table of word and list_name, or the output of stop-words"},
+    "--files": {"required": True, "help": "a CSV file or a folder of them, each with its own header"},
+    "--released": {"required": True, "help": "the output of release"},
+    "--model": {"default": "multinomial_logreg", "choices": list(MODELS), "metavar": "MODEL"},
     "--output": {"required": True, "help": "the folder to publish under"},
     "--max-rows": {"type": int, "help": "read only this many reviews, for a trial run"},
     "--target": {"required": True, "choices": TARGETS},
@@ -98,11 +103,16 @@ class Invocation:
         """The reviews to work on."""
         return inputs.open_reviews(self.spark, self.path("reviews"), self.args.max_rows)
 
+    def results(self, path: str, target: str) -> DataFrame:
+        """The results of one search for ``target``, or a table of saved results."""
+        path = inputs.locate(self.spark, path, result_files.SUMMARY)
+        if inputs.is_csv(self.spark, path):
+            return result_files.read_saved_summary(self.spark, path, target)
+        return saved_results.load(self.spark.read.parquet(path))
+
     def stop_words(self, list_name: str | None = None) -> frozenset[str]:
         """The words to ignore."""
-        if self.args.stop_words:
-            return stop_word_set(self.table("stop_words"), list_name)
-        return frozenset(StopWordsRemover.loadDefaultStopWords("english"))
+        return stop_word_set(self.table("stop_words"), list_name)
 
     def topic_settings(self) -> TopicSettings:
         """How to fit vocabulary and topics."""
@@ -153,6 +163,24 @@ def _load_exports(run: Invocation) -> DataFrame:
     return collection.load_exports(run.table("review_csv"), run.path("output"))
 
 
+@_command("load-files", "--files", "--output")
+def _load_files(run: Invocation) -> DataFrame:
+    """Load CSV files whose columns may differ into a typed review table."""
+    return collection.load_export_folder(run.spark, run.path("files"), run.path("output"))
+
+
+@_command("change-log", "--review-pages", *_REVIEWS)
+def _change_log(run: Invocation) -> DataFrame:
+    """List the reviews that a new crawl shows to be new, edited or removed."""
+    return collection.publish_change_log(run.reviews(), run.table("review_pages"), run.path("output"))
+
+
+@_command("stop-words", "--stop-words", "--schools", "--output")
+def _stop_words(run: Invocation) -> DataFrame:
+    """Build the stop list for modelling from the English words and the schools' codes and names."""
+    return preparation.publish_stop_words(run.table("stop_words"), run.table("schools"), run.path("output"))
+
+
 @_command("merge-professors", "--professors", "--professor-pages", "--schools", "--output")
 def _merge_professors(run: Invocation) -> DataFrame:
     """Merge a new crawl into the professor table."""
@@ -202,11 +230,8 @@ def _select_model(run: Invocation) -> DataFrame:
 @_command("analyse", "--target", "--results", *_REVIEWS, *_MODELLING, "--test-share")
 def _analyse(run: Invocation) -> DataFrame:
     """Rebuild the leaders of a saved search and diagnose them on the test side."""
-    path, target = inputs.locate(run.spark, run.path("results"), result_files.SUMMARY), run.args.target
-    if inputs.is_csv(run.spark, path):
-        results = result_files.read_saved_summary(run.spark, path, target)
-    else:
-        results = saved_results.load(run.spark.read.parquet(path))
+    target = run.args.target
+    results = run.results(run.path("results"), target)
     return analyse_results(
         results, run.reviews(), run.stop_words(), target, run.path("output"), run.args.test_share, run.topic_settings()
     )
@@ -219,10 +244,34 @@ def _workflow(run: Invocation) -> DataFrame:
     return run_workflow(*captured, run.stop_words(), run.path("output"), [run.search(target) for target in TARGETS])
 
 
+@_command("ablate", *_REVIEWS, *_MODELLING, "--model", "--topics", "--folds")
+def _ablate(run: Invocation) -> DataFrame:
+    """Measure what topics and tags each add to a model."""
+    experiment = run.args.model, run.args.topics, run.args.folds, run.topic_settings()
+    return publish_ablation(run.reviews(), run.stop_words(), run.path("output"), *experiment)
+
+
+@_command("release", "--results", *_REVIEWS, *_MODELLING)
+def _release(run: Invocation) -> None:
+    """Refit and save each target's winner; --results is a table of saved results or the output of workflow."""
+    path = run.path("results")
+    if all(files.exists(run.spark, f"{path}/{target}") for target in TARGETS):
+        results = reduce(DataFrame.unionByName, (run.results(f"{path}/{target}", target) for target in TARGETS))
+    else:
+        results = saved_results.load(run.spark.read.parquet(path))
+    release.release_models(results, run.reviews(), run.stop_words(), run.path("output"), run.topic_settings())
+
+
+@_command("rate", "--released", *_REVIEWS)
+def _rate(run: Invocation) -> DataFrame:
+    """Rate every usable comment with the released models."""
+    return release.rate_reviews(run.reviews(), run.path("released"), run.path("output"))
+
+
 @_command("train-scorer", "--target", *_REVIEWS, *_MODELLING, "--topics")
 def _train_scorer(run: Invocation) -> None:
     """Train and save an ordinal model for the rating-scoring stream."""
-    scorer = scoring.RatingScorer.train(
+    scorer = RatingScorer.train(
         run.reviews(), run.stop_words(), run.args.target, run.args.topics, settings=run.topic_settings()
     )
     scorer.publish(run.spark, run.path("output"))
@@ -239,7 +288,7 @@ def _stream(run: Invocation) -> DataFrame:
     if build is scoring.rating_scoring:
         if not run.args.scorer:
             raise SystemExit("rating-scoring needs --scorer")
-        sources.append(scoring.RatingScorer.load(run.spark, run.path("scorer")))
+        sources.append(RatingScorer.load(run.spark, run.path("scorer")))
     job = build(*sources, run.path("output"))
     job.start(run.args.every).awaitTermination()
     return job.result()

@@ -26,13 +26,9 @@ def row_of_each(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def with_flags(leading: np.ndarray, flags: pa.ListArray, flag_count: int) -> np.ndarray:
-    """Widen a matrix by ``flag_count`` columns, which are 1 at the places listed in ``flags``."""
-    rows, width = leading.shape
-    matrix = np.zeros((rows, width + flag_count), leading.dtype)
-    matrix[:, :width] = leading
-    matrix[row_of_each(flags.value_lengths().to_numpy()), width + flags.flatten().to_numpy()] = 1
-    return matrix
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of consecutive numbers with the given starts and lengths, end to end."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -61,3 +57,15 @@ def uniform_draws(keys: np.ndarray, *stream: int) -> np.ndarray:
     mixed = (keys.view(np.uint64) + offset) * (first | np.uint64(1))
     mixed = (mixed ^ (mixed >> np.uint64(32))) * (second | np.uint64(1))
     return (mixed >> np.uint64(11)).view(np.int64) / 2.0**53
+
+
+def poisson_counts(means: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """The Poisson count with each positive mean that lies at the quantile beside it."""
+    counts = np.zeros(len(means))
+    for mean in np.unique(means):
+        reach = 12 * np.sqrt(mean) + 30
+        possible = np.arange(max(0, int(mean - reach)), int(mean + reach))
+        log_masses = np.cumsum(np.log(mean / np.maximum(possible, 1)))
+        up_to = np.cumsum(np.exp(log_masses - log_masses.max()))
+        counts[means == mean] = possible[np.searchsorted(up_to / up_to[-1], draws[means == mean])]
+    return counts

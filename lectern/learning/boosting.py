@@ -1,46 +1,27 @@
-"""Gradient-boosted trees on log loss, one booster per rating against the rest.
-
-Trees grow level by level from histograms of gradient sums. Tasks build the histograms of their own rows, Spark adds
-them up, and one scan grows a level for every fit and rating. Each row's running margins are rewritten to the shared
-folder after every iteration, so losing an executor costs at most one iteration.
-
-That takes thousands of scans, which for a small training set is nearly all scheduling. So when every fit is measured to
-be no larger than one task's block, Spark spreads the boosters instead of the rows: each runs the very same steps in a
-task of its own, and grows the same trees.
-"""
+"""Gradient-boosted trees on log loss, one booster per rating against the rest."""
 
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Iterator, Mapping
-from contextlib import closing
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lectern.functions.ratings import LOWEST, RATINGS, best_position
-from lectern.learning.arrays import log_odds, log_softmax, sigmoid, to_lists, to_matrix, uniform_draws
-from lectern.learning.gradient_trees import Block, Sapling, TreeLimits
-from lectern.learning.passes import Scanner, Statistics, per_fit, runs
-from lectern.learning.training import TrainingSet, ordered_by_fit
-from lectern.learning.trees import Trees, bin_codes, binned, unpack
-from lectern.session import LoopState
-
-_SCORING_CELLS = 40_000
+from lectern.functions.ratings import RATINGS
+from lectern.learning.arrays import log_odds, sigmoid, uniform_draws
+from lectern.learning.ensembles import MARGINS, MAX_ROWS, Sample, TreeModel, fit_parts
+from lectern.learning.gradient_trees import TreeLimits, grow_tree
+from lectern.learning.training import TrainingSet
+from lectern.learning.trees import Ensemble, Trees
 
 
 @dataclass(frozen=True)
 class GradientBoosting:
     """The settings of a boosted model.
 
-    Each tree sees ``row_share`` of the rows and ``feature_share`` of the features. A fit with more than
-    ``early_stopping_rows`` rows sets ``validation_share`` of them aside, and a booster stops when ``patience``
-    iterations in a row have not lowered its loss on those. No task holds more than ``block_cells`` feature values.
+    A booster learns from at most about ``max_rows`` reviews, and each of its trees sees ``row_share`` of those and
+    ``feature_share`` of the features. With more than ``early_stopping_rows`` rows it sets ``validation_share`` of them
+    aside, and stops when ``patience`` iterations in a row have not lowered its loss on these.
     """
 
     limits: TreeLimits
@@ -52,248 +33,34 @@ class GradientBoosting:
     validation_share: float = 0.1
     patience: int = 10
     seed: int = 42
-    block_cells: int = 64_000_000
+    bins: int = 64
+    max_rows: int = MAX_ROWS
 
-    def fit(self, training: TrainingSet) -> BoostedModel:
+    def fit(self, training: TrainingSet) -> TreeModel:
         """Fit the five boosters of each fit."""
-        goals = [
-            _Goal(self, fit, rating, int(count), summary.rows, summary.dense_count, training.flag_count)
-            for fit, summary in training.fits.items()
-            for rating, count in zip(RATINGS, summary.rating_counts)
-        ]
-        if all(training.fits[goal.fit].distinct_rows * goal.feature_count <= self.block_cells for goal in goals):
-            ensembles = _boost_in_tasks(goals, training)
-        else:
-            with closing(_Table(goals, training)) as rows:
-                ensembles = _boost(goals, rows)
-        by_fit = {fit: [ensembles[goal] for goal in goals if goal.fit == fit] for fit in training.fits}
-        return BoostedModel(by_fit, training.flag_count)
-
-
-@dataclass(frozen=True)
-class _Goal:
-    """What one booster has to learn: to tell the ``matches`` with its rating from the rest of a fit's ``rows``."""
-
-    settings: GradientBoosting
-    fit: int
-    rating: int
-    matches: int
-    rows: int
-    dense_count: int
-    flag_count: int
-
-    @property
-    def feature_count(self) -> int:
-        return self.dense_count + self.flag_count
-
-    @property
-    def start(self) -> float:
-        return float(log_odds(self.matches / self.rows))
-
-    @property
-    def validates(self) -> bool:
-        return self.rows > self.settings.early_stopping_rows
-
-    def plant(self, iteration: int) -> Sapling:
-        """Begin a tree, on a random choice of the features."""
-        lots = np.random.default_rng([self.settings.seed, self.rating, iteration]).permutation(self.feature_count)
-        allowed = lots < max(1, int(self.feature_count * self.settings.feature_share))
-        return Sapling(self.settings.limits, self.dense_count, allowed)
-
-    def is_reached(self, losses: list[float]) -> bool:
-        """Whether to stop after the iterations that had these validation losses."""
-        stale = len(losses) - 1 - losses.index(min(losses)) if losses and self.validates else 0
-        trivial = self.matches in (0, self.rows)
-        return trivial or len(losses) >= self.settings.iterations or stale >= self.settings.patience
-
-
-class _Question(NamedTuple):
-    """What a sapling asks of the rows: the histograms of some nodes of its shape so far."""
-
-    iteration: int
-    shape: Trees
-    depth: int
-    wanted: np.ndarray
-
+        return fit_parts(training, self._boost, MARGINS, len(RATINGS), self.bins, self.max_rows, self.seed)
 
-class _Ensemble:
-    """Finished trees, each a shape with its nodes' values, that add up to a margin."""
-
-    def __init__(self, start: float, trees: list[tuple[Trees, np.ndarray]]) -> None:
-        self._start = start
-        self._shapes, self.roots = Trees.side_by_side([shape for shape, _ in trees])
-        self._values = np.concatenate([[], *(values for _, values in trees)])
-
-    def margins(self, codes: np.ndarray) -> np.ndarray:
-        step = max(1, _SCORING_CELLS // max(1, len(self.roots)))
-        leaves = (self._shapes.leaves(codes[first : first + step], self.roots) for first in range(0, len(codes), step))
-        return self._start + np.concatenate([self._values[reached].sum(axis=1) for reached in leaves])
-
-
-class _Margins:
-    """A block of rows with their margins under one booster."""
-
-    def __init__(self, goal: _Goal, block: Block, margins: np.ndarray) -> None:
-        self._goal, self._block, self._margins = goal, block, margins
-        self._truth = block.ratings == goal.rating
-        self._set_aside = self._sample(block.copies, goal.settings.validation_share * goal.validates)
-        self._restart()
-
-    def _restart(self) -> None:
-        self._nodes, self._depth, self._statistics = np.zeros(len(self._margins), np.intp), 0, None
-
-    def _sample(self, copies: np.ndarray, share: float, *stream: int) -> np.ndarray:
+    def _drawn(self, sample: Sample, copies: np.ndarray, share: float, *stream: int) -> np.ndarray:
         """How many of each row's copies fall into a random ``share`` of all rows."""
-        if share in (0, 1):
-            return copies * share
-        return np.floor(copies * share + uniform_draws(self._block.keys, self._goal.settings.seed, *stream))
-
-    def _descend(self, shape: Trees, depth: int) -> np.ndarray:
-        for _ in range(self._depth, depth):
-            self._nodes = shape.step(self._block.codes, self._block.starts, self._nodes)
-        self._depth = depth
-        return self._nodes
-
-    def answer(self, question: _Question) -> np.ndarray:
-        """The histograms asked for. The levels of one tree must be asked for in order."""
-        if self._statistics is None:
-            goal, chances = self._goal, sigmoid(self._margins)
-            available = self._block.copies - self._set_aside
-            rows = self._sample(available, goal.settings.row_share, goal.rating, question.iteration)
-            self._statistics = np.array([(chances - self._truth) * rows, chances * (1 - chances) * rows, rows])
-        places = np.full(len(question.shape), -1)
-        places[question.wanted] = np.arange(len(question.wanted))
-        nodes = self._descend(question.shape, question.depth)
-        return self._block.histograms(places.take(nodes), len(question.wanted), self._statistics)
-
-    def add(self, sapling: Sapling, values: np.ndarray) -> None:
-        """Add a finished tree to the margins."""
-        self._margins = self._margins + values.take(self._descend(sapling.shape, sapling.depth))
-        self._restart()
-
-    def validation_loss(self) -> float:
-        """The summed log loss of the rows that were set aside."""
-        rows = np.flatnonzero(self._set_aside > 0)
-        return float(self._set_aside[rows] @ np.logaddexp(0, self._margins[rows] * (1 - 2.0 * self._truth[rows])))
-
-
-_Finished = Mapping[_Goal, tuple[Sapling, np.ndarray]]
-
-
-class _OneBlock:
-    """The rows of a single booster, when one block holds them all."""
-
-    def __init__(self, goal: _Goal, rows: pa.RecordBatch) -> None:
-        self._goal = goal
-        self._margins = _Margins(goal, Block(rows, goal.dense_count), np.full(rows.num_rows, goal.start))
-
-    def answer(self, questions: Mapping[_Goal, _Question]) -> dict[_Goal, np.ndarray]:
-        return {self._goal: self._margins.answer(questions[self._goal])}
-
-    def add(self, trees: _Finished) -> dict[_Goal, float]:
-        self._margins.add(*trees[self._goal])
-        return {self._goal: self._margins.validation_loss()}
-
-
-def _margins_in(batch: pa.RecordBatch, goals: list[_Goal]) -> Iterator[tuple[_Goal, _Margins]]:
-    for fit, rows in runs(batch, "fit"):
-        if own := [goal for goal in goals if goal.fit == fit]:
-            block, margins = Block(rows, own[0].dense_count), to_matrix(rows["margins"])
-            yield from ((goal, _Margins(goal, block, margins[:, goal.rating - LOWEST])) for goal in own)
-
-
-def _sum_histograms(batch: pa.RecordBatch, questions: Mapping[_Goal, _Question]) -> Statistics:
-    return ((goal, margins.answer(questions[goal])) for goal, margins in _margins_in(batch, list(questions)))
-
-
-def _sum_losses(batch: pa.RecordBatch, goals: list[_Goal]) -> Statistics:
-    return ((goal, margins.validation_loss()) for goal, margins in _margins_in(batch, goals))
-
-
-def _add_trees(trees: Mapping[int, _Ensemble], codes: pa.Array, margins: pa.Array) -> pa.Array:
-    updated, matrix = to_matrix(margins).copy(), unpack(codes)
-    for rating, tree in trees.items():
-        updated[:, rating - LOWEST] += tree.margins(matrix)
-    return to_lists(updated)
-
-
-class _Table:
-    """The rows of all boosters as a table of any size, with the five ``margins`` of each row."""
-
-    def __init__(self, goals: list[_Goal], training: TrainingSet) -> None:
-        self._fits, self._state = list(training.fits), LoopState()
-        starts = F.lit([[goal.start for goal in goals if goal.fit == fit] for fit in self._fits])
-        self._store(ordered_by_fit(binned(training)).withColumn("margins", starts[training.place_of_fit()]))
-
-    def _store(self, rows: DataFrame) -> None:
-        self._rows = self._state.replace(rows)
-        self._scanner = Scanner(self._rows)
-
-    def answer(self, questions: Mapping[_Goal, _Question]) -> dict[_Goal, np.ndarray]:
-        return self._scanner.sum(_sum_histograms, questions)
-
-    def add(self, trees: _Finished) -> dict[_Goal, float]:
-        by_fit: dict[int, dict[int, _Ensemble]] = {fit: {} for fit in self._fits}
-        for goal, (sapling, values) in trees.items():
-            by_fit[goal.fit][goal.rating] = _Ensemble(0, [(sapling.shape, values)])
-        margins = per_fit(self._rows.sparkSession, _add_trees, by_fit, ["codes", "margins"])
-        with self._scanner:
-            self._store(self._rows.withColumn("margins", margins))
-        validating = [goal for goal in trees if goal.validates]
-        return self._scanner.sum(_sum_losses, validating) if validating else {}
-
-    def close(self) -> None:
-        self._scanner.close()
-
-
-def _boost(goals: list[_Goal], rows: _OneBlock | _Table) -> dict[_Goal, _Ensemble]:
-    """Grow the trees of all boosters in step, until each has reached its goal."""
-    trees, losses = {goal: [] for goal in goals}, {goal: [] for goal in goals}
-    while saplings := {goal: goal.plant(len(trees[goal])) for goal in goals if not goal.is_reached(losses[goal])}:
-        while questions := {
-            goal: _Question(len(trees[goal]), sapling.shape, sapling.depth, sapling.wanted)
-            for goal, sapling in saplings.items()
-            if len(sapling.wanted)
-        }:
-            for goal, histograms in rows.answer(questions).items():
-                saplings[goal].extend(histograms)
-        finished = {goal: (tree, goal.settings.learning_rate * tree.values()) for goal, tree in saplings.items()}
-        validation = rows.add(finished)
-        for goal, (sapling, values) in finished.items():
-            trees[goal].append((sapling.shape, values))
-            losses[goal].append(validation.get(goal, 0.0))
-    return {goal: _Ensemble(goal.start, trees[goal]) for goal in goals}
-
-
-def _boost_in_tasks(goals: list[_Goal], training: TrainingSet) -> dict[_Goal, _Ensemble]:
-    """Give each booster a task of its own; the caller has checked that every fit is at most one block."""
-
-    def boost(rows: pa.Table) -> pa.Table:
-        goal = goals[rows["goal"][0].as_py()]
-        [block] = rows.combine_chunks().to_batches()
-        return pa.table({"ensemble": [pickle.dumps((goal, _boost([goal], _OneBlock(goal, block))[goal]))]})
-
-    first = training.place_of_fit() * len(RATINGS)
-    rows = binned(training).withColumn("goal", F.explode(F.sequence(first, first + len(RATINGS) - 1)))
-    results = rows.repartitionById(len(goals), "goal").groupBy("goal").applyInArrow(boost, "ensemble binary")
-    return dict(pickle.loads(row.ensemble) for row in results.collect())
-
-
-@dataclass(frozen=True)
-class BoostedModel:
-    """The five ensembles of each fit."""
-
-    ensembles: Mapping[int, list[_Ensemble]]
-    flag_count: int
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``scores``, the boosters' probabilities scaled to add up to 1, and ``predicted``."""
-        flag_count = self.flag_count
-
-        def score(ensembles: list[_Ensemble], dense: pa.Array, flags: pa.Array) -> pa.Array:
-            codes = bin_codes(dense, flags, flag_count)
-            margins = np.array([ensemble.margins(codes) for ensemble in ensembles])
-            return to_lists(np.exp(log_softmax(-np.logaddexp(0, -margins))).T)
-
-        scored = rows.withColumn("scores", per_fit(rows.sparkSession, score, self.ensembles, ["dense", "flags"]))
-        return scored.withColumn("predicted", best_position(F.col("scores")))
+        return np.floor(copies * share + (share < 1 and uniform_draws(sample.keys, self.seed, *stream)))
+
+    def _boost(self, sample: Sample, label: int) -> Ensemble:
+        truth, width = sample.labels == label, sample.binned.feature_count
+        start = log_odds(np.average(truth, weights=sample.copies))
+        validates = sample.copies.sum() > self.early_stopping_rows
+        set_aside = self._drawn(sample, sample.copies, self.validation_share * validates)
+        judges, random = np.flatnonzero(set_aside), np.random.default_rng([self.seed, label])
+
+        margins, shapes, values, losses = np.full(len(truth), start), [Trees.stumps(1)], [[start]], []
+        for iteration in range(self.iterations if width and 0 < truth.sum() < len(truth) else 0):
+            rows, chances = self._drawn(sample, sample.copies - set_aside, self.row_share, label, iteration), sigmoid(margins)
+            statistics = np.array([(chances - truth) * rows, chances * (1 - chances) * rows, rows])
+            allowed = random.permutation(width) < max(1, int(width * self.feature_share))
+            shape, steps, reached = grow_tree(sample.binned, statistics, self.limits, self.bins, allowed)
+            shapes.append(shape)
+            values.append(self.learning_rate * steps)
+            margins += values[-1].take(reached)
+            losses.append(set_aside[judges] @ np.logaddexp(0, margins[judges] * (1 - 2.0 * truth[judges])))
+            if validates and iteration - np.argmin(losses) >= self.patience:
+                break
+        return Ensemble(sample.edges, *Trees.side_by_side(shapes), np.concatenate(values)[:, None])

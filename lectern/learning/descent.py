@@ -1,9 +1,14 @@
-"""Minimizing a summed loss plus half the squared coefficients, with one scan of the data per step."""
+"""Minimizing a summed loss plus half the squared coefficients by Newton's method, at any width.
+
+The Hessian is never formed in full. Its block for the *leading* columns and its diagonal for the others precondition
+conjugate gradients, which need only its products with vectors. Without other columns there is nothing left to refine.
+"""
 
 from __future__ import annotations
 
 import math
-from abc import ABC, abstractmethod
+from collections.abc import Callable, Generator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,66 +16,84 @@ from lectern.learning.losses import Loss
 
 # Softmax intercepts can all shift together, and those of absent ratings have no curvature at all.
 _DAMPING = 1e-8
-_REMEMBERED_STEPS = 30
-
-
-class Descent(ABC):
-    """The progress of one model. Each scan measures ``trial``; a step that does not lower the objective is halved."""
-
-    def __init__(self, loss: Loss, rating_shares: np.ndarray, width: int, tolerance: float) -> None:
-        self.trial = np.zeros((loss.functions, width))
-        self.trial[:, 0] = loss.intercepts(rating_shares)
-        self.done = False
-        self._loss, self._tolerance = loss, tolerance
-        self._penalty = np.tile([float(loss.penalizes_intercept)] + [1.0] * (width - 1), loss.functions)
-        self._best, self._lowest = self.trial, math.inf
-
-    def update(self, sums: np.ndarray) -> None:
-        """Take the summed loss, gradient and curvature at the trial, and choose the next trial."""
-        point = self.trial.ravel()
-        [loss], slopes, curvature = np.split(sums, [1, 1 + len(point)])
-        objective = loss + self._penalty @ point**2 / 2
-        if objective > self._lowest * (1 + 1e-13):
-            self.trial = (self.trial + self._best) / 2
-            self.done = np.abs(self.trial - self._best).max() < 1e-9
-            return
-        self._best, self._lowest = self.trial, objective
-        step, promise = self._step(slopes + self._penalty * point, curvature)
-        self.trial = (point - step).reshape(self.trial.shape)
-        self.done = promise < self._tolerance + 1e-12 * objective
-
-    @abstractmethod
-    def _step(self, gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, float]:
-        """What to subtract from the trial, and a cautious estimate of how much there is left to gain."""
-
-
-class Newton(Descent):
-    """Newton's method. The curvature is the lower triangle of the Hessian's block for each pair of functions."""
-
-    def _step(self, gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, float]:
-        blocks = np.zeros(self.trial.shape * 2)
-        down, across = np.tril_indices(self.trial.shape[1])
-        for first, second, triangle in zip(*self._loss.pairs, curvature.reshape(-1, len(down))):
-            blocks[first, down, second, across] = blocks[first, across, second, down] = triangle
-            blocks[second, :, first, :] = blocks[first, :, second, :]
-        hessian = blocks.reshape(len(gradient), -1)
-        step = np.linalg.solve(hessian + np.diag(self._penalty + _DAMPING + 1e-12 * hessian.diagonal()), gradient)
-        return step, step @ gradient
-
-
-class QuasiNewton(Descent):
-    """Limited-memory BFGS. The curvature is the Hessian's diagonal; the last steps make up for the rest of it."""
-
-    _visits: tuple[tuple[np.ndarray, np.ndarray], ...] = ()
-
-    def _step(self, gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, float]:
-        self._visits = (*self._visits[-_REMEMBERED_STEPS:], (self.trial.ravel(), gradient))
-        history = [(move, change) for move, change in np.diff(self._visits, axis=0) if move @ change > 0]
-        step, lengths = gradient, []
-        for move, change in reversed(history):
-            lengths.append(move @ step / (move @ change))
-            step = step - lengths[-1] * change
-        step = step / (curvature + self._penalty + _DAMPING)
-        for move, change in history:
-            step = step + move * (lengths.pop() - change @ step / (move @ change))
-        return step, 1000 * step @ gradient
+_RESIDUAL_SHARE = 1e-3
+
+
+class Request(NamedTuple):
+    """What to sum over the rows at ``point``: the Hessian times ``direction``, or else the loss and its derivatives."""
+
+    point: np.ndarray
+    direction: np.ndarray | None = None
+
+
+class Solution(NamedTuple):
+    """The coefficients of each function, intercept first, and whether they are the optimum."""
+
+    coefficients: np.ndarray
+    converged: bool
+
+
+def _preconditioner(
+    loss: Loss, leading: np.ndarray, triangles: np.ndarray, diagonal: np.ndarray
+) -> Callable[[np.ndarray], np.ndarray]:
+    blocks = np.zeros((loss.functions, len(leading)) * 2)
+    down, across = np.tril_indices(len(leading))
+    for first, second, triangle in zip(*loss.pairs, triangles.reshape(-1, len(down))):
+        blocks[first, down, second, across] = blocks[first, across, second, down] = triangle
+        blocks[second, :, first, :] = blocks[first, :, second, :]
+    hessian = blocks.reshape(loss.functions * len(leading), -1)
+    np.fill_diagonal(hessian, diagonal[:, leading].ravel() * (1 + 1e-12))
+
+    def solve(residual: np.ndarray) -> np.ndarray:
+        solved = residual / diagonal
+        solved[:, leading] = np.linalg.solve(hessian, residual[:, leading].ravel()).reshape(loss.functions, -1)
+        return solved
+
+    return solve
+
+
+def _conjugate_gradients(
+    point: np.ndarray, gradient: np.ndarray, penalty: np.ndarray, solve: Callable[[np.ndarray], np.ndarray]
+) -> Generator[Request, np.ndarray, np.ndarray]:
+    step, residual, direction = np.zeros_like(point), gradient, solve(gradient)
+    initial = remaining = np.vdot(residual, direction)
+    for _ in range(point.size):
+        if remaining <= _RESIDUAL_SHARE * initial:
+            break
+        product = (yield Request(point, direction)) + (penalty + _DAMPING) * direction
+        length = remaining / np.vdot(direction, product)
+        step, residual = step + length * direction, residual - length * product
+        solved, before = solve(residual), remaining
+        remaining = np.vdot(residual, solved)
+        direction = solved + remaining / before * direction
+    return step
+
+
+def minimize(
+    loss: Loss, start: np.ndarray, leading: np.ndarray, tolerance: float, max_steps: int
+) -> Generator[Request, np.ndarray, Solution]:
+    """Yield requests, each to be answered with its sums, so that many models can share every scan.
+
+    A step that does not lower the objective is halved. The search ends when a step promises less than ``tolerance``.
+    """
+    penalty = np.ones_like(start)
+    penalty[:, 0] = loss.penalizes_intercept
+    point, best, lowest = start, start, math.inf
+    for _ in range(max_steps):
+        sums = yield Request(point)
+        [summed_loss], slopes, diagonal, triangles = np.split(sums, np.cumsum([1, point.size, point.size]))
+        objective = summed_loss + np.vdot(penalty, point**2) / 2
+        if objective > lowest * (1 + 1e-13):
+            point = (point + best) / 2
+            if np.abs(point - best).max() < 1e-9:
+                return Solution(best, True)
+            continue
+        best, lowest = point, objective
+        gradient = slopes.reshape(point.shape) + penalty * point
+        solve = _preconditioner(loss, leading, triangles, diagonal.reshape(point.shape) + penalty + _DAMPING)
+        is_exact = len(leading) == point.shape[1]
+        step = solve(gradient) if is_exact else (yield from _conjugate_gradients(point, gradient, penalty, solve))
+        point = point - step
+        if np.vdot(step, gradient) < tolerance + 1e-12 * objective:
+            return Solution(point, True)
+    return Solution(best, False)

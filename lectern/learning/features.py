@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lectern.functions.vectors import spelled_out
 from lectern.learning.topics import DEFAULT_SETTINGS, TopicModel, TopicSettings, fit_topic_models, projections
 from lectern.learning.training import TrainingSet
+from lectern.operators.joins import lookup
 from lectern.operators.tag_encoding import TagEncoder
 from lectern.session import materialize
 from lectern.sources import files
@@ -27,17 +29,14 @@ class FeatureModel:
     tag_encoder: TagEncoder
 
     def transform(self, documents: DataFrame, fit: int = 0) -> DataFrame:
-        """Add ``fit``, ``dense`` and ``flags`` to documents with ``terms`` and ``tags``. Works on streams too."""
-        return self.topic_model.transform(documents).select(
-            *documents.columns,
-            F.lit(fit).alias("fit"),
-            F.col("topic_mix").alias("dense"),
-            self.tag_encoder.indices(F.col("tags")).alias("flags"),
+        """Add ``fit``, ``dense`` and ``flags`` to documents with ``terms`` and ``tags``."""
+        return self.topic_model.transform(self.tag_encoder.encode(documents)).select(
+            *documents.columns, F.lit(fit).alias("fit"), F.col("topic_mix").alias("dense"), "flags"
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the vocabulary with its topics, and the tag columns."""
-        tables = {"topics": self.topic_model.to_table(spark), "tag_columns": self.tag_encoder.to_table(spark)}
+        tables = {"topics": self.topic_model.to_table(spark), "tag_columns": self.tag_encoder.columns}
         write_tables(spark, folder, tables)
         files.write_json(spark, f"{folder}/features.json", {"k": len(self.topic_model.topics)})
 
@@ -46,7 +45,7 @@ class FeatureModel:
         """Read what :meth:`save` wrote."""
         k = files.read_json(spark, f"{folder}/features.json")["k"]
         topic_model = TopicModel.from_table(spark.read.parquet(f"{folder}/topics"), k)
-        return cls(topic_model, TagEncoder.from_table(spark.read.parquet(f"{folder}/tag_columns")))
+        return cls(topic_model, TagEncoder(spark.read.parquet(f"{folder}/tag_columns")))
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,7 @@ class Split:
 class Features:
     """The features of every document under every fit, a fit being a split with one of its topic counts.
 
-    ``documents`` has one row per document, without its text but with ``flags``, and with ``views``: its ``fit``,
+    ``documents`` has one row per document, numbered in ``row``, with ``flags`` and ``views``: its ``fit``,
     ``is_train`` and ``dense`` under each fit.
     """
 
@@ -76,9 +75,23 @@ class Features:
         return self.documents.select("*", F.inline("views")).drop("views")
 
     def training_set(self) -> TrainingSet:
-        """The train rows of all fits. Copies of a review are merged once, before they are multiplied by the fits."""
-        distinct = self.documents.groupBy("key", "rating", "flags", "views").agg(F.count("*").alias("copies"))
-        return TrainingSet.of_distinct(distinct.select("*", F.inline("views")).where("is_train"), self.flag_count)
+        """The train rows of all fits. Only keys are shuffled to find the repeated reviews, of which one copy stays."""
+        counted = self.documents.groupBy("key").agg(F.count("*").alias("copies"), F.min("row").alias("first_row"))
+        repeats = materialize(counted.where(F.col("copies") > 1))
+        distinct = lookup(self.documents, repeats, ["key"]).where(F.col("row") == F.coalesce("first_row", "row"))
+        copies = F.coalesce("copies", F.lit(1)).alias("copies")
+        views = F.transform(
+            F.filter("views", lambda view: view["is_train"]),
+            lambda view: F.struct(view["fit"].alias("fit"), copies, view["dense"].alias("dense")),
+        )
+        return TrainingSet.of_reviews(distinct.withColumn("views", views), self.flag_count)
+
+    def restricted(self, topics: bool, tags: bool) -> Features:
+        """The same documents with only their topic weights, only their tag flags, or both."""
+        no_topics = {"views": F.transform("views", lambda view: view.withField("dense", F.slice(view["dense"], 1, 0)))}
+        no_tags = {"flags": F.slice("flags", 1, 0)}
+        documents = self.documents.withColumns(({} if topics else no_topics) | ({} if tags else no_tags))
+        return Features(documents, self.fits, {}, self.flag_count * tags)
 
     def held_out(self, fits: Collection[int]) -> DataFrame:
         """The rows that the given fits have not learned from."""
@@ -86,8 +99,7 @@ class Features:
 
     def vector(self) -> Column:
         """A row's features spelled out as one list of numbers."""
-        unset = F.array_repeat(F.lit(0), self.flag_count)
-        return F.concat("dense", F.transform(unset, lambda _, place: F.array_contains("flags", place).cast("double")))
+        return F.concat("dense", spelled_out(F.col("flags"), self.flag_count).cast("array<double>"))
 
 
 def fit_features(
@@ -95,14 +107,14 @@ def fit_features(
     tag_encoder: TagEncoder,
     splits: Mapping[Hashable, Split],
     settings: TopicSettings = DEFAULT_SETTINGS,
+    folder: str | None = None,
 ) -> Features:
-    """Fit the vocabulary and topics of each split on its train documents alone, and apply them to all documents."""
-    keyed = documents.withColumns(
-        {
-            "key": F.xxhash64("review_id", "prof_id", "rating", "tags", "tokens"),
-            "flags": tag_encoder.indices(F.col("tags")),
-        }
-    ).drop("tags")
+    """Fit the vocabulary and topics of each split on its train documents alone, and apply them to all documents.
+
+    These are stored as an intermediate table, or as ``rows`` in ``folder``.
+    """
+    key = F.xxhash64("review_id", "prof_id", "rating", "tags", "tokens")
+    keyed = tag_encoder.encode(documents).withColumn("key", key).drop("tags", "tag_columns")
     subsets = [(split.is_train, split.topic_counts) for split in splits.values()]
     fitted, encoded = fit_topic_models(keyed, subsets, settings)
 
@@ -113,9 +125,10 @@ def fit_features(
         start += k + 1
     projected = encoded.withColumn("projected", projections(documents.sparkSession, list(fitted.values())))
     names = list(splits)
+    viewed = projected.withColumns({"views": F.array(*views), "row": F.monotonically_increasing_id()})
     return Features(
-        documents=materialize(projected.withColumn("views", F.array(*views)).drop("term_ids", "projected")),
+        documents=materialize(viewed.drop("term_ids", "projected"), folder),
         fits={(names[subset], k): fit for fit, (subset, k) in enumerate(fitted)},
         models={fit: FeatureModel(model, tag_encoder) for fit, model in enumerate(fitted.values())},
-        flag_count=len(tag_encoder.names),
+        flag_count=tag_encoder.count,
     )

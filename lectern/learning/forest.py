@@ -1,187 +1,128 @@
-"""A class-balanced random forest of unlimited depth.
-
-Fully grown trees have about as many nodes as there are rows, so such a forest cannot be collected, as Spark ML would
-do. Instead it is grown in pieces, where the rows are:
-
-1. Trees come in *groves* that share a trunk. Trunks are grown from histograms summed over all rows, and only until
-   every *region*, a leaf of a trunk, is small enough for one task.
-2. Rows are shuffled to their regions, the training rows first and those to be scored after them.
-3. A region's task grows the *crowns*, the rest of the grove's trees, scores the region's rows, and forgets the trees.
-4. Spark adds up each row's votes.
-
-A small training set has trunks without any split, so its trees are wholly independent.
-"""
+"""A class-balanced random forest. Every tree has its own bootstrap sample and is grown from the root."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lectern.functions.ratings import LOWEST, RATINGS, best_position
-from lectern.learning.arrays import to_lists
-from lectern.learning.gini_trees import CLASSES, Candidates, grow_fully
-from lectern.learning.passes import Scanner, Statistics, per_fit, runs
-from lectern.learning.training import FitSummary, TrainingSet
-from lectern.learning.trees import BINS, Trees, binned, unpack, with_codes
-from lectern.session import materialize
+from lectern.functions.ratings import RATINGS
+from lectern.learning.arrays import ranges, row_of_each
+from lectern.learning.ensembles import MAX_ROWS, VOTES, Sample, TreeModel, fit_parts
+from lectern.learning.training import TrainingSet
+from lectern.learning.trees import MAX_BINS, BinnedRows, Ensemble, Trees
+
+_CLASSES = len(RATINGS)
+# Trees are grown together until they have about this many rows in all.
+_ROWS_AT_ONCE = 100_000
+
 
-_REGIONS_PER_SCAN = 1_000
-_ROWS_GROWN_TOGETHER = 60_000
-_PROBE = ["fit", "codes", "origin"]
-_VOTES = [f"vote_{rating}" for rating in RATINGS]
-_VOTE_SCHEMA = "fit int, codes binary, origin int, " + ", ".join(f"{vote} double" for vote in _VOTES)
+def _draw_features(
+    binned: BinnedRows, rows: np.ndarray, nodes: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a node and a feature to try there, in the order of the nodes.
 
-_Crown = tuple[Trees, np.ndarray, np.ndarray]
+    A node draws the square root of the number of features, and draws on until it has one that varies among its rows.
+    Only those that vary are listed, so the work does not depend on how many flags there are.
+    """
+    sizes, width = np.bincount(nodes), binned.feature_count
+    one_row, varies = np.zeros(len(sizes), np.intp), np.zeros((len(sizes), binned.dense_count), bool)
+    one_row[nodes] = rows
+    for own, bins in zip(varies.T, binned.bins.T):
+        own[nodes[bins[rows] != bins[one_row][nodes]]] = True
+    places, flags = binned.flags_of(rows)
+    pairs, holders = np.unique(nodes[places] * width + flags, return_counts=True)
+    varying_flags = np.divmod(pairs[holders < sizes[pairs // max(width, 1)]], max(width, 1))
+    owners, features = np.hstack([np.nonzero(varies), varying_flags])
+
+    varying = np.bincount(owners)
+    drawn = np.clip(random.hypergeometric(varying, width - varying, math.isqrt(width)), varying > 0, None)
+    chosen = np.argsort(owners + random.random(len(owners)) / 2)[ranges(np.cumsum(varying) - varying, drawn)]
+    return owners[chosen], features[chosen]
+
+
+def _best_cuts(
+    cells: np.ndarray, sums: np.ndarray, owners: np.ndarray, min_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each node that can be split, the pair and the threshold that lower its Gini impurity most.
+
+    A cell is a pair's number and a code in one integer. ``sums`` has its weight of every class and, last, its rows.
+    """
+    pairs, codes = np.divmod(cells, MAX_BINS)
+    bounds = np.searchsorted(pairs, np.arange(len(owners) + 1))
+    running = np.zeros((len(sums), len(cells) + 1))
+    np.cumsum(sums, axis=1, out=running[:, 1:])
+    before, end, rows = bounds[pairs], bounds[pairs + 1], running[-1]
+    cuts = np.flatnonzero(np.minimum(rows[1:] - rows[before], rows[end] - rows[1:]) >= min_rows)
+    middle = running.take(cuts + 1, axis=1)
+    left, right = middle - running.take(before[cuts], axis=1), running.take(end[cuts], axis=1) - middle
+    purity = sum((side[:-1] ** 2).sum(axis=0) / side[:-1].sum(axis=0) for side in (left, right))
+    # Among equally pure splits the most even one wins, which keeps the trees of one-sided data shallow.
+    purity += 1e-7 * np.minimum(left[-1], right[-1])
+
+    nodes = owners[pairs[cuts]]
+    purest = np.zeros(owners.max(initial=0) + 1)
+    np.maximum.at(purest, nodes, purity)
+    is_purest = purity == purest[nodes]
+    cuts = cuts[is_purest][np.unique(nodes[is_purest], return_index=True)[1]]
+    return pairs[cuts], (codes[cuts] + codes[cuts + 1] - 1) // 2
 
 
 @dataclass(frozen=True)
 class RandomForest:
     """The settings of a forest.
 
-    A region has at most ``region_cells`` feature values. Each gets a task, until they must share ``max_tasks`` tasks.
+    Trees have no depth limit. A leaf is pure, or has no cut of its drawn features that leaves ``min_leaf_rows`` on both
+    sides. Each grove of ``trees_per_grove`` bootstraps from its own sample of at most about ``max_rows`` reviews.
     """
 
     trees: int = 300
     min_leaf_rows: int = 2
     seed: int = 42
+    bins: int = MAX_BINS
     trees_per_grove: int = 20
-    region_cells: int = 4_000_000
-    max_tasks: int = 100_000
-
-    def fit(self, training: TrainingSet) -> ForestModel:
-        """Grow the trunks. The crowns are grown, always alike, whenever the model scores rows."""
-        rows = materialize(binned(training).drop("key").sortWithinPartitions("fit"))
-        trunks = {fit: _Trunks(self, summary, training.flag_count) for fit, summary in training.fits.items()}
-        if any(len(trunk.unmeasured) for trunk in trunks.values()):
-            with Scanner(rows) as scanner:
-                while growing := {fit: trunk for fit, trunk in trunks.items() if len(trunk.unmeasured)}:
-                    for trunk in growing.values():
-                        trunk.plan_scan()
-                    for fit, sums in scanner.sum(_measure_trunks, growing).items():
-                        growing[fit].split_large(sums)
-        return ForestModel(self, training, rows, trunks)
-
-
-class _Trunks:
-    """The trunks of one fit's groves, whose roots are the first nodes."""
-
-    def __init__(self, forest: RandomForest, summary: FitSummary, flag_count: int) -> None:
-        self._forest, self._random = forest, np.random.default_rng(forest.seed)
-        self._code_counts = np.array([BINS] * summary.dense_count + [2] * flag_count)
-        counts = summary.rating_counts
-        self._class_weights = counts.sum() / np.count_nonzero(counts) / np.maximum(counts, 1)
-        # Rows with equal codes differ in their rating, so any larger region can be split by some feature.
-        self._region_rows = max(CLASSES, forest.region_cells // len(self._code_counts))
-        self.roots = np.arange(-(-forest.trees // forest.trees_per_grove))
-        self.shape = Trees.stumps(len(self.roots))
-        self.unmeasured = self.roots if summary.distinct_rows > self._region_rows else self.roots[:0]
-
-    def plan_scan(self) -> None:
-        """Choose the regions to measure next, and the features to try on them."""
-        self._measured, self.unmeasured = np.split(self.unmeasured, [_REGIONS_PER_SCAN])
-        self._candidates = Candidates(self._code_counts, len(self._measured), self._random)
-
-    def measure(self, rows: pa.RecordBatch) -> np.ndarray:
-        """The sizes of the planned regions within ``rows``, followed by their flattened histogram."""
-        codes, labels, copies = _columns(rows)
-        place_of_node = np.full(len(self.shape), -1)
-        place_of_node[self._measured] = np.arange(len(self._measured))
-        reached = place_of_node[self.shape.leaves(codes, self.roots)]
-        row, places = np.nonzero(reached >= 0)[0], reached[reached >= 0]
-        amounts = np.array([(copies * self._class_weights[labels])[row], np.ones(len(row))])
-        histogram = self._candidates.histogram(codes, row * codes.shape[1], places, labels[row], amounts)
-        return np.append(np.bincount(places, minlength=len(self._measured)), histogram)
-
-    def split_large(self, sums: np.ndarray) -> None:
-        """Split the measured regions that are too large. One that the drawn features cannot split draws again."""
-        sizes, histogram = np.split(sums, [len(self._measured)])
-        too_large = sizes > self._region_rows
-        places, features, thresholds = self._candidates.best_splits(histogram.reshape(CLASSES + 1, -1), 1)
-        wanted = too_large[places]
-        lefts = self.shape.split(self._measured[places[wanted]], features[wanted], thresholds[wanted])
-        too_large[places] = False
-        self.unmeasured = np.concatenate([self.unmeasured, self._measured[too_large], lefts, lefts + 1])
-
-    def grow_crowns(self, rows: pa.RecordBatch, grove: int, region: int) -> Iterator[_Crown]:
-        """Grow a grove's trees on bootstrap samples of a region's rows, as many at a time as fit the CPU's cache."""
-        forest, (codes, labels, copies) = self._forest, _columns(rows)
-        random = np.random.default_rng([forest.seed, region])
-        remaining = len(range(grove, forest.trees, len(self.roots)))
-        while count := min(remaining, max(1, _ROWS_GROWN_TOGETHER // len(codes))):
-            draws = random.multinomial(copies.sum(), copies / copies.sum(), count)
-            amounts = np.array([draws * self._class_weights[labels], np.minimum(draws, copies)])
-            trees, shares = grow_fully(codes, self._code_counts, labels, amounts, forest.min_leaf_rows, random)
-            yield trees, np.arange(count), shares
-            remaining -= count
-
-
-def _columns(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return unpack(rows["codes"]), rows["rating"].to_numpy().astype(np.intp) - LOWEST, rows["copies"].to_numpy()
-
-
-def _measure_trunks(batch: pa.RecordBatch, trunks: Mapping[int, _Trunks]) -> Statistics:
-    return ((fit, trunks[fit].measure(rows)) for fit, rows in runs(batch, "fit") if fit in trunks)
-
-
-def _regions(trunks: _Trunks, codes: pa.Array) -> pa.Array:
-    """Each row's region in every grove. A fit's regions are numbered from 0."""
-    number_of_leaf = trunks.shape.is_leaf().cumsum(dtype=np.int32) - 1
-    return to_lists(number_of_leaf[trunks.shape.leaves(unpack(codes), trunks.roots)])
-
-
-def _vote(batches: Iterator[pa.RecordBatch], trunks: Mapping[int, _Trunks]) -> Iterator[pa.RecordBatch]:
-    """Region by region, grow the crowns on the training rows, then score the probes as they stream by."""
-    crowns: list[_Crown] = []
-    for turn, pieces in groupby((piece for batch in batches for piece in runs(batch, "turn")), itemgetter(0)):
-        if turn % 2:
-            for _, probes in pieces:
-                codes = unpack(probes["codes"])
-                totals = sum(shares[trees.leaves(codes, roots)].sum(axis=1) for trees, roots, shares in crowns)
-                yield pa.record_batch([*probes.select(_PROBE).columns, *totals.T], names=_PROBE + _VOTES)
-        else:
-            rows = pa.concat_batches([batch for _, batch in pieces])
-            fit, grove, region = (rows[name][0].as_py() for name in ("fit", "grove", "region"))
-            crowns = list(trunks[fit].grow_crowns(rows, grove, region))
-
-
-@dataclass(frozen=True)
-class ForestModel:
-    """The trunks of each fit, and the binned training rows from which the crowns are grown."""
-
-    forest: RandomForest
-    training: TrainingSet
-    binned_rows: DataFrame
-    trunks: Mapping[int, _Trunks]
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``scores``, the trees' mean leaf shares of the five ratings, and ``predicted``."""
-        # Rows that look alike and come from the same partition are scored once, as one *probe*. So however many copies
-        # of a review there are, neither a region nor the join back gets more than a partition's worth.
-        coded = materialize(with_codes(rows, self.training).withColumn("origin", F.spark_partition_id()))
-        votes = self._votes(self.binned_rows.unionByName(coded.select(*_PROBE).distinct(), allowMissingColumns=True))
-        shares = F.array(*(F.sum(vote) / self.forest.trees for vote in _VOTES))
-        scored = coded.drop("scores").join(votes.groupBy(*_PROBE).agg(shares.alias("scores")), _PROBE)
-        return scored.drop("codes", "origin").withColumn("predicted", best_position(F.col("scores")))
-
-    def _votes(self, rows: DataFrame) -> DataFrame:
-        """Send every region its training rows and probes, and return what it says of each probe."""
-        spark = rows.sparkSession
-        regions = F.posexplode(per_fit(spark, _regions, self.trunks, ["codes"], "array<int>")).alias("grove", "region")
-        # Regions are numbered across fits. Each has an even turn for its training rows and the next for its probes.
-        offsets = np.cumsum([0, *(self.trunks[fit].shape.is_leaf().sum() for fit in self.training.fits)]).tolist()
-        number = F.lit(offsets)[self.training.place_of_fit()] + F.col("region")
-        lined_up = (
-            rows.select("*", regions)
-            .repartitionById(min(offsets[-1], self.forest.max_tasks), number)
-            .withColumn("turn", 2 * number.cast("bigint") + F.isnotnull("origin").cast("int"))
-            .sortWithinPartitions("turn", "codes", "rating")
-        )
-        trunks = spark.sparkContext.broadcast(self.trunks)
-        return lined_up.mapInArrow(lambda batches: _vote(batches, trunks.value), _VOTE_SCHEMA)
+    max_rows: int = MAX_ROWS
+
+    def fit(self, training: TrainingSet) -> TreeModel:
+        """Fit one forest per fit."""
+        groves = -(-self.trees // self.trees_per_grove)
+        return fit_parts(training, self._grove, VOTES, groves, self.bins, self.max_rows, self.seed)
+
+    def _grove(self, sample: Sample, grove: int) -> Ensemble:
+        random, size = np.random.default_rng([self.seed, grove]), sample.copies.sum()
+        count = min(self.trees_per_grove, self.trees - grove * self.trees_per_grove)
+        bootstraps = random.multinomial(size, sample.copies / size, count)
+        batches = np.array_split(bootstraps, min(count, bootstraps.size // _ROWS_AT_ONCE + 1))
+        shapes, shares = zip(*(self._grow(sample, batch, random) for batch in batches))
+        trees, offsets = Trees.side_by_side(shapes)
+        roots = ranges(offsets, np.array([len(batch) for batch in batches]))
+        return Ensemble(sample.edges, trees, roots, np.vstack(shares, dtype=np.float32))
+
+    def _grow(self, sample: Sample, bootstraps: np.ndarray, random: np.random.Generator) -> tuple[Trees, np.ndarray]:
+        """Grow one tree per bootstrap, level by level, and return them with each node's class shares."""
+        trees, shares, level_start = Trees.stumps(len(bootstraps)), [], 0
+        nodes, rows = np.nonzero(bootstraps)
+        counts, classes = bootstraps[nodes, rows].astype(float), nodes * _CLASSES + sample.labels[rows]
+        weights = counts * len(sample.labels) / np.bincount(classes, counts)[classes]
+        while size := len(trees) - level_start:
+            totals = np.bincount(nodes * _CLASSES + sample.labels[rows], weights, size * _CLASSES).reshape(size, -1)
+            shares.append(totals / totals.sum(axis=1, keepdims=True))
+            is_open = (np.bincount(nodes, counts) >= 2 * self.min_leaf_rows) & (shares[-1].max(axis=1) < 1)
+            inside = np.flatnonzero(is_open[nodes])
+            nodes, rows, counts, weights = (part.take(inside) for part in (nodes, rows, counts, weights))
+
+            owners, features = _draw_features(sample.binned, rows, nodes, random)
+            tries = np.bincount(owners, minlength=size)
+            entries, pairs = row_of_each(tries[nodes]), ranges((np.cumsum(tries) - tries)[nodes], tries[nodes])
+            codes = sample.binned.codes(rows[entries], features[pairs])
+            cells, places = np.unique(pairs * MAX_BINS + codes, return_inverse=True)
+            by_class = np.bincount(sample.labels[rows][entries] * len(cells) + places, weights[entries], _CLASSES * len(cells))
+            sums = np.vstack([by_class.reshape(_CLASSES, -1), np.bincount(places, counts[entries])])
+            best, thresholds = _best_cuts(cells, sums, owners, self.min_leaf_rows)
+
+            trees.split(owners[best] + level_start, features[best], thresholds)
+            nodes = trees.step(sample.binned, rows, nodes + level_start) - level_start - size
+            moved, level_start = np.flatnonzero(nodes >= 0), level_start + size
+            nodes, rows, counts, weights = (part.take(moved) for part in (nodes, rows, counts, weights))
+        return trees, np.vstack(shares)

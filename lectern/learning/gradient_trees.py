@@ -1,4 +1,4 @@
-"""The two halves of growing one boosted tree: summing gradients over a block of rows, and splitting on those sums.
+"""Growing one boosted tree level by level from histograms of its rows.
 
 A histogram holds three statistics: the loss's slope, its curvature, and the number of rows. It has one slot for every
 bin of every topic weight, followed by one for each flag being set.
@@ -9,9 +9,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
-from lectern.learning.trees import BINS, Trees, unpack
+from lectern.learning.trees import BinnedRows, Trees
 
 _MIN_GAIN = 1e-7
 
@@ -27,53 +26,35 @@ class TreeLimits:
     leaf_penalty: float = 0.0
 
 
-class Block:
-    """Some binned rows of one fit."""
+def _histograms(binned: BinnedRows, bins: int, places: np.ndarray, count: int, statistics: np.ndarray) -> np.ndarray:
+    """Sum the rows' ``statistics`` into ``count`` histograms; ``places`` tells which, or -1 for none."""
+    slots = binned.feature_count + binned.dense_count * (bins - 1)
+    rows, entries = np.flatnonzero(places >= 0), np.flatnonzero(places.take(binned.flag_rows) >= 0)
+    flagged = binned.flag_rows.take(entries)
+    bin_cells = binned.bins[rows].T + (places.take(rows) * slots + np.arange(binned.dense_count)[:, None] * bins)
+    flag_cells = places.take(flagged) * slots + binned.flag_features.take(entries) + (slots - binned.feature_count)
+    cells = np.concatenate([*bin_cells, flag_cells])
+    amounts = (np.concatenate([*[own.take(rows)] * binned.dense_count, own.take(flagged)]) for own in statistics)
+    return np.array([np.bincount(cells, own, count * slots) for own in amounts], float).reshape(-1, count, slots)
 
-    def __init__(self, rows: pa.RecordBatch, dense_count: int) -> None:
-        self.codes = unpack(rows["codes"])
-        self.starts = np.arange(0, self.codes.size, self.codes.shape[1])
-        self.keys, self.ratings, self.copies = (rows[name].to_numpy() for name in ("key", "rating", "copies"))
-        self._bins = np.ascontiguousarray(self.codes[:, :dense_count].T)
-        self._flagged_rows, self._flags = np.array(np.nonzero(self.codes[:, dense_count:]))
 
-    def histograms(self, places: np.ndarray, count: int, statistics: np.ndarray) -> np.ndarray:
-        """Sum the rows' ``statistics`` into ``count`` histograms; ``places`` tells which, or -1 for none."""
-        slots = self.codes.shape[1] + len(self._bins) * (BINS - 1)
-        sums, is_wanted = np.zeros((len(statistics), count * slots)), places >= 0
-
-        def add(cells: np.ndarray, values: np.ndarray, first_slot: int) -> None:
-            for total, value in zip(sums, values):
-                np.add.at(total[first_slot:], cells, value)
-
-        rows = np.flatnonzero(is_wanted)
-        offsets, values = places.take(rows) * slots, statistics.take(rows, axis=1)
-        for feature, bins in enumerate(self._bins):
-            add(offsets + bins.take(rows), values, feature * BINS)
-        entries = np.flatnonzero(is_wanted.take(self._flagged_rows))
-        rows = self._flagged_rows.take(entries)
-        offsets, values = places.take(rows) * slots, statistics.take(rows, axis=1)
-        add(offsets + self._flags.take(entries), values, len(self._bins) * BINS)
-        return sums.reshape(len(statistics), count, slots)
-
-
-class Sapling:
+class _Sapling:
     """A tree while it grows. It needs the histograms of its ``wanted`` nodes, level by level, until it wants none."""
 
-    def __init__(self, limits: TreeLimits, dense_count: int, allowed_features: np.ndarray) -> None:
+    def __init__(
+        self, limits: TreeLimits, dense_count: int, bins: int, allowed_features: np.ndarray, totals: np.ndarray
+    ) -> None:
         self.shape, self.depth, self.wanted = Trees.stumps(1), 0, np.zeros(1, np.intp)
-        self._limits, self._dense_slots = limits, dense_count * BINS
+        self._limits, self._bins, self._dense_slots = limits, bins, dense_count * bins
         features = np.arange(len(allowed_features))
-        self._slot_features = features.repeat(np.where(features < dense_count, BINS, 1))
+        self._slot_features = features.repeat(np.where(features < dense_count, bins, 1))
         self._allowed = allowed_features[self._slot_features]
         self._parents = np.zeros(1, np.intp)
         self._gains: dict[int, float] = {}
-        self._totals = self._parent_sums = None
+        self._totals, self._parent_sums = totals[:, None], None
 
     def extend(self, histograms: np.ndarray) -> None:
         """Grow a level from ``histograms[statistic, wanted node, slot]``."""
-        if self.depth == 0:
-            self._totals = histograms[:, :, :BINS].sum(axis=2)
         nodes, sums = self._with_siblings(self._accumulate(histograms))
         totals = self._totals[:, nodes, None]
         rest = totals - sums
@@ -89,7 +70,7 @@ class Sapling:
         is_bin = slots < self._dense_slots
         sides = np.stack([sums[:, chosen, slots], rest[:, chosen, slots]], axis=2)
         children = np.where(is_bin[:, None], sides, sides[:, :, ::-1])
-        lefts = self.shape.split(nodes, self._slot_features[slots], slots % BINS * is_bin)
+        lefts = self.shape.split(nodes, self._slot_features[slots], slots % self._bins * is_bin)
         self._totals = np.hstack([self._totals, children.reshape(3, -1)])
         self._parents = np.concatenate([self._parents, nodes.repeat(2)])
         self._parent_sums = sums[:, chosen]
@@ -111,7 +92,7 @@ class Sapling:
 
     def _accumulate(self, histograms: np.ndarray) -> np.ndarray:
         bins = histograms[:, :, : self._dense_slots]
-        up_to_bin = bins.reshape(-1, BINS).cumsum(axis=1).reshape(bins.shape)
+        up_to_bin = bins.reshape(-1, self._bins).cumsum(axis=1).reshape(bins.shape)
         return np.concatenate([up_to_bin, histograms[:, :, self._dense_slots :]], axis=2)
 
     def _with_siblings(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,3 +124,17 @@ class Sapling:
                 leaves += filter(self._gains.get, (lefts[best], lefts[best] + 1))
         self.shape.prune(np.flatnonzero(~is_split))
         return np.flatnonzero(is_split[nodes])
+
+
+def grow_tree(
+    binned: BinnedRows, statistics: np.ndarray, limits: TreeLimits, bins: int, allowed_features: np.ndarray
+) -> tuple[Trees, np.ndarray, np.ndarray]:
+    """A tree for the rows' ``statistics``, the Newton step of each of its nodes, and the node of each row."""
+    sapling = _Sapling(limits, binned.dense_count, bins, allowed_features, statistics.sum(axis=1))
+    rows, nodes = np.arange(len(binned)), np.zeros(len(binned), np.intp)
+    while len(sapling.wanted):
+        places = np.full(len(sapling.shape), -1)
+        places[sapling.wanted] = np.arange(len(sapling.wanted))
+        sapling.extend(_histograms(binned, bins, places.take(nodes), len(sapling.wanted), statistics))
+        nodes = sapling.shape.step(binned, rows, nodes)
+    return sapling.shape, sapling.values(), nodes

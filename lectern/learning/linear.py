@@ -7,7 +7,7 @@ would need dozens of scans for each of them, and has no squared hinge loss.
 
 from __future__ import annotations
 
-import math
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
@@ -18,48 +18,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.ratings import LOWEST, RATINGS
-from lectern.learning.arrays import row_of_each, to_lists, to_matrix, uniform_draws
-from lectern.learning.descent import Descent, Newton, QuasiNewton
+from lectern.learning.arrays import poisson_counts, row_of_each, to_lists, to_matrix, uniform_draws
+from lectern.learning.descent import Request, Solution, minimize
 from lectern.learning.losses import LOSSES, Loss
-from lectern.learning.passes import Scanner, Statistics, per_fit, runs
-from lectern.learning.training import TrainingSet
+from lectern.learning.passes import Statistics, per_fit, scanning
+from lectern.learning.training import MODEL_FILE, TrainingSet, rows_by_fit
 from lectern.sources import files
 
+# The commonest flags lead together with the intercept and the dense features. Only the number of scans depends on it.
+_LEADING_FLAGS = 96
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit ran out of iterations before it reached the optimum."""
+
 
 class _Design:
     """A batch's design matrix: a column of ones, the dense features, and the flags, of which only the ones are kept."""
 
-    def __init__(self, dense: pa.Array, flags: pa.Array, width: int) -> None:
-        self._leading, self._width = np.column_stack([np.ones(len(dense)), to_matrix(dense)]), width
+    def __init__(self, dense: pa.Array, flags: pa.Array, width: int, leading: np.ndarray | None = None) -> None:
+        self._leading = leading
+        self._dense, self._width = np.column_stack([np.ones(len(dense)), to_matrix(dense)]), width
         self._flag_rows = row_of_each(flags.value_lengths().to_numpy())
-        self._flag_columns = self._leading.shape[1] + flags.flatten().to_numpy().astype(np.intp)
+        self._flag_columns = self._dense.shape[1] + flags.flatten().to_numpy().astype(np.intp)
 
     def values(self, coefficients: np.ndarray) -> np.ndarray:
         """The value of each function (rows) for each review (columns)."""
-        reviews, leading = self._leading.shape
+        reviews, dense = self._dense.shape
         flags = [np.bincount(self._flag_rows, function[self._flag_columns], reviews) for function in coefficients]
-        return coefficients[:, :leading] @ self._leading.T + flags
+        return coefficients[:, :dense] @ self._dense.T + flags
 
     def column_sums(self, weights: np.ndarray, power: int = 1) -> np.ndarray:
         """For each row of weights over the reviews, the weighted sum of every column raised to ``power``."""
         sums = np.array([np.bincount(self._flag_columns, row[self._flag_rows], self._width) for row in weights], float)
-        sums[:, : self._leading.shape[1]] = weights @ self._leading**power
+        sums[:, : self._dense.shape[1]] = weights @ self._dense**power
         return sums
 
     def grams(self, weights: np.ndarray) -> np.ndarray:
-        """For each row of weights, the lower triangle of the weighted products of all pairs of columns."""
+        """For each row of weights, the lower triangle of the weighted products of the leading columns."""
         return np.hstack([weights[:, reviews] @ products for reviews, products in self._products])
 
     @cached_property
     def _products(self) -> list[tuple[np.ndarray | slice, np.ndarray]]:
-        """Per column, the reviews in which it can be non-zero, and there its products with the columns up to it."""
-        leading = self._leading.shape[1]
-        matrix = np.pad(self._leading, [(0, 0), (0, self._width - leading)])
-        matrix[self._flag_rows, self._flag_columns] = 1
-        flagged = (self._flag_rows[self._flag_columns == column] for column in range(leading, self._width))
+        """Per leading column, the reviews in which it can be non-zero, and there its products with those up to it."""
+        dense = self._dense.shape[1]
+        matrix = np.pad(self._dense, [(0, 0), (0, len(self._leading) - dense)])
+        flagged = [self._flag_rows[self._flag_columns == column] for column in self._leading[dense:]]
+        for column, reviews in enumerate(flagged, dense):
+            matrix[reviews, column] = 1
         return [
             (reviews, matrix[reviews, : column + 1] * matrix[reviews, column, None])
-            for column, reviews in enumerate([*[slice(None)] * leading, *flagged])
+            for column, reviews in enumerate([*[slice(None)] * dense, *flagged])
         ]
 
 
@@ -72,7 +81,7 @@ class LinearModel:
     seen: Mapping[int, list[bool]]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``scores``, averaged over the members, and ``predicted``. Works on streams too."""
+        """Add ``scores``, averaged over the members, and ``predicted``."""
         loss = self.loss
 
         def score(members: np.ndarray, dense: pa.Array, flags: pa.Array) -> pa.Array:
@@ -83,18 +92,18 @@ class LinearModel:
         scored = rows.withColumn("scores", per_fit(rows.sparkSession, score, self.coefficients, ["dense", "flags"]))
         return scored.withColumn("predicted", loss.decide(F.col("scores"), seen))
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model as a JSON file."""
         fits = [
             {"fit": fit, "seen": self.seen[fit], "coefficients": members.tolist()}
             for fit, members in self.coefficients.items()
         ]
-        files.write_json(spark, path, {"loss": self.loss.name, "fits": fits})
+        files.write_json(spark, f"{folder}/{MODEL_FILE}", {"kind": "linear", "loss": self.loss.name, "fits": fits})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LinearModel:
+    def load(cls, spark: SparkSession, folder: str) -> LinearModel:
         """Read what :meth:`save` wrote."""
-        saved = files.read_json(spark, path)
+        saved = files.read_json(spark, f"{folder}/{MODEL_FILE}")
         coefficients = {entry["fit"]: np.array(entry["coefficients"]) for entry in saved["fits"]}
         return cls(LOSSES[saved["loss"]], coefficients, {entry["fit"]: entry["seen"] for entry in saved["fits"]})
 
@@ -108,50 +117,64 @@ class Bagging:
     seed: int = 42
 
     def weights(self, keys: np.ndarray, copies: np.ndarray, member: int) -> np.ndarray:
-        """How often each row is drawn: a Poisson count, scaled to the right mean and variance for merged copies."""
-        masses = [math.exp(-self.share) * self.share**count / math.factorial(count) for count in range(30)]
-        draws = np.searchsorted(np.cumsum(masses), uniform_draws(keys, self.seed, member))
-        return np.where(copies == 1, draws, copies * self.share + (draws - self.share) * np.sqrt(copies))
+        """How often each row, with all its copies, is drawn."""
+        return poisson_counts(self.share * copies, uniform_draws(keys, self.seed, member))
+
+
+def _leading_flags(training: TrainingSet) -> np.ndarray:
+    if training.flag_count <= _LEADING_FLAGS:
+        return np.arange(training.flag_count)
+    uses = training.reviews.select(F.explode("flags").alias("flag"), F.array_max("views.copies").alias("copies"))
+    commonest = uses.groupBy("flag").agg(F.sum("copies").alias("uses")).orderBy(F.desc("uses"), "flag")
+    return np.array([row.flag for row in commonest.take(_LEADING_FLAGS)], int)
 
 
 @dataclass(frozen=True)
 class LinearLearner:
     """The settings of a linear model.
 
-    A fit ends when the next step promises to gain less than ``tolerance``, or after ``max_iterations``. With more than
-    ``max_newton_width`` coefficients per function, the Hessian would be too large to sum, and only its diagonal is.
+    A fit ends when the next step promises to gain less than ``tolerance``. One that ends after ``max_iterations``
+    instead gives a :class:`ConvergenceWarning`.
     """
 
     loss: Loss
     max_iterations: int = 2000
     bagging: Bagging | None = None
     tolerance: float = 1e-5
-    max_newton_width: int = 128
 
     def fit(self, training: TrainingSet) -> LinearModel:
         """Fit one model, or one bagged ensemble, per fit."""
-        with Scanner(training.rows) as scanner:
-            descents = {
-                (fit, member): self._begin(weights, 1 + training.fits[fit].dense_count + training.flag_count)
-                for (fit, member), weights in sorted(scanner.sum(self._rating_weights, None).items())
-                if weights.any()
-            }
-            for _ in range(self.max_iterations):
-                trials = {key: descent.trial for key, descent in descents.items() if not descent.done}
-                if not trials:
-                    break
-                for key, sums in scanner.sum(self._measure, trials).items():
-                    descents[key].update(sums)
+        solutions = dict(sorted(self._solve(training)))
+        if unfinished := sum(not solution.converged for solution in solutions.values()):
+            message = f"{unfinished} of {len(solutions)} fits did not converge in {self.max_iterations} iterations."
+            warnings.warn(message, ConvergenceWarning, stacklevel=2)
         coefficients = {
-            fit: np.array([descent.trial for (owner, _), descent in descents.items() if owner == fit])
+            fit: np.array([solution.coefficients for (owner, _), solution in solutions.items() if owner == fit])
             for fit in training.fits
         }
         seen = {fit: (summary.rating_counts > 0).tolist() for fit, summary in training.fits.items()}
         return LinearModel(self.loss, coefficients, seen)
 
-    def _begin(self, rating_weights: np.ndarray, width: int) -> Descent:
-        method = Newton if width <= self.max_newton_width else QuasiNewton
-        return method(self.loss, rating_weights / rating_weights.sum(), width, self.tolerance)
+    def _solve(self, training: TrainingSet) -> Iterator[tuple[tuple[int, int], Solution]]:
+        """The solution of each fit and member. Every scan answers the requests of all that are still searching."""
+        flags = _leading_flags(training)
+        dense = {fit: 1 + summary.dense_count for fit, summary in training.fits.items()}
+        leading = {fit: np.append(np.arange(count), count + flags) for fit, count in dense.items()}
+        with scanning(training.reviews) as total:
+            searches = {}
+            for (fit, member), weights in total(self._rating_weights, None).items():
+                if weights.any():
+                    start = np.zeros((self.loss.functions, dense[fit] + training.flag_count))
+                    start[:, 0] = self.loss.intercepts(weights / weights.sum())
+                    searches[fit, member] = minimize(self.loss, start, leading[fit], self.tolerance, self.max_iterations)
+            requests = {key: next(search) for key, search in searches.items()}
+            while requests:
+                for key, sums in total(self._answer, (requests, leading)).items():
+                    try:
+                        requests[key] = searches[key].send(sums)
+                    except StopIteration as finished:
+                        del requests[key]
+                        yield key, finished.value
 
     def _samples(self, rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         keys, copies = rows["key"].to_numpy(), rows["copies"].to_numpy().astype(float)
@@ -160,24 +183,32 @@ class LinearLearner:
         else:
             yield from ((member, self.bagging.weights(keys, copies, member)) for member in range(self.bagging.members))
 
-    def _rating_weights(self, batch: pa.RecordBatch, _: None) -> Statistics:
-        for fit, rows in runs(batch, "fit"):
+    def _rating_weights(self, reviews: pa.RecordBatch, _: None) -> Statistics:
+        for fit, rows in rows_by_fit(reviews):
             for member, weights in self._samples(rows):
                 yield (fit, member), np.bincount(rows["rating"].to_numpy() - LOWEST, weights, len(RATINGS))
 
-    def _measure(self, batch: pa.RecordBatch, trials: Mapping[tuple[int, int], np.ndarray]) -> Statistics:
-        widths = {fit: trial.shape[1] for (fit, _), trial in trials.items()}
-        for fit, rows in runs(batch, "fit"):
+    def _answer(
+        self, reviews: pa.RecordBatch, asked: tuple[Mapping[tuple[int, int], Request], Mapping[int, np.ndarray]]
+    ) -> Statistics:
+        requests, leading = asked
+        widths = {fit: request.point.shape[1] for (fit, _), request in requests.items()}
+        for fit, rows in rows_by_fit(reviews):
             if fit in widths:
-                design, ratings = _Design(rows["dense"], rows["flags"], widths[fit]), rows["rating"].to_numpy()
+                design = _Design(rows["dense"], rows["flags"], widths[fit], leading[fit])
                 for member, weights in self._samples(rows):
-                    if (fit, member) in trials:
-                        yield (fit, member), self._sums(design, ratings, weights, trials[fit, member])
-
-    def _sums(self, design: _Design, ratings: np.ndarray, weights: np.ndarray, trial: np.ndarray) -> np.ndarray:
-        losses, slopes, curvature = self.loss.derivatives(design.values(trial), ratings)
-        if trial.shape[1] <= self.max_newton_width:
-            hessian = design.grams(curvature * weights)
-        else:
-            hessian = design.column_sums(curvature[np.equal(*self.loss.pairs)] * weights, power=2)
-        return np.concatenate([losses @ weights, design.column_sums(slopes * weights), hessian], axis=None)
+                    if request := requests.get((fit, member)):
+                        yield (fit, member), self._sums(design, rows["rating"].to_numpy(), weights, request)
+
+    def _sums(self, design: _Design, ratings: np.ndarray, weights: np.ndarray, request: Request) -> np.ndarray:
+        losses, slopes, curvature = self.loss.derivatives(design.values(request.point), ratings)
+        curvature = curvature * weights
+        if request.direction is None:
+            diagonal = design.column_sums(curvature[np.equal(*self.loss.pairs)], power=2)
+            parts = losses @ weights, design.column_sums(slopes * weights), diagonal, design.grams(curvature)
+            return np.concatenate(parts, axis=None)
+        moves, responses = design.values(request.direction), np.zeros_like(slopes)
+        for first, second, own in zip(*self.loss.pairs, curvature):
+            responses[first] += own * moves[second]
+            responses[second] += own * moves[first] * (first != second)
+        return design.column_sums(responses)

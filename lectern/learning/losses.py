@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 from pyspark.sql import Column
@@ -16,11 +18,12 @@ Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray]
 _SCALE = np.array(RATINGS)[:, None]
 
 
+@dataclass(frozen=True)
 class Loss(ABC):
     """A loss on the values of one or more linear functions. Arrays have one row per function, one column per review."""
 
-    name: str
-    functions: int
+    name: ClassVar[str]
+    functions: ClassVar[int]
     penalizes_intercept = False
 
     @property

@@ -3,147 +3,86 @@
 from __future__ import annotations
 
 import math
-import pickle
-import threading
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
-from typing import Any, ClassVar
+from contextlib import contextmanager
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.session import ship_package
 
 Statistics = Iterable[tuple[Hashable, np.ndarray]]
+Sums = dict[Hashable, np.ndarray]
+Measure = Callable[[pa.RecordBatch, Any], Statistics]
 
-FAN_IN = 16
+# About how many partial sums meet in one task, or on the driver.
+_FAN_IN = 32
 
-_PARTIAL = "slot int, name string, statistic binary"
 
+def by_fit(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each ``fit`` of a batch with the places of its rows."""
+    fits = batch["fit"].to_numpy()
+    return ((int(fit), np.flatnonzero(fits == fit)) for fit in np.unique(fits))
 
-def runs(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut a batch into stretches with the same value in ``column``."""
-    values = batch[column].to_numpy()
-    bounds = [0, *(np.flatnonzero(np.diff(values)) + 1), len(values)]
-    for start, end in zip(bounds, bounds[1:]):
-        if end > start:
-            yield int(values[start]), batch.slice(start, end - start)
 
-
-def _add_up(statistics: Statistics) -> dict[Hashable, np.ndarray]:
-    totals: dict[Hashable, np.ndarray] = {}
+def _add(totals: Sums, statistics: Statistics) -> Sums:
     for key, values in statistics:
         totals[key] = totals[key] + values if key in totals else values
     return totals
 
 
-def _partial_rows(slot: int, statistics: Statistics) -> Iterator[pa.RecordBatch]:
-    for statistic in _add_up(statistics).items():
-        columns = {"slot": pa.array([slot], pa.int32()), "name": [repr(statistic[0])]}
-        yield pa.record_batch(columns | {"statistic": [pickle.dumps(statistic)]})
-
-
-def _merge_partials(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
-    statistics = (pickle.loads(value.as_py()) for value in partials["statistic"])
-    return pa.Table.from_batches(list(_partial_rows(key[0].as_py() // FAN_IN, statistics)))
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch({"batch": [pickle.dumps(batch)]}) for batch in batches)
+def _as_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"stream": [sink.getvalue().to_pybytes()]})
 
 
-def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (pickle.loads(value.as_buffer()) for values in packed for value in values["batch"])
+@contextmanager
+def scanning(rows: DataFrame) -> Iterator[Callable[[Measure, Any], Sums]]:
+    """Cache the rows as Arrow batches for an iterative fit, and yield the function ``total(measure, parameters)``.
 
-
-@dataclass(eq=False)
-class _Cache:
-    source: DataFrame
-    batches: DataFrame
-    partitions: int
-    users: int = 0
-
-
-class Scanner:
-    """Keeps rows cached for an iterative fit, which sums statistics over them again and again.
-
-    The cache holds whole Arrow batches, so the rows are converted only once. Use it as a context manager. Scanners of
-    the same rows share the cache, and the last one to close releases it.
+    It adds up, per key, the arrays that ``measure(batch, parameters)`` yields, with one task per partition. Their size
+    must depend on the model only, not on the rows.
     """
+    ship_package(rows.sparkSession)
+    streams = rows.mapInArrow(_as_streams, "stream binary").rdd
+    batches = streams.flatMap(lambda row: pa.ipc.open_stream(row.stream)).persist(StorageLevel.MEMORY_AND_DISK)
+    depth = math.ceil(math.log(max(batches.getNumPartitions(), 2), _FAN_IN))
 
-    _caches: ClassVar[list[_Cache]] = []
-    _lock: ClassVar[threading.Lock] = threading.Lock()
-
-    def __init__(self, rows: DataFrame) -> None:
-        ship_package(rows.sparkSession)
-        with self._lock:
-            cache = next((cache for cache in self._caches if cache.source.sameSemantics(rows)), None)
-            if cache is None:
-                cache = _Cache(rows, rows.mapInArrow(_pack, "batch binary").persist(), rows.rdd.getNumPartitions())
-                self._caches.append(cache)
-            cache.users += 1
-        self._cache = cache
-
-    def __enter__(self) -> Scanner:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.close()
-
-    def close(self) -> None:
-        """Stop using the cache."""
-        with self._lock:
-            self._cache.users -= 1
-            if not self._cache.users:
-                self._caches.remove(self._cache)
-                self._cache.batches.unpersist()
-
-    def sum(
-        self, measure: Callable[[pa.RecordBatch, Any], Statistics], parameters: Any, tasks: int | None = None
-    ) -> dict[Hashable, np.ndarray]:
-        """Add up, per key, the arrays that ``measure(batch, parameters)`` yields for all batches.
-
-        The size of the arrays must depend on the model only, not on the rows. Each task, by default one per core,
-        reports one sum per key. More than ``FAN_IN`` reports are merged on the executors, level by level.
-        """
-        context = self._cache.source.sparkSession.sparkContext
-        tasks = max(1, min(self._cache.partitions, tasks or context.defaultParallelism))
-        shared = context.broadcast(parameters)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            statistics = (statistic for batch in _unpack(batches) for statistic in measure(batch, shared.value))
-            return _partial_rows(TaskContext.get().partitionId() // FAN_IN, statistics)
-
-        partials = self._cache.batches.coalesce(tasks).mapInArrow(scan, _PARTIAL)
-        if tasks > FAN_IN:
-            while tasks > 1:
-                partials = partials.groupBy("slot", "name").applyInArrow(_merge_partials, _PARTIAL)
-                tasks = math.ceil(tasks / FAN_IN)
+    def total(measure: Measure, parameters: Any) -> Sums:
+        shared = batches.context.broadcast(parameters)
         try:
-            return _add_up(pickle.loads(value.as_py()) for value in partials.select("statistic").toArrow()[0])
+            return batches.treeAggregate(
+                {},
+                lambda totals, batch: _add(totals, measure(batch, shared.value)),
+                lambda totals, others: _add(totals, others.items()),
+                depth,
+            )
         finally:
             shared.destroy()
 
+    try:
+        yield total
+    finally:
+        batches.unpersist()
+
 
 def per_fit(
-    spark: SparkSession,
-    function: Callable[..., pa.Array],
-    parameters: Mapping[int, Any],
-    columns: Iterable[str],
-    returns: str = "array<double>",
+    spark: SparkSession, function: Callable[..., pa.Array], parameters: Mapping[int, Any], columns: Iterable[str]
 ) -> Column:
-    """The column ``function(parameters[fit], *columns)``, where ``fit`` is the row's fit number."""
+    """The list of numbers ``function(parameters[fit], *columns)``, where ``fit`` is the row's fit number."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(dict(parameters))
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        fits = arrays[0].to_numpy()
-        order = np.argsort(fits, kind="stable")
-        batch = pa.record_batch(list(arrays), names=["fit", *map(str, range(1, len(arrays)))]).take(order)
-        results = [function(shared.value[fit], *rows.columns[1:]) for fit, rows in runs(batch, "fit")]
-        return pa.concat_arrays(results).take(np.argsort(order))
+    def apply(fits: pa.Array, *arrays: pa.Array) -> pa.Array:
+        places = dict(by_fit(pa.record_batch({"fit": fits})))
+        results = [function(shared.value[fit], *(array.take(own) for array in arrays)) for fit, own in places.items()]
+        return pa.concat_arrays(results).take(np.argsort(np.concatenate(list(places.values()))))
 
-    return F.arrow_udf(apply, returns)("fit", *columns)
+    return F.arrow_udf(apply, "array<double>")("fit", *columns)

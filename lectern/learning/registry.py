@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+from pyspark.sql import SparkSession
+
 from lectern.learning.boosting import GradientBoosting
+from lectern.learning.ensembles import TreeModel
 from lectern.learning.forest import RandomForest
 from lectern.learning.gradient_trees import TreeLimits
-from lectern.learning.linear import Bagging, LinearLearner
+from lectern.learning.linear import Bagging, LinearLearner, LinearModel
 from lectern.learning.losses import Cumulative, Softmax, SquaredError, SquaredHinge
-from lectern.learning.stacking import Stacking
-from lectern.learning.training import Learner
+from lectern.learning.stacking import StackedModel, Stacking
+from lectern.learning.training import MODEL_FILE, Learner, Model
+from lectern.sources import files
 
 # Each model with its standard settings, as a function of the seed.
 MODELS: dict[str, Callable[[int], Learner]] = {
@@ -44,3 +48,12 @@ def learners(names: Iterable[str] = (), seed: int = 42) -> dict[str, Learner]:
     if unknown:
         raise KeyError(f"Unknown model {', '.join(unknown)}. Choose from {', '.join(MODELS)}.")
     return {name: MODELS[name](seed) for name in names}
+
+
+def load_model(spark: SparkSession, folder: str) -> Model:
+    """Read any of these models from the folder that it was saved in."""
+    saved = files.read_json(spark, f"{folder}/{MODEL_FILE}")
+    if saved["kind"] == "stacked":
+        *bases, final = (load_model(spark, f"{folder}/{name}") for name in saved["models"])
+        return StackedModel(bases, final)
+    return {"linear": LinearModel, "trees": TreeModel}[saved["kind"]].load(spark, folder)

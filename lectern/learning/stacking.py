@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.learning.training import Learner, Model, TrainingSet
+from lectern.learning.training import MODEL_FILE, Learner, Model, TrainingSet
 from lectern.session import concurrently
+from lectern.sources import files
 
 _BUCKET_ROWS = 1_000_000
 
@@ -29,7 +30,7 @@ def halves(training: TrainingSet) -> TrainingSet:
         "*", F.posexplode(F.array("first_half", copies - F.col("first_half"))).alias("half", "share")
     )
     rows = dealt.withColumns({"fit": 2 * F.col("fit") + F.col("half"), "copies": F.col("share")})
-    return TrainingSet.of_distinct(rows.where(copies > 0), training.flag_count)
+    return TrainingSet.merge_copies(rows.where(copies > 0), training.flag_count)
 
 
 def _scores_as_features(models: Sequence[Model], rows: DataFrame) -> DataFrame:
@@ -53,6 +54,13 @@ class StackedModel:
         scored = self.final.transform(_scores_as_features(self.bases, inputs))
         return scored.withColumns({name: F.col("inputs")[name] for name in ("dense", "flags")}).drop("inputs")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write each model into a folder of its own; the last is the final one."""
+        models = {f"base_{number}": model for number, model in enumerate(self.bases)} | {"final": self.final}
+        for name, model in models.items():
+            model.save(spark, f"{folder}/{name}")
+        files.write_json(spark, f"{folder}/{MODEL_FILE}", {"kind": "stacked", "models": list(models)})
+
 
 @dataclass(frozen=True)
 class Stacking:
@@ -65,9 +73,9 @@ class Stacking:
         """Fit the base models on each half and on the whole, then the final model on the halves' crossed scores."""
         halved = halves(training)
         jobs = [(learner, rows) for rows in (halved, training) for learner in self.bases]
-        models = concurrently(training.rows.sparkSession, lambda job: job[0].fit(job[1]), jobs)
+        models = concurrently(training.reviews.sparkSession, lambda job: job[0].fit(job[1]), jobs)
         on_halves, on_all = models[: len(self.bases)], models[len(self.bases) :]
 
         crossed = _scores_as_features(on_halves, halved.rows.withColumn("fit", F.col("fit").bitwiseXOR(1)))
-        reunited = TrainingSet.of_distinct(crossed.withColumn("fit", F.shiftright("fit", 1)), flag_count=0)
+        reunited = TrainingSet.merge_copies(crossed.withColumn("fit", F.shiftright("fit", 1)), flag_count=0)
         return StackedModel(on_all, self.final.fit(reunited))

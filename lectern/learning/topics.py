@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from lectern.functions.ratings import best_position
 from lectern.learning.arrays import to_lists, to_matrix
 from lectern.learning.least_squares import nonnegative_least_squares, quick_least_squares
-from lectern.learning.passes import Scanner, Statistics
+from lectern.learning.passes import Statistics, scanning
 from lectern.learning.vocabulary import TfIdfRows, Vocabulary, VocabularyLimits, fit_vocabularies, load_terms
-from lectern.session import materialize
+from lectern.session import materialize, ship_package
 from lectern.sources.tables import small_table
 
 _MOMENTUM = 0.75
@@ -96,6 +96,7 @@ def _project(term_ids: pa.Array, idf: np.ndarray, topics: np.ndarray) -> np.ndar
 
 def projections(spark: SparkSession, models: Sequence[TopicModel]) -> Column:
     """One list of numbers per row: for each model in turn, the closest mix to ``term_ids`` and then its residual."""
+    ship_package(spark)
     shared = spark.sparkContext.broadcast([(model.vocabulary.idf, model.topics) for model in models])
 
     def project(term_ids: pa.Array) -> pa.Array:
@@ -186,12 +187,12 @@ def fit_topic_models(
         for k in topic_counts
     }
     flags = (member.alias(f"in_{subset}") for subset, member in enumerate(members))
-    with Scanner(encoded.select("term_ids", *flags)) as scanner:
+    with scanning(encoded.select("term_ids", *flags)) as total:
         while running := {key: fit for key, fit in fits.items() if not fit.done}:
             trials = {subset: (vocabularies[subset].idf, []) for subset, _ in running}
             for (subset, _), fit in running.items():
                 trials[subset][1].append(fit.trial)
-            sums = scanner.sum(_measure, trials)
+            sums = total(_measure, trials)
             for (subset, k), fit in running.items():
                 fit.update(sums[subset, k], float(sums[subset]))
     return {key: TopicModel(vocabularies[key[0]], fit.best, tuple(fit.errors)) for key, fit in fits.items()}, encoded

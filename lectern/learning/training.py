@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.ratings import RATINGS
+from lectern.learning.arrays import row_of_each
+from lectern.learning.passes import by_fit
 from lectern.session import materialize
 
-
-def ordered_by_fit(rows: DataFrame) -> DataFrame:
-    """Lay rows out in even partitions of few fits each, so that a task reports statistics for those fits only."""
-    return rows.repartitionByRange("fit", "key").sortWithinPartitions("fit")
+MODEL_FILE = "model.json"
 
 
 @dataclass(frozen=True)
@@ -35,49 +35,72 @@ class FitSummary:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The training rows of one or more fits: ``fit``, ``key``, ``rating``, ``dense``, ``flags`` and ``copies``.
+    """The reviews that one or more fits learn from: ``key``, ``rating``, ``flags`` and ``views``.
 
-    Copies of a review are one row that weighs as much as all of them. ``key`` is a hash of the review. It seeds the
-    row's random draws and, copies being merged, spreads the rows evenly over tasks.
+    A review is one row however many fits see it; each view holds a ``fit`` with the review's ``copies`` and ``dense``
+    features there. ``key`` is a hash of the review that seeds its random draws.
     """
 
-    rows: DataFrame
+    reviews: DataFrame
     fits: Mapping[int, FitSummary]
     flag_count: int
 
     @classmethod
     def merge_copies(cls, rows: DataFrame, flag_count: int) -> TrainingSet:
-        """Add up the ``copies`` of equal rows and store the result."""
-        merged = rows.groupBy("fit", "key", "rating", "dense", "flags").agg(F.sum("copies").alias("copies"))
-        return cls.of_distinct(merged, flag_count)
+        """Gather and store rows like :attr:`rows`, adding up the ``copies`` of equal ones."""
+        merged = (
+            rows.groupBy("fit", "key", "rating", "dense", "flags")
+            .agg(F.sum("copies").alias("copies"))
+            .groupBy("key", "rating", "flags")
+            .agg(F.collect_list(F.struct("fit", "copies", "dense")).alias("views"))
+        )
+        return cls.of_reviews(materialize(merged), flag_count)
 
     @classmethod
-    def of_distinct(cls, rows: DataFrame, flag_count: int) -> TrainingSet:
-        """Store rows whose copies are already merged."""
-        stored = materialize(ordered_by_fit(rows.select("fit", "key", "rating", "dense", "flags", "copies")))
+    def of_reviews(cls, reviews: DataFrame, flag_count: int) -> TrainingSet:
+        """Measure reviews whose copies are already merged."""
+        unmeasured = cls(reviews.select("key", "rating", "flags", "views"), {}, flag_count)
         per_rating = (F.sum(F.when(F.col("rating") == rating, F.col("copies")).otherwise(0)) for rating in RATINGS)
-        summaries = stored.groupBy("fit").agg(F.count("*"), F.array(*per_rating), F.max(F.size("dense"))).collect()
-        if not summaries:
+        summaries = unmeasured.rows.groupBy("fit").agg(F.count("*"), F.array(*per_rating), F.max(F.size("dense")))
+        fits = {fit: FitSummary(size, np.array(counts), width) for fit, size, counts, width in summaries.collect()}
+        if not fits:
             raise ValueError("There are no rows to learn from.")
-        fits = {fit: FitSummary(size, np.array(counts), width) for fit, size, counts, width in sorted(summaries)}
-        return cls(stored, fits, flag_count)
+        return replace(unmeasured, fits=dict(sorted(fits.items())))
+
+    @property
+    def rows(self) -> DataFrame:
+        """One row per review and fit: ``key``, ``rating``, ``flags``, ``fit``, ``copies`` and ``dense``."""
+        return self.reviews.select("key", "rating", "flags", F.inline("views"))
 
     def only(self, fits: Collection[int]) -> TrainingSet:
-        """The rows of some of the fits."""
+        """The part that some of the fits see."""
         chosen = {fit: self.fits[fit] for fit in fits}
-        return replace(self, rows=self.rows.where(F.col("fit").isin(list(chosen))), fits=chosen)
+        views = F.filter("views", lambda view: view["fit"].isin(list(chosen)))
+        return replace(self, reviews=self.reviews.withColumn("views", views), fits=chosen)
 
     def place_of_fit(self) -> Column:
         """The place of the row's ``fit`` among this set's fits, from 0."""
         return (F.array_position(F.lit(list(self.fits)), F.col("fit")) - 1).cast("int")
 
 
+def rows_by_fit(reviews: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Inside a task, the :attr:`TrainingSet.rows` of each fit in a batch of reviews."""
+    views = pa.RecordBatch.from_struct_array(reviews["views"].flatten())
+    owners, common = row_of_each(reviews["views"].value_lengths().to_numpy()), reviews.drop_columns("views")
+    for fit, places in by_fit(views):
+        columns = [*common.take(owners[places]).columns, *views.take(places).columns]
+        yield fit, pa.record_batch(columns, [*common.column_names, *views.column_names])
+
+
 class Model(Protocol):
     """One fitted model per fit."""
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the model's raw ``scores`` and the ``predicted`` rating to rows with ``fit``, ``dense`` and ``flags``."""
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a folder, with its ``kind`` in ``MODEL_FILE``."""
+
 
 class Learner(Protocol):
     """A kind of model with its settings."""

@@ -1,55 +1,70 @@
-"""What the forest and the boosted trees share: binned features, and decision trees stored in flat arrays."""
+"""Decision trees in flat arrays, over rows whose topic weights are binned and whose flags are sparse."""
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lectern.learning.arrays import to_matrix, with_flags
-from lectern.learning.passes import per_fit
-from lectern.learning.training import TrainingSet
+from lectern.learning.arrays import ranges, row_of_each, to_matrix
 
-BINS = 64
+MAX_BINS = 255
 
 _NEVER = np.iinfo(np.uint8).max
+# So many features are spelled out in a matrix. Flags beyond them are searched for among those that are set.
+_MATRIX_WIDTH = 128
+_SCORING_CELLS = 40_000
+
+
+def quantile_edges(dense: np.ndarray, bins: int) -> np.ndarray:
+    """For each column, ``bins - 1`` ascending edges midway between values at evenly spaced ranks, padded by infinity."""
+    if not 2 <= bins <= MAX_BINS:
+        raise ValueError(f"There must be from 2 to {MAX_BINS} bins.")
+    edges = np.full((dense.shape[1], bins - 1), np.inf)
+    for own, column in zip(edges, np.sort(dense.T.round(9))):
+        values = np.unique(column)
+        below = values if len(values) <= bins else np.unique(column[np.arange(1, bins) * len(column) // bins])
+        above = np.searchsorted(values, below[below < values[-1]]) + 1
+        own[: len(above)] = (values[above - 1] + values[above]) / 2
+    return edges
+
+
+class BinnedRows:
+    """The features of some rows as small codes: the bin of each topic weight, and then 0 or 1 for each flag."""
+
+    def __init__(self, dense: pa.Array, flags: pa.Array, flag_count: int, edges: np.ndarray) -> None:
+        self.dense_count, self.feature_count = len(edges), len(edges) + flag_count
+        self._codes = np.zeros((len(dense), max(len(edges), min(self.feature_count, _MATRIX_WIDTH), 1)), np.uint8)
+        self.bins = self._codes[:, : len(edges)]
+        for codes, own, column in zip(self.bins.T, edges, to_matrix(dense).T):
+            codes[:] = np.searchsorted(own, column)
+        self._flag_counts = flags.value_lengths().to_numpy()
+        self._flag_starts = np.cumsum(self._flag_counts) - self._flag_counts
+        self.flag_rows = row_of_each(self._flag_counts)
+        self.flag_features = flags.flatten().to_numpy().astype(np.intp) + len(edges)
+        spelled = self.flag_features < self._codes.shape[1]
+        self._codes[self.flag_rows[spelled], self.flag_features[spelled]] = 1
+        self._set_cells = np.append(-1, self.flag_rows * self.feature_count + self.flag_features)
 
+    def __len__(self) -> int:
+        return len(self._codes)
 
-def bin_codes(dense: pa.Array, flags: pa.Array, flag_count: int) -> np.ndarray:
-    """One byte per feature: the bin of each topic weight, then the flags.
-
-    Topics and documents have unit length, so weights lie between 0 and 1, most of them near 0. Fixed bins on a
-    square-root scale, with a bin for 0 alone, follow that distribution without a pass to find quantiles.
-    """
-    bins = np.ceil(np.sqrt(np.clip(to_matrix(dense), 0, 1)) * (BINS - 1))
-    return with_flags(bins.astype(np.uint8), flags, flag_count)
-
-
-def _pack(flag_count: int, dense: pa.Array, flags: pa.Array) -> pa.Array:
-    codes = bin_codes(dense, flags, flag_count)
-    return pa.Array.from_buffers(pa.binary(codes.shape[1]), len(codes), [None, pa.py_buffer(codes)]).cast(pa.binary())
-
-
-def unpack(codes: pa.Array) -> np.ndarray:
-    """The ``codes`` of rows of one fit as a matrix."""
-    width = len(codes[0].as_py())
-    fixed = codes.cast(pa.binary(width))
-    return np.frombuffer(fixed.buffers()[1], np.uint8, len(codes) * width, fixed.offset * width).reshape(-1, width)
-
-
-def with_codes(rows: DataFrame, training: TrainingSet) -> DataFrame:
-    """Add ``codes``, the :func:`bin_codes` of each row as one binary value."""
-    flag_counts = dict.fromkeys(training.fits, training.flag_count)
-    return rows.withColumn("codes", per_fit(rows.sparkSession, _pack, flag_counts, ["dense", "flags"], "binary"))
-
+    def codes(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """The code of each row for the feature beside it."""
+        width = self._codes.shape[1]
+        codes = self._codes.take(rows * width + features, mode="clip")
+        if width < self.feature_count:
+            beyond = np.flatnonzero(features >= width)
+            cells = rows[beyond] * self.feature_count + features[beyond]
+            codes[beyond] = self._set_cells.take(np.searchsorted(self._set_cells, cells), mode="clip") == cells
+        return codes
 
-def binned(training: TrainingSet) -> DataFrame:
-    """The training rows with ``codes`` for features. Rows that no tree could tell apart are merged."""
-    alike = with_codes(training.rows, training).groupBy("fit", "codes", "rating")
-    return alike.agg(F.sum("copies").alias("copies"), F.xxhash64("codes", "rating").alias("key"))
+    def flags_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each flag that is set in the given rows: the row's place among them, and the feature."""
+        counts = self._flag_counts[rows]
+        return row_of_each(counts), self.flag_features[ranges(self._flag_starts[rows], counts)]
 
 
 @dataclass
@@ -72,13 +87,9 @@ class Trees:
     @classmethod
     def side_by_side(cls, parts: list[Trees]) -> tuple[Trees, np.ndarray]:
         """The nodes of all parts, and where each part begins among them."""
-        offsets = np.cumsum([0, *map(len, parts)])
-        joined = cls.stumps(offsets[-1])
-        for part, offset in zip(parts, offsets):
-            own = slice(offset, offset + len(part))
-            joined.feature[own], joined.threshold[own] = part.feature, part.threshold
-            joined.left[own] = part.left + offset
-        return joined, offsets[:-1]
+        offsets = np.cumsum([0, *map(len, parts)])[:-1]
+        shifted = ((part.feature, part.threshold, part.left + offset) for part, offset in zip(parts, offsets))
+        return cls(*map(np.concatenate, zip(*shifted))), offsets
 
     def __len__(self) -> int:
         return len(self.left)
@@ -100,19 +111,50 @@ class Trees:
         """Turn the nodes back into leaves."""
         self.threshold[nodes], self.left[nodes] = _NEVER, nodes
 
-    def step(self, codes: np.ndarray, starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Move rows one level down. ``starts`` is where each row begins in the flattened matrix ``codes``."""
-        return self.left.take(nodes) + (codes.take(starts + self.feature.take(nodes)) > self.threshold.take(nodes))
-
-    def leaves(self, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
-        """The leaf that each row of ``codes`` (rows) reaches from each of the ``roots`` (columns)."""
-        reached = np.tile(roots, len(codes))
-        starts = np.repeat(np.arange(0, codes.size, codes.shape[1]), len(roots))
-        moving, nodes, is_leaf = np.arange(len(reached)), reached, self.is_leaf()
-        while len(moving):
-            for _ in range(4):
-                nodes = self.step(codes, starts, nodes)
-            reached[moving] = nodes
-            inner = np.flatnonzero(~is_leaf.take(nodes))
-            moving, starts, nodes = moving.take(inner), starts.take(inner), nodes.take(inner)
-        return reached.reshape(len(codes), len(roots))
+    def step(self, binned: BinnedRows, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move each of the rows one level down from the node beside it."""
+        return self.left.take(nodes) + (binned.codes(rows, self.feature.take(nodes)) > self.threshold.take(nodes))
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Trees that start at ``roots`` and share their bin ``edges``, with one row of ``values`` per node."""
+
+    edges: np.ndarray
+    trees: Trees
+    roots: np.ndarray
+    values: np.ndarray
+
+    def to_bytes(self) -> bytes:
+        """The ensemble as plain arrays."""
+        content, is_leaf = io.BytesIO(), self.trees.is_leaf()
+        feature, jump = self.trees.feature[~is_leaf], np.diff(self.trees.left[~is_leaf], prepend=0)
+        inner = np.array([feature, jump], np.int32)
+        np.savez(content, self.edges, self.roots, self.trees.threshold, inner, self.values[is_leaf])
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> Ensemble:
+        """Read what :meth:`to_bytes` made."""
+        edges, roots, threshold, (feature, jump), leaf_values = np.load(io.BytesIO(content)).values()
+        trees, values = Trees.stumps(len(threshold)), np.zeros((len(threshold), leaf_values.shape[1]))
+        inner = threshold != _NEVER
+        trees.threshold, trees.feature[inner], trees.left[inner] = threshold, feature, np.cumsum(jump)
+        values[~inner] = leaf_values
+        return cls(edges, trees, roots, values)
+
+    def totals(self, dense: pa.Array, flags: pa.Array, flag_count: int) -> np.ndarray:
+        """For each row, the sum of the values of the leaves that it reaches."""
+        binned, is_leaf = BinnedRows(dense, flags, flag_count, self.edges), self.trees.is_leaf()
+        totals = []
+        for some in np.array_split(np.arange(len(binned)), len(binned) * len(self.roots) // _SCORING_CELLS + 1):
+            rows, reached = np.tile(some, len(self.roots)), np.repeat(self.roots, len(some))
+            moving = np.flatnonzero(~is_leaf.take(reached))
+            while len(moving):
+                own, nodes = rows.take(moving), reached.take(moving)
+                for _ in range(4):
+                    nodes = self.trees.step(binned, own, nodes)
+                reached[moving] = nodes
+                moving = moving[~is_leaf.take(nodes)]
+            totals.append(self.values.take(reached.reshape(len(self.roots), len(some)), axis=0).sum(axis=0))
+        return np.concatenate(totals)

@@ -8,12 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.feature import ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.learning.arrays import row_of_each
+from lectern.functions.sharing import pinned
+from lectern.functions.vectors import entries_at, with_places, with_presence
 from lectern.operators.ranking import with_global_rank
-from lectern.session import materialize, ship_package
+from lectern.session import materialize
 
 MAX_LOADED_TERMS = 5_000_000
 
@@ -104,10 +107,6 @@ class TfIdfRows:
         sums[self._filled] = np.add.reduceat(per_term.take(self.columns), self._starts)
         return sums
 
-    def weights(self) -> np.ndarray:
-        """The non-zero cells, in the order of the flattened term ids."""
-        return self._idf[self.columns] * np.repeat(self._scale, self.lengths)
-
     def dot(self, vectors: np.ndarray) -> np.ndarray:
         """The product of each of the ``vectors`` over the terms (rows) with each document (columns)."""
         return np.array([self._row_sums(vector * self._idf) for vector in vectors]) * self._scale
@@ -145,31 +144,20 @@ class Vocabulary:
 
     def encode(self, documents: DataFrame) -> DataFrame:
         """Add ``term_ids``: the ascending places of the document's known ``terms``. Nothing is shuffled."""
-        ship_package(documents.sparkSession)
-        known = documents.sparkSession.sparkContext.broadcast(self.terms)
-
-        def look_up(terms: pa.Array) -> pa.Array:
-            places = pc.index_in(terms.flatten(), known.value)
-            rows = row_of_each(terms.value_lengths().to_numpy())[places.is_valid().to_numpy(zero_copy_only=False)]
-            offsets = np.searchsorted(rows, np.arange(len(terms) + 1)).astype(np.int32)
-            ascending = np.sort(rows << 32 | places.drop_null().to_numpy()).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, ascending)
-
-        return documents.withColumn("term_ids", F.arrow_udf(look_up, "array<int>")("terms"))
+        return with_places(documents, "terms", self.terms.to_pylist(), "term_ids")
 
     def vectorize(self, documents: DataFrame) -> DataFrame:
         """Add ``vector``: the ``term``, ``term_index`` and ``weight`` of each known term, in code point order."""
-        shared = documents.sparkSession.sparkContext.broadcast(self)
-
-        def weigh(term_ids: pa.Array) -> pa.Array:
-            rows, places = TfIdfRows(term_ids, shared.value.idf), term_ids.flatten()
-            cells = pa.StructArray.from_arrays(
-                [shared.value.terms.take(places), places, rows.weights()], ["term", "term_index", "weight"]
-            )
-            return pa.ListArray.from_arrays(np.append(0, np.cumsum(rows.lengths)).astype(np.int32), cells)
-
-        vector = F.arrow_udf(weigh, "array<struct<term string, term_index int, weight double>>")("term_ids")
-        return self.encode(documents).withColumn("vector", vector).drop("term_ids")
+        if not (terms := self.terms.to_pylist()):
+            cells = "array<struct<term string, term_index int, weight double>>"
+            return documents.withColumn("vector", F.array().cast(cells))
+        weigh = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="present", outputCol="weighted")
+        normalize = Normalizer(inputCol="weighted", outputCol="vector")
+        vectors = normalize.transform(weigh.transform(with_presence(documents, "terms", terms, "present")))
+        places, weights = F.col("vector.indices"), F.col("vector.values")
+        cells = F.arrays_zip(entries_at(terms, places).alias("term"), places.alias("term_index"), weights.alias("weight"))
+        unwrapped = vectors.select(*documents.columns, pinned(F.unwrap_udt("vector")).alias("vector"))
+        return unwrapped.withColumn("vector", cells)
 
 
 def term_rating_lift(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from lectern.functions import text
 from lectern.functions.numbers import parse_decimal
 from lectern.functions.ratings import TARGETS, per_target, rating_column, valid_rating, whole_rating
 from lectern.functions.tags import typed_tags
-from lectern.operators.tag_encoding import with_tag_columns
+from lectern.operators.tag_encoding import TagEncoder
 from lectern.session import spread
 from lectern.sources.tables import require_columns
 
@@ -94,9 +94,9 @@ def by_target(labelled: DataFrame, targets: Sequence[str] = TARGETS) -> DataFram
     return labelled.select("*", F.inline(F.filter(pairs, lambda pair: pair["rating"].isNotNull()))).drop(*targets)
 
 
-def model_ready(reviews: DataFrame, tag_owners: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+def model_ready(reviews: DataFrame, tag_encoder: TagEncoder, targets: Sequence[str] = TARGETS) -> DataFrame:
     """One row per review and target that it can be used for, with the tag columns that it sets."""
-    encoded = with_tag_columns(with_labels(reviews, targets), tag_owners)
+    encoded = tag_encoder.encode(with_labels(reviews, targets))
     columns = ["target_col", "review_id", "prof_id", "rating", "comment_clean", "labeled", "tag_columns"]
     return by_target(encoded, targets).select(*columns)
 

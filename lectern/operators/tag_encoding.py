@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.tags import tag_column_name
-from lectern.operators.joins import TooManyRows, collect_at_most, lookup
+from lectern.functions.vectors import entries_at, with_places
+from lectern.operators.joins import lookup, unused_name
 from lectern.operators.ranking import with_global_rank
 from lectern.session import materialize
-from lectern.sources.tables import small_table
-
-MAX_TAG_COLUMNS = 10_000
-
 
-def _texts(values: tuple[str, ...]) -> Column:
-    return F.lit(list(values)).cast("array<string>")
+# Tag columns whose names and spellings take no more than this are looked up in memory; others are joined on.
+IN_MEMORY_BYTES = 2 << 20
 
 
 def _spellings(tagged: DataFrame, prefix: str) -> DataFrame:
@@ -31,11 +26,6 @@ def _owners(spellings: DataFrame) -> DataFrame:
     return spellings.groupBy("column_name").agg(F.max("raw_tag").alias("owner"))
 
 
-def column_owners(tagged: DataFrame, prefix: str = "tag") -> DataFrame:
-    """Each ``column_name`` that the ``tags`` lists give rise to, with the spelling that is its ``owner``."""
-    return _owners(_spellings(tagged, prefix))
-
-
 def tag_vocabulary(tagged: DataFrame, prefix: str = "tag") -> DataFrame:
     """Every spelling in the ``tags`` lists with its row count, its column and the column's place.
 
@@ -44,7 +34,7 @@ def tag_vocabulary(tagged: DataFrame, prefix: str = "tag") -> DataFrame:
     """
     spellings = materialize(_spellings(tagged, prefix))
     columns = with_global_rank(_owners(spellings), ["column_name"], "place")
-    return spellings.join(columns, "column_name").select(
+    return lookup(spellings, columns, ["column_name"], "inner").select(
         "raw_tag",
         "column_name",
         (F.col("place") - 1).cast("int").alias("column_index"),
@@ -53,69 +43,44 @@ def tag_vocabulary(tagged: DataFrame, prefix: str = "tag") -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class TagEncoder:
-    """The tag columns in order, and the spelling that owns each."""
+    """Any number of tag columns, ordered by name: the stored table ``columns`` of ``column_name`` and ``owner``."""
 
-    names: tuple[str, ...]
-    owners: tuple[str, ...]
+    def __init__(self, columns: DataFrame) -> None:
+        self.columns = columns.select("column_name", "owner")
+        self.count, size = columns.agg(F.count("*"), F.sum(F.octet_length(F.concat("column_name", "owner")))).first()
+        self._loaded = sorted(self.columns.collect()) if (size or 0) <= IN_MEMORY_BYTES else None
 
     @classmethod
     def fit(cls, tagged: DataFrame, prefix: str = "tag") -> TagEncoder:
         """Learn the columns from the ``tags`` lists."""
-        return cls.from_table(column_owners(tagged, prefix))
+        return cls(materialize(_owners(_spellings(tagged, prefix))))
 
     @classmethod
     def from_vocabulary(cls, vocabulary: DataFrame) -> TagEncoder:
         """Take the columns from a saved :func:`tag_vocabulary`."""
-        return cls.from_table(vocabulary.where("is_owner").select("column_name", F.col("raw_tag").alias("owner")))
-
-    @classmethod
-    def from_table(cls, columns: DataFrame) -> TagEncoder:
-        """Take the columns from rows of ``column_name`` and ``owner``."""
-        rows = sorted(collect_at_most(columns.select("column_name", "owner"), MAX_TAG_COLUMNS, "tag columns"))
-        return cls(tuple(row.column_name for row in rows), tuple(row.owner for row in rows))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The columns as rows of ``column_name`` and ``owner``."""
-        return small_table(spark, zip(self.names, self.owners), "column_name string, owner string")
-
-    def one_hot(self, tags: Column) -> list[Column]:
-        """The named 0/1 columns."""
-        return [F.array_contains(tags, owner).cast("int").alias(name) for name, owner in zip(self.names, self.owners)]
-
-    def flags(self, tags: Column) -> Column:
-        """The 0/1 columns as one list."""
-        return F.array(*self.one_hot(tags)).cast("array<int>")
-
-    def indices(self, tags: Column) -> Column:
-        """The ascending places of the columns that are 1."""
-        places = F.transform(tags, lambda tag: F.array_position(_texts(self.owners), tag).cast("int") - 1)
-        return F.sort_array(F.array_except(places, F.lit([-1])))
-
-    def set_columns(self, tags: Column) -> Column:
-        """The sorted names of the columns that are 1."""
-        return F.transform(self.indices(tags), lambda index: _texts(self.names)[index])
-
-    def ignored(self, tags: Column) -> Column:
-        """The number of distinct tags that set no column, being unseen or another spelling."""
-        return F.size(F.array_except(tags, _texts(self.owners)))
-
-
-def with_tag_columns(rows: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add ``tag_columns``, the sorted names of those of the :func:`column_owners` that a row's ``tags`` set.
-
-    With too many columns for a :class:`TagEncoder`, the names are worked out per distinct tag list and joined on.
-    """
-    try:
-        return rows.withColumn("tag_columns", TagEncoder.from_table(owners).set_columns(F.col("tags")))
-    except TooManyRows:
-        members = materialize(rows.select("tags").distinct().withColumn("owner", F.explode_outer("tags")))
-        named = lookup(members, owners, ["owner"]).groupBy("tags")
-        columns = named.agg(F.sort_array(F.collect_set("column_name")).alias("tag_columns"))
-        return lookup(rows, materialize(columns), ["tags"])
-
-
-def tag_columns_of(table: DataFrame, prefix: str = "tag") -> list[str]:
-    """The sorted one-hot columns of a cleaned table."""
-    return sorted(name for name, kind in table.dtypes if name.startswith(f"{prefix}_") and kind == "int")
+        return cls(vocabulary.where("is_owner").withColumnRenamed("raw_tag", "owner"))
+
+    def encode(self, rows: DataFrame, tags: str = "tags", flags: str = "flags") -> DataFrame:
+        """Add the columns that a row's tags set to 1: their ascending places as ``flags``, and as ``tag_columns``."""
+        if self._loaded is not None:
+            encoded = with_places(rows, tags, [owner for _, owner in self._loaded], flags)
+            return encoded.withColumn("tag_columns", entries_at([name for name, _ in self._loaded], F.col(flags)))
+        members = materialize(rows.select(tags).distinct().withColumn("owner", F.explode_outer(tags)))
+        tag_lists = (
+            lookup(members, with_global_rank(self.columns, ["column_name"], "rank"), ["owner"])
+            .groupBy(tags)
+            .agg(
+                F.sort_array(F.collect_set((F.col("rank") - 1).cast("int"))).alias(flags),
+                F.sort_array(F.collect_set("column_name")).alias("tag_columns"),
+            )
+        )
+        return lookup(rows, materialize(tag_lists), [tags]).select(*rows.columns, flags, "tag_columns")
+
+    def one_hot(self, rows: DataFrame, tags: str = "tags") -> DataFrame:
+        """Add one named 0/1 column per tag column, for an output that people or other tools read."""
+        flags = unused_name("flags", rows)
+        names = (name.replace("`", "``") for name, _ in self._loaded or sorted(self.columns.collect()))
+        ones = ", ".join(f"int(array_contains({flags}, {place})) AS `{name}`" for place, name in enumerate(names))
+        encoded = self.encode(rows, tags, flags).drop("tag_columns")
+        return encoded.selectExpr("*", f"inline(array(struct({ones})))").drop(flags) if ones else rows

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.text import content_words
-from lectern.operators.joins import collect_at_most
+from lectern.functions.text import content_words, tokens
+from lectern.operators.joins import collect_at_most, lookup
 from lectern.operators.ranking import top_rows
-from lectern.session import materialize
+from lectern.session import materialize, ship_package
 
 MAX_STOP_WORDS = 50_000
 
@@ -24,6 +23,32 @@ def stop_word_set(stop_words: DataFrame, list_name: str | None = None) -> frozen
     return frozenset(row.word for row in collect_at_most(chosen.select("word").dropna(), MAX_STOP_WORDS, "stop words"))
 
 
+def default_stop_list(stop_words: DataFrame, schools: DataFrame) -> DataFrame:
+    """The English stop words and the words of the schools' codes and names, with ``is_english`` and ``school_count``.
+
+    A school's name says nothing about its teaching, but would otherwise make a topic of its own.
+    """
+    ship_package(schools.sparkSession)
+    english = stop_words.where(F.col("list_name") == "english").select("word", F.lit(True).alias("is_english"))
+    names = tokens(F.concat_ws(" ", "school_code", "school_name"), ())
+    campus = schools.select(F.explode(F.array_distinct(names)).alias("word")).groupBy("word")
+    both = english.distinct().join(campus.agg(F.count("*").alias("school_count")), "word", "full")
+    return both.fillna({"is_english": False, "school_count": 0})
+
+
+def with_word_uses(listed: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to a table of distinct words their ``occurrences`` among the documents' ``tokens``, and their ``doc_count``."""
+    every_use_then_once = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("place", "word")
+    uses = documents.withColumn("length", F.size("tokens")).select("length", every_use_then_once)
+    is_use = F.col("place") < F.col("length")
+    counts = (
+        lookup(uses, listed.select("word"), ["word"], "left_semi")
+        .groupBy("word")
+        .agg(F.count_if(is_use).alias("occurrences"), F.count_if(~is_use).alias("doc_count"))
+    )
+    return listed.join(counts, "word", "left").fillna(0, ["occurrences", "doc_count"])
+
+
 def top_words(reviews: DataFrame, stop_words: Collection[str], limit: int = 25) -> DataFrame:
     """The most frequent content words of the raw comments."""
     words = reviews.select(F.explode(content_words(F.col("comment_text"), stop_words)).alias("word"))
@@ -36,14 +61,35 @@ def top_words(reviews: DataFrame, stop_words: Collection[str], limit: int = 25)
 def exact_sample(rows: DataFrame, size: int, total: int, seed: int) -> DataFrame:
     """Draw ``size`` of the ``total`` rows without replacement, each equally likely.
 
-    Rows with the smallest random numbers win. Numbers more than twelve standard deviations above the expected cut-off
-    cannot win, so they are dropped at the scan, and only about ``size`` rows are sorted.
+    The rows with the earliest exponential arrival times win. These are hashed from the seed and the row's content, so
+    the draw does not depend on how the rows are partitioned. Equal rows are counted and arrive one after another, each
+    as the first of those that still wait. Times twelve standard deviations beyond the expected cut-off are not drawn.
     """
     if total <= size:
         return rows
-    ceiling = (size + 12 * math.sqrt(size) + 72) / total
-    contenders = rows.withColumn("_draw", F.rand(seed)).where(F.col("_draw") < ceiling)
-    return contenders.orderBy("_draw").limit(size).drop("_draw")
+    content, copies, copy = F.xxhash64(F.to_json(F.struct(*rows.columns))).alias("_content"), F.col("count"), F.col("copy")
+
+    def with_margin(expected: Column) -> Column:
+        return expected + 12 * F.sqrt(expected) + 72
+
+    def wait(turn: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_content", turn.cast("long")), 12) + 0.5) / 2.0**52
+        return -F.log(uniform) / (copies - turn + 1)
+
+    share = with_margin(F.lit(size)) / total
+    drawn = (
+        rows.groupBy(content)
+        .count()
+        .where(-F.expm1(-wait(F.lit(1))) < share)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.ceil(with_margin(copies * share))))))
+        .withColumn("arrival", F.sum(wait(copy)).over(Window.partitionBy("_content").orderBy(copy)))
+        .orderBy("arrival")
+        .limit(size)
+        .groupBy("_content")
+        .agg(F.count("*").cast("int").alias("_times"))
+    )
+    chosen = rows.select("*", content).join(F.broadcast(drawn), "_content").dropDuplicates(["_content"])
+    return chosen.withColumn("_times", F.explode(F.array_repeat(F.lit(0), "_times"))).select(*rows.columns)
 
 
 def sampled_top_words(

@@ -16,6 +16,7 @@ from lectern.learning.topics import DEFAULT_SETTINGS, TopicSettings, dominant_to
 from lectern.learning.training import Learner, TrainingSet
 from lectern.operators import cleaning, splits
 from lectern.operators.joins import lookup
+from lectern.operators.ranking import with_global_rank
 from lectern.operators.tag_encoding import TagEncoder
 from lectern.session import materialize
 from lectern.sources.tables import small_table
@@ -41,6 +42,7 @@ def fold_features(
     topic_counts: Mapping[tuple[int, int], Sequence[int]],
     professors: Column | None = None,
     settings: TopicSettings = DEFAULT_SETTINGS,
+    folder: str | None = None,
 ) -> Features:
     """The features for each ``(number of folds, fold)`` and its topic counts, fitted on the other folds alone.
 
@@ -54,7 +56,7 @@ def fold_features(
         (folds, fold): Split(F.col(f"fold_of_{folds}") != fold, counts)
         for (folds, fold), counts in topic_counts.items()
     }
-    return fit_features(documents, corpus.tag_encoder, held_out, settings)
+    return fit_features(documents, corpus.tag_encoder, held_out, settings, folder)
 
 
 def predict_both_sides(features: Features, learner: Learner) -> DataFrame:
@@ -86,24 +88,23 @@ def tag_effects(reviews: DataFrame, targets: Sequence[str] = TARGETS) -> DataFra
         cleaning.with_labels(reviews, targets).groupBy("tags", *targets).agg(F.count("*").alias("copies"))
     )
     encoder = TagEncoder.fit(combinations)
-    rows = cleaning.by_target(combinations, targets).withColumns(
+    rows = cleaning.by_target(encoder.encode(combinations), targets).withColumns(
         {
             "fit": (F.array_position(F.lit(list(targets)), F.col("target_col")) - 1).cast("int"),
             "key": F.xxhash64("tags"),
             "dense": F.array().cast("array<double>"),
-            "flags": encoder.indices(F.col("tags")),
         }
     )
-    # The coefficients are the result here, and with one function per fit even a wide Hessian is affordable.
-    ridge = LinearLearner(SquaredError(), tolerance=1e-12, max_newton_width=1024)
-    fitted = {} if rows.isEmpty() else ridge.fit(TrainingSet.merge_copies(rows, len(encoder.names))).coefficients
-    # The intercept is treated as a flag at place -1 that every row has.
-    effects = (
-        (targets[fit], place, name, coefficient)
-        for fit, members in fitted.items()
-        for place, (name, coefficient) in enumerate(zip(("intercept", *encoder.names), members[0, 0]), start=-1)
+    ridge = LinearLearner(SquaredError(), tolerance=1e-12)
+    fitted = {} if rows.isEmpty() else ridge.fit(TrainingSet.merge_copies(rows, encoder.count)).coefficients
+    # The intercept is treated as a flag at place 0 that every row has.
+    effects = ((targets[fit], *effect) for fit, members in fitted.items() for effect in enumerate(members[0, 0]))
+    uses = rows.select("target_col", "copies", F.explode(F.array_prepend("flags", -1)).alias("flag"))
+    row_counts = uses.groupBy("target_col", (F.col("flag") + 1).alias("place")).agg(F.sum("copies").alias("row_count"))
+    return (
+        small_table(spark, effects, "target_col string, place int, coefficient double")
+        .join(with_global_rank(encoder.columns, ["column_name"], "place"), "place", "left")
+        .join(row_counts, ["target_col", "place"], "left")
+        .select("target_col", F.col("column_name").alias("feature_name"), "coefficient", "row_count")
+        .fillna({"feature_name": "intercept", "row_count": 0})
     )
-    table = small_table(spark, effects, "target_col string, place int, feature_name string, coefficient double")
-    uses = rows.select("target_col", "copies", F.explode(F.array_prepend("flags", -1)).alias("place"))
-    row_counts = uses.groupBy("target_col", "place").agg(F.sum("copies").alias("row_count"))
-    return table.join(row_counts, ["target_col", "place"], "left").drop("place").fillna({"row_count": 0})

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.functions.tags import typed_tags
+from lectern.functions.vectors import spelled_out
 from lectern.operators.cleaning import DEFAULT_NAMES, ColumnNames, kept_tags
 from lectern.operators.tag_encoding import TagEncoder
 from lectern.plans import preparation
 from lectern.session import new_folder, spread
 from lectern.sources.exports import ok_records
-from lectern.sources.published import read_published
 from lectern.sources.tables import read_as_stored, read_table
 
 
@@ -45,11 +45,11 @@ def tag_one_hot(spark: SparkSession, data: str) -> DataFrame:
     """The tags of the exported reviews as 0/1 flags over the columns learned from the stored reviews."""
     encoder, tags = TagEncoder.fit(kept_tags(read_table(spark, data, "reviews"))), F.col("tags")
     records = ok_records(spread(read_table(spark, data, "review_csv")))
-    return records.withColumn("tags", typed_tags(F.col("rating_tags"))).select(
+    return encoder.encode(records.withColumn("tags", typed_tags(F.col("rating_tags")))).select(
         "line_id",
         "review_id",
-        encoder.flags(tags).alias("flags"),
-        encoder.ignored(tags).alias("ignored_tags"),
+        spelled_out(F.col("flags"), encoder.count).alias("flags"),
+        (F.size(F.array_distinct(tags)) - F.size("flags")).alias("ignored_tags"),
         (F.size(tags) > 0).alias("labeled"),
     )
 
@@ -62,13 +62,9 @@ def group_holdout_split(
     return preparation.publish_holdout_split(reviews, output or new_folder(spark, "split"), test_share, seed)
 
 
-def holdout_split_sizes(
-    spark: SparkSession, data: str, output: str | None = None, test_share: float = 0.2, seed: int = 42
-) -> DataFrame:
+def holdout_split_sizes(spark: SparkSession, data: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """The rows and professors on each side of the split, which show how far a large professor tilts it."""
-    output = output or new_folder(spark, "split")
-    group_holdout_split(spark, data, output, test_share, seed)
-    return read_published(spark, output, "sizes")
+    return preparation.holdout_sizes(read_table(spark, data, "reviews"), test_share, seed)
 
 
 def group_folds(spark: SparkSession, data: str) -> DataFrame:

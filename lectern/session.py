@@ -8,7 +8,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from pathlib import Path
@@ -149,7 +149,14 @@ def ship_package(spark: SparkSession) -> None:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
 ) -> list[Result]:
-    """Run one Spark action per item, ``width`` at a time, so that short jobs fill the gaps of long ones."""
+    """Run one Spark action per item, ``width`` at a time, so that short jobs fill the gaps of long ones.
+
+    When an action fails, those that have not begun are left out.
+    """
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+        try:
+            wait(futures, return_when=FIRST_EXCEPTION)
+        finally:
+            pool.shutdown(cancel_futures=True)
         return [future.result() for future in futures]

@@ -26,14 +26,25 @@ def test_every_command_explains_itself(name, capsys):
     assert f"lectern {name}" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", ["report", "select-model", "analyse", "workflow", "ablate", "release", "train-scorer"])
+def test_no_command_picks_a_stop_list_by_itself(name, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args([name])
+    assert "--stop-words" in capsys.readouterr().err.partition("required:")[2]
+
+
 def test_from_pages_to_an_analysed_model(spark, run, tmp_path):
     run("collect-professors --professor-pages @professor_pages --schools @schools --output professors")
     run("collect-reviews --review-pages @review_pages --professors professors --output reviews")
     run("load-exports --review-csv reviews/v000001/reviews --output typed")
+    run("load-files --files reviews/v000001/reviews --output by-header")
+    assert read_published(spark, f"{tmp_path}/by-header", "quarantine").isEmpty()
     collected = read_collected(spark, f"{tmp_path}/reviews", "reviews").count()
     assert read_published(spark, f"{tmp_path}/typed", "reviews").count() == collected > 0
 
-    modelling = "--target clarity --reviews reviews --max-rows 1500 --min-docs 30 --seed 7 --test-share 0.3"
+    run("stop-words --stop-words @stop_words --schools @schools --output ignored")
+    reviews = "--reviews reviews --max-rows 1500"
+    modelling = f"--target clarity {reviews} --stop-words ignored --min-docs 30 --seed 7 --test-share 0.3"
     grid = "--models ridge_regression_round --topic-counts 2 --folds 2"
     run(f"select-model {modelling} {grid} --test-row --output search")
     run(f"analyse {modelling} --results search --output analysis")
@@ -50,6 +61,8 @@ def test_from_pages_to_an_analysed_model(spark, run, tmp_path):
         ("prepare --reviews @reviews --max-rows 200", "reviews"),
         ("split --reviews @reviews --max-rows 200", "clarity/test"),
         ("report --reviews @reviews --max-rows 200 --stop-words @stop_words", "sampled_top_words"),
+        ("change-log --reviews @reviews --review-pages @review_pages", "changes"),
+        ("ablate --reviews @reviews --max-rows 300 --stop-words @stop_words --folds 2 --model linear_svc", "summary"),
         ("merge-reviews --reviews @reviews --review-pages @review_pages", "reviews"),
         (
             "merge-professors --professors @professors --professor-pages @professor_pages --schools @schools",
@@ -64,11 +77,20 @@ def test_commands_publish_their_tables(spark, run, tmp_path, line, table):
 
 def test_a_trained_scorer_serves_a_stream(spark, run, tiny_data, tmp_path, capsys):
     read_table(spark, tiny_data, "review_csv").write.parquet(f"{tmp_path}/incoming")
-    run("train-scorer --target difficulty --reviews @reviews --max-rows 500 --min-docs 20 --output scorer")
+    run("train-scorer --target difficulty --reviews @reviews --max-rows 500 --stop-words @stop_words --min-docs 20 --output scorer")
     run("stream rating-scoring --watch incoming --scorer scorer --output scored")
     assert "predicted" in capsys.readouterr().out
 
 
+def test_the_winners_of_a_workflow_are_released_and_rate_other_reviews(spark, run, tmp_path):
+    crawl = "--professor-pages @professor_pages --schools @schools --review-pages @review_pages"
+    run(f"workflow {crawl} --stop-words @stop_words --models ordinal_logistic --topic-counts 2 --folds 2 --output all")
+    run("release --results all --reviews all/reviews --stop-words @stop_words --output models")
+    run("rate --released models --reviews @reviews --max-rows 100 --output rated")
+    winners = read_published(spark, f"{tmp_path}/rated", "ratings").select("target_col", "model", "k").distinct()
+    assert sorted(winners.collect()) == [("clarity", "ordinal_logistic", 2), ("difficulty", "ordinal_logistic", 2)]
+
+
 def test_a_query_result_can_be_saved(spark, run, data, tmp_path):
     run(f"query tag_rating_summary --data {data} --save result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 20

@@ -59,10 +59,16 @@ def test_a_table_that_should_be_small_is_not_collected_if_it_is_not(spark):
         collect_at_most(spark.range(4), 3, "things")
 
 
-def test_tag_columns_are_joined_on_when_there_are_too_many_to_collect(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(tag_encoding, "MAX_TAG_COLUMNS", 2)
-    ready = QUERIES["model_ready_reviews"](spark, awkward_data)
-    assert_same_rows(ready, stated_result("model_ready_reviews", awkward_data))
+@pytest.mark.parametrize("name", ["model_ready_reviews", "review_preprocess", "tag_one_hot"])
+def test_tag_columns_are_joined_on_when_there_are_too_many_to_collect(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(tag_encoding, "IN_MEMORY_BYTES", 2)
+    assert_same_rows(QUERIES[name](spark, awkward_data), stated_result(name, awkward_data))
+
+
+@pytest.mark.parametrize("name", ["tfidf_weights", "tfidf_saved_vocabulary"])
+def test_tfidf_needs_python_only_to_fold_accents(spark, data, name):
+    steps = [line for line in plan_of(QUERIES[name](spark, data)).splitlines() if "EvalPython" in line or "InArrow" in line]
+    assert all("_fold_batch" in step for step in steps) and len(steps) <= 1
 
 
 @pytest.mark.parametrize("short_walk_pages", [0, 2])
@@ -70,6 +76,7 @@ def test_pointer_doubling_finds_the_same_endings(spark, awkward_data, short_walk
     parsed = parse_review_pages(read_table(spark, awkward_data, "review_pages"))
     endings = walks.resume_points(parsed, ["walk_id", "prof_id"], short_walk_pages)
     assert_same_rows(endings, stated_result("crawl_resume_points", awkward_data))
+    assert_same_rows(*(walks.visited_pages(parsed, ["walk_id", "prof_id"], pages) for pages in (short_walk_pages, 999)))
 
 
 @pytest.mark.parametrize("short_walk_pages", [0, 100])
@@ -138,4 +145,5 @@ def test_a_sample_has_exactly_its_size_and_draws_copies_one_by_one(spark, skewed
     sample = words.exact_sample(skewed.select("key"), 300, 900, seed=1)
     assert sample.count() == 300
     assert 70 < sample.where("key = 7").count() < 130
-    assert_same_rows(sample, words.exact_sample(skewed.select("key"), 300, 900, seed=1))
+    assert_same_rows(sample, words.exact_sample(skewed.select("key").repartition(7), 300, 900, seed=1))
+    assert sample.exceptAll(words.exact_sample(skewed.select("key"), 300, 900, seed=2)).count() > 10

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lectern.functions.vectors import spelled_out
 from lectern.learning.corpus import Corpus
 from lectern.learning.features import FeatureModel
 from lectern.learning.registry import MODELS, learners
@@ -13,7 +14,7 @@ from lectern.learning.topics import TopicSettings
 from lectern.learning.vocabulary import VocabularyLimits
 from lectern.operators.fold_scores import Grid
 from lectern.operators.words import stop_word_set
-from lectern.plans import holdout, result_files, workflow
+from lectern.plans import holdout, model_selection, result_files, workflow
 from lectern.plans.model_selection import ModelSearch, SearchConfig, select_model
 from lectern.plans.results_analysis import analyse_results
 from lectern.queries.catalog import QUERIES
@@ -82,7 +83,7 @@ def test_saved_features_reproduce_the_returned_ones(spark, awkward_data, tmp_pat
 
     saved = FeatureModel.load(spark, f"{current(spark, str(tmp_path))}/clarity")
     applied = saved.transform(Corpus(*inputs(spark, awkward_data), ["clarity"]).documents("clarity"))
-    vector = F.concat("dense", saved.tag_encoder.flags(F.col("tags"))).alias("features")
+    vector = F.concat("dense", spelled_out(F.col("flags"), saved.tag_encoder.count)).alias("features")
     assert_same_rows(
         applied.select("review_id", vector), returned.where("target_col = 'clarity'").select("review_id", "features")
     )
@@ -147,9 +148,25 @@ def test_a_stopped_search_resumes_without_touching_saved_cells(spark, tiny_data,
     assert_same_rows(second.scores().drop("attempt"), uninterrupted.drop("result_type"))
 
 
-def test_the_standard_search_has_164_cells(spark, tiny_data):
-    cells = ModelSearch(*inputs(spark, tiny_data), SearchConfig("clarity")).pending()
+def test_a_standard_search_that_fails_midway_keeps_its_features_and_finished_folds(spark, awkward_data, tmp_path, monkeypatch):
+    def search():
+        return ModelSearch(*inputs(spark, awkward_data), SearchConfig("clarity"), str(tmp_path))
+
+    def failing_from_fold_two(features, training, learner):
+        if any(fold > 1 for ((_, fold), _), fit in features.fits.items() if fit in training.fits):
+            raise InterruptedError
+        return holdout.predict_held_out(features, training, learner)
+
+    cells = search().pending()
     assert (len(set(cells)), len({(cell.k, cell.model) for cell in cells})) == (164, 34)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(model_selection, "predict_held_out", failing_from_fold_two)
+        search().evaluate()
+    assert search().pending() == [cell for cell in cells if cell.fold > 1]
+
+    monkeypatch.delattr(model_selection, "fold_features")
+    search().evaluate(folds=[2])
+    assert search().pending() == [cell for cell in cells if cell.fold > 2]
 
 
 def test_searches_that_cannot_work_are_refused(spark, tiny_data, tmp_path):

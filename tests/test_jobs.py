@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from lectern.operators import profile, saved_results, words
 from lectern.operators.cleaning import ColumnNames, kept_tags
-from lectern.operators.tag_encoding import TagEncoder, tag_columns_of
+from lectern.operators.tag_encoding import TagEncoder
 from lectern.plans import collection, preparation, result_files
 from lectern.plans.report import publish_review_report
 from lectern.queries.catalog import QUERIES
 from lectern.sources import files
+from lectern.sources.pages import parse_review_pages
 from lectern.sources.published import current, read_published
 from lectern.sources.tables import read_table
 from tests.support import NOON, assert_same_rows, fetch, frame, page_body, stated_result
@@ -79,15 +80,24 @@ def test_cleaning_takes_any_column_names_and_the_last_spelling_owns_a_tag(spark,
     preparation.publish_cleaned(frame(spark, "body string, marks string", rows), str(tmp_path), names)
     table = read_published(spark, str(tmp_path), "reviews")
     assert table.columns == ["body", "marks", "x", "y", "z", "l", "has_tough_grader", "has_unknown"]
-    assert sorted(table.select("y", *tag_columns_of(table, "has")).collect()) == [("a", 1, 0), ("b", 0, 1)]
+    assert sorted(table.select("y", "has_tough_grader", "has_unknown").collect()) == [("a", 1, 0), ("b", 0, 1)]
     vocabulary = read_published(spark, str(tmp_path), "tag_vocabulary")
-    assert TagEncoder.from_vocabulary(vocabulary).owners == ("tough grader", "!")
+    owners = {"has_tough_grader": "tough grader", "has_unknown": "!"}
+    assert dict(TagEncoder.from_vocabulary(vocabulary).columns.collect()) == owners
 
 
 def test_without_any_tag_there_are_no_flags(spark):
-    encoder, tags = TagEncoder.fit(kept_tags(frame(spark, "reviews", [{"review_id": 1}]))), F.lit(["new", "new"])
-    encoded = spark.range(1).select(encoder.flags(tags), encoder.set_columns(tags), encoder.ignored(tags))
-    assert encoded.first() == ([], [], 1)
+    encoder = TagEncoder.fit(kept_tags(frame(spark, "reviews", [{"review_id": 1}])))
+    tagged = frame(spark, "tags array<string>", [{"tags": ["new", "new"]}])
+    assert encoder.encode(tagged).first() == (["new", "new"], [], [])
+    assert encoder.one_hot(tagged).columns == ["tags"]
+
+
+@pytest.mark.parametrize("trailer", ["] junk {", "]", ",1]", ",1", " x"])
+def test_a_body_with_anything_after_its_json_is_bad(spark, trailer):
+    body = page_body([{"legacyId": 5}])
+    parsed = parse_review_pages(frame(spark, "review_pages", [fetch(1, f"{body} \n"), fetch(2, body + trailer)]))
+    assert dict(parsed.select("fetch_id", "failure").collect()) == {1: None, 2: "bad_body"}
 
 
 def test_modelling_data_accepts_ratings_as_text_and_reports_its_size(spark, tmp_path):

@@ -4,20 +4,23 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from lectern.learning.arrays import uniform_draws
 from lectern.learning.boosting import GradientBoosting
+from lectern.learning.ensembles import samples
 from lectern.learning.forest import RandomForest
 from lectern.learning.gradient_trees import TreeLimits
-from lectern.learning.linear import Bagging, LinearModel
-from lectern.learning.passes import FAN_IN, Scanner
-from lectern.learning.registry import MODELS, learners
+from lectern.learning.linear import Bagging, ConvergenceWarning
+from lectern.learning.passes import scanning
+from lectern.learning.registry import MODELS, learners, load_model
 from lectern.learning.stacking import halves
 from lectern.learning.training import TrainingSet
-from lectern.learning.trees import BINS
+from lectern.learning.trees import Ensemble, quantile_edges
+from lectern.session import scratch_scope
 from tests.support import frame
 
 FLAGS = 4
@@ -26,9 +29,9 @@ LEARNERS = learners()
 
 
 class Sample:
-    """Rows whose rating follows two topic weights and one flag. The last flag is never set."""
+    """Rows whose rating follows two topic weights and one flag. The fourth flag is never set."""
 
-    def __init__(self, size, seed, topics=3, fit=0, ratings=(1, 5)):
+    def __init__(self, size, seed, topics=3, fit=0, ratings=(1, 5), rare_flags=0):
         generator = np.random.default_rng(seed)
         self.fit, self.topics = fit, topics
         weights = generator.random((size, topics)) * (generator.random((size, topics)) < 0.8)
@@ -36,6 +39,7 @@ class Sample:
         signal = 2.7 + 2.5 * (weights[:, 0] - weights[:, 1]) + self.features[:, topics] + generator.normal(0, 0.4, size)
         self.ratings = np.clip(np.rint(signal), *ratings).astype(int)
         self.copies = generator.choice([1, 1, 1, 3], size)
+        self.features = np.hstack([self.features, generator.random((size, rare_flags)) < 0.005])
 
     def rows(self, spark):
         rows = (
@@ -52,7 +56,7 @@ class Sample:
         return frame(spark, SCHEMA, rows).withColumn("key", F.xxhash64("n"))
 
     def training(self, spark):
-        return TrainingSet.merge_copies(self.rows(spark), FLAGS)
+        return TrainingSet.merge_copies(self.rows(spark), self.features.shape[1] - self.topics)
 
     def design(self):
         return np.column_stack([np.ones(len(self.features)), self.features])
@@ -125,23 +129,36 @@ def test_the_support_vector_classifier_reaches_a_zero_gradient(sample, training)
 
 
 @pytest.mark.parametrize("name", ["multinomial_logreg", "ordinal_logistic", "linear_svc", "ridge_regression_round"])
-def test_wide_models_reach_the_same_optimum_without_a_hessian(spark, sample, training, name):
-    exact, wide = (replace(LEARNERS[name], max_newton_width=width).fit(training) for width in (100, 0))
-    assert answers(wide, sample.rows(spark))[0] == pytest.approx(answers(exact, sample.rows(spark))[0], abs=1e-4)
+def test_models_with_500_columns_reach_a_zero_gradient(spark, name):
+    wide, learner = Sample(1500, seed=8, rare_flags=493), LEARNERS[name]
+    [functions] = learner.fit(wide.training(spark)).coefficients[0]
+    _, slopes, _ = learner.loss.derivatives(functions @ wide.design().T, wide.ratings)
+    penalty = functions * ([learner.loss.penalizes_intercept] + [1] * 500)
+    assert np.linalg.norm((slopes * wide.copies) @ wide.design() + penalty) < 1e-3
 
 
-def test_a_linear_model_survives_saving(spark, sample, training, tmp_path):
-    model = LEARNERS["ordinal_logistic"].fit(training)
-    model.save(spark, f"{tmp_path}/model.json")
-    loaded = LinearModel.load(spark, f"{tmp_path}/model.json")
-    assert np.array_equal(answers(loaded, sample.rows(spark))[0], answers(model, sample.rows(spark))[0])
+def test_a_fit_that_runs_out_of_iterations_says_so(training):
+    with pytest.warns(ConvergenceWarning, match="1 of 1 fits did not converge in 2 iterations"):
+        replace(LEARNERS["multinomial_logreg"], max_iterations=2).fit(training)
 
 
-@pytest.mark.parametrize("copies", [1, 50])
-def test_bootstrap_weights_have_the_mean_and_variance_of_draws_with_replacement(copies):
+@pytest.mark.parametrize("name", MODELS)
+def test_a_saved_model_answers_alike_again_and_again_without_its_training_rows(spark, sample, tmp_path, name):
+    with scratch_scope():
+        model = LEARNERS[name].fit(sample.training(spark))
+        expected, _ = answers(model, sample.rows(spark))
+        model.save(spark, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    for _ in range(2):
+        assert np.array_equal(answers(loaded, sample.rows(spark))[0], expected)
+
+
+@pytest.mark.parametrize("copies", [1, 2, 50, 10**9])
+def test_bootstrap_weights_are_the_counts_of_draws_with_replacement(copies):
     keys = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
     first, second = (Bagging().weights(keys, np.full(len(keys), copies), member) for member in range(2))
     assert (first.mean(), first.var()) == pytest.approx((0.8 * copies, 0.8 * copies), rel=0.03)
+    assert np.array_equal(first, first.round()) and np.mean(first == 0) == pytest.approx(np.exp(-0.8 * copies), abs=0.005)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
     assert np.array_equal(uniform_draws(keys, 1)[::-1], uniform_draws(keys[::-1].copy(), 1))
 
@@ -191,7 +208,7 @@ def plain_boosting(codes, truth, copies, settings):
     ids=["by depth", "best leaf first"],
 )
 def test_boosting_equals_an_exhaustive_search(spark, sample, training, learner):
-    codes = np.ceil(np.sqrt(sample.features) * (BINS - 1))
+    codes = np.column_stack(list(map(np.searchsorted, quantile_edges(sample.features, learner.bins), sample.features.T)))
     margins = np.array(
         [plain_boosting(codes, sample.ratings == rating, sample.copies, learner) for rating in range(1, 6)]
     )
@@ -200,40 +217,51 @@ def test_boosting_equals_an_exhaustive_search(spark, sample, training, learner):
     assert scores == pytest.approx(expected / expected.sum(axis=1, keepdims=True), abs=1e-9)
 
 
-def test_boosting_over_many_blocks_grows_the_same_trees(spark, sample):
-    rows = sample.rows(spark).unionByName(
-        Sample(300, seed=5, topics=2, fit=3).rows(spark).withColumn("n", F.col("n") + 1000)
-    )
-    training = TrainingSet.merge_copies(rows, FLAGS)
-    limits = TreeLimits(max_depth=4, max_leaves=9, min_leaf_rows=5)
-    learner = GradientBoosting(
-        limits, iterations=8, learning_rate=0.9, row_share=0.9, feature_share=0.9, early_stopping_rows=600, patience=1
-    )
-    in_one_block, in_many = learner.fit(training), replace(learner, block_cells=1000).fit(training)
-    sizes = [len(ensemble.roots) for fit in (0, 3) for ensemble in in_many.ensembles[fit]]
-    assert min(sizes[:5]) < min(sizes[5:]) == 8
-    assert answers(in_many, rows)[0] == pytest.approx(answers(in_one_block, rows)[0], abs=1e-9)
+def ensembles(model):
+    return [Ensemble.from_bytes(part.ensemble) for part in model.parts.collect()]
+
 
+def test_boosting_stops_early_only_above_its_number_of_rows(training):
+    learner = GradientBoosting(TreeLimits(max_depth=4, min_leaf_rows=5), iterations=30, learning_rate=0.9, patience=1)
+    stopping, full = (replace(learner, early_stopping_rows=rows).fit(training) for rows in (100, 10_000))
+    assert max(len(own.roots) for own in ensembles(stopping)) < min(len(own.roots) for own in ensembles(full)) == 31
 
-def test_a_forest_grown_in_regions_keeps_them_small_and_predicts_as_well(spark):
+
+def test_bins_follow_the_data():
+    values = np.column_stack([np.random.default_rng(0).lognormal(5, 2, 1000), np.arange(1000) % 3])
+    spread, few = quantile_edges(values, 10)
+    assert np.bincount(np.searchsorted(spread, values[:, 0])) == pytest.approx(100, abs=1)
+    assert few[:3].tolist() == [0.5, 1.5, np.inf]
+
+
+def test_each_part_of_a_tree_model_learns_from_its_own_bounded_sample_and_all_rows_are_scored(spark):
     large, unseen = Sample(3000, seed=3), Sample(1500, seed=4)
-    training, forest = large.training(spark), RandomForest(trees=45, trees_per_grove=10)
-    whole, in_regions = forest.fit(training), replace(forest, region_cells=600 * 7).fit(training)
+    training = large.training(spark)
+    dealt = samples(training, parts=15, max_rows=600, seed=1).toPandas()
+    assert dealt.groupby("part").size().between(500, 700).all() and dealt.key.nunique() > 2800
+
+    for learner in (RandomForest(trees=45, trees_per_grove=3), LEARNERS["hist_gradient_boosting"]):
+        whole, sampled = (replace(learner, max_rows=rows).fit(training) for rows in (3000, 1500))
+        (_, plain), (scores, predicted) = (answers(model, unseen.rows(spark)) for model in (whole, sampled))
+        assert scores.sum(axis=1) == pytest.approx(np.ones(1500))
+        assert np.mean(predicted == unseen.ratings) > np.mean(plain == unseen.ratings) - 0.03
 
-    trunks = in_regions.trunks[0]
-    codes = np.hstack([np.ceil(np.sqrt(large.features[:, :3]) * (BINS - 1)), large.features[:, 3:]])
-    distinct = np.unique(np.column_stack([codes, large.ratings]), axis=0)[:, :-1].astype(np.uint8)
-    assert np.bincount(trunks.shape.leaves(distinct, trunks.roots).ravel()).max() <= 600
 
-    (_, plain), (scores, predicted) = (answers(model, unseen.rows(spark)) for model in (whole, in_regions))
-    assert scores.sum(axis=1) == pytest.approx(1)
-    assert np.mean(predicted == unseen.ratings) > np.mean(plain == unseen.ratings) - 0.03
+def test_each_tree_of_a_forest_has_its_own_bootstrap_from_the_root(training):
+    groves = ensembles(RandomForest(trees=50).fit(training))
+    assert [len(grove.roots) for grove in groves].count(20) == 2 and sum(len(grove.roots) for grove in groves) == 50
+    for grove in groves:
+        # On the same rows, a feature would always be cut at the same place.
+        features, thresholds = grove.trees.feature[grove.roots], grove.trees.threshold[grove.roots]
+        assert len(set(zip(features, thresholds))) > len(set(features))
 
 
-def test_regions_that_share_a_task_vote_as_they_do_apart(spark, sample, training):
-    forest, few_rows = RandomForest(trees=6, trees_per_grove=2, region_cells=100 * 7), sample.rows(spark).where("n < 5")
-    apart, together = (replace(forest, max_tasks=tasks).fit(training) for tasks in (1000, 2))
-    assert answers(together, few_rows)[0] == pytest.approx(answers(apart, few_rows)[0])
+@pytest.mark.parametrize("name", ["random_forest_cls", "hist_gradient_boosting"])
+def test_trees_find_the_only_flags_that_matter_among_twelve_thousand(spark, name):
+    rows = ({"fit": 0, "n": n, "rating": n, "copies": 50, "dense": [0.5], "flags": [2399 * n]} for n in range(1, 6))
+    rows = frame(spark, SCHEMA, rows).withColumn("key", F.xxhash64("n"))
+    scores, _ = answers(LEARNERS[name].fit(TrainingSet.merge_copies(rows, 12_000)), rows)
+    assert scores == pytest.approx(np.eye(5), abs=1e-3)
 
 
 def test_a_forest_weighs_all_ratings_the_same(spark):
@@ -281,12 +309,12 @@ def test_unknown_models_are_rejected_and_known_ones_keep_their_order():
         learners(["linear_svc", "perceptron"])
 
 
-def test_sums_of_many_tasks_are_merged_on_the_executors(spark):
+def test_sums_take_one_task_per_input_partition_however_few_the_cores(spark):
     def by_parity(batch, factor):
         ids = batch["id"].to_numpy()
-        return [(parity, factor * np.array([ids[ids % 2 == parity].sum(), 1])) for parity in (0, 1)]
+        yield "tasks", np.eye(40, dtype=int)[TaskContext.get().partitionId()]
+        yield from ((parity, factor * np.array([ids[ids % 2 == parity].sum(), 1])) for parity in (0, 1))
 
-    tasks = FAN_IN + 3
-    with Scanner(spark.range(1000, numPartitions=tasks)) as scanner:
-        sums = scanner.sum(by_parity, 2, tasks)
-    assert {key: value.tolist() for key, value in sums.items()} == {0: [499_000, 2 * tasks], 1: [500_000, 2 * tasks]}
+    with scanning(spark.range(1000, numPartitions=40)) as total:
+        sums = {key: value.tolist() for key, value in total(by_parity, 2).items()}
+    assert sums == {"tasks": [1] * 40, 0: [499_000, 80], 1: [500_000, 80]}
