@@ -22,8 +22,10 @@ def attach(
     """
     joint, found = unused_name("joint", rows, facts), unused_name("found", rows, facts)
     added = [name for name in facts.columns if name not in key]
-    left = rows.withColumn(joint, F.struct(*named(key)))
-    right = facts.select(F.struct(*key).alias(joint), F.struct(*added).alias(found))
+    # With one type on both sides the join casts nothing, so later steps can rely on its partitioning.
+    key_type = facts.select(*key).schema.toNullable()
+    left = rows.withColumn(joint, F.struct(*named(key)).cast(key_type))
+    right = facts.select(F.struct(*key).cast(key_type).alias(joint), F.struct(*added).alias(found))
     joined = salted_join(left, right, [joint]) if hot_keys else left.join(right, joint, "left")
     if number_copies:
         joined = joined.withColumn(number_copies, F.row_number().over(Window.partitionBy(joint).orderBy(joint)) - 1)
