@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lectern.llm.columns import FINGERPRINT, named
 from lectern.llm.components import connected_components, copies_node, local_roots
 from lectern.llm.joining import attach
-from lectern.llm.tiles import TILE, deal_to_tiles
+from lectern.llm.tiles import TILE, clique_links, deal_to_tiles
 from lectern.operators.joins import salted_join
 from lectern.operators.ranking import with_global_rank
 from lectern.session import materialize, scratch_scope, ship_package
@@ -118,8 +118,8 @@ def _dot(first: str, second: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _mark_cores(members: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Mark as ``core`` the vectors within half the linking angle of their component's mean; any two of them link."""
+def _with_cliques(members: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Make a ``clique`` of the vectors within half the linking angle of their component's mean; any two of them link."""
     centres = (
         members.select("group", F.posexplode("embedding").alias("axis", "part"))
         .groupBy("group", "axis")
@@ -129,8 +129,9 @@ def _mark_cores(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     )
     cosine = F.try_divide(_dot("embedding", "centre"), F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre")))
     rounding = 1e-9
-    core = F.coalesce(cosine.between(math.sqrt((1 + search.threshold) / 2) + rounding, 1 + rounding), F.lit(False))
-    return salted_join(members, centres, ["group"], "inner").withColumn("core", core).drop("centre")
+    central = cosine.between(math.sqrt((1 + search.threshold) / 2) + rounding, 1 + rounding)
+    centred = salted_join(members, materialize(centres), ["group"], "inner")
+    return centred.withColumn("clique", F.when(central, F.col("group"))).drop("centre")
 
 
 def _link_counts(members: DataFrame, search: ProjectionSearch) -> DataFrame:
@@ -145,14 +146,11 @@ def _link_counts(members: DataFrame, search: ProjectionSearch) -> DataFrame:
         return pa.table({"node": tile["node"], "links": links})
 
     compared = (
-        deal_to_tiles(members, F.lit(1 / search.block_vectors), settled=F.col("core"))
+        deal_to_tiles(members, F.lit(1 / search.block_vectors))
         .groupBy(*TILE)
         .applyInArrow(count_tile, f"node {members.schema['node'].dataType.simpleString()}, links long")
     )
-    cores = members.where("core").select("group", "node", "copies")
-    core_sizes = cores.groupBy("group").agg(F.sum("copies").alias("core_rows"))
-    implied = salted_join(cores, core_sizes, ["group"], "inner").selectExpr("node", "core_rows - copies AS links")
-    return compared.unionByName(implied).groupBy("node").agg(F.sum("links").alias("links"))
+    return compared.unionByName(clique_links(members).drop("root")).groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def link_near_vectors(embeddings: DataFrame, search: ProjectionSearch = ProjectionSearch()) -> DataFrame:
@@ -167,7 +165,7 @@ def link_near_vectors(embeddings: DataFrame, search: ProjectionSearch = Projecti
         vectors = materialize(_distinct_vectors(embeddings, search))
         groups = connected_components(_window_links(vectors, search)).withColumnRenamed("component", "group")
         members = materialize(vectors.select("node", "copies", "embedding").join(groups, "node"))
-        links = _link_counts(materialize(_mark_cores(members, search)), search)
+        links = _link_counts(materialize(_with_cliques(members, search)), search)
         facts = keep(
             vectors.join(groups, "node", "left")
             .join(links, "node", "left")

@@ -1,149 +1,86 @@
 """The exact self-join of documents by the Jaccard similarity of their word shingles.
 
 1. Copies of a text become one node.
-2. Shingles are ordered by their hash. Similar sets must share many of their first shingles, so only those are shuffled.
-3. Each node gives up its commonest ones, which keeps boilerplate from bringing unrelated texts together. The others
-   send it to their *anchors*, the smallest nodes that hold them, so near copies meet a few times, not once per shingle.
-4. The nodes of an anchor are joined in a prefix tree, in tiles of bounded size. Pairs never leave a tile: it reports
+2. Nodes that may be similar are sent to a common anchor, as :mod:`lectern.llm.jaccard_routing` describes.
+3. The nodes of an anchor are joined in a prefix tree, in tiles of bounded size. Pairs never leave a tile: it reports
    how many links each node has, and one link per node for the connected components.
+
+In a very large group of near copies, those that provably all link with each other are counted and not compared.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm import prefix_tree, tokens
 from lectern.llm.columns import FINGERPRINT, document_key, fingerprint, named, text_or_empty
 from lectern.llm.components import connected_components, copies_node, local_roots
+from lectern.llm.jaccard_routing import Similarity, routes
 from lectern.llm.joining import attach, screen
-from lectern.llm.tiles import TILE, deal_to_tiles
-from lectern.operators.joins import HOT_KEYS, unused_name
+from lectern.llm.tiles import TILE, clique_links, deal_to_tiles
+from lectern.operators.joins import salted_join, unused_name
+from lectern.operators.ranking import top_per_group
 from lectern.session import materialize, scratch_scope, ship_package
 
+# The centre of a crowd is made of the shingles that most of so many of its texts have.
+_CENTRE_TEXTS = 15
 
-@dataclass(frozen=True)
-class Similarity:
-    """Texts link if they share at least ``percent`` of all their distinct runs of ``width`` words.
 
-    The other settings shape the work and never the result: the most shingles and documents in a block, of which a task
-    holds two; how many common shingles even a short text can give up; and the share of documents that is read ahead to
-    find shingles too common to be shuffled to one task.
-    """
-
-    width: int = 5
-    percent: int = 75
-    block_shingles: int = 1 << 19
-    block_documents: int = 1024
-    spare_shingles: int = 96
-    probe_share: float = 0.01
-
-    def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.percent <= 100:
-            raise ValueError("The width must be positive, and the percentage from 1 to 100.")
-
-    def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The shingles of each text in their global order."""
-        return tokens.shingle_sets(tokens.hashed_words(texts), self.width)
-
-    def prefix(self, size: int) -> tuple[int, int]:
-        """How many of a set's first shingles are shuffled, and how many of these it may give up.
-
-        A partner shares, and so has, at least ``least`` shingles. The first ``size - least + k`` shingles of a set
-        include the first ``k`` shared ones. With ``k`` rising with the size, both prefixes hold more shared shingles
-        than either set gives up, so the rarest of them stays in both.
-        """
-        least = -(-self.percent * size // 100)
-        length = size - least + 1 + self.spare_shingles + size // 10
-        return min(size, length), min(least - 1, self.spare_shingles + least // 10)
-
-
-def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per text and ``shingle`` of its prefix; the first also has the set's ``size`` and ``spare`` shingles."""
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[tuple[int, int]] = set()
-        for chunk in tokens.chunks(batches):
-            keys = zip(*(chunk[name].to_pylist() for name in FINGERPRINT))
-            fresh = {key: place for place, key in enumerate(keys) if key not in seen}
-            seen.update(fresh)
-            chunk = chunk.take(pa.array(fresh.values(), pa.int64()))
-            sets = similarity.sets(chunk["text"])
-            cuts = [similarity.prefix(len(shingles)) for shingles in sets]
-            heads = [shingles[:length].view(np.int64) for shingles, (length, _) in zip(sets, cuts)]
-            yield (
-                chunk.select(FINGERPRINT)
-                .append_column("size", pa.array(map(len, sets), pa.int32()))
-                .append_column("spare", pa.array((spare for _, spare in cuts), pa.int32()))
-                .append_column("prefix", pa.array(heads, pa.list_(pa.int64())))
-            )
-
-    return (
-        texts.mapInArrow(prefixes, "hash long, check long, size int, spare int, prefix array<long>")
-        .select(*FINGERPRINT, "size", "spare", F.posexplode("prefix").alias("place", "shingle"))
-        .withColumns({name: F.when(F.col("place") == 0, F.col(name)) for name in ("size", "spare")})
-        .drop("place")
-    )
-
-
-def _hot_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """An anchor and a rough frequency for at most ``HOT_KEYS`` common shingles; any values give the same links."""
-    return (
-        _postings(texts.sample(similarity.probe_share, seed=0), similarity)
-        .groupBy("shingle")
-        .agg(F.count("*").alias("seen"), F.min("hash").alias("hot_anchor"))
-        .where(F.col("seen") > 2)
-        .orderBy(F.desc("seen"))
-        .limit(HOT_KEYS)
-        .select("shingle", "hot_anchor", (F.col("seen") / similarity.probe_share).cast("long").alias("hot_frequency"))
-    )
-
-
-def _routes(texts: DataFrame, hot_shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``size`` and the ``anchors`` of each distinct text with words. Similar texts have an anchor in common."""
-    hot = F.col("hot_anchor").isNotNull()
-    holders = Window.partitionBy("shingle", "cut")
-    frequency = F.coalesce("hot_frequency", F.count("*").over(holders))
-    anchor = F.coalesce("hot_anchor", F.min("hash").over(holders)).alias("anchor")
-    shared = F.when(hot | (F.min("hash").over(holders) != F.max("hash").over(holders)), F.struct(frequency, "shingle", anchor))
-    needed = F.greatest(F.size("rarest_first") - F.col("spare"), F.lit(0))
-    return (
-        _postings(texts, similarity)
-        .join(F.broadcast(hot_shingles), "shingle", "left")
-        .withColumn("cut", F.when(hot, F.col("hash")))
-        .select(*FINGERPRINT, "size", "spare", shared.alias("shared"))
-        .dropna(how="all", subset=["size", "shared"])
-        .groupBy(*FINGERPRINT)
-        .agg(
-            F.max("size").alias("size"),
-            F.max("spare").alias("spare"),
-            F.sort_array(F.collect_set("shared"))["anchor"].alias("rarest_first"),
-        )
-        .select(*FINGERPRINT, "size", F.array_distinct(F.slice("rarest_first", 1, needed)).alias("anchors"))
-    )
+def _with_cliques(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make a ``clique`` of the texts so close to the centre of their crowd that any two of them link.
 
+    A crowd is an anchor with more nodes than fit a block. Two texts that lack ``d`` of the centre's ``n`` shingles and
+    add ``a``, both together, share at least ``n - d`` of at most ``n + a``. Each may use half of what that allows.
+    """
 
-def _met_earlier(anchors: list[list[int]], group: int) -> np.ndarray:
-    """Which pairs of a tile share a smaller anchor, under which they are counted instead."""
-    holders = defaultdict(list)
-    for member, own in enumerate(anchors):
-        for anchor in own:
-            holders[anchor].append(member)
-    met = np.zeros((len(anchors), len(anchors)), bool)
-    for anchor, members in holders.items():
-        if anchor < group and len(members) > 1:
-            met[np.ix_(members, members)] = True
-    return met
+    def centre(some: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(np.concatenate(similarity.sets(some["text"].combine_chunks())), return_counts=True)
+        common = shingles[2 * counts > len(some)].view(np.int64)
+        return pa.table({"clique": some["clique"][:1], "centre": pa.array([common], pa.list_(pa.int64()))})
+
+    @F.arrow_udf("boolean")
+    def is_central(own_texts: pa.Array, centres: pa.Array) -> pa.Array:
+        sets = (own for bounds in tokens.chunk_bounds(own_texts) for own in similarity.sets(own_texts.slice(*bounds)))
+        overlaps = [(len(own), np.isin(own.view(np.int64), theirs.values).sum()) for own, theirs in zip(sets, centres)]
+        (size, shared), whole = np.array(overlaps).T, centres.value_lengths().to_numpy().astype(np.int64)
+        cost = 100 * (whole - shared) + similarity.percent * (size - shared)
+        return pa.array(2 * cost <= (100 - similarity.percent) * whole)
+
+    members = nodes.select(*FINGERPRINT, F.explode("anchors").alias("clique"))
+    crowds = materialize(members.groupBy("clique").count().where(F.col("count") > similarity.block_documents))
+    if crowds.isEmpty():
+        return nodes.withColumn("clique", F.lit(None).cast("long"))
+    largest_crowd = F.max(F.struct("count", "clique"))["clique"].alias("clique")
+    crowded = salted_join(members, crowds, ["clique"], "inner").groupBy(*FINGERPRINT).agg(largest_crowd)
+    crowded = materialize(crowded.join(texts, FINGERPRINT))
+    some_texts = top_per_group(crowded, ["clique"], FINGERPRINT, _CENTRE_TEXTS, "place").groupBy("clique")
+    centres = materialize(some_texts.applyInArrow(centre, "clique long, centre array<long>"))
+    central = salted_join(crowded, centres, ["clique"]).where(is_central("text", "centre"))
+    return materialize(nodes.join(central.select(*FINGERPRINT, "clique"), FINGERPRINT, "left"))
+
+
+def _counted_elsewhere(tile: pa.Table) -> np.ndarray:
+    """Which pairs of a tile share a clique or a smaller anchor, under which they are counted instead."""
+    group, holders = tile["group"][0].as_py(), defaultdict(list)
+    for member, (anchors, clique) in enumerate(zip(tile["anchors"].to_pylist(), tile["clique"].to_pylist())):
+        for anchor in anchors:
+            if anchor < group:
+                holders["anchor", anchor].append(member)
+        if clique is not None:
+            holders["clique", clique].append(member)
+    elsewhere = np.zeros((len(tile), len(tile)), bool)
+    for members in holders.values():
+        elsewhere[np.ix_(members, members)] = True
+    return elsewhere
 
 
 def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile, each linked ``node`` with its ``root`` there and the number of documents that it ``links`` with."""
+    """Per tile and clique, each linked ``node`` with its ``root`` there and the number of documents that it ``links`` with."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
@@ -154,7 +91,7 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
             stored = np.count_nonzero(tile["block"].to_numpy() == tile["low_block"].to_numpy())
             first, second = np.nonzero(prefix_tree.similar(sets[:stored], sets[stored:], similarity.percent))
             second += stored
-        new = ~_met_earlier(tile["anchors"].to_pylist(), tile["group"][0].as_py())[first, second]
+        new = ~_counted_elsewhere(tile)[first, second]
         first, second, copies = first[new], second[new], tile["copies"].to_numpy()
         links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
         roots = tile["node"].take(local_roots(len(tile), first, second))
@@ -162,13 +99,13 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
 
     members = nodes.withColumn("group", F.explode("anchors"))
     load = F.greatest(F.col("size") / similarity.block_shingles, F.lit(1 / similarity.block_documents))
-    needed_texts = screen(texts, F.col("hash"), members.select("hash")).dropDuplicates(FINGERPRINT)
     node_type = nodes.schema["node"].dataType.simpleString()
     return (
-        deal_to_tiles(members, F.least(load, F.lit(1.0)), settled=F.lit(False))
-        .join(needed_texts, FINGERPRINT)
+        deal_to_tiles(members, F.least(load, F.lit(1.0)))
+        .join(texts, FINGERPRINT)
         .groupBy(*TILE)
         .applyInArrow(join_tile, f"node {node_type}, root {node_type}, links long")
+        .unionByName(clique_links(nodes))
     )
 
 
@@ -178,9 +115,11 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     texts = documents.select(*named(fingerprint(text_or_empty())), text_or_empty().alias("text"))
     copies = documents.select(*named(document_key())).groupBy(*FINGERPRINT).agg(copies_node("doc_id"), F.count("*").alias("copies"))
     with scratch_scope() as keep:
-        hot_shingles = materialize(_hot_shingles(texts, similarity))
-        nodes = materialize(_routes(texts, hot_shingles, similarity).join(copies, FINGERPRINT))
-        links = materialize(_links(nodes, texts, similarity))
+        nodes = materialize(routes(texts, similarity).join(copies, FINGERPRINT))
+        anchored = nodes.where(F.size("anchors") > 0).select(*FINGERPRINT)
+        screened = screen(texts, F.col("hash"), anchored.select("hash")).dropDuplicates(FINGERPRINT)
+        texts = materialize(screened.join(anchored, FINGERPRINT, "left_semi"))
+        links = materialize(_links(_with_cliques(nodes, texts, similarity), texts, similarity))
         components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
         return keep(
             nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

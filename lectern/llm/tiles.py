@@ -6,39 +6,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.operators.joins import salted_join
+from lectern.session import materialize
 
 TILE = ["group", "low_block", "high_block"]
 
 
-def deal_to_tiles(members: DataFrame, load: Column, settled: Column) -> DataFrame:
-    """Copy the ``members`` (``group``, ``node``) of groups of two or more into tiles, named by the columns ``TILE``.
+def deal_to_tiles(members: DataFrame, load: Column) -> DataFrame:
+    """Copy the ``members`` (``group``, ``node``, ``clique``) of groups of two or more into tiles named by ``TILE``.
 
     A group is hashed into blocks whose members' ``load`` adds up to about 1, and a member's ``block`` is added. Any two
-    members meet across the two blocks of exactly one tile, or within the tile of their block with itself. The
-    exception is two ``settled`` members, whose relation the caller already knows: they never meet, so a group costs its
-    size times its unsettled blocks.
+    members meet across the two blocks of exactly one tile, or within the tile of their block with itself. The exception
+    is the group's largest clique, whose members are already known to link with each other and never meet. So a group
+    costs its size times the blocks outside that clique.
     """
-    marked = members.withColumns({"_load": load, "_settled": settled})
-    open_blocks, settled_blocks = F.col("_open_blocks"), F.col("_settled_blocks")
-
-    def blocks_for(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("_load")).otherwise(0.0)))
-
+    open_blocks, clique_blocks = F.col("_open_blocks"), F.col("_clique_blocks")
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("count", "load", "clique")))
+    other_load = F.sum("load") - F.zeroifnull(largest["load"])
     sizes = (
-        marked.groupBy("group")
+        members.groupBy("group", "clique")
+        .agg(F.count("*").alias("count"), F.sum(load.cast("decimal(20, 18)")).alias("load"))
+        .groupBy("group")
         .agg(
-            blocks_for(~F.col("_settled")).alias("_open_blocks"),
-            blocks_for(F.col("_settled")).alias("_settled_blocks"),
-            F.count("*").alias("_members"),
+            F.ceil(other_load).cast("long").alias("_open_blocks"),
+            F.ceil(F.zeroifnull(largest["load"])).cast("long").alias("_clique_blocks"),
+            largest["clique"].alias("_largest"),
+            F.sum("count").alias("_members"),
         )
         .where((F.col("_members") > 1) & (open_blocks > 0))
     )
-    spot = F.xxhash64("node")
-    block = F.when(F.col("_settled"), open_blocks + F.pmod(spot, settled_blocks)).otherwise(F.pmod(spot, open_blocks))
-    partners = F.when(F.col("_settled"), open_blocks).otherwise(open_blocks + settled_blocks)
+    spot, settled = F.xxhash64("node"), F.col("clique") == F.col("_largest")
+    block = F.when(settled, open_blocks + F.pmod(spot, clique_blocks)).otherwise(F.pmod(spot, open_blocks))
+    partners = F.when(settled, open_blocks).otherwise(open_blocks + clique_blocks)
     return (
-        salted_join(marked, sizes, ["group"], "inner")
+        salted_join(members, materialize(sizes), ["group"], "inner")
         .select(*members.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("_other"))
         .withColumns({"low_block": F.least("block", "_other"), "high_block": F.greatest("block", "_other")})
         .drop("_other")
     )
+
+
+def clique_links(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` that has a ``clique``, with its smallest node as ``root`` and the other nodes' copies as ``links``."""
+    members = nodes.dropna(subset="clique").select("clique", "node", "copies")
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    joined = salted_join(members, materialize(cliques), ["clique"], "inner")
+    return joined.select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))

@@ -40,9 +40,9 @@ def test_screening_loses_no_wanted_row_and_keeps_few_others(spark):
     assert passed.where("id < 50000").count() == 50_000 and passed.count() < 50_100
 
 
-def test_each_pair_with_an_unsettled_member_meets_in_exactly_one_small_tile(spark):
-    members = spark.range(121).selectExpr("id div 120 AS group", "id AS node")
-    dealt = deal_to_tiles(members, load=F.lit(0.1), settled=F.col("node") >= 30)
+def test_each_pair_outside_the_largest_clique_meets_in_exactly_one_small_tile(spark):
+    members = spark.range(121).selectExpr("id div 120 AS group", "id AS node", "CASE WHEN id >= 30 THEN 1 WHEN id >= 20 THEN 2 END AS clique")
+    dealt = deal_to_tiles(members, load=F.lit(0.1))
     meetings = Counter()
     for _, low, high, tile in dealt.groupBy(*TILE).agg(F.sort_array(F.collect_list(F.struct("node", "block")))).collect():
         assert len(tile) < 40

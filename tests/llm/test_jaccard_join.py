@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lectern.llm import jaccard_join, prefix_tree, queries, sql
-from lectern.llm.jaccard_join import Similarity, drop_near_duplicates, link_similar
+from lectern.llm.jaccard_join import drop_near_duplicates, link_similar
+from lectern.llm.jaccard_routing import Similarity
 from lectern.sources.tables import read_as_stored
 from tests.llm.support import DOCUMENTS, column, corpus, prose, replaced, stated, table, uncoalesced
 from tests.support import assert_same_rows
@@ -71,16 +72,30 @@ def test_the_threshold_is_met_to_the_last_shingle_of_very_long_texts(spark):
     assert column(link_similar(documents), *RESULT[1:]) == [(100_000, 0, 1), (75_000, 0, 1), (100_000, 2, 0), (74_999, 3, 0)]
 
 
-def test_a_shared_passage_does_not_bring_unrelated_texts_together(spark, monkeypatch):
-    dealt, deal = [], jaccard_join.deal_to_tiles
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Receives the number of rows that each join deals to tiles."""
+    counts, deal = [], jaccard_join.deal_to_tiles
 
-    def counting(members, *arguments, **options):
-        dealt.append(members.count())
-        return deal(members, *arguments, **options)
+    def counting(members, load):
+        tiles = deal(members, load)
+        counts.append(tiles.count())
+        return tiles
 
     monkeypatch.setattr(jaccard_join, "deal_to_tiles", counting)
+    return counts
+
+
+def test_a_shared_passage_does_not_bring_unrelated_texts_together(spark, tile_rows):
     link_similar(corpus(spark, (" ".join(prose(0, 80) + prose(seed, 60)) for seed in range(1, 400))))
-    assert dealt == [0]
+    assert tile_rows == [0]
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, tile_rows):
+    page = prose(0, 200)
+    documents = corpus(spark, (replaced(page, [n % 200], f"visitor{n}x") for n in range(3000)))
+    linked = link_similar(documents, Similarity(block_documents=50))
+    assert set(column(linked, "component_id", "n_links")) == {(0, 2999)} and tile_rows == [0]
 
 
 def test_null_and_repeated_ids(spark):
