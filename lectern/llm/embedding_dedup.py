@@ -119,7 +119,7 @@ def _dot(first: str, second: str) -> Column:
 
 
 def _with_cliques(members: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """Make a ``clique`` of the vectors within half the linking angle of their component's mean; any two of them link."""
+    """Make a ``clique`` of the vectors within half the linking angle of their component's mean, which all link."""
     centres = (
         members.select("group", F.posexplode("embedding").alias("axis", "part"))
         .groupBy("group", "axis")
@@ -127,7 +127,8 @@ def _with_cliques(members: DataFrame, search: ProjectionSearch) -> DataFrame:
         .groupBy("group")
         .agg(F.sort_array(F.collect_list(F.struct("axis", "part")))["part"].alias("centre"))
     )
-    cosine = F.try_divide(_dot("embedding", "centre"), F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre")))
+    lengths = F.sqrt(_dot("embedding", "embedding") * _dot("centre", "centre"))
+    cosine = F.try_divide(_dot("embedding", "centre"), lengths)
     rounding = 1e-9
     central = cosine.between(math.sqrt((1 + search.threshold) / 2) + rounding, 1 + rounding)
     centred = salted_join(members, materialize(centres), ["group"], "inner")

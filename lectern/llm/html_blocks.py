@@ -79,7 +79,8 @@ class Block(NamedTuple):
 def _declared(tag: str, attributes: str, within: Region) -> Region:
     """What one start tag says about its content. A header is furniture unless it heads an article."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = "" if tag in ("html", "body") else " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    naming = () if tag in ("html", "body") else ("class", "id", "role", "itemprop")
+    names = " ".join(values.get(name, "") for name in naming)
     words = {tag, *(word.lower() for word in _NAME_PART.findall(names))}
     hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
     if hidden or tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or ("header" in words and within != Region.ARTICLE):

@@ -72,7 +72,7 @@ def _gains(blocks: Sequence[Block], regions: Sequence[Region], weights: Sequence
 
 
 def _ties(blocks: Sequence[Block], regions: Sequence[Region]) -> Iterator[tuple[int, int, int]]:
-    """The smoothness edges, within a region: to the block before, fading with tree distance, and to the last sibling."""
+    """The smoothness edges within a region: to the block before, fading with tree distance, and the last sibling."""
     last_child: dict[tuple[int, Region], int] = {}
     for place, (block, region) in enumerate(zip(blocks, regions)):
         if place and regions[place - 1] == region:

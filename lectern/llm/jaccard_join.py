@@ -80,7 +80,7 @@ def _counted_elsewhere(tile: pa.Table) -> np.ndarray:
 
 
 def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and clique, each linked ``node`` with its ``root`` there and the number of documents that it ``links`` with."""
+    """Per tile and clique, each linked ``node`` with its ``root`` there and how many rows it ``links`` with."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("block")
@@ -113,7 +113,8 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The fingerprint, ``node``, ``n_shingles``, ``component`` and ``n_links`` of each distinct text with words."""
     ship_package(documents.sparkSession)
     texts = documents.select(*named(fingerprint(text_or_empty())), text_or_empty().alias("text"))
-    copies = documents.select(*named(document_key())).groupBy(*FINGERPRINT).agg(copies_node("doc_id"), F.count("*").alias("copies"))
+    by_text = documents.select(*named(document_key())).groupBy(*FINGERPRINT)
+    copies = by_text.agg(copies_node("doc_id"), F.count("*").alias("copies"))
     with scratch_scope() as keep:
         nodes = materialize(routes(texts, similarity).join(copies, FINGERPRINT))
         anchored = nodes.where(F.size("anchors") > 0).select(*FINGERPRINT)

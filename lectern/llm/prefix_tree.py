@@ -38,7 +38,8 @@ def _build(paths: Sequence[np.ndarray], sizes: Sequence[int]) -> _Node:
         end = depth + int(differences[0]) if len(differences) else shorter
         ending = [member for member in members if len(paths[member]) == end]
         longest = max(len(paths[member]) for member in members)
-        siblings.append(node := _Node(first[depth:end], ending, longest - end, min(sizes[member] for member in members)))
+        node = _Node(first[depth:end], ending, longest - end, min(sizes[member] for member in members))
+        siblings.append(node)
         branches = groupby(members[len(ending) :], key=lambda member: paths[member][end])
         pending.extend((node.children, list(branch), end) for _, branch in branches)
     return top[0]

@@ -106,7 +106,7 @@ def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = MA
     def signals(texts: pa.Array) -> pa.Array:
         return pa.array(list(signals_of(texts)), pa.list_(pa.float64()))
 
-    pairs = preferences.select("winner", "loser").dropna().orderBy(F.xxhash64("winner", "loser")).limit(max_pairs).collect()
+    pairs = preferences.select("winner", "loser").dropna().orderBy(F.xxhash64("winner", "loser")).take(max_pairs)
     wanted = small_table(documents.sparkSession, {(doc_id,) for pair in pairs for doc_id in pair}, "doc_id long")
     measured = (
         documents.join(F.broadcast(wanted), "doc_id", "left_semi")
@@ -122,7 +122,8 @@ def fit_ranker(documents: DataFrame, preferences: DataFrame, max_pairs: int = MA
     values = np.column_stack([measured[name].to_numpy() for name in SIGNALS])
     knots = np.linspace(values.min(axis=0), values.max(axis=0), _PIECES + 1, axis=1)
     features, (winners, losers) = _ramps(values, knots), np.array(known).T
-    return Ranker(knots, fit_logistic(features[winners] - features[losers], np.zeros(features.shape[1]), _REGULARIZATION))
+    differences = features[winners] - features[losers]
+    return Ranker(knots, fit_logistic(differences, np.zeros(features.shape[1]), _REGULARIZATION))
 
 
 def cut_at_quantile(documents: DataFrame, ranker: Ranker, reject: float | DataFrame) -> QualityClassifier:

@@ -37,8 +37,8 @@ def _class_counts(content: tokens.Ragged) -> np.ndarray:
     """How many bytes of each character class (row) each text (column) has."""
     classes = np.frombuffer(content.values.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
     places = np.flatnonzero(classes)
-    numbers = range(1, len(_CHARACTER_CLASSES) + 1)
-    return np.array([np.diff(np.searchsorted(places[classes[places] == number], content.offsets)) for number in numbers])
+    by_class = (places[classes[places] == number + 1] for number in range(len(_CHARACTER_CLASSES)))
+    return np.array([np.diff(np.searchsorted(own, content.offsets)) for own in by_class])
 
 
 def _repetition(hashes: tokens.Ragged) -> tuple[np.ndarray, np.ndarray]:

@@ -46,7 +46,7 @@ def deal_to_tiles(members: DataFrame, load: Column) -> DataFrame:
 
 
 def clique_links(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` that has a ``clique``, with its smallest node as ``root`` and the other nodes' copies as ``links``."""
+    """Each ``node`` of a ``clique``, with the smallest one as ``root`` and the others' copies as ``links``."""
     members = nodes.dropna(subset="clique").select("clique", "node", "copies")
     cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
     joined = salted_join(members, materialize(cliques), ["clique"], "inner")

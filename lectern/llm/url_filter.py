@@ -85,8 +85,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     url = text_or_empty("url")
     key, parts = {"page_id": F.col("page_id"), **fingerprint(url)}, {"host": url_host(url), "path": url_path(url)}
     expressions = _expressions(pages.select(*named(key | parts)), usable)
+    probes = expressions.select(*key, "digest", _short_prefix(prefix_bytes).alias("prefix"))
     winners = (
-        lookup(expressions.select(*key, "digest", _short_prefix(prefix_bytes).alias("prefix")), index, ["prefix"], "inner")
+        lookup(probes, index, ["prefix"], "inner")
         .select(*key, F.try_element_at("by_digest", F.col("digest")).alias("match"))
         .dropna(subset="match")
         .groupBy(*key)

@@ -32,7 +32,8 @@ def test_prefix_sums_run_through_groups_that_span_partitions(spark):
     with uncoalesced(spark):
         summed = with_total_before(rows, "kind", ["place"], "amount", "before")
     spans = (range(0, 499), range(500, 502), range(503, 902))
-    assert column(summed, "before") == [total for span in spans for total in accumulate((n % 5 for n in span), initial=0)]
+    expected = [total for span in spans for total in accumulate((n % 5 for n in span), initial=0)]
+    assert column(summed, "before") == expected
 
 
 def test_screening_loses_no_wanted_row_and_keeps_few_others(spark):
@@ -41,10 +42,12 @@ def test_screening_loses_no_wanted_row_and_keeps_few_others(spark):
 
 
 def test_each_pair_outside_the_largest_clique_meets_in_exactly_one_small_tile(spark):
-    members = spark.range(121).selectExpr("id div 120 AS group", "id AS node", "CASE WHEN id >= 30 THEN 1 WHEN id >= 20 THEN 2 END AS clique")
+    cliques = "CASE WHEN id >= 30 THEN 1 WHEN id >= 20 THEN 2 END AS clique"
+    members = spark.range(121).selectExpr("id div 120 AS group", "id AS node", cliques)
     dealt = deal_to_tiles(members, load=F.lit(0.1))
     meetings = Counter()
-    for _, low, high, tile in dealt.groupBy(*TILE).agg(F.sort_array(F.collect_list(F.struct("node", "block")))).collect():
+    tiles = dealt.groupBy(*TILE).agg(F.sort_array(F.collect_list(F.struct("node", "block"))))
+    for _, low, high, tile in tiles.collect():
         assert len(tile) < 40
         meetings.update((a.node, b.node) for a, b in combinations(tile, 2) if low == high or a.block != b.block)
     assert meetings == Counter(pair for pair in combinations(range(120), 2) if pair[0] < 30)

@@ -46,7 +46,8 @@ def test_a_restyled_quote_is_found_at_the_end_of_a_very_long_text(spark):
     filler = " ".join(prose(2, 200_000))
     documents = corpus(spark, [filler, f"{filler}\n«" + ",\t".join(ITEM).upper() + "»!!", None])
     items = benchmark(spark, [None, "", " ".join(ITEM), " ".join(ITEM)])
-    assert column(flag_contaminated(documents, items), "item_id", "first_token") == [(None, None), (2, 200_000), (None, None)]
+    evidence = column(flag_contaminated(documents, items), "item_id", "first_token")
+    assert evidence == [(None, None), (2, 200_000), (None, None)]
     assert column(drop_contaminated(documents, items), "doc_id") == [0, 2]
     assert drop_contaminated(documents, benchmark(spark, [])).count() == 3
 

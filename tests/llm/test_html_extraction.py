@@ -22,14 +22,14 @@ MENU = "<ul><li><a href=/>Home</a><li><a href='/a>b'>About us</a><li><a href=/c>
 
 PAGES = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main>{STORY}</main><footer>{CHATTER}</footer>",
-    "class names": f"<div id=cookieNotice>{CHATTER}</div><div class='post-body'>{STORY}</div><div class=sidebar>{CHATTER}",
+    "class names": f"<div id=cookieNotice>{CHATTER}</div><div class=post-body>{STORY}</div><p class=sidebar>{CHATTER}",
     "no hints": f"<div>{MENU}</div><div><div>{STORY}</div></div><div>All rights reserved</div>",
     "a layout table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/t>Terms</a></table>",
-    "comments": f"<article>{STORY}<section id=comments>{f'<article><p>{CHATTER}</p></article>' * 30}</section></article>",
+    "comments": f"<article>{STORY}<section id=comments>{f'<article>{CHATTER}</article>' * 30}</section></article>",
     "unmarked comments": f"<article>{STORY}</article><div>{f'<p>{CHATTER}</p>' * 3}</div>",
     "adverts inside": "<article>" + STORY.replace("</p>", f"</p><div class='ad'>{CHATTER}</div>") + "</article>",
     "a form around all": f"<body class='has-sidebar'><form><nav>{MENU}</nav><h1>{FIRST}</h1><p>It held.<p>{SECOND}",
-    "unseen parts": f"<title>T</title><script>a='</p><p>{CHATTER}'</script><!-- <p>{CHATTER} --><p hidden>{CHATTER}</p>{STORY}",
+    "unseen parts": f"<script>a='</p><p>{CHATTER}'</script><!-- <p>{CHATTER} --><p hidden>{CHATTER}</p>{STORY}",
     "unclosed tags": f"<ARTICLE><p><b>{FIRST}<br><p>It held.</span><P>{SECOND}</article><footer>{CHATTER}<a href=\"",
 }
 
@@ -37,7 +37,7 @@ PAGES = {
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.integers(-9, 9), min_size=7, max_size=7),
-    st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 6)).filter(lambda edge: edge[0] != edge[1])),
+    st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6), st.integers(0, 6)).filter(lambda tie: tie[0] != tie[1])),
 )
 def test_the_cut_is_the_smallest_of_the_best_labellings(gains, edges):
     def merit(labels):

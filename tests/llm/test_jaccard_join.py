@@ -22,7 +22,7 @@ SETS = st.lists(st.frozensets(st.integers(0, 7), min_size=1), min_size=1, max_si
 @given(SETS, st.none() | SETS, st.integers(1, 100), st.sampled_from([1, 32, 45]))
 def test_the_prefix_tree_finds_exactly_the_similar_sets(stored, probes, percent, scale):
     def arrays(sets):
-        return sets and [np.array([scale * n + at for n in sorted(own) for at in range(scale)], np.uint64) for own in sets]
+        return sets and [np.add.outer(scale * np.array(sorted(own)), range(scale)).ravel().astype("u8") for own in sets]
 
     expected = np.array([[100 * len(a & b) >= percent * len(a | b) for b in probes or stored] for a in stored])
     found = prefix_tree.similar(arrays(stored), arrays(probes), percent)
@@ -69,7 +69,8 @@ def test_the_query_equals_its_statement(spark, data):
 def test_the_threshold_is_met_to_the_last_shingle_of_very_long_texts(spark):
     first, second = (prose(seed, 100_004) for seed in (1, 2))
     documents = corpus(spark, map(" ".join, [first, first[25_000:], second, second[25_001:]]))
-    assert column(link_similar(documents), *RESULT[1:]) == [(100_000, 0, 1), (75_000, 0, 1), (100_000, 2, 0), (74_999, 3, 0)]
+    expected = [(100_000, 0, 1), (75_000, 0, 1), (100_000, 2, 0), (74_999, 3, 0)]
+    assert column(link_similar(documents), *RESULT[1:]) == expected
 
 
 @pytest.fixture

@@ -48,7 +48,8 @@ def test_a_line_needs_five_documents_and_stays_as_often_as_its_keeper_has_it(spa
 
 def test_a_bitmap_holds_only_the_words_with_a_dropped_line(spark):
     documents = corpus(spark, ["x\n" * 191 + NOTICE, NOTICE])
-    assert column(line_dedup.keep_bitmaps(documents, min_documents=2).selectExpr("doc_id", "map_entries(keep_bitmap) AS words"), "words") == [[(2, 2**63 - 1)]]
+    [only] = line_dedup.keep_bitmaps(documents, min_documents=2).collect()
+    assert (only.doc_id, only.keep_bitmap) == (0, {2: 2**63 - 1})
 
 
 def test_rows_with_one_id_are_one_document_and_those_without_come_last(spark):

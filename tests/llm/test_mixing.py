@@ -1,5 +1,6 @@
 """Source targets against exact fractions, and the sampling law."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 from itertools import cycle
@@ -69,7 +70,8 @@ def test_the_first_draw_goes_to_a_document_in_proportion_to_its_quality(spark):
 
 
 def test_unweighted_sources_are_left_out_and_unusable_qualities_come_last(spark):
-    rows = [(0, "a", "x", 1e-3), (1, "b", "x", None), (2, "c", "x", float("nan")), (3, "d", "x", -1.0), (4, "e", None, 1.0)]
+    rows = [(0, "a", "x", 1e-3), (1, "b", "x", None), (2, "c", "x", math.nan), (3, "d", "x", -1.0), (4, "e", None, 1.0)]
     documents = table(spark, f"{DOCUMENTS}, rating double", rows)
-    assert column(mix(documents, Mixture(fixed_weights({"x": 1}), 0.2, quality=lambda _: F.col("rating"))), "doc_id") == [0]
+    one_word = Mixture(fixed_weights({"x": 1}), budget=0.2, quality=lambda _: F.col("rating"))
+    assert column(mix(documents, one_word), "doc_id") == [0]
     assert column(mix(documents, Mixture(fixed_weights({None: 1}), budget=9)), "doc_id") == [4, 4, 4]

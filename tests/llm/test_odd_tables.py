@@ -47,7 +47,9 @@ OPERATORS = {
     "vectors": embedding_dedup.link_near_vectors,
     "mix": lambda rows: mixing.plan_mix(rows, queries.MIXTURE),
     "language model": lambda rows: language_model.score_texts(rows, ngram_counts.count_ngrams(rows)),
-    "urls": lambda rows: url_filter.judge_urls(rows, table(rows.sparkSession, url_filter.RULE_SCHEMA, queries.URL_RULES)),
+    "urls": lambda rows: url_filter.judge_urls(
+        rows, table(rows.sparkSession, url_filter.RULE_SCHEMA, queries.URL_RULES)
+    ),
     "similar texts": jaccard_join.link_similar,
     "main text": lambda rows: html_extraction.extract_main_text(rows, html_extraction.fit_block_weights(rows)),
     "quality": lambda rows: quality.rate_quality(rows, quality.fit_classifier(rows, rows.select("doc_id", "quality"))),

@@ -21,6 +21,7 @@ def test_the_query_equals_its_statement(spark, data):
 
 
 def test_odd_urls(spark):
+    long_host, long_path = "a." * 50_000 + "com", "/de/" + "x" * 100_000
     cases = {
         None: ("", "", None, "block"),
         "example.org/es/": ("", "", None, "block"),
@@ -33,7 +34,7 @@ def test_odd_urls(spark):
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://a.com/fr/http://b.com/de/": ("a.com", "/fr/http://b.com/de/", "com/fr/", "allow"),
-        f"http://{'a.' * 50_000}com/de/{'x' * 99_999}": (f"{'a.' * 50_000}com", f"/de/{'x' * 99_999}", "com/de/", "block"),
+        f"http://{long_host}{long_path}": (long_host, long_path, "com/de/", "block"),
     }
     judged = judge_urls(pages(spark, cases), table(spark, RULE_SCHEMA, queries.URL_RULES), default="block")
     assert column(judged, "host", "path", "rule", "verdict") == list(cases.values())
@@ -65,7 +66,8 @@ def test_the_full_digest_rejects_rules_that_only_share_the_short_prefix(spark, p
 
 def test_incomplete_and_unknown_rules(spark):
     urls = pages(spark, ["http://a.net", None])
-    rules = table(spark, RULE_SCHEMA, [("block", "NET", None), (None, "a.net", ""), ("block", None, ""), ("block", "", "")])
+    incomplete = [("block", "NET", None), (None, "a.net", ""), ("block", None, ""), ("block", "", "")]
+    rules = table(spark, RULE_SCHEMA, incomplete)
     assert column(judge_urls(urls, rules), "rule", "verdict") == [("net", "block"), (None, "allow")]
     assert column(judge_urls(urls, rules.limit(0)), "verdict") == ["allow", "allow"]
     with pytest.raises(Exception, match="Unknown verdict in a URL rule: deny"):
