@@ -10,7 +10,7 @@ from lectern.functions.tags import typed_tags
 from lectern.operators import cleaning
 from lectern.operators.merge import VERSION
 from lectern.sources import exports, pages
-from lectern.sources.incremental import AppendTable, UpsertTable
+from lectern.sources.incremental import LogTable, UpsertTable
 from lectern.sources.tables import REVIEW_COLUMNS
 from lectern.streaming.runtime import StreamJob, upserting
 
@@ -39,12 +39,12 @@ def review_ingest(review_pages: DataFrame, output: str) -> StreamJob:
     """
     spark, parsed = review_pages.sparkSession, pages.parse_review_pages(review_pages)
     reviews = UpsertTable(spark, f"{output}/reviews", _sightings(parsed).schema, ["review_id"], _merge_sightings)
-    quarantine = AppendTable(spark, f"{output}/quarantine", pages.quarantine(parsed).schema)
+    quarantine = LogTable(spark, f"{output}/quarantine", pages.quarantine(parsed).schema)
 
     def store(batch: DataFrame, number: int) -> None:
         batch.persist()
         reviews.upsert(_merge_sightings(_sightings(batch)), number)
-        quarantine.append(str(number), pages.quarantine(batch))
+        quarantine.append(number, pages.quarantine(batch))
         batch.unpersist()
 
     def result() -> DataFrame:
@@ -66,13 +66,13 @@ def review_cleaning(records: DataFrame, output: str, target: str = "clarity") ->
     )
     identity = ["line_id", "outcome", "review_id", "prof_id"]
     cleaned, raw = ["rating", "comment_clean", "tags"], ["file_name", "line_text"]
-    clean = AppendTable(spark, f"{output}/clean", judged.select(*identity, *cleaned).schema)
-    quarantine = AppendTable(spark, f"{output}/quarantine", judged.select(*identity, *raw).schema)
+    clean = LogTable(spark, f"{output}/clean", judged.select(*identity, *cleaned).schema)
+    quarantine = LogTable(spark, f"{output}/quarantine", judged.select(*identity, *raw).schema)
 
     def store(batch: DataFrame, number: int) -> None:
         batch.persist()
-        clean.append(str(number), batch.where(kept).drop(*raw))
-        quarantine.append(str(number), batch.where(~kept).drop(*cleaned))
+        clean.append(number, batch.where(kept).drop(*raw))
+        quarantine.append(number, batch.where(~kept).drop(*cleaned))
         batch.unpersist()
 
     def result() -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from lectern.session import concurrently, materialize, scratch_scope, shared_folder
 from lectern.sources import exports, files, inputs
 from lectern.sources.csv_records import read_records
-from lectern.sources.incremental import AppendTable, SnapshotTable, UpsertTable
+from lectern.sources.incremental import AppendTable, LogTable, SnapshotTable, UpsertTable
 from lectern.sources.pages import REVIEW_FIELDS
 from lectern.sources.published import current, publishing, read_published
 from tests.support import assert_same_rows, configured, frame
@@ -202,7 +202,8 @@ def test_a_header_in_another_order_is_refused(spark):
 
 
 def test_field_names_are_a_header_only_in_a_files_first_line(spark):
-    lines = ({"line_id": n, "file_name": "a.csv", "line_text": text} for n, text in enumerate([HEADER, "class,comment,date,class"]))
+    texts = [HEADER, "class,comment,date,class"]
+    lines = ({"line_id": n, "file_name": "a.csv", "line_text": text} for n, text in enumerate(texts))
     records = frame(spark, "review_csv", lines)
     exports.check_headers(records)
     assert exports.ok_records(records).select("class_name", "comment_text").collect() == [("comment", "date")]
@@ -218,3 +219,25 @@ def test_a_scope_removes_its_intermediate_tables_but_not_what_it_keeps(spark):
         kept = keep(first.union(second))
         assert len(tables() - before) == 3
     assert (len(tables() - before), kept.count()) == (1, 7)
+
+
+def needed_parts(table, folder):
+    return [part for part in folder.iterdir() if part.name != "_markers" and str(part) not in table.obsolete()]
+
+
+def test_a_log_merges_its_parts_and_counts_a_repeated_batch_once_across_restarts(spark, tmp_path):
+    for batch in [0, 1, 2, 3, 3, 4, 5, 5, 6, 7]:
+        table = LogTable(spark, str(tmp_path), "id bigint", compact_every=3)
+        table.append(batch, spark.range(batch, batch + 1))
+        assert sorted(row.id for row in table.read().collect()) == list(range(batch + 1))
+    assert len(needed_parts(table, tmp_path)) == 2 + 2
+
+
+def test_the_parts_that_an_upsert_table_needs_stay_few_across_restarts(spark, tmp_path):
+    for batch in range(12):
+        changes = spark.range(batch, batch + 1).selectExpr("id % 2 AS key", "id")
+        table = UpsertTable(spark, str(tmp_path), changes.schema, ["key"], compact_every=3)
+        table.upsert(changes, batch)
+        assert len(needed_parts(table, tmp_path)) <= 4
+    assert sorted(table.read().collect()) == [(0, 10), (1, 11)]
+    assert not any(path in file for path in table.obsolete() for file in table.read().inputFiles())
