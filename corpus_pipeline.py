@@ -6,11 +6,13 @@ A stage takes a session, the documents that the stage before it kept, and the da
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.llm import decontamination, jaccard_join, mixing, quality, sharding
 from lectern.llm.queries import MIXTURE, SHARDS, training_labels
-from lectern.session import LoopState
+from lectern.session import LoopState, build_session, scratch_scope
 from lectern.sources.tables import read_as_stored
 
 
@@ -51,6 +53,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
     docs, latest = read_as_stored(spark, sf_dir, "documents"), LoopState()
-    for _, stage in STAGES:
-        docs = latest.replace(stage(spark, docs, sf_dir))
-    return docs
+    with scratch_scope() as keep:
+        *earlier, last = (stage for _, stage in STAGES)
+        for stage in earlier:
+            docs = latest.replace(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="a folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    sharding.write_shards(run(build_session("corpus-pipeline"), arguments.data), arguments.output)
