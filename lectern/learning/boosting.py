@@ -53,7 +53,8 @@ class GradientBoosting:
 
         margins, shapes, values, losses = np.full(len(truth), start), [Trees.stumps(1)], [[start]], []
         for iteration in range(self.iterations if width and 0 < truth.sum() < len(truth) else 0):
-            rows, chances = self._drawn(sample, sample.copies - set_aside, self.row_share, label, iteration), sigmoid(margins)
+            rows = self._drawn(sample, sample.copies - set_aside, self.row_share, label, iteration)
+            chances = sigmoid(margins)
             statistics = np.array([(chances - truth) * rows, chances * (1 - chances) * rows, rows])
             allowed = random.permutation(width) < max(1, int(width * self.feature_share))
             shape, steps, reached = grow_tree(sample.binned, statistics, self.limits, self.bins, allowed)

@@ -42,7 +42,7 @@ class Sample(NamedTuple):
 
 @dataclass(frozen=True)
 class TreeModel:
-    """The ``ensemble`` of each ``fit`` and ``part``. Parts cast ``VOTES`` or give the ``MARGINS`` of one rating each."""
+    """The ``ensemble`` of each ``fit`` and ``part``. A part casts ``VOTES`` or gives one rating's ``MARGINS``."""
 
     parts: DataFrame
     outputs: str
@@ -116,7 +116,8 @@ def fit_parts(
         [rows] = rows.sort_by([("key", "ascending"), ("rating", "ascending")]).combine_chunks().to_batches()
         edges = quantile_edges(to_matrix(rows["dense"]), bins)
         keys, ratings, copies = (rows[name].to_numpy() for name in ("key", "rating", "copies"))
-        sample = Sample(BinnedRows(rows["dense"], rows["flags"], flag_count, edges), edges, keys, ratings - LOWEST, copies)
+        binned = BinnedRows(rows["dense"], rows["flags"], flag_count, edges)
+        sample = Sample(binned, edges, keys, ratings - LOWEST, copies)
         ensemble = fit_part(sample, rows["part"][0].as_py())
         return pa.table({"fit": rows["fit"][:1], "part": rows["part"][:1], "ensemble": [ensemble.to_bytes()]})
 

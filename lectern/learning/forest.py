@@ -117,7 +117,8 @@ class RandomForest:
             entries, pairs = row_of_each(tries[nodes]), ranges((np.cumsum(tries) - tries)[nodes], tries[nodes])
             codes = sample.binned.codes(rows[entries], features[pairs])
             cells, places = np.unique(pairs * MAX_BINS + codes, return_inverse=True)
-            by_class = np.bincount(sample.labels[rows][entries] * len(cells) + places, weights[entries], _CLASSES * len(cells))
+            class_cells = sample.labels[rows][entries] * len(cells) + places
+            by_class = np.bincount(class_cells, weights[entries], _CLASSES * len(cells))
             sums = np.vstack([by_class.reshape(_CLASSES, -1), np.bincount(places, counts[entries])])
             best, thresholds = _best_cuts(cells, sums, owners, self.min_leaf_rows)
 

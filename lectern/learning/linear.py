@@ -166,7 +166,9 @@ class LinearLearner:
                 if weights.any():
                     start = np.zeros((self.loss.functions, dense[fit] + training.flag_count))
                     start[:, 0] = self.loss.intercepts(weights / weights.sum())
-                    searches[fit, member] = minimize(self.loss, start, leading[fit], self.tolerance, self.max_iterations)
+                    searches[fit, member] = minimize(
+                        self.loss, start, leading[fit], self.tolerance, self.max_iterations
+                    )
             requests = {key: next(search) for key, search in searches.items()}
             while requests:
                 for key, sums in total(self._answer, (requests, leading)).items():

@@ -19,7 +19,7 @@ _SCORING_CELLS = 40_000
 
 
 def quantile_edges(dense: np.ndarray, bins: int) -> np.ndarray:
-    """For each column, ``bins - 1`` ascending edges midway between values at evenly spaced ranks, padded by infinity."""
+    """Per column, ``bins - 1`` ascending edges midway between values at evenly spaced ranks, padded by infinity."""
     if not 2 <= bins <= MAX_BINS:
         raise ValueError(f"There must be from 2 to {MAX_BINS} bins.")
     edges = np.full((dense.shape[1], bins - 1), np.inf)

@@ -155,7 +155,8 @@ class Vocabulary:
         normalize = Normalizer(inputCol="weighted", outputCol="vector")
         vectors = normalize.transform(weigh.transform(with_presence(documents, "terms", terms, "present")))
         places, weights = F.col("vector.indices"), F.col("vector.values")
-        cells = F.arrays_zip(entries_at(terms, places).alias("term"), places.alias("term_index"), weights.alias("weight"))
+        names = entries_at(terms, places).alias("term")
+        cells = F.arrays_zip(names, places.alias("term_index"), weights.alias("weight"))
         unwrapped = vectors.select(*documents.columns, pinned(F.unwrap_udt("vector")).alias("vector"))
         return unwrapped.withColumn("vector", cells)
 

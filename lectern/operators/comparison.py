@@ -31,7 +31,10 @@ def _differences(predictions: DataFrame) -> DataFrame:
         .withColumn("a", F.explode(F.slice("answers", 1, F.col("place"))))
         .withColumns(names)
         .groupBy(*_PAIR, "prof_id")
-        .agg(F.count("*").alias("reviews"), *(F.sum(F.col("a")[name] - F.col("b")[name]).alias(name) for name in _MEASURES))
+        .agg(
+            F.count("*").alias("reviews"),
+            *(F.sum(F.col("a")[name] - F.col("b")[name]).alias(name) for name in _MEASURES),
+        )
     )
 
 

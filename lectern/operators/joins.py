@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.session import materialize
-
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 2_000_000
 # Bounds the broadcast list of hot keys. Any further ones are joined unsalted, with the same result.
@@ -34,7 +32,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    The table is measured and broadcast if it is small. Otherwise this is a :func:`salted_join`.
+    The table is measured and broadcast if it is small. Otherwise this is a :func:`salted_join`. Measuring reads
+    the table once more, so one that is costly to compute should be materialized first.
     """
     measured_bytes = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if measured_bytes <= broadcast_bytes:

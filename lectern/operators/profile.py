@@ -12,7 +12,7 @@ from lectern.functions.tags import display_tags, tag_count
 from lectern.functions.text import word_count
 from lectern.operators.ranking import top_rows
 from lectern.operators.tag_statistics import most_used_tags
-from lectern.session import spread
+from lectern.session import materialize, spread
 
 DERIVED_COLUMNS = ("word_count", "tag_list", "tag_count")
 LENGTH_PERCENTS = (25, 50, 75, 90, 99)
@@ -75,10 +75,9 @@ def missing_value_profile(reviews: DataFrame, limit: int = 10) -> DataFrame:
 def rating_distribution(reviews: DataFrame) -> DataFrame:
     """The count and share of each rating value, side by side for both targets."""
     values = reviews.select(per_target(lambda target: [F.col(rating_column(target)).alias("rating")])).dropna()
-    counts = values.groupBy("rating").agg(
-        *(F.count_if(F.col("target_col") == target).alias(f"{target}_count") for target in TARGETS)
-    )
-    totals = {target: reviews.agg(F.count(rating_column(target))).scalar() for target in TARGETS}
+    per_value = (F.count_if(F.col("target_col") == target).alias(f"{target}_count") for target in TARGETS)
+    counts = materialize(values.groupBy("rating").agg(*per_value))
+    totals = {target: counts.agg(F.sum(f"{target}_count")).scalar() for target in TARGETS}
     return counts.select(
         "*", *(percent(F.col(f"{target}_count"), totals[target]).alias(f"{target}_share_pct") for target in TARGETS)
     )

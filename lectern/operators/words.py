@@ -37,7 +37,7 @@ def default_stop_list(stop_words: DataFrame, schools: DataFrame) -> DataFrame:
 
 
 def with_word_uses(listed: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add to a table of distinct words their ``occurrences`` among the documents' ``tokens``, and their ``doc_count``."""
+    """Add to distinct words their ``occurrences`` among the documents' ``tokens``, and their ``doc_count``."""
     every_use_then_once = F.posexplode(F.concat("tokens", F.array_distinct("tokens"))).alias("place", "word")
     uses = documents.withColumn("length", F.size("tokens")).select("length", every_use_then_once)
     is_use = F.col("place") < F.col("length")
@@ -67,7 +67,8 @@ def exact_sample(rows: DataFrame, size: int, total: int, seed: int) -> DataFrame
     """
     if total <= size:
         return rows
-    content, copies, copy = F.xxhash64(F.to_json(F.struct(*rows.columns))).alias("_content"), F.col("count"), F.col("copy")
+    content = F.xxhash64(F.to_json(F.struct(*rows.columns))).alias("_content")
+    copies, copy = F.col("count"), F.col("copy")
 
     def with_margin(expected: Column) -> Column:
         return expected + 12 * F.sqrt(expected) + 72

@@ -3,8 +3,8 @@ WITH english AS (
     SELECT DISTINCT word FROM stop_words WHERE list_name = 'english'
 ), campus AS (
     SELECT word, count(DISTINCT school_id) AS schools
-    FROM schools,
-        unnest(regexp_extract_all(strip_accents(lower(school_code || ' ' || school_name)), '[\pL\pN_]{3,}')) AS found(word)
+    FROM (SELECT school_id, strip_accents(lower(school_code || ' ' || school_name)) AS folded FROM schools),
+        unnest(regexp_extract_all(folded, '[\pL\pN_]{3,}')) AS found(word)
     GROUP BY word
 ), uses AS (
     SELECT word, count(*) AS times, count(DISTINCT document) AS documents

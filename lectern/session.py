@@ -46,7 +46,7 @@ def build_session(app_name: str = "lectern", settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder that goes when the application ends.
     """
     context = spark.sparkContext
     with _setup_lock:
@@ -54,7 +54,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="lectern-"))
+            files.make_temporary(spark, root := f"file:{tempfile.gettempdir()}/lectern-{uuid.uuid4().hex}")
+            context.setCheckpointDir(root)
             folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

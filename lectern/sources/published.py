@@ -78,7 +78,10 @@ def write_csv(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_csv` wrote, failing on a header or a value that does not fit ``schema``."""
+    """Read what :func:`write_csv` wrote, failing on a header or a value that does not fit ``schema``.
+
+    Values may hold line breaks, so a task reads a whole file, which is no more than the one task that wrote it held.
+    """
     # With any other null word, Spark tells the quoted empty string from the absent value.
     options = {"nullValue": "\uffff", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
     return spark.read.schema(schema).options(**_CSV_DIALECT, **options).csv(path)

@@ -249,7 +249,9 @@ class _Tables:
                 "scored_at": self._time(),
             } | review | ratings
 
-        return self._with_copies(answer, 400)
+        answers = self._with_copies(answer, 400)
+        rivals = [row | {"model": "xgboost_cls", "predicted_rating": row["review_id"] % 6} for row in answers[::2]]
+        return answers + rivals
 
     def raw_scores(self):
         values = [0.0, 0.25, 0.5, 0.5, 0.9, 1.0, 2.5, 3.5, 5.5, -0.5, 1e300] * 2 + [None]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from lectern.learning.registry import MODELS, learners
 from lectern.session import build_session
 from lectern.sources.tables import SCHEMAS
 from tests.awkward import write_awkward_tables
@@ -16,7 +18,8 @@ from tests.awkward import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[8]",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -50,3 +53,14 @@ def awkward_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
     folder = str(tmp_path_factory.mktemp("awkward"))
     write_awkward_tables(folder, list(SCHEMAS))
     return folder
+
+
+@pytest.fixture
+def few_trees(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Shrink the tree models, for tests of how a whole search is put together."""
+    standard = learners()
+    forest, stack = replace(standard["random_forest_cls"], trees=3), standard["stacking_lsvc_logreg_rf"]
+    small = {name: replace(standard[name], iterations=3) for name in ("hist_gradient_boosting", "xgboost_cls")}
+    small |= {"random_forest_cls": forest, "stacking_lsvc_logreg_rf": replace(stack, bases=(forest,))}
+    for name, learner in small.items():
+        monkeypatch.setitem(MODELS, name, lambda seed, learner=learner: learner)

@@ -77,7 +77,8 @@ def test_commands_publish_their_tables(spark, run, tmp_path, line, table):
 
 def test_a_trained_scorer_serves_a_stream(spark, run, tiny_data, tmp_path, capsys):
     read_table(spark, tiny_data, "review_csv").write.parquet(f"{tmp_path}/incoming")
-    run("train-scorer --target difficulty --reviews @reviews --max-rows 500 --stop-words @stop_words --min-docs 20 --output scorer")
+    modelling = "--reviews @reviews --max-rows 500 --stop-words @stop_words --min-docs 20"
+    run(f"train-scorer --target difficulty {modelling} --output scorer")
     run("stream rating-scoring --watch incoming --scorer scorer --output scored")
     assert "predicted" in capsys.readouterr().out
 

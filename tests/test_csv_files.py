@@ -36,7 +36,7 @@ def plain_record(text, start):
 
 def plain_records(text):
     """The first line's number, the text and the fields of each record."""
-    text, start, line_no = text.removeprefix("﻿"), 0, 1
+    text, start, line_no = text.removeprefix("\ufeff"), 0, 1
     text += "\n" * (text[-1:] not in "\n")
     while start < len(text):
         fields, end = plain_record(text, start)
@@ -64,13 +64,14 @@ def test_records_are_the_same_wherever_files_are_split(spark, tmp_path, split_by
 
 def test_each_file_is_read_by_its_own_header_and_damage_stays_where_it_is(spark, tmp_path):
     texts = {
-        "a": '﻿"comment",,legacyId\r\n"x\r\n\r\n""y""",z,1\r\n\r\n"comment",,legacyId\r\n"open,,2\r\nlast ,,3',
+        "a": '\ufeff"comment",,legacyId\r\n"x\r\n\r\n""y""",z,1\r\n\r\n"comment",,legacyId\r\n"open,,2\r\nlast ,,3',
         "b": 'legacyId,comment\n4,"three\n5,lines\nlong",extra\n6,NA\n7,a"b\n8,"never closed\n',
         "c": "",
     }
     write(tmp_path / "files", texts)
     loaded = load_export_folder(spark, "files", f"{tmp_path}/out", base=str(tmp_path))
-    assert sorted(loaded.select("file_name", "line_no", "status", "review_id", "comment_text", "prof_id").collect()) == [
+    rows = loaded.select("file_name", "line_no", "status", "review_id", "comment_text", "prof_id").collect()
+    assert sorted(rows) == [
         ("a.csv", 2, "ok", 1, 'x\r\n\r\n"y"', None),
         ("a.csv", 7, "malformed", None, None, None),
         ("a.csv", 8, "ok", 3, "last ", None),
@@ -95,4 +96,5 @@ def test_a_folder_of_exports_loses_and_invents_no_record(spark, data, tmp_path):
             if record not in ("", header):
                 expected.append((f"{name}.csv", line_no, is_ok, None if comment in MISSING_WORDS else comment))
     loaded = load_export_folder(spark, write(tmp_path / "files", texts), f"{tmp_path}/out")
-    assert sorted(loaded.selectExpr("file_name", "line_no", "status = 'ok'", "comment_text").collect()) == sorted(expected)
+    rows = loaded.selectExpr("file_name", "line_no", "status = 'ok'", "comment_text").collect()
+    assert sorted(rows) == sorted(expected)

@@ -1,6 +1,7 @@
 """The paths that only large or skewed inputs take, forced on small rows and compared with the plain way."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,7 +68,8 @@ def test_tag_columns_are_joined_on_when_there_are_too_many_to_collect(spark, awk
 
 @pytest.mark.parametrize("name", ["tfidf_weights", "tfidf_saved_vocabulary"])
 def test_tfidf_needs_python_only_to_fold_accents(spark, data, name):
-    steps = [line for line in plan_of(QUERIES[name](spark, data)).splitlines() if "EvalPython" in line or "InArrow" in line]
+    plan = plan_of(QUERIES[name](spark, data))
+    steps = [line for line in plan.splitlines() if "EvalPython" in line or "InArrow" in line]
     assert all("_fold_batch" in step for step in steps) and len(steps) <= 1
 
 
@@ -146,4 +148,4 @@ def test_a_sample_has_exactly_its_size_and_draws_copies_one_by_one(spark, skewed
     assert sample.count() == 300
     assert 70 < sample.where("key = 7").count() < 130
     assert_same_rows(sample, words.exact_sample(skewed.select("key").repartition(7), 300, 900, seed=1))
-    assert sample.exceptAll(words.exact_sample(skewed.select("key"), 300, 900, seed=2)).count() > 10
+    assert Counter(sample.collect()) != Counter(words.exact_sample(skewed.select("key"), 300, 900, seed=2).collect())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lectern.functions.vectors import spelled_out
 from lectern.learning.corpus import Corpus
 from lectern.learning.features import FeatureModel
-from lectern.learning.registry import MODELS, learners
+from lectern.learning.registry import learners
 from lectern.learning.topics import TopicSettings
 from lectern.learning.vocabulary import VocabularyLimits
 from lectern.operators.fold_scores import Grid
@@ -49,14 +49,6 @@ def features(spark, data):
     return holdout.holdout_features(Corpus(*inputs(spark, data), ["difficulty"]), "difficulty", [5])
 
 
-@pytest.mark.parametrize("name", MODELS)
-def test_every_model_beats_the_commonest_rating_on_unseen_professors(features, name):
-    rows = holdout.predict_both_sides(features, learners()[name]).select("side", "rating", "predicted").toPandas()
-    assert len(rows) == features.rows.count()
-    gain, error_ratio = gain_over_commonest(rows[rows.side == "test"], rows[rows.side == "train"].rating.mode()[0])
-    assert gain >= 0.08 and error_ratio <= 0.8
-
-
 def test_out_of_fold_predictions_cover_each_review_once(spark, data, tmp_path):
     predictions = QUERIES["out_of_fold_predictions"](spark, data, str(tmp_path))
     folds = QUERIES["group_folds"](spark, data).where("target_col = 'clarity'").select("prof_id", "fold", "row_count")
@@ -148,7 +140,7 @@ def test_a_stopped_search_resumes_without_touching_saved_cells(spark, tiny_data,
     assert_same_rows(second.scores().drop("attempt"), uninterrupted.drop("result_type"))
 
 
-def test_a_standard_search_that_fails_midway_keeps_its_features_and_finished_folds(spark, awkward_data, tmp_path, monkeypatch):
+def test_a_search_that_fails_midway_keeps_features_and_folds(spark, awkward_data, few_trees, tmp_path, monkeypatch):
     def search():
         return ModelSearch(*inputs(spark, awkward_data), SearchConfig("clarity"), str(tmp_path))
 

@@ -158,7 +158,8 @@ def test_bootstrap_weights_are_the_counts_of_draws_with_replacement(copies):
     keys = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
     first, second = (Bagging().weights(keys, np.full(len(keys), copies), member) for member in range(2))
     assert (first.mean(), first.var()) == pytest.approx((0.8 * copies, 0.8 * copies), rel=0.03)
-    assert np.array_equal(first, first.round()) and np.mean(first == 0) == pytest.approx(np.exp(-0.8 * copies), abs=0.005)
+    assert np.array_equal(first, first.round())
+    assert np.mean(first == 0) == pytest.approx(np.exp(-0.8 * copies), abs=0.005)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
     assert np.array_equal(uniform_draws(keys, 1)[::-1], uniform_draws(keys[::-1].copy(), 1))
 
@@ -208,7 +209,8 @@ def plain_boosting(codes, truth, copies, settings):
     ids=["by depth", "best leaf first"],
 )
 def test_boosting_equals_an_exhaustive_search(spark, sample, training, learner):
-    codes = np.column_stack(list(map(np.searchsorted, quantile_edges(sample.features, learner.bins), sample.features.T)))
+    edges = quantile_edges(sample.features, learner.bins)
+    codes = np.column_stack(list(map(np.searchsorted, edges, sample.features.T)))
     margins = np.array(
         [plain_boosting(codes, sample.ratings == rating, sample.copies, learner) for rating in range(1, 6)]
     )

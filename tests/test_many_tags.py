@@ -11,13 +11,19 @@ from lectern.sources.tables import read_table, table_path
 TAGS = 12_000
 
 
+def tags(first, last):
+    names = F.transform(F.sequence(first, last), lambda number: F.format_string("t%05d", number))
+    return F.array_join(names, "--").alias("rating_tags")
+
+
 @pytest.fixture(scope="module")
 def tagged_data(spark, tiny_data, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("many-tags"))
-    numbers = F.transform(F.sequence(F.lit(0), F.lit(59)), lambda n: (12 * F.col("_metadata.row_index") + n) % TAGS)
-    tags = F.array_join(F.transform(numbers, lambda number: F.format_string("t%05d", number)), "--")
+    first = 12 * F.col("_metadata.row_index") % TAGS
     tables = {name: read_table(spark, tiny_data, name) for name in ("reviews", "review_csv", "stop_words")}
-    tables["reviews"] = tables["reviews"].withColumn("rating_tags", tags)
+    with_all_tags = spark.range(1).select(F.col("id").alias("review_id"), tags(F.lit(0), F.lit(TAGS - 1)))
+    with_twelve = tables["reviews"].select(*tables["reviews"].drop("rating_tags").columns, tags(first, first + 11))
+    tables["reviews"] = with_twelve.unionByName(with_all_tags, allowMissingColumns=True)
     tables["review_csv"] = tables["review_csv"].withColumn("line_text", F.lit("5,,,,1,1,t11999--new--t00007,1"))
     for name, rows in tables.items():
         rows.write.parquet(table_path(folder, name))

@@ -30,7 +30,8 @@ HOLDOUT_QUERIES = {
 @pytest.fixture(scope="module")
 def ready(spark, data):
     """The modelling data of each target, with each row's side and fold."""
-    rows, sides, folds = (QUERIES[name](spark, data) for name in ("model_ready_reviews", "group_holdout_split", "group_folds"))
+    names = "model_ready_reviews", "group_holdout_split", "group_folds"
+    rows, sides, folds = (QUERIES[name](spark, data) for name in names)
     key = ["target_col", "prof_id"]
     placed = rows.join(sides.select(*key, "side"), key).join(folds.select(*key, "fold"), key)
     return dict(iter(placed.toPandas().groupby("target_col")))
@@ -49,7 +50,12 @@ def plain_scores(rows, side):
 @pytest.mark.parametrize("name", HOLDOUT_QUERIES)
 def test_a_holdout_query_runs_its_own_model_on_difficulty(spark, data, ready, monkeypatch, name):
     (model, outputs), used, predict = HOLDOUT_QUERIES[name], [], holdout.predict_both_sides
-    monkeypatch.setattr(holdout, "predict_both_sides", lambda rows, learner: used.append(learner) or predict(rows, learner))
+
+    def recording(features, learner):
+        used.append(learner)
+        return predict(features, learner)
+
+    monkeypatch.setattr(holdout, "predict_both_sides", recording)
     rows = QUERIES[name](spark, data).toPandas()
     assert used == [learners()[model]]
 
@@ -64,6 +70,8 @@ def test_a_holdout_query_runs_its_own_model_on_difficulty(spark, data, ready, mo
 @pytest.mark.parametrize(("target", "tables"), [("clarity", "data"), ("difficulty", "awkward_data")])
 def test_a_full_search_scores_every_cell_of_its_target(spark, request, ready, tmp_path, target, tables):
     folder = request.getfixturevalue(tables)
+    if tables != "data":
+        request.getfixturevalue("few_trees")
     results = QUERIES[f"{target}_model_selection"](spark, folder, str(tmp_path)).toPandas()
     folds, summary = (results[results.result_type == kind] for kind in ("cv_fold", "cv_summary"))
     assert (len(results), folds.mae.count(), summary.std_mae.count()) == (198, 164, 34)
@@ -81,7 +89,8 @@ def test_a_full_search_scores_every_cell_of_its_target(spark, request, ready, tm
 
 def test_the_winner_of_the_requested_models_is_tested(spark, data, ready):
     summary = QUERIES["requested_models_test_run"](spark, data).toPandas()
-    searched, [tested] = summary[summary.result_type == "cv_summary"], summary[summary.result_type == "test"].itertuples()
+    searched = summary[summary.result_type == "cv_summary"]
+    [tested] = summary[summary.result_type == "test"].itertuples()
     assert len(searched) == 8 and set(searched.model) == {"multinomial_logreg", "ridge_regression_round"}
     assert (tested.k, tested.model) == searched.set_index(["k", "model"]).mean_accuracy.idxmax()
     assert tested.mae <= 0.85 * plain_scores(ready["clarity"], "test")[1]
@@ -112,7 +121,7 @@ def test_the_leaders_of_the_latest_of_many_runs_are_diagnosed(spark, data, ready
     assert diagnosis.test_mae.max() < plain_scores(ready[target], "test")[1]
 
 
-def test_the_workflow_runs_a_full_search_for_both_targets(spark, awkward_data):
+def test_the_workflow_runs_a_full_search_for_both_targets(spark, awkward_data, few_trees):
     sizes = {row.output_name: row[-1] for row in QUERIES["crawl_to_results_workflow"](spark, awkward_data).collect()}
     assert sizes["professors"] == stated_result("professor_collection", awkward_data).num_rows
     assert [sizes[f"{target}_results{part}"] for target in TARGETS for part in ("_cv_folds", "")] == [164, 198] * 2
@@ -125,7 +134,8 @@ def test_topics_and_tags_each_add_to_a_constant_answer(spark, data, ready, tmp_p
         ratings, is_held_out = ready[row.target_col].rating, ready[row.target_col].fold == row.fold
         assert (row.train_rows, row.valid_rows) == (sum(~is_held_out), sum(is_held_out))
         if row.feature_set == "none":
-            assert (row.accuracy, row.mae) == pytest.approx(scores(ratings[is_held_out], ratings[~is_held_out].mode()[0]))
+            commonest = ratings[~is_held_out].mode()[0]
+            assert (row.accuracy, row.mae) == pytest.approx(scores(ratings[is_held_out], commonest))
     widths = folds.groupby("feature_set").width.max()
     assert (widths.none, widths.topics, widths.both - widths.tags) == (0, 5, 5)
     summary = read_published(spark, str(tmp_path), "summary").toPandas().set_index("feature_set")
