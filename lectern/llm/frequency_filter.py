@@ -19,33 +19,41 @@ _BITS_SET = 6
 _LEAST_COUNTS = np.unique(np.rint(2 ** (np.arange(187) / 3))).astype(np.int64)
 _ESTIMATES = np.concatenate([[0], np.sqrt(_LEAST_COUNTS[:-1] * (_LEAST_COUNTS[1:] - 1.0)), _LEAST_COUNTS[-1:]])
 
-_LEVEL_SALTS = scramble(np.arange(len(_LEAST_COUNTS), dtype=np.uint64))
-_PATTERNS = np.bitwise_or.reduce(1 << (scramble(np.arange(_BITS_SET << 16, dtype=np.uint64)) >> 58).reshape(_BITS_SET, -1))
+# Keys are hashes already, so multiplying by an odd number per level and taking the high bits hashes an event.
+_LEVEL_FACTORS = scramble(np.arange(len(_LEAST_COUNTS), dtype=np.uint64)) | 1
+_RANDOM_BITS = 1 << (scramble(np.arange(_BITS_SET << 16, dtype=np.uint64)) >> 58)
+_PATTERNS = np.bitwise_or.reduce(_RANDOM_BITS.reshape(_BITS_SET, -1))
 
 
-def _events(keys: np.ndarray, salt: np.uint64, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+def _events(keys: np.ndarray, factor: np.uint64, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word, in a filter of the given length, and the bits of each key's event at one level."""
-    hashes = scramble(keys ^ salt)
-    return (hashes >> 33).view(np.int64) * lengths >> 31, _PATTERNS[hashes.astype(np.uint16)]
+    hashes = (keys * factor >> 17).view(np.int64)
+    return (hashes >> 16) * lengths >> 31, _PATTERNS.take(hashes & 0xFFFF)
 
 
 def build(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The words of a filter that is sized for, and holds, the counts of the keys."""
     levels = np.searchsorted(_LEAST_COUNTS, counts, side="right")
     words = np.zeros(int(levels.sum()) * BITS_PER_EVENT // 64 + 1, np.uint64)
-    for level, salt in enumerate(_LEVEL_SALTS[: levels.max(initial=0)]):
+    for level, factor in enumerate(_LEVEL_FACTORS[: levels.max(initial=0)]):
         keys, levels = keys[levels > level], levels[levels > level]
-        np.bitwise_or.at(words, *_events(keys, salt, len(words)))
+        np.bitwise_or.at(words, *_events(keys, factor, len(words)))
     return words
 
 
 def estimate(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The count of each key in its own filter, ``words[start:start + length]``; 0 if it is absent."""
-    levels, rising = np.zeros(len(keys), np.int64), np.arange(len(keys))
-    for level, salt in enumerate(_LEVEL_SALTS, 1):
-        places, bits = _events(keys[rising], salt, lengths[rising])
-        rising = rising[words[starts[rising] + places] & bits == bits]
-        if not len(rising):
+    levels, owners = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    # Keys that have met a missing level are sorted out only after every few levels.
+    for factors in np.split(_LEVEL_FACTORS, range(1, len(_LEVEL_FACTORS), 4)):
+        rising, climbed = np.ones(len(keys), bool), np.zeros(len(keys), np.uint8)
+        for factor in factors:
+            places, bits = _events(keys, factor, lengths)
+            rising &= words.take(starts + places) & bits == bits
+            climbed += rising
+        levels[owners] += climbed
+        onward = np.flatnonzero(rising)
+        if not len(onward):
             break
-        levels[rising] = level
+        owners, starts, lengths, keys = (part.take(onward) for part in (owners, starts, lengths, keys))
     return _ESTIMATES[levels]

@@ -26,6 +26,7 @@ from lectern.session import materialize, scratch_scope, ship_package
 BROADCAST_BYTES = 256 << 20
 PSEUDO_COUNT = 0.1
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
+_ANSWERS = ", ".join(["asker long, shard int", *(f"{name} array<double>" for name in STATISTICS)])
 
 Reader = Callable[[np.ndarray], dict[str, np.ndarray]]
 Scorer = Callable[[pa.Array, Reader], pa.RecordBatch]
@@ -103,10 +104,10 @@ def _score_by_shuffle(documents: DataFrame, counts: NgramCounts) -> DataFrame:
         chunk_count = (texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // tokens.CHUNK_BYTES + 1
         chunks = texts.withColumn("chunk", F.pmod("hash", F.lit(chunk_count))).groupBy("chunk")
         answers = (
-            chunks.applyInArrow(ask, "shard long, asked array<long>, chunk long")
+            chunks.applyInArrow(ask, "shard int, asked array<long>, chunk long")
             .groupBy("shard")
             .cogroup(counts.table.groupBy("shard"))
-            .applyInArrow(answer, ", ".join(["asker long, shard long", *(f"{name} array<double>" for name in STATISTICS)]))
+            .applyInArrow(answer, _ANSWERS)
         )
         scored = chunks.cogroup(answers.groupBy("asker")).applyInArrow(score_chunk, f"hash long, check long, {_SCORES}")
         return attach(documents, key, keep(scored), hot_keys=True)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lectern.llm import frequency_filter, tokens
@@ -24,6 +25,7 @@ SHARD_TEXT_BYTES = 16 << 20
 _LEAST_SHARDS = 8
 
 _END, _START, _RETAINED, _SUCCESSORS = tokens.scramble(np.arange(1, 5, dtype=np.uint64) << 40)
+_SHARD_SCHEMA = "shard int, filter binary, words binary, word_counts binary, tokens long"
 STATISTICS = ("word_count", "count", "retained", "successors")
 
 
@@ -69,7 +71,7 @@ def packets(keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBa
     offsets = np.append(starts, len(keys)).astype(np.int32)
     signed = {name: values.view(values.dtype.str.replace("u", "i")) for name, values in columns.items()}
     arrays = {name: pa.ListArray.from_arrays(offsets, values) for name, values in signed.items()}
-    return pa.record_batch({"shard": shard[starts], **arrays})
+    return pa.record_batch({"shard": shard[starts].astype(np.int32), **arrays})
 
 
 def unpacked(rows: pa.Table, name: str) -> np.ndarray:
@@ -81,7 +83,55 @@ def _add_up(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """A place of each distinct key, in the order of the keys, and its sum of each of the amounts."""
     order = np.argsort(keys)
     starts = tokens.run_starts(keys[order])
-    return order[starts], *(np.add.reduceat(amount[order], starts, dtype=np.int64) for amount in amounts)
+    return order[starts], *(np.add.reduceat(amount[order], starts, dtype=amount.dtype) for amount in amounts)
+
+
+def _merged(stems: np.ndarray, endings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each n-gram once, in the order of the keys, with the sum of its counts."""
+    first, totals = _add_up(_keys(stems, endings), counts)
+    return stems[first], endings[first], totals
+
+
+def _tally(texts: pa.Array, order: int, shards: int) -> pa.RecordBatch:
+    """What some texts add to each shard."""
+
+    def counted(start: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        _, stems, endings, _ = ngrams_of(texts.slice(start, length), order)
+        return _merged(stems.ravel(), endings.ravel(), np.ones(stems.size, np.int32))
+
+    stems, endings, counts = _merged(*map(np.concatenate, zip(*starmap(counted, tokens.chunk_bounds(texts)))))
+    return packets(_keys(stems, endings), shards, stems=stems, endings=endings, counts=counts)
+
+
+def _discount(tallies: pa.Table, shards: int) -> pa.Table:
+    """Keep a shard's words and repeated n-grams, and tell the shards of the contexts what these retain."""
+    stems, endings = unpacked(tallies, "stems").view(np.uint64), unpacked(tallies, "endings").view(np.uint32)
+    stems, endings, counts = _merged(stems, endings, unpacked(tallies, "counts").astype(np.int64))
+    is_word, repeated = endings == 0, (endings != 0) & (counts > 1)
+    first, retained = _add_up(stems[repeated], counts[repeated] - 1)
+    kinds = {
+        "word": (stems[is_word], counts[is_word]),
+        "ngram": (_keys(stems[repeated], endings[repeated]), counts[repeated]),
+        "context": (stems[repeated][first], retained),
+    }
+    sent = {kind: packets(keys, shards, counted=keys, amounts=amounts) for kind, (keys, amounts) in kinds.items()}
+    return pa.Table.from_batches(rows.append_column("kind", pa.repeat(kind, len(rows))) for kind, rows in sent.items())
+
+
+def _build_shard(rows: pa.Table) -> pa.Table:
+    keys, amounts = unpacked(rows, "counted").view(np.uint64), unpacked(rows, "amounts")
+    kinds, lengths = rows["kind"].to_numpy(), rows["amounts"].combine_chunks().value_lengths().to_numpy()
+    by_kind = (amounts * np.repeat(kinds == kind, lengths) for kind in ("word", "ngram", "context"))
+    first, as_word, as_ngram, retained = _add_up(keys, *by_kind)
+    keys, successors = keys[first], as_word + as_ngram - retained
+    context = (retained > 0) & (successors > 0)
+    words = frequency_filter.build(
+        np.concatenate([keys, keys[context] ^ _RETAINED, keys[context] ^ _SUCCESSORS]),
+        np.concatenate([np.maximum(as_word, as_ngram - 1), retained[context], successors[context]]),
+    )
+    arrays = {"filter": words, "words": keys[as_word > 0], "word_counts": as_word[as_word > 0]}
+    stored = {name: [values.tobytes()] for name, values in arrays.items()}
+    return pa.table({"shard": rows["shard"][:1], **stored, "tokens": [as_word.sum()]})
 
 
 @dataclass(frozen=True)
@@ -111,48 +161,16 @@ def count_ngrams(documents: DataFrame, order: int = 2, shard_text_bytes: int = S
     shards = max(_LEAST_SHARDS, text_bytes * order // shard_text_bytes)
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in tokens.chunks(batches, shard_text_bytes // order):
-            keys, stems, endings = (part.ravel() for part in ngrams_of(chunk["text"], order)[:3])
-            first, counts = _add_up(keys, np.ones(len(keys), np.int8))
-            yield packets(keys[first], shards, stems=stems[first], endings=endings[first], counts=counts.astype(np.int32))
-
-    def discount(rows: pa.Table) -> pa.Table:
-        """Keep a shard's words and repeated n-grams, and tell the contexts' shards what these retain."""
-        stems, endings = unpacked(rows, "stems").view(np.uint64), unpacked(rows, "endings").view(np.uint32)
-        first, counts = _add_up(keys := _keys(stems, endings), unpacked(rows, "counts"))
-        is_word = endings[first] == 0
-        repeated = ~is_word & (counts > 1)
-        contexts = stems[first[repeated]]
-        first_context, retained = _add_up(contexts, counts[repeated] - 1)
-        parts = {
-            "word": (keys[first[is_word]], counts[is_word]),
-            "ngram": (keys[first[repeated]], counts[repeated]),
-            "context": (contexts[first_context], retained),
-        }
-        sent = {kind: packets(keys, shards, keys_sent=keys, amounts=amounts) for kind, (keys, amounts) in parts.items()}
-        return pa.Table.from_batches([batch.append_column("kind", pa.repeat(kind, len(batch))) for kind, batch in sent.items()])
-
-    def build_shard(rows: pa.Table) -> pa.Table:
-        keys, amounts = unpacked(rows, "keys_sent").view(np.uint64), unpacked(rows, "amounts")
-        kinds, lengths = rows["kind"].to_numpy(), rows["amounts"].combine_chunks().value_lengths().to_numpy()
-        by_kind = (amounts * np.repeat(kinds == kind, lengths) for kind in ("word", "ngram", "context"))
-        first, as_word, as_ngram, retained = _add_up(keys, *by_kind)
-        keys, successors = keys[first], as_word + as_ngram - retained
-        context = (retained > 0) & (successors > 0)
-        words = frequency_filter.build(
-            np.concatenate([keys, keys[context] ^ _RETAINED, keys[context] ^ _SUCCESSORS]),
-            np.concatenate([np.maximum(as_word, as_ngram - 1), retained[context], successors[context]]),
-        )
-        arrays = {"filter": words, "words": keys[as_word > 0], "word_counts": as_word[as_word > 0]}
-        return pa.table({"shard": rows["shard"][:1], **{name: [values.tobytes()] for name, values in arrays.items()}, "tokens": [as_word.sum()]})
-
-    table = materialize(
-        texts.mapInArrow(count_chunks, "shard long, stems array<long>, endings array<int>, counts array<int>")
-        .groupBy("shard")
-        .applyInArrow(discount, "shard long, keys_sent array<long>, amounts array<long>, kind string")
-        .groupBy("shard")
-        .applyInArrow(build_shard, "shard long, filter binary, words binary, word_counts binary, tokens long")
+        return (_tally(chunk["text"], order, shards) for chunk in tokens.chunks(batches, shard_text_bytes // order))
+
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(shards, "shard").groupBy("shard")
+
+    tallies = texts.mapInArrow(count_chunks, "shard int, stems array<long>, endings array<int>, counts array<int>")
+    discounted = by_shard(tallies).applyInArrow(
+        lambda rows: _discount(rows, shards), "shard int, counted array<long>, amounts array<long>, kind string"
     )
+    table = materialize(by_shard(discounted).applyInArrow(_build_shard, _SHARD_SCHEMA))
     totals = table.agg(F.sum("tokens"), F.sum(F.octet_length("words")), F.sum(F.octet_length("filter"))).first()
     token_count, word_bytes, filter_bytes = (total or 0 for total in totals)
     return NgramCounts(order, shards, token_count, word_bytes // 8, 2 * word_bytes + filter_bytes, table.drop("tokens"))
@@ -167,7 +185,8 @@ class LoadedShards:
         self._extents: dict[int, tuple[int, int]] = {}
         filters = bytearray(8)
         for row in rows:
-            self._vocabularies[row["shard"]] = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["word_counts"], "<i8")
+            words, counts = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["word_counts"], "<i8")
+            self._vocabularies[row["shard"]] = words, counts.astype(np.min_scalar_type(counts.max(initial=0)))
             self._extents[row["shard"]] = len(filters) // 8, len(row["filter"]) // 8
             filters += row["filter"]
         self._filters = np.frombuffer(filters, "<u8")
@@ -186,7 +205,8 @@ class LoadedShards:
                 found["word_count"][own] = counts[places] * (words[places] == keys[own])
         present = np.arange(len(keys))
         for name, salt in (("count", np.uint64(0)), ("retained", _RETAINED), ("successors", _SUCCESSORS)):
-            estimates = frequency_filter.estimate(self._filters, starts[present], lengths[present], keys[present] ^ salt)
+            probed = starts[present], lengths[present], keys[present] ^ salt
+            estimates = frequency_filter.estimate(self._filters, *probed)
             found[name][present] = estimates
             present = present[estimates > 0]
         return found
