@@ -54,12 +54,11 @@ class Region(IntEnum):
 
 
 class Element(NamedTuple):
-    """An open element. ``holder`` numbers the nearest block element, ``parent`` the next, and so does ``furniture``."""
+    """An open element. ``holder`` and ``furniture`` number the nearest block element and the nearest furniture."""
 
     tag: str
     block_tag: str
     holder: int
-    parent: int
     depth: int
     region: Region
     furniture: int | None
@@ -75,6 +74,13 @@ class Block(NamedTuple):
     element: Element
 
 
+class Page(NamedTuple):
+    """The non-empty blocks in order, and the parent of each block element in the order of their start tags."""
+
+    blocks: list[Block]
+    parents: dict[int, int]
+
+
 @lru_cache(maxsize=4096)
 def _declared(tag: str, attributes: str, within: Region) -> Region:
     """What one start tag says about its content. A header is furniture unless it heads an article."""
@@ -110,7 +116,8 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._stack = [Element("", "", 0, 0, 0, Region.UNMARKED, None, False)]
+        self.parents: dict[int, int] = {}
+        self._stack = [Element("", "", 0, 0, Region.UNMARKED, None, False)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._owner = self._stack[0]
@@ -137,10 +144,12 @@ class _Reader:
             return
         above, self._elements = self._stack[-1], self._elements + 1
         declared = _declared(tag, attributes, above.region)
-        place = (tag, self._elements, above.holder, above.depth + 1) if is_block else above[1:5]
+        place = (tag, self._elements, above.depth + 1) if is_block else (above.block_tag, above.holder, above.depth)
         furniture = self._elements if declared == Region.FURNITURE else above.furniture
         self._stack.append(Element(tag, *place, max(declared, above.region), furniture, above.linked or tag == "a"))
         self._open[tag] += 1
+        if is_block:
+            self.parents[self._elements] = above.holder
 
     def end(self, tag: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -159,8 +168,8 @@ class _Reader:
         self._pieces, self._linked_length = [], 0
 
 
-def text_blocks(html: str) -> list[Block]:
-    """The non-empty blocks of a page in order, with character references decoded and white space made single spaces."""
+def read_page(html: str) -> Page:
+    """The blocks of a page, with character references decoded and white space made single spaces."""
     reader = _Reader()
     for text, closing, tag, attributes in _events(html):
         if text:
@@ -169,4 +178,4 @@ def text_blocks(html: str) -> list[Block]:
             reader.end(tag)
         elif tag:
             reader.start(tag, attributes)
-    return reader.blocks
+    return Page(reader.blocks, reader.parents)

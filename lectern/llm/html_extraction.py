@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lectern.llm.columns import text_or_empty
 from lectern.llm.fitting import fit_logistic, hash_sample
-from lectern.llm.html_blocks import Block, Region, text_blocks
+from lectern.llm.html_blocks import Block, Page, Region, read_page
 from lectern.llm.min_cut import source_side
 from lectern.session import ship_package
 
@@ -31,11 +31,13 @@ _SENTENCE_ENDS = tuple(".!?…。！？\"”»")
 
 # In log-odds. Shape alone never outweighs an article or furniture that the markup declares.
 _SHAPE_LIMIT = 3.0
-_REGION_EVIDENCE = {Region.FURNITURE: -10.0, Region.UNMARKED: 0.0, Region.CONTENT: 2.0, Region.ARTICLE: 6.0}
+_REGION_EVIDENCE = {Region.FURNITURE: -10.0, Region.UNMARKED: 0.0, Region.CONTENT: 2.5, Region.ARTICLE: 6.0}
 _ADJACENCY, _SAME_PARENT = 1.5, 1.0
 _CAPACITY_UNITS = 100
 # A region that holds this share of the text outside furniture, or the title, counts against all weaker regions.
 _MAIN_SHARE = 0.2
+# The share of its text that a container of several blocks lends to the container around it.
+_LENT_SHARE = 1 / 3
 
 
 def _shape(block: Block) -> tuple[float, ...]:
@@ -44,11 +46,15 @@ def _shape(block: Block) -> tuple[float, ...]:
     return 1.0, length, block.link_share, float(block.text.endswith(_SENTENCE_ENDS)), float(heading)
 
 
+def _plain_length(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
+
+
 def _regions(blocks: Sequence[Block]) -> list[Region]:
     """Each block's region. Supposed furniture that holds the title and most of the text only wraps the page."""
     lengths: Counter[int | None] = Counter()
     for block in blocks:
-        lengths[block.element.furniture] += len(block.text) * (1 - block.link_share)
+        lengths[block.element.furniture] += _plain_length(block)
     titled = {block.element.furniture for block in blocks if block.element.block_tag == "h1"}
     has_article = any(block.element.furniture is None and block.element.region > Region.UNMARKED for block in blocks)
     half = lengths.total() / 2
@@ -56,14 +62,44 @@ def _regions(blocks: Sequence[Block]) -> list[Region]:
     return [block.element.region if block.element.furniture in wrappers else Region.FURNITURE for block in blocks]
 
 
-def _gains(blocks: Sequence[Block], regions: Sequence[Region], weights: Sequence[float]) -> Iterator[int]:
-    """The terminal capacities: the log-odds of each block's region and shape. A few plain words say little."""
+def _main_region(blocks: Sequence[Block], regions: Sequence[Region]) -> Region:
     lengths: Counter[Region] = Counter()
     for block, region in zip(blocks, regions):
         lengths[region] += len(block.text) * (region != Region.FURNITURE)
     large = [region for region, length in lengths.items() if length >= _MAIN_SHARE * lengths.total()]
     titled = [region for block, region in zip(blocks, regions) if block.element.block_tag == "h1"]
-    main = max([Region.UNMARKED, *large, *titled])
+    return max([Region.UNMARKED, *large, *titled])
+
+
+def _inferred_regions(page: Page, regions: Sequence[Region]) -> Sequence[Region]:
+    """For a page that declares no content, take as such the container with the most text close below it.
+
+    A container that holds the title counts double. One that holds the whole page tells nothing.
+    """
+    mass, members, titled = Counter(), Counter(), Counter()
+    for block, region in zip(page.blocks, regions):
+        if region != Region.FURNITURE:
+            mass[block.element.holder] += _plain_length(block)
+            members[block.element.holder] += 1
+            titled[block.element.holder] |= block.element.block_tag == "h1"
+    for node, parent in reversed(page.parents.items()):
+        mass[parent] += mass[node] * (_LENT_SHARE if members[node] > 1 else 1)
+        members[parent] += members[node]
+        titled[parent] |= titled[node]
+    best = max(mass, key=lambda node: (mass[node] * (1 + titled[node]), node), default=0)
+    if members[best] == members[0]:
+        return regions
+    inside = {best}
+    for node, parent in page.parents.items():
+        if parent in inside:
+            inside.add(node)
+    inferred = (Region.CONTENT if block.element.holder in inside else Region.UNMARKED for block in page.blocks)
+    return [region if region == Region.FURNITURE else guess for region, guess in zip(regions, inferred)]
+
+
+def _gains(blocks: Sequence[Block], regions: Sequence[Region], weights: Sequence[float]) -> Iterator[int]:
+    """The terminal capacities: the log-odds of each block's region and shape. A few plain words say little."""
+    main = _main_region(blocks, regions)
     for block, region in zip(blocks, regions):
         evidence = -_REGION_EVIDENCE[main] if Region.FURNITURE < region < main else _REGION_EVIDENCE[region]
         shape = max(-_SHAPE_LIMIT, min(_SHAPE_LIMIT, sum(map(mul, weights, _shape(block)))))
@@ -71,23 +107,25 @@ def _gains(blocks: Sequence[Block], regions: Sequence[Region], weights: Sequence
         yield round((trust * shape + evidence) * _CAPACITY_UNITS)
 
 
-def _ties(blocks: Sequence[Block], regions: Sequence[Region]) -> Iterator[tuple[int, int, int]]:
+def _ties(page: Page, regions: Sequence[Region]) -> Iterator[tuple[int, int, int]]:
     """The smoothness edges within a region: to the block before, fading with tree distance, and the last sibling."""
     last_child: dict[tuple[int, Region], int] = {}
-    for place, (block, region) in enumerate(zip(blocks, regions)):
+    for place, (block, region) in enumerate(zip(page.blocks, regions)):
         if place and regions[place - 1] == region:
             yield place - 1, place, round(_ADJACENCY * _CAPACITY_UNITS / max(1, block.distance - 1) ** 2)
-        if (family := (block.element.parent, region)) in last_child:
+        if (family := (page.parents.get(block.element.holder, 0), region)) in last_child:
             yield last_child[family], place, round(_SAME_PARENT * _CAPACITY_UNITS)
         last_child[family] = place
 
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     """The blocks on the content side of one page's minimum cut, in page order and joined by spaces."""
-    blocks = text_blocks(html)
-    regions = _regions(blocks)
-    content = source_side(list(_gains(blocks, regions, weights)), _ties(blocks, regions))
-    return " ".join(block.text for block, chosen in zip(blocks, content) if chosen)
+    page = read_page(html)
+    regions = _regions(page.blocks)
+    if _main_region(page.blocks, regions) == Region.UNMARKED:
+        regions = _inferred_regions(page, regions)
+    content = source_side(list(_gains(page.blocks, regions, weights)), _ties(page, regions))
+    return " ".join(block.text for block, chosen in zip(page.blocks, content) if chosen)
 
 
 def fit_block_weights(pages: DataFrame, sample_pages: int = 2_000, max_blocks: int = 50_000) -> tuple[float, ...]:
@@ -100,7 +138,7 @@ def fit_block_weights(pages: DataFrame, sample_pages: int = 2_000, max_blocks: i
     signs = {Region.ARTICLE: 1, Region.FURNITURE: -1}
 
     def examples_of(html: str) -> list[list[float]]:
-        blocks = text_blocks(html)
+        blocks = read_page(html).blocks
         labelled = ((block, signs[region]) for block, region in zip(blocks, _regions(blocks)) if region in signs)
         return [[sign * value for value in _shape(block)] for block, sign in labelled]
 

@@ -18,12 +18,15 @@ FIRST = "The river rose through the night, and by morning the lower meadows had
 SECOND = "Nobody in the village could remember anything like it, although the miller claimed that his grandmother did."
 STORY, TEXT = f"<p>{FIRST}</p><p>It held.</p><p>{SECOND}</p>", f"{FIRST} It held. {SECOND}"
 CHATTER = "I have lived near that river for forty years, and I can tell you that this report gets everything wrong."
+REMARK = f"<div><a href=/u>A reader</a><p>{CHATTER}</p></div>"
 MENU = "<ul><li><a href=/>Home</a><li><a href='/a>b'>About us</a><li><a href=/c>Contact</a></ul>"
 
 PAGES = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{MENU}</nav><main>{STORY}</main><footer>{CHATTER}</footer>",
     "class names": f"<div id=cookieNotice>{CHATTER}</div><div class=post-body>{STORY}</div><p class=sidebar>{CHATTER}",
     "no hints": f"<div>{MENU}</div><div><div>{STORY}</div></div><div>All rights reserved</div>",
+    "no hints, with a notice and comments": f"<div>{CHATTER}</div>{MENU}<div>{STORY}</div><div>{REMARK * 3}</div>",
+    "wrapped paragraphs": f"{MENU}<div>{STORY.replace('<p>', '<div><p>').replace('</p>', '</div>')}</div>{REMARK}",
     "a layout table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/t>Terms</a></table>",
     "comments": f"<article>{STORY}<section id=comments>{f'<article>{CHATTER}</article>' * 30}</section></article>",
     "unmarked comments": f"<article>{STORY}</article><div>{f'<p>{CHATTER}</p>' * 3}</div>",
