@@ -27,7 +27,8 @@ def with_total_before(rows: DataFrame, group: str, order: Sequence[str], amount:
     )
     so_far = Window.partitionBy("_range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.select("*", run, (F.sum(amount).over(so_far) - F.col(amount)).alias("_within"))
+        ranged.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_range")
+        .select("*", run, (F.sum(amount).over(so_far) - F.col(amount)).alias("_within"))
         .join(F.broadcast(carries), "_run", "left")
         .select(*rows.columns, (F.col("_within") + F.coalesce("_carry", F.lit(0))).alias(total))
     )
