@@ -2,7 +2,7 @@
 
 A model consists of *parts* that are independent of each other: the groves of a forest, or the boosters of the ratings.
 Each part draws its own random sample of at most about ``max_rows`` labelled reviews from the whole train side and is
-fitted by one task. The fitted parts are a table in the shared folder that never passes through the driver, and every
+fitted by one task. The fitted parts are a table in the shared folder that is never collected, and every
 row is scored against it.
 """
 

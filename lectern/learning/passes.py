@@ -19,7 +19,7 @@ Statistics = Iterable[tuple[Hashable, np.ndarray]]
 Sums = dict[Hashable, np.ndarray]
 Measure = Callable[[pa.RecordBatch, Any], Statistics]
 
-# About how many partial sums meet in one task, or on the driver.
+# About how many partial sums meet in one place.
 _FAN_IN = 32
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lectern.session import materialize
+
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 2_000_000
 # Bounds the broadcast list of hot keys. Any further ones are joined unsalted, with the same result.
@@ -50,18 +52,16 @@ def salted_join(
     """
     key, salts, salt = (unused_name(stem, rows, table) for stem in ("key", "salts", "salt"))
     key_hash = F.xxhash64(*keys).alias(key)
-    hot_keys = (
+    hot_keys = materialize(
         rows.groupBy(key_hash)
         .agg(F.ceil(F.count("*") / rows_per_salt).cast("int").alias(salts))
         .where(F.col(salts) > 1)
         .orderBy(F.desc(salts))
         .limit(HOT_KEYS)
-        .toArrow()
     )
-    if not hot_keys.num_rows:
+    if hot_keys.isEmpty():
         return rows.join(table, list(keys), how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-    salt_count = F.coalesce(salts, F.lit(1))
+    hot, salt_count = F.broadcast(hot_keys), F.coalesce(salts, F.lit(1))
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
         return side.select("*", key_hash).join(hot, key, "left").withColumn(salt, value).drop(key, salts)

@@ -50,6 +50,11 @@ def apply(spark: SparkSession, function, values: list, kind: str = "string") ->
     return [row[1] for row in sorted(rows.repartition(2).select("place", result).collect(), key=lambda row: row[0])]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def page_body(nodes: list, end_cursor: str | None = None, has_next: bool | None = None, crawl: str = "reviews", **more):
     """The JSON of a made-up response that lists the nodes."""
     paging = {"hasNextPage": end_cursor is not None if has_next is None else has_next, "endCursor": end_cursor}

@@ -12,11 +12,7 @@ from lectern.operators.ranking import first_per_group, with_global_rank
 from lectern.queries.catalog import QUERIES
 from lectern.sources.pages import parse_review_pages
 from lectern.sources.tables import read_table
-from tests.support import assert_same_rows, configured, fetch, frame, page_body, stated_result
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_same_rows, configured, fetch, frame, page_body, plan_of, stated_result
 
 
 @pytest.fixture
