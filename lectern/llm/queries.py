@@ -20,7 +20,7 @@ from lectern.llm import (
 )
 from lectern.llm.columns import text_or_empty
 from lectern.session import spread
-from lectern.sources.tables import read_as_stored, small_table
+from lectern.sources.tables import read_as_stored
 
 SHARDS = 40
 MIXTURE = mixing.Mixture(mixing.repeating_weights((5, 2, 1)), budget=1.0, max_epochs=3)
@@ -97,7 +97,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the longest of ``URL_RULES`` that fits, and the verdict; without a rule, allow."""
-    rules = small_table(spark, URL_RULES, url_filter.RULE_SCHEMA)
+    rules = url_filter.rule_table(spark, URL_RULES)
     judged = url_filter.judge_urls(read_as_stored(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

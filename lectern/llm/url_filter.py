@@ -6,7 +6,9 @@ equi-join on the first four bytes of their SHA-256 digests; the full digest then
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm.columns import fingerprint, lower_ascii, named, text_or_empty
@@ -19,6 +21,12 @@ ALLOW, BLOCK = "allow", "block"
 MAX_RULE_SHAPES = 100_000
 
 
+def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
+    """A few rules, each a verdict, a host and a path, as a table. Long lists are better read from files."""
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.lit([list(rule) for rule in rules])).alias("rule"))
+    return listed.selectExpr("rule[0] AS verdict", "rule[1] AS host", "rule[2] AS path")
+
+
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; empty without ``://``."""
     return lower_ascii(F.regexp_extract(url, "://([^/?#]*)", 1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.llm import line_dedup, queries, sql
 from lectern.sources.tables import read_as_stored
 from tests.llm.support import DOCUMENTS, column, corpus, stated, table, uncoalesced
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 NOTICE = "This made-up notice is long enough to count."
 
@@ -57,3 +57,17 @@ def test_rows_with_one_id_are_one_document_and_those_without_come_last(spark):
     documents = table(spark, DOCUMENTS, rows)
     assert column(cleaned(documents, min_documents=3), "text") == ["", "", "a", "b", NOTICE]
     assert column(cleaned(documents, min_documents=4), "n_dropped") == [0] * 5
+
+
+def test_lines_are_shuffled_and_sorted_once_and_without_their_text(spark, monkeypatch):
+    plans, find = [], line_dedup._repeats
+
+    def recording(*arguments):
+        repeats = find(*arguments)
+        plans.append(plan_of(repeats))
+        return repeats
+
+    monkeypatch.setattr(line_dedup, "_repeats", recording)
+    line_dedup.keep_bitmaps(corpus(spark, [NOTICE]))
+    steps = ("rangepartitioning", "hashpartitioning", "Sort [", ":string")
+    assert [plans[0].count(step) for step in steps] == [1, 0, 1, 0]

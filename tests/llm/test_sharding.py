@@ -13,7 +13,7 @@ from lectern.llm import best_fit, queries
 from lectern.llm.sharding import RECORD_OVERHEAD, assign_shards, write_shards
 from lectern.sources.tables import read_as_stored
 from tests.llm.support import DOCUMENTS, column, corpus, table, uncoalesced
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured, plan_of
 
 
 def plain_loads(sizes, capacity):
@@ -101,3 +101,8 @@ def test_the_query_fills_forty_nearly_equal_shards(spark, data):
     sizes = shard_bytes(sharded)
     assert len(sizes) == 40 and max(sizes) < 1.02 * min(sizes)
     assert_gapless(sharded)
+
+
+def test_texts_are_shuffled_once(spark, tiny_data):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(queries.shard_assignment(spark, tiny_data)).count("Exchange") == 2
