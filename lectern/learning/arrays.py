@@ -26,9 +26,10 @@ def row_of_each(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs of consecutive numbers with the given starts and lengths, end to end."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of consecutive numbers with the given starts and lengths, end to end: each one's run, and the number."""
+    runs = row_of_each(lengths)
+    return runs, (starts - np.cumsum(lengths) + lengths).take(runs) + np.arange(len(runs))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ Flags are carried as the list of places that are 1 (``flags``) and only spelled
 
 from __future__ import annotations
 
-from collections.abc import Collection, Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,12 +56,17 @@ class Split:
     topic_counts: Sequence[int]
 
 
+def _view(fit: int, detail: Column) -> Column:
+    return F.struct(F.lit(fit).alias("fit"), detail, F.col(f"dense_{fit}").alias("dense"))
+
+
 @dataclass(frozen=True)
 class Features:
     """The features of every document under every fit, a fit being a split with one of its topic counts.
 
-    ``documents`` has one row per document, numbered in ``row``, with ``flags`` and ``views``: its ``fit``,
-    ``is_train`` and ``dense`` under each fit.
+    ``documents`` has one row per document, with its ``flags`` and, for each fit ``n``, ``is_train_n`` and ``dense_n``.
+    So work on some of the fits reads only their columns. The first of equal documents has their number as ``copies``,
+    and the others 0.
     """
 
     documents: DataFrame
@@ -69,39 +74,45 @@ class Features:
     models: Mapping[int, FeatureModel]
     flag_count: int
 
+    def _rows(self, fits: Iterable[int]) -> DataFrame:
+        views = (_view(fit, F.col(f"is_train_{fit}").alias("is_train")) for fit in fits)
+        per_fit = (f"{name}_{fit}" for fit in self.fits.values() for name in ("is_train", "dense"))
+        return self.documents.select("*", F.inline(F.array(*views))).drop(*per_fit)
+
     @property
     def rows(self) -> DataFrame:
-        """One row per document and fit."""
-        return self.documents.select("*", F.inline("views")).drop("views")
-
-    def training_set(self) -> TrainingSet:
-        """The train rows of all fits. Only keys are shuffled to find the repeated reviews, of which one copy stays."""
-        counted = self.documents.groupBy("key").agg(F.count("*").alias("copies"), F.min("row").alias("first_row"))
-        repeats = materialize(counted.where(F.col("copies") > 1))
-        distinct = lookup(self.documents, repeats, ["key"]).where(F.col("row") == F.coalesce("first_row", "row"))
-        copies = F.coalesce("copies", F.lit(1)).alias("copies")
-        views = F.transform(
-            F.filter("views", lambda view: view["is_train"]),
-            lambda view: F.struct(view["fit"].alias("fit"), copies, view["dense"].alias("dense")),
-        )
-        return TrainingSet.of_reviews(distinct.withColumn("views", views), self.flag_count)
+        """One row per document and ``fit``, with its ``is_train`` and ``dense`` there."""
+        return self._rows(self.fits.values())
+
+    def held_out(self, fits: Iterable[int]) -> DataFrame:
+        """The :attr:`rows` that the given fits have not learned from."""
+        return self._rows(fits).where(~F.col("is_train"))
+
+    def training_set(self, fits: Iterable[int] | None = None) -> TrainingSet:
+        """The train documents of the given fits, by default of all."""
+        views = (F.when(F.col(f"is_train_{fit}"), _view(fit, F.col("copies"))) for fit in fits or self.fits.values())
+        distinct = self.documents.where(F.col("copies") > 0).withColumn("views", F.array_compact(F.array(*views)))
+        return TrainingSet.of_reviews(distinct, self.flag_count)
 
     def restricted(self, topics: bool, tags: bool) -> Features:
         """The same documents with only their topic weights, only their tag flags, or both."""
-        no_topics = {"views": F.transform("views", lambda view: view.withField("dense", F.slice(view["dense"], 1, 0)))}
-        no_tags = {"flags": F.slice("flags", 1, 0)}
-        documents = self.documents.withColumns(({} if topics else no_topics) | ({} if tags else no_tags))
+        emptied = [f"dense_{fit}" for fit in self.fits.values() if not topics] + ["flags"] * (not tags)
+        documents = self.documents.withColumns({name: F.slice(name, 1, 0) for name in emptied})
         return Features(documents, self.fits, {}, self.flag_count * tags)
 
-    def held_out(self, fits: Collection[int]) -> DataFrame:
-        """The rows that the given fits have not learned from."""
-        return self.rows.where(~F.col("is_train") & F.col("fit").isin(list(fits)))
-
     def vector(self) -> Column:
         """A row's features spelled out as one list of numbers."""
         return F.concat("dense", spelled_out(F.col("flags"), self.flag_count).cast("array<double>"))
 
 
+def _with_copies(stored: DataFrame) -> DataFrame:
+    """Replace the ``row`` numbers by ``copies``. Only keys are shuffled to find the repeated documents."""
+    counted = stored.groupBy("key").agg(F.count("*").alias("copies"), F.min("row").alias("first_row"))
+    copies = F.when(F.col("row") != F.col("first_row"), 0).otherwise(F.coalesce("copies", F.lit(1)))
+    repeats = materialize(counted.where(F.col("copies") > 1))
+    return lookup(stored, repeats, ["key"]).withColumn("copies", copies).drop("row", "first_row")
+
+
 def fit_features(
     documents: DataFrame,
     tag_encoder: TagEncoder,
@@ -114,20 +125,19 @@ def fit_features(
     These are stored as an intermediate table, or as ``rows`` in ``folder``.
     """
     key = F.xxhash64("review_id", "prof_id", "rating", "tags", "tokens")
-    keyed = tag_encoder.encode(documents).withColumn("key", key).drop("tags", "tag_columns")
+    identity = {"key": key, "row": F.monotonically_increasing_id()}
+    keyed = tag_encoder.encode(documents).withColumns(identity).drop("tags", "tag_columns")
     subsets = [(split.is_train, split.topic_counts) for split in splits.values()]
     fitted, encoded = fit_topic_models(keyed, subsets, settings)
 
-    views, start = [], 1
+    views, start = {}, 1
     for fit, (subset, k) in enumerate(fitted):
-        is_train, dense = subsets[subset][0].alias("is_train"), F.slice("projected", start, k).alias("dense")
-        views.append(F.struct(F.lit(fit).alias("fit"), is_train, dense))
+        views |= {f"is_train_{fit}": subsets[subset][0], f"dense_{fit}": F.slice("projected", start, k)}
         start += k + 1
-    projected = encoded.withColumn("projected", projections(documents.sparkSession, list(fitted.values())))
-    names = list(splits)
-    viewed = projected.withColumns({"views": F.array(*views), "row": F.monotonically_increasing_id()})
+    mixes = projections(documents.sparkSession, list(fitted.values()))
+    projected, names = _with_copies(encoded).withColumn("projected", mixes), list(splits)
     return Features(
-        documents=materialize(viewed.drop("term_ids", "projected"), folder),
+        documents=materialize(projected.withColumns(views).drop("term_ids", "projected"), folder),
         fits={(names[subset], k): fit for fit, (subset, k) in enumerate(fitted)},
         models={fit: FeatureModel(model, tag_encoder) for fit, model in enumerate(fitted.values())},
         flag_count=tag_encoder.count,

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from lectern.functions.ratings import RATINGS
-from lectern.learning.arrays import ranges, row_of_each
+from lectern.learning.arrays import ranges
 from lectern.learning.ensembles import MAX_ROWS, VOTES, Sample, TreeModel, fit_parts
 from lectern.learning.training import TrainingSet
 from lectern.learning.trees import MAX_BINS, BinnedRows, Ensemble, Trees
@@ -27,21 +27,31 @@ def _draw_features(
     Only those that vary are listed, so the work does not depend on how many flags there are.
     """
     sizes, width = np.bincount(nodes), binned.feature_count
-    one_row, varies = np.zeros(len(sizes), np.intp), np.zeros((len(sizes), binned.dense_count), bool)
+    one_row, differences = np.zeros(len(sizes), np.intp), np.zeros((len(sizes), len(binned.packed_bins)), np.uint64)
     one_row[nodes] = rows
-    for own, bins in zip(varies.T, binned.bins.T):
-        own[nodes[bins[rows] != bins[one_row][nodes]]] = True
+    for own, packed in zip(differences.T, binned.packed_bins):
+        np.bitwise_or.at(own, nodes, packed.take(rows) ^ packed.take(one_row).take(nodes))
     places, flags = binned.flags_of(rows)
     pairs, holders = np.unique(nodes[places] * width + flags, return_counts=True)
     varying_flags = np.divmod(pairs[holders < sizes[pairs // max(width, 1)]], max(width, 1))
-    owners, features = np.hstack([np.nonzero(varies), varying_flags])
+    owners, features = np.hstack([np.nonzero(differences.view(np.uint8)), varying_flags])
 
     varying = np.bincount(owners)
     drawn = np.clip(random.hypergeometric(varying, width - varying, math.isqrt(width)), varying > 0, None)
-    chosen = np.argsort(owners + random.random(len(owners)) / 2)[ranges(np.cumsum(varying) - varying, drawn)]
+    _, first_few = ranges(np.cumsum(varying) - varying, drawn)
+    chosen = np.argsort(owners + random.random(len(owners)) / 2)[first_few]
     return owners[chosen], features[chosen]
 
 
+def _compact(numbers: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers, all below ``limit``, and the place of each number among them, found without sorting."""
+    occurs, places = np.zeros(limit, bool), np.empty(limit, np.int32)
+    occurs[numbers] = True
+    distinct = np.flatnonzero(occurs)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(numbers).astype(np.intp)
+
+
 def _best_cuts(
     cells: np.ndarray, sums: np.ndarray, owners: np.ndarray, min_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +106,7 @@ class RandomForest:
         batches = np.array_split(bootstraps, min(count, bootstraps.size // _ROWS_AT_ONCE + 1))
         shapes, shares = zip(*(self._grow(sample, batch, random) for batch in batches))
         trees, offsets = Trees.side_by_side(shapes)
-        roots = ranges(offsets, np.array([len(batch) for batch in batches]))
+        _, roots = ranges(offsets, np.array([len(batch) for batch in batches]))
         return Ensemble(sample.edges, trees, roots, np.vstack(shares, dtype=np.float32))
 
     def _grow(self, sample: Sample, bootstraps: np.ndarray, random: np.random.Generator) -> tuple[Trees, np.ndarray]:
@@ -114,9 +124,9 @@ class RandomForest:
 
             owners, features = _draw_features(sample.binned, rows, nodes, random)
             tries = np.bincount(owners, minlength=size)
-            entries, pairs = row_of_each(tries[nodes]), ranges((np.cumsum(tries) - tries)[nodes], tries[nodes])
+            entries, pairs = ranges((np.cumsum(tries) - tries).take(nodes), tries.take(nodes))
             codes = sample.binned.codes(rows[entries], features[pairs])
-            cells, places = np.unique(pairs * MAX_BINS + codes, return_inverse=True)
+            cells, places = _compact(pairs * MAX_BINS + codes, len(owners) * MAX_BINS)
             class_cells = sample.labels[rows][entries] * len(cells) + places
             by_class = np.bincount(class_cells, weights[entries], _CLASSES * len(cells))
             sums = np.vstack([by_class.reshape(_CLASSES, -1), np.bincount(places, counts[entries])])

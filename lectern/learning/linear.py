@@ -161,8 +161,8 @@ class LinearLearner:
         dense = {fit: 1 + summary.dense_count for fit, summary in training.fits.items()}
         leading = {fit: np.append(np.arange(count), count + flags) for fit, count in dense.items()}
         with scanning(training.reviews) as total:
-            searches = {}
-            for (fit, member), weights in total(self._rating_weights, None).items():
+            searches, counted = {}, {(fit, 0): summary.rating_counts for fit, summary in training.fits.items()}
+            for (fit, member), weights in (total(self._rating_weights, None) if self.bagging else counted).items():
                 if weights.any():
                     start = np.zeros((self.loss.functions, dense[fit] + training.flag_count))
                     start[:, 0] = self.loss.intercepts(weights / weights.sum())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ class BinnedRows:
         self.bins = self._codes[:, : len(edges)]
         for codes, own, column in zip(self.bins.T, edges, to_matrix(dense).T):
             codes[:] = np.searchsorted(own, column)
-        self._flag_counts = flags.value_lengths().to_numpy()
+        self._flag_counts = flags.value_lengths().to_numpy().astype(np.intp)
         self._flag_starts = np.cumsum(self._flag_counts) - self._flag_counts
         self.flag_rows = row_of_each(self._flag_counts)
         self.flag_features = flags.flatten().to_numpy().astype(np.intp) + len(edges)
@@ -51,6 +52,11 @@ class BinnedRows:
     def __len__(self) -> int:
         return len(self._codes)
 
+    @cached_property
+    def packed_bins(self) -> np.ndarray:
+        """The bins of eight topic weights at a time (rows) as one number per row (columns)."""
+        return np.pad(self.bins, [(0, 0), (0, -self.dense_count % 8)]).view(np.uint64).T.copy()
+
     def codes(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The code of each row for the feature beside it."""
         width = self._codes.shape[1]
@@ -63,8 +69,8 @@ class BinnedRows:
 
     def flags_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each flag that is set in the given rows: the row's place among them, and the feature."""
-        counts = self._flag_counts[rows]
-        return row_of_each(counts), self.flag_features[ranges(self._flag_starts[rows], counts)]
+        places, entries = ranges(self._flag_starts.take(rows), self._flag_counts.take(rows))
+        return places, self.flag_features.take(entries)
 
 
 @dataclass
