@@ -6,6 +6,7 @@ bin of every topic weight, followed by one for each flag being set.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +30,19 @@ class TreeLimits:
 def _histograms(binned: BinnedRows, bins: int, places: np.ndarray, count: int, statistics: np.ndarray) -> np.ndarray:
     """Sum the rows' ``statistics`` into ``count`` histograms; ``places`` tells which, or -1 for none."""
     slots = binned.feature_count + binned.dense_count * (bins - 1)
-    rows, entries = np.flatnonzero(places >= 0), np.flatnonzero(places.take(binned.flag_rows) >= 0)
-    flagged = binned.flag_rows.take(entries)
-    bin_cells = binned.bins[rows].T + (places.take(rows) * slots + np.arange(binned.dense_count)[:, None] * bins)
-    flag_cells = places.take(flagged) * slots + binned.flag_features.take(entries) + (slots - binned.feature_count)
-    cells = np.concatenate([*bin_cells, flag_cells])
-    amounts = (np.concatenate([*[own.take(rows)] * binned.dense_count, own.take(flagged)]) for own in statistics)
-    return np.array([np.bincount(cells, own, count * slots) for own in amounts], float).reshape(-1, count, slots)
+    sums, is_wanted = np.zeros((len(statistics), count * slots)), places >= 0
+
+    def add(rows: np.ndarray, slot_lists: Iterable[np.ndarray]) -> None:
+        offsets, values = places.take(rows) * slots, statistics.take(rows, axis=1)
+        for own in slot_lists:
+            cells = offsets + own
+            for total, value in zip(sums, values):
+                np.add.at(total, cells, value)
+
+    rows, entries = np.flatnonzero(is_wanted), np.flatnonzero(is_wanted.take(binned.flag_rows))
+    add(rows, (own.take(rows) + np.intp(feature * bins) for feature, own in enumerate(binned.bins)))
+    add(binned.flag_rows.take(entries), [binned.flag_features.take(entries) + (slots - binned.feature_count)])
+    return sums.reshape(-1, count, slots)
 
 
 class _Sapling:

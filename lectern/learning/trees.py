@@ -33,14 +33,16 @@ def quantile_edges(dense: np.ndarray, bins: int) -> np.ndarray:
 
 
 class BinnedRows:
-    """The features of some rows as small codes: the bin of each topic weight, and then 0 or 1 for each flag."""
+    """The features of some rows as small codes: the bin of each topic weight, and then 0 or 1 for each flag.
+
+    ``bins`` has the codes of each topic weight (row) for all rows (columns).
+    """
 
     def __init__(self, dense: pa.Array, flags: pa.Array, flag_count: int, edges: np.ndarray) -> None:
         self.dense_count, self.feature_count = len(edges), len(edges) + flag_count
         self._codes = np.zeros((len(dense), max(len(edges), min(self.feature_count, _MATRIX_WIDTH), 1)), np.uint8)
-        self.bins = self._codes[:, : len(edges)]
-        for codes, own, column in zip(self.bins.T, edges, to_matrix(dense).T):
-            codes[:] = np.searchsorted(own, column)
+        self.bins = np.array(list(map(np.searchsorted, edges, to_matrix(dense).T)), np.uint8).reshape(-1, len(dense))
+        self._codes[:, : len(edges)] = self.bins.T
         self._flag_counts = flags.value_lengths().to_numpy().astype(np.intp)
         self._flag_starts = np.cumsum(self._flag_counts) - self._flag_counts
         self.flag_rows = row_of_each(self._flag_counts)
@@ -55,7 +57,7 @@ class BinnedRows:
     @cached_property
     def packed_bins(self) -> np.ndarray:
         """The bins of eight topic weights at a time (rows) as one number per row (columns)."""
-        return np.pad(self.bins, [(0, 0), (0, -self.dense_count % 8)]).view(np.uint64).T.copy()
+        return np.pad(self.bins.T.copy(), [(0, 0), (0, -self.dense_count % 8)]).view(np.uint64).T.copy()
 
     def codes(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The code of each row for the feature beside it."""
