@@ -22,8 +22,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
-        # The tests run thousands of tiny Python tasks, which start faster over these sockets.
-        "spark.python.unix.domain.socket.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
