@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -43,11 +44,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never overwritten."""
+    write_pieces(spark, path, [content])
+
+
+def write_pieces(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
+    """Create a file as :func:`write_bytes` does, holding only one piece of it in memory at a time."""
     system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(content)
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
