@@ -9,19 +9,22 @@ It rests on an additively smoothed word distribution. Every count in it is read
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm import tokens
 from lectern.llm.columns import FINGERPRINT, fingerprint, named, text_or_empty
 from lectern.llm.joining import attach
-from lectern.llm.ngram_counts import STATISTICS, LoadedShards, NgramCounts, ngrams_of, packets, unpacked
+from lectern.llm.ngram_counts import STATISTICS, LoadedShards, NgramCounts, ngrams_of, packed_shards, packets, unpacked
 from lectern.operators.joins import unused_name
-from lectern.session import materialize, scratch_scope, ship_package
+from lectern.session import materialize, new_folder, scratch_scope, ship_package
+from lectern.sources import files
 
 BROADCAST_BYTES = 256 << 20
 PSEUDO_COUNT = 0.1
@@ -62,14 +65,27 @@ def _scorer(counts: NgramCounts) -> Scorer:
     return score
 
 
+def _broadcast(counts: NgramCounts) -> Callable[[], LoadedShards]:
+    """Send all shards to every executor, and return a function that opens them there.
+
+    They go as a file that the executor's Python workers map and so share, whereas each would hold its own copy of a
+    broadcast variable. The file stays in the shared folder until the application ends, for executors that join later.
+    """
+    spark, shards, name = counts.table.sparkSession, counts.shards, f"ngram-filter-{uuid.uuid4().hex}"
+    files.make_temporary(spark, folder := new_folder(spark, "filter"))
+    files.write_pieces(spark, f"{folder}/{name}", packed_shards(counts.table.toLocalIterator()))
+    spark.sparkContext.addFile(files.qualified(spark, f"{folder}/{name}"))
+    return lambda: LoadedShards(np.memmap(SparkFiles.get(name), mode="r"), shards)
+
+
 def _score_by_broadcast(documents: DataFrame, counts: NgramCounts) -> DataFrame:
     """Send the filter to every worker and score each text where it lies."""
-    loaded = documents.sparkSession.sparkContext.broadcast(LoadedShards(counts.table.toLocalIterator(), counts.shards))
-    score = _scorer(counts)
+    open_shards, score = _broadcast(counts), _scorer(counts)
 
     @F.arrow_udf(_SCORES)
     def scores(texts: pa.Array) -> pa.Array:
-        parts = [score(texts.slice(*bounds), loaded.value.read) for bounds in tokens.chunk_bounds(texts)]
+        loaded = open_shards()
+        parts = [score(texts.slice(*bounds), loaded.read) for bounds in tokens.chunk_bounds(texts)]
         return pa.concat_batches(parts).to_struct_array()
 
     packed = unused_name("scores", documents)
@@ -89,7 +105,7 @@ def _score_by_shuffle(documents: DataFrame, counts: NgramCounts) -> DataFrame:
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         keys, places = np.unique(unpacked(questions, "asked").view(np.uint64), return_inverse=True)
         offsets = np.cumsum([0, *questions["asked"].combine_chunks().value_lengths().to_numpy()], dtype=np.int32)
-        found = LoadedShards(shard.to_pylist(), shards).read(keys)
+        found = LoadedShards(b"".join(packed_shards(shard.to_pylist())), shards).read(keys)
         arrays = {name: pa.ListArray.from_arrays(offsets, values[places]) for name, values in found.items()}
         return pa.table({"asker": questions["chunk"], "shard": questions["shard"], **arrays})
 

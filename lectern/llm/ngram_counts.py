@@ -176,20 +176,27 @@ def count_ngrams(documents: DataFrame, order: int = 2, shard_text_bytes: int = S
     return NgramCounts(order, shards, token_count, word_bytes // 8, 2 * word_bytes + filter_bytes, table.drop("tokens"))
 
 
+def packed_shards(rows: Iterable) -> Iterator[bytes]:
+    """Rows of :attr:`NgramCounts.table` as 64-bit numbers: an empty filter, then each shard's header and arrays."""
+    yield bytes(8)
+    for row in rows:
+        header = np.array([row["shard"], len(row["filter"]) // 8, len(row["words"]) // 8], "<u8")
+        yield b"".join([header.tobytes(), row["filter"], row["words"], row["word_counts"]])
+
+
 class LoadedShards:
-    """Rows of :attr:`NgramCounts.table` in memory. The keys of other shards read as absent."""
+    """A view of :func:`packed_shards` that copies nothing. The keys of other shards read as absent."""
 
-    def __init__(self, rows: Iterable, shards: int) -> None:
+    def __init__(self, packed: bytes | np.memmap, shards: int) -> None:
         self._shards = shards
-        self._vocabularies: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._vocabularies: dict[int, np.ndarray] = {}
         self._extents: dict[int, tuple[int, int]] = {}
-        filters = bytearray(8)
-        for row in rows:
-            words, counts = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["word_counts"], "<i8")
-            self._vocabularies[row["shard"]] = words, counts.astype(np.min_scalar_type(counts.max(initial=0)))
-            self._extents[row["shard"]] = len(filters) // 8, len(row["filter"]) // 8
-            filters += row["filter"]
-        self._filters = np.frombuffer(filters, "<u8")
+        self._packed, end = np.frombuffer(packed, "<u8"), 1
+        while end < len(self._packed):
+            shard, length, vocabulary = self._packed[end : end + 3].tolist()
+            start, end = end + 3, end + 3 + length + 2 * vocabulary
+            self._extents[shard] = start, length
+            self._vocabularies[shard] = self._packed[start + length : end].reshape(2, vocabulary)
 
     def read(self, keys: np.ndarray) -> dict[str, np.ndarray]:
         """The ``STATISTICS`` of sorted keys. Only ``word_count`` is exact; the others are probed from the filter."""
@@ -206,7 +213,7 @@ class LoadedShards:
         present = np.arange(len(keys))
         for name, salt in (("count", np.uint64(0)), ("retained", _RETAINED), ("successors", _SUCCESSORS)):
             probed = starts[present], lengths[present], keys[present] ^ salt
-            estimates = frequency_filter.estimate(self._filters, *probed)
+            estimates = frequency_filter.estimate(self._packed, *probed)
             found[name][present] = estimates
             present = present[estimates > 0]
         return found
