@@ -3,12 +3,16 @@
 Each pass sorts the vectors by the signs of random projections, which brings close vectors near each other, and checks
 the cosine of each with its next neighbours. The verified pairs of all passes form components. An exact count of the
 links inside each component follows, so a group far larger than the window still gets its true numbers.
+
+Only signs are sorted. A vector itself travels in a pass only if its signs come close to those of some neighbour.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,10 @@ from lectern.operators.ranking import with_global_rank
 from lectern.session import materialize, scratch_scope, ship_package
 
 _SIGNATURE_BITS = 64
+# A vector's sketch is its signatures of so many passes.
+_SKETCH_PASSES = 4
+# The chance that a pair at the threshold is passed over because its sketches differ too much.
+_SKETCH_RISK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -45,6 +53,13 @@ class ProjectionSearch:
         if not (0 < self.threshold <= 1 and self.passes > 0 and 0 < self.window <= self.block_vectors):
             raise ValueError("Give a threshold above 0 and up to 1, a pass or more, and a window that fits a block.")
 
+    @property
+    def sketch_distance(self) -> int:
+        """The most bits in which the sketches of linked vectors differ. A sign differs with a chance of angle / pi."""
+        bits, flip = min(self.passes, _SKETCH_PASSES) * _SIGNATURE_BITS, math.acos(self.threshold) / math.pi
+        chances = (math.comb(bits, count) * flip**count * (1 - flip) ** (bits - count) for count in range(bits + 1))
+        return next(count for count, covered in enumerate(accumulate(chances)) if covered >= 1 - _SKETCH_RISK)
+
 
 def _unit_rows(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one dimension, scaled to unit length in double precision."""
@@ -82,6 +97,29 @@ def _distinct_vectors(embeddings: DataFrame, search: ProjectionSearch) -> DataFr
     )
 
 
+def _promising(ranked: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Drop, without a shuffle, the entries whose ``sketch`` is far from all within a window of their ``rank``.
+
+    An entry stays if its batch does not hold all those neighbours, so the cuts between batches lose nothing.
+    """
+    window, distance = search.window, search.sketch_distance
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            batch = batch.sort_by("rank")
+            ranks = batch["rank"].to_numpy()
+            sketches = np.ascontiguousarray(batch["sketch"].flatten().to_numpy().reshape(len(batch), -1).T, np.uint64)
+            stays = np.ones(len(batch), bool)
+            stays[window:-window] = ranks[2 * window :] - ranks[: -2 * window] > 2 * window
+            for step in range(1, window + 1):
+                near = np.bitwise_count(sketches[:, step:] ^ sketches[:, :-step]).sum(axis=0) <= distance
+                stays[step:] |= near
+                stays[:-step] |= near
+            yield batch.drop_columns("sketch").filter(stays)
+
+    return ranked.mapInArrow(sift, ranked.drop("sketch").schema)
+
+
 def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     """Links ``a``-``b`` that connect what the verified pairs of all passes connect.
 
@@ -95,17 +133,23 @@ def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
         for start in range(0, len(unit), window):
             close = unit[start : start + window] @ unit[start : start + 2 * window].T >= search.threshold
             pairs.append(np.argwhere(np.tril(np.triu(close, 1), window)) + start)
-        roots = local_roots(len(unit), *np.concatenate(pairs).T)
+        (first, second), ranks = np.concatenate(pairs).T, block["rank"].to_numpy()
+        neighbours = ranks[second] - ranks[first] <= window
+        roots = local_roots(len(unit), first[neighbours], second[neighbours])
         return pa.table({"a": block["node"], "b": block["node"].take(roots)}).filter(roots != np.arange(len(unit)))
 
     ordering = ["pass", "label", "dimension"]
     entries = vectors.select(
-        "node", "label", F.size("embedding").alias("dimension"), F.posexplode("signatures").alias("pass", "signature")
+        "node",
+        "label",
+        F.size("embedding").alias("dimension"),
+        F.slice("signatures", 1, _SKETCH_PASSES).alias("sketch"),
+        F.posexplode("signatures").alias("pass", "signature"),
     )
     blocks = (F.floor((F.col("rank") - behind) / search.block_vectors) for behind in (search.window, 0))
     node_type = vectors.schema["node"].dataType.simpleString()
     return (
-        with_global_rank(entries, [*ordering, "signature", "node"], "rank")
+        _promising(with_global_rank(entries, [*ordering, "signature", "node"], "rank").drop("signature"), search)
         .join(vectors.select("node", "embedding"), "node")
         .select(*ordering, "rank", "node", "embedding", F.explode(F.sequence(*blocks)).alias("block"))
         .groupBy(*ordering, "block")

@@ -5,11 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from lectern.llm import queries, sql
+from lectern.llm import embedding_dedup, queries, sql
 from lectern.llm.embedding_dedup import ProjectionSearch, link_near_vectors
 from lectern.sources.tables import read_as_stored
 from tests.llm.support import column, stated, table, uncoalesced
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, configured
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
@@ -45,6 +45,25 @@ def test_isolated_pairs_just_above_the_threshold_are_found_and_those_just_below_
     assert links[::2].mean() >= 0.99 and not links[1::2].any()
 
 
+def test_few_vectors_without_a_close_neighbour_travel_and_batch_edges_lose_no_pair(spark, monkeypatch):
+    shares, promising = [], embedding_dedup._promising
+
+    def measuring(ranked, search):
+        kept = promising(ranked, search)
+        shares.append(kept.count() / ranked.count())
+        return kept
+
+    monkeypatch.setattr(embedding_dedup, "_promising", measuring)
+    generator = np.random.default_rng(2)
+    lone = generator.normal(size=(3000, 64))
+    vectors = np.vstack([lone, lone[:30] + 0.1 * generator.normal(size=(30, 64))])
+    rows = embeddings(spark, vectors.tolist(), [0] * len(vectors))
+    for batch_rows in ("10000", "150"):
+        with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            assert column(link_near_vectors(rows), "component_id") == [*range(3000), *range(30)]
+    assert shares[0] < 0.05
+
+
 def test_only_usable_vectors_of_one_label_and_dimension_link(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     vectors = [[1.0, 2.0], [2e30, 4e30], [1.0, 2.0], [1.0, 2.0], [1.0, 2.0], [1.0, 2.0, 0.0], [1.0], *unusable]
