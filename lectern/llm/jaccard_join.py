@@ -5,7 +5,8 @@
 3. The nodes of an anchor are joined in a prefix tree, in tiles of bounded size. Pairs never leave a tile: it reports
    how many links each node has, and one link per node for the connected components.
 
-In a very large group of near copies, those that provably all link with each other are counted and not compared.
+In a very large group of near copies, those that provably all link with each other are counted and not compared. When
+only components are wanted, neither are those that link with the group's most central text.
 """
 
 from __future__ import annotations
@@ -24,18 +25,20 @@ from lectern.llm.jaccard_routing import Similarity, routes
 from lectern.llm.joining import attach, screen
 from lectern.llm.tiles import TILE, clique_links, deal_to_tiles
 from lectern.operators.joins import salted_join, unused_name
-from lectern.operators.ranking import top_per_group
+from lectern.operators.ranking import first_per_group, top_per_group
 from lectern.session import materialize, scratch_scope, ship_package
 
 # The centre of a crowd is made of the shingles that most of so many of its texts have.
 _CENTRE_TEXTS = 15
 
 
-def _with_cliques(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_cliques(nodes: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Make a ``clique`` of the texts so close to the centre of their crowd that any two of them link.
 
     A crowd is an anchor with more nodes than fit a block. Two texts that lack ``d`` of the centre's ``n`` shingles and
     add ``a``, both together, share at least ``n - d`` of at most ``n + a``. Each may use half of what that allows.
+
+    Without ``count_links`` its members need only be connected, so it takes all that link with the most central text.
     """
 
     def centre(some: pa.Table) -> pa.Table:
@@ -43,13 +46,18 @@ def _with_cliques(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
         common = shingles[2 * counts > len(some)].view(np.int64)
         return pa.table({"clique": some["clique"][:1], "centre": pa.array([common], pa.list_(pa.int64()))})
 
-    @F.arrow_udf("boolean")
-    def is_central(own_texts: pa.Array, centres: pa.Array) -> pa.Array:
+    @F.arrow_udf("long")
+    def cost(own_texts: pa.Array, centres: pa.Array) -> pa.Array:
         sets = (own for bounds in tokens.chunk_bounds(own_texts) for own in similarity.sets(own_texts.slice(*bounds)))
         overlaps = [(len(own), np.isin(own.view(np.int64), theirs.values).sum()) for own, theirs in zip(sets, centres)]
         (size, shared), whole = np.array(overlaps).T, centres.value_lengths().to_numpy().astype(np.int64)
-        cost = 100 * (whole - shared) + similarity.percent * (size - shared)
-        return pa.array(2 * cost <= (100 - similarity.percent) * whole)
+        return pa.array(100 * (whole - shared) + similarity.percent * (size - shared))
+
+    def measured_from(some_texts: DataFrame) -> DataFrame:
+        centres = materialize(some_texts.groupBy("clique").applyInArrow(centre, "clique long, centre array<long>"))
+        allowed = (100 - similarity.percent) * F.size("centre").cast("long")
+        centred = salted_join(crowded, centres, ["clique"])
+        return centred.select(*crowded.columns, cost("text", "centre").alias("cost"), allowed.alias("allowed"))
 
     members = nodes.select(*FINGERPRINT, F.explode("anchors").alias("clique"))
     crowds = materialize(members.groupBy("clique").count().where(F.col("count") > similarity.block_documents))
@@ -58,9 +66,12 @@ def _with_cliques(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
     largest_crowd = F.max(F.struct("count", "clique"))["clique"].alias("clique")
     crowded = salted_join(members, crowds, ["clique"], "inner").groupBy(*FINGERPRINT).agg(largest_crowd)
     crowded = materialize(crowded.join(texts, FINGERPRINT))
-    some_texts = top_per_group(crowded, ["clique"], FINGERPRINT, _CENTRE_TEXTS, "place").groupBy("clique")
-    centres = materialize(some_texts.applyInArrow(centre, "clique long, centre array<long>"))
-    central = salted_join(crowded, centres, ["clique"]).where(is_central("text", "centre"))
+    measured = measured_from(top_per_group(crowded, ["clique"], FINGERPRINT, _CENTRE_TEXTS, "place"))
+    if count_links:
+        central = measured.where(2 * F.col("cost") <= F.col("allowed"))
+    else:
+        most_central = first_per_group(measured, ["clique"], ["cost", *FINGERPRINT])
+        central = measured_from(most_central).where(F.col("cost") <= F.col("allowed"))
     return materialize(nodes.join(central.select(*FINGERPRINT, "clique"), FINGERPRINT, "left"))
 
 
@@ -109,8 +120,11 @@ def _links(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
-def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The fingerprint, ``node``, ``n_shingles``, ``component`` and ``n_links`` of each distinct text with words."""
+def _classes(documents: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """The fingerprint, ``node``, ``n_shingles``, ``component`` and ``n_links`` of each distinct text with words.
+
+    ``n_links`` is null without ``count_links``.
+    """
     ship_package(documents.sparkSession)
     texts = documents.select(*named(fingerprint(text_or_empty())), text_or_empty().alias("text"))
     by_text = documents.select(*named(document_key())).groupBy(*FINGERPRINT)
@@ -120,7 +134,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         anchored = nodes.where(F.size("anchors") > 0).select(*FINGERPRINT)
         screened = screen(texts, F.col("hash"), anchored.select("hash")).dropDuplicates(FINGERPRINT)
         texts = materialize(screened.join(anchored, FINGERPRINT, "left_semi"))
-        links = materialize(_links(_with_cliques(nodes, texts, similarity), texts, similarity))
+        links = materialize(_links(_with_cliques(nodes, texts, similarity, count_links), texts, similarity))
         components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
         return keep(
             nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -130,7 +144,7 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
                 "node",
                 F.col("size").cast("long").alias("n_shingles"),
                 F.coalesce("component", "node").alias("component"),
-                (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+                F.when(F.lit(count_links), F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
             )
         )
 
@@ -144,7 +158,7 @@ def link_similar(documents: DataFrame, similarity: Similarity = Similarity()) ->
     ``n_links`` counts the other rows that are similar enough, repeated rows included. ``component_id`` is the smallest
     id that can be reached over links; it is null only if all those ids are. Links depend on the texts, never on ids.
     """
-    classes = _classes(documents, similarity)
+    classes = _classes(documents, similarity, count_links=True)
     facts = classes.select(*FINGERPRINT, "n_shingles", F.col("component.first_id").alias("component_id"), "n_links")
     alone = {"n_shingles": F.lit(0), "component_id": F.col("doc_id"), "n_links": F.lit(0)}
     linked = attach(documents, fingerprint(text_or_empty()), facts, hot_keys=True)
@@ -155,7 +169,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """One row, with the smallest id, of each component of :func:`link_similar`. Texts without words all stay."""
     leads, copy = unused_name("leads", documents), unused_name("copy", documents)
     leaders = (
-        _classes(documents, similarity)
+        _classes(documents, similarity, count_links=False)
         .where(F.col("node") == F.col("component"))
         .select(F.col("node.first_id").alias("doc_id"), *FINGERPRINT, F.lit(True).alias(leads))
     )

@@ -99,6 +99,13 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, t
     assert set(column(linked, "component_id", "n_links")) == {(0, 2999)} and tile_rows == [0]
 
 
+def test_a_crowd_of_loose_copies_is_dropped_without_comparing_its_pairs(spark, tile_rows):
+    page, generator = prose(0, 200), random.Random(1)
+    loose = [replaced(page, generator.sample(range(200), 4), f"visitor{n}x") for n in range(2000)]
+    kept = drop_near_duplicates(corpus(spark, [*loose, " ".join(page)]), Similarity(block_documents=50))
+    assert column(kept, "doc_id") == [0] and tile_rows == [0]
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b"), (None, "c"), (1, "d"), (1, "d"), (2, "D"), (2, "a  b"), (3, None), (3, None)]
     documents = table(spark, DOCUMENTS, rows)
