@@ -209,9 +209,12 @@ def test_field_names_are_a_header_only_in_a_files_first_line(spark):
     assert exports.ok_records(records).select("class_name", "comment_text").collect() == [("comment", "date")]
 
 
-def test_a_scope_removes_its_intermediate_tables_but_not_what_it_keeps(spark):
+def test_a_scope_removes_its_intermediate_tables_but_not_what_it_keeps(spark, tmp_path, monkeypatch):
+    # A folder of its own, since other applications may be writing to the session's.
+    monkeypatch.setattr("lectern.session.shared_folder", lambda _: str(tmp_path))
+
     def tables():
-        return set(files.children(spark, f"{shared_folder(spark)}/lectern"))
+        return set(tmp_path.glob("lectern/*"))
 
     before = tables()
     with scratch_scope() as keep:
