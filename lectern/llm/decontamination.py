@@ -2,12 +2,15 @@
 
 A spaced seed hashes the tokens that a fixed mask selects and ignores those between them, so it survives substitutions
 at the ignored positions. Equal seeds align a document with a benchmark item, and the tokens around them decide.
+
+A seed that very many items share, as in the template of a question, would pair each of its hits with all of them. Such
+hits are verified by hashing every window with every choice of ignored tokens instead, so the work per hit is bounded.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +25,14 @@ from lectern.session import materialize, scratch_scope
 class OverlapRule:
     """What counts as an overlap: ``window`` tokens in a row of which at most ``substitutions`` differ.
 
-    In a mask, ``#`` is hashed and ``-`` is ignored. The masks are checked to find every such window.
+    In a mask, ``#`` is hashed and ``-`` is ignored. The masks are checked to find every such window. A hit is
+    compared with at most ``max_contexts`` passages of the benchmark; that shapes the work and never the result.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("####-##", "###-#--##")
+    max_contexts: int = 256
 
     def __post_init__(self) -> None:
         if any(len(mask) > self.window for mask in self.masks):
@@ -51,6 +56,17 @@ class OverlapRule:
         """How many tokens before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def layouts(self) -> list[list[int]]:
+        """Each way to overlap around a seed: the first and last place of a window, then the places that must agree."""
+        equal = {self.reach + offset for offset in set.intersection(*map(set, self.offsets))}
+        found = []
+        for start, shortfall in product(range(self.reach + 1), repeat=2):
+            places = set(range(start, start + self.window - shortfall))
+            for ignored in combinations(sorted(places - equal), 0 if shortfall else self.substitutions):
+                found.append([start, max(places), *sorted(places.difference(ignored))])
+        return found
+
 
 def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
     """One row per position and mask, with the ``seed``, the tokens ``around`` it and the text's ``length`` in tokens.
@@ -85,6 +101,48 @@ def _matching_tokens(rule: OverlapRule) -> Column:
     return F.array_max(F.transform(F.sequence(F.lit(1), F.lit(rule.reach + 1)), window_sum))
 
 
+def _compared(hits: DataFrame, contexts: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The hits that overlap an item, with its ``item_id``, by comparing each with all contexts of its seed."""
+    tolerated = F.when(F.col("width") == rule.window, rule.substitutions).otherwise(0)
+    return (
+        lookup(hits, contexts.withColumnRenamed("around", "item_around"), ["seed"], "inner")
+        .withColumn("equal", F.zip_with("around", "item_around", lambda ours, theirs: (ours == theirs).cast("int")))
+        .where(_matching_tokens(rule) >= F.col("width") - tolerated)
+        .select(*hits.columns, "item_id")
+    )
+
+
+def _variants(seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """One row per seed and layout within its text, with the window's ``span`` and a hash, the ``variant``."""
+    first, last = F.col("layout")[0], F.col("layout")[1]
+    agreeing = F.transform(F.slice("layout", 3, rule.window), lambda place: F.get("around", place))
+    return (
+        seeds.withColumn("layout", F.explode(F.from_json(F.lit(str(rule.layouts)), "array<array<int>>")))
+        .where(F.get("around", first).isNotNull() & F.get("around", last).isNotNull())
+        .withColumns({"span": last - first + 1, "variant": F.xxhash64("seed", "layout", agreeing)})
+        .drop("layout")
+    )
+
+
+def _looked_up(hits: DataFrame, contexts: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The hits of :func:`_compared` by a join on variants, each of which stands for the smallest item that has it."""
+    key = ["seed", "variant"]
+    whole = _variants(contexts, rule).where(F.col("span") == F.col("width"))
+    known = materialize(whole.groupBy(*key).agg(F.min("item_id").alias("item_id")))
+    probes = materialize(screen(_variants(hits, rule), F.col("variant"), known.select("variant")))
+    return lookup(probes, known, key, "inner").select(*hits.columns, "item_id")
+
+
+def _verified(hits: DataFrame, contexts: DataFrame, rule: OverlapRule) -> DataFrame:
+    """Compare the hits whose seed has few contexts in the benchmark, and look up the others."""
+    crowded = materialize(contexts.groupBy("seed").count().where(F.col("count") > rule.max_contexts).select("seed"))
+    if crowded.isEmpty():
+        return _compared(hits, contexts, rule)
+    few = (lookup(side, crowded, ["seed"], "left_anti") for side in (hits, contexts))
+    many = (lookup(side, crowded, ["seed"], "left_semi") for side in (hits, contexts))
+    return _compared(*few, rule).unionByName(_looked_up(*many, rule))
+
+
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The key of each document that overlaps an item of ``benchmark`` (``item_id``, ``text``), with the evidence.
 
@@ -97,18 +155,15 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule
     """
     key = list(document_key())
     with scratch_scope() as keep:
-        item_seeds = materialize(
+        contexts = materialize(
             _seeds(benchmark.select("item_id", "text"), rule)
-            .groupBy("seed", F.col("around").alias("item_around"), F.least("length", F.lit(rule.window)).alias("width"))
+            .groupBy("seed", "around", F.least("length", F.lit(rule.window)).alias("width"))
             .agg(F.min("item_id").alias("item_id"))
         )
         document_seeds = _seeds(documents.select(*named(document_key()), "text"), rule).drop("length")
-        hits = materialize(screen(document_seeds, F.col("seed"), item_seeds.select("seed")))
-        tolerated = F.when(F.col("width") == rule.window, rule.substitutions).otherwise(0)
+        hits = materialize(screen(document_seeds, F.col("seed"), contexts.select("seed")))
         return keep(
-            lookup(hits, item_seeds, ["seed"], "inner")
-            .withColumn("equal", F.zip_with("around", "item_around", lambda ours, theirs: (ours == theirs).cast("int")))
-            .where(_matching_tokens(rule) >= F.col("width") - tolerated)
+            _verified(hits, contexts, rule)
             .groupBy(*key)
             .agg(
                 F.min("item_id").alias("item_id"),

@@ -5,7 +5,7 @@ from itertools import combinations
 
 import pytest
 
-from lectern.llm import queries
+from lectern.llm import decontamination, queries
 from lectern.llm.decontamination import OverlapRule, drop_contaminated, flag_contaminated
 from lectern.sources.tables import read_as_stored
 from tests.llm.support import column, corpus, prose, replaced, table
@@ -32,8 +32,29 @@ def test_exactly_the_documents_with_an_overlapping_window_are_flagged(spark):
     texts = [prose(seed, lengths.randrange(60), vocabulary=3) for seed in range(100, 500)]
     expected = [min((n for n, item in enumerate(items) if overlaps(text, item)), default=None) for text in texts]
     assert 40 < expected.count(None) < 360
-    found = flag_contaminated(corpus(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items)))
+    tables = corpus(spark, map(" ".join, texts)), benchmark(spark, map(" ".join, items))
+    found = flag_contaminated(*tables)
     assert column(found, "item_id", "contaminated") == [(item, item is not None) for item in expected]
+    evidence = ("item_id", "n_hits", "first_token", "last_token")
+    for max_contexts in (0, 1):
+        looked_up = flag_contaminated(*tables, OverlapRule(max_contexts=max_contexts))
+        assert column(looked_up, *evidence) == column(found, *evidence)
+
+
+def test_a_template_that_all_items_share_is_not_compared_item_by_item(spark, monkeypatch):
+    compared, pairs = decontamination._compared, []
+
+    def counting(hits, contexts, rule):
+        pairs.append(hits.join(contexts, "seed").count())
+        return compared(hits, contexts, rule)
+
+    monkeypatch.setattr(decontamination, "_compared", counting)
+    questions = [ITEM[:7] + prose(seed, 8) for seed in range(10, 1010)]
+    quotes = [replaced(questions[17], [7, 9]), replaced(questions[18], [7, 8, 9]), " ".join(questions[19])]
+    documents = corpus(spark, [*quotes, *map(" ".join, questions[500:])])
+    found = flag_contaminated(documents, benchmark(spark, map(" ".join, questions[:500])))
+    assert column(found.where("contaminated"), "doc_id", "item_id") == [(0, 17), (2, 19)]
+    assert sum(pairs) < 500
 
 
 @pytest.mark.parametrize(("substitutions", "caught"), [(2, True), (3, False)])
