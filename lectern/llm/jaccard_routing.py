@@ -88,7 +88,7 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _hot_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """An anchor and a rough frequency for at most ``HOT_KEYS`` common shingles; any values give the same links."""
     return (
-        _postings(texts.sample(similarity.probe_share, seed=0), similarity)
+        _postings(texts.sample(fraction=similarity.probe_share, seed=0), similarity)
         .groupBy("shingle")
         .agg(F.count("*").alias("seen"), F.min("hash").alias("hot_anchor"))
         .where(F.col("seen") > 2)

@@ -40,7 +40,7 @@ def _hot_lines(occurrences: DataFrame, probe_share: float) -> DataFrame:
 
     A sample picks these lines. It only decides which runs the sort may split, never what is dropped.
     """
-    probed = occurrences.sample(probe_share, seed=0).groupBy(*_LINE).count()
+    probed = occurrences.sample(fraction=probe_share, seed=0).groupBy(*_LINE).count()
     commonest = probed.where(F.col("count") > 1).orderBy(F.desc("count")).limit(HOT_KEYS)
     return (
         occurrences.join(F.broadcast(commonest), _LINE, "left_semi")

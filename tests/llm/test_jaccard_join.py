@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from lectern.llm import jaccard_join, prefix_tree, queries, sql
 from lectern.llm.jaccard_join import drop_near_duplicates, link_similar
-from lectern.llm.jaccard_routing import Similarity
+from lectern.llm.jaccard_routing import Similarity, routes
+from lectern.session import materialize, ship_package
 from lectern.sources.tables import read_as_stored
 from tests.llm.support import DOCUMENTS, column, corpus, prose, replaced, stated, table, uncoalesced
 from tests.support import assert_same_rows
@@ -112,3 +113,12 @@ def test_null_and_repeated_ids(spark):
     expected = [(None, 0), (2, 1), (1, 2), (1, 2), (1, 2), (2, 1), (3, 0), (3, 0)]
     assert column(link_similar(documents), "component_id", "n_links") == expected
     assert column(drop_near_duplicates(documents), "text") == ["c", "d", "a  b", None, None]
+
+
+def test_every_run_routes_the_texts_alike(spark):
+    page = prose(8, 60)
+    rows = ((n, 0, replaced(page, [n % 60], f"copy{n}x")) for n in range(300))
+    ship_package(spark)
+    texts = materialize(table(spark, "hash bigint, check bigint, text string", rows))
+    first, second = (column(routes(texts, Similarity(probe_share=0.02)), "anchors") for _ in range(2))
+    assert first == second
