@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm import tokens
@@ -58,7 +58,7 @@ class Similarity:
 
 
 def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row per text and ``shingle`` of its prefix; the first also has the set's ``size`` and ``spare`` shingles."""
+    """One row per text and ``shingle`` of its prefix; the first has a ``head`` of ``size`` and ``spare``."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
@@ -80,43 +80,46 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         texts.mapInArrow(prefixes, "hash long, check long, size int, spare int, prefix array<long>")
         .select(*FINGERPRINT, "size", "spare", F.posexplode("prefix").alias("place", "shingle"))
-        .withColumns({name: F.when(F.col("place") == 0, F.col(name)) for name in ("size", "spare")})
-        .drop("place")
+        .select(*FINGERPRINT, "shingle", F.when(F.col("place") == 0, F.struct("size", "spare")).alias("head"))
     )
 
 
+def _route(frequency: Column, anchor: Column) -> Column:
+    """Where a shingle sends its texts. Routes sort from the rarest shingle to the commonest."""
+    return F.struct(frequency.cast("long").alias("frequency"), "shingle", anchor.alias("anchor"))
+
+
 def _hot_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """An anchor and a rough frequency for at most ``HOT_KEYS`` common shingles; any values give the same links."""
+    """An estimated route, ``hot``, for at most ``HOT_KEYS`` common shingles; any estimates give the same links."""
     return (
         _postings(texts.sample(fraction=similarity.probe_share, seed=0), similarity)
         .groupBy("shingle")
-        .agg(F.count("*").alias("seen"), F.min("hash").alias("hot_anchor"))
+        .agg(F.count("*").alias("seen"), F.min("hash").alias("anchor"))
         .where(F.col("seen") > 2)
         .orderBy(F.desc("seen"))
         .limit(HOT_KEYS)
-        .select("shingle", "hot_anchor", (F.col("seen") / similarity.probe_share).cast("long").alias("hot_frequency"))
+        .select("shingle", _route(F.col("seen") / similarity.probe_share, F.col("anchor")).alias("hot"))
     )
 
 
 def routes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``size`` and the ``anchors`` of each distinct text with words. Similar texts have an anchor in common."""
-    hot = F.col("hot_anchor").isNotNull()
-    holders = Window.partitionBy("shingle", "cut")
-    frequency = F.coalesce("hot_frequency", F.count("*").over(holders))
-    anchor = F.coalesce("hot_anchor", F.min("hash").over(holders)).alias("anchor")
-    has_several = F.min("hash").over(holders) != F.max("hash").over(holders)
-    shared = F.when(hot | has_several, F.struct(frequency, "shingle", anchor))
+    # A hot shingle is salted in place and not by a second key, because Spark radix-sorts only by a single number.
+    salted = F.when(F.isnull("hot"), F.col("shingle")).otherwise(F.xxhash64("shingle", "hash"))
+    holders = Window.partitionBy("shingle")
+    frequency, anchor, last = (total.over(holders) for total in (F.count("*"), F.min("hash"), F.max("hash")))
+    shared = F.coalesce("hot", F.when(anchor != last, _route(frequency, anchor)))
     needed = F.greatest(F.size("rarest_first") - F.col("spare"), F.lit(0))
     return (
         _postings(texts, similarity)
         .join(F.broadcast(materialize(_hot_shingles(texts, similarity))), "shingle", "left")
-        .withColumn("cut", F.when(hot, F.col("hash")))
-        .select(*FINGERPRINT, "size", "spare", shared.alias("shared"))
-        .dropna(how="all", subset=["size", "shared"])
+        .withColumn("shingle", salted)
+        .select(*FINGERPRINT, "head", shared.alias("shared"))
+        .dropna(how="all", subset=["head", "shared"])
         .groupBy(*FINGERPRINT)
         .agg(
-            F.max("size").alias("size"),
-            F.max("spare").alias("spare"),
+            F.max("head.size").alias("size"),
+            F.max("head.spare").alias("spare"),
             F.sort_array(F.collect_set("shared"))["anchor"].alias("rarest_first"),
         )
         .select(*FINGERPRINT, "size", F.array_distinct(F.slice("rarest_first", 1, needed)).alias("anchors"))
