@@ -1,10 +1,11 @@
 """Finding embeddings that are nearly the same, by sorted projection passes.
 
 Each pass sorts the vectors by the signs of random projections, which brings close vectors near each other, and checks
-the cosine of each with its next neighbours. The verified pairs of all passes form components. An exact count of the
-links inside each component follows, so a group far larger than the window still gets its true numbers.
+the cosine of each with its next neighbours. That connects most near copies, but in a dense region linked vectors can
+lie any number of places apart. So every run of vectors that agree in a band of signs is then searched whole, however
+long it is, for links between what the passes left apart. An exact count of the links inside each component follows.
 
-Only signs are sorted. A vector itself travels in a pass only if its signs come close to those of some neighbour.
+Only signs are sorted and searched. A vector itself travels only if its signs come close to those of another.
 """
 
 from __future__ import annotations
@@ -32,15 +33,16 @@ _SIGNATURE_BITS = 64
 _SKETCH_PASSES = 4
 # The chance that a pair at the threshold is passed over because its sketches differ too much.
 _SKETCH_RISK = 1e-9
+# The chance that a pair at the threshold agrees in no band of signs.
+_BAND_RISK = 1e-9
 
 
 @dataclass(frozen=True)
 class ProjectionSearch:
     """Vectors link at a cosine of ``threshold`` or more. Each of the ``passes`` looks ``window`` places ahead.
 
-    Among ``n`` evenly spread vectors, one pass finds a pair at angle ``a`` with a chance of about
-    ``(1 - a / pi) ** log2(n / window)``. The defaults so find 94% of the isolated pairs that lie exactly at the
-    threshold among a billion vectors of one label, and more of all others. A task holds about two blocks of vectors.
+    Passes and window only steer the cost. However many vectors there are and however dense they lie, a pair at the
+    threshold is missed with a chance of at most 2e-9, and a closer one with less. A task holds about two blocks.
     """
 
     threshold: float = 0.98
@@ -60,6 +62,19 @@ class ProjectionSearch:
         chances = (math.comb(bits, count) * flip**count * (1 - flip) ** (bits - count) for count in range(bits + 1))
         return next(count for count, covered in enumerate(accumulate(chances)) if covered >= 1 - _SKETCH_RISK)
 
+    @property
+    def bandings(self) -> dict[int, int]:
+        """Per width in signs, how many bands it takes for linked vectors to agree in one, if the signatures hold them.
+
+        All vectors agree in a band of no signs, so there is a banding for any threshold and number of passes.
+        """
+        same_sign, needed = 1 - math.acos(self.threshold) / math.pi, {0: 1}
+        for width in range(1, _SIGNATURE_BITS // 2 + 1):
+            held = range(1, self.passes * (_SIGNATURE_BITS // width) + 1)
+            if enough := [bands for bands in held if (1 - same_sign**width) ** bands <= _BAND_RISK]:
+                needed[width] = enough[0]
+        return needed
+
 
 def _unit_rows(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one dimension, scaled to unit length in double precision."""
@@ -157,6 +172,83 @@ def _window_links(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
     )
 
 
+def _runs(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Each ``node``, ``clique`` and ``sketch`` once per band, in the ``group`` of those with the same signs there.
+
+    Wide bands make short runs, but more of them are needed. Each label takes the banding that copies its vectors least.
+    """
+    blocks = F.col("count") / search.block_vectors
+    bandings = (
+        F.struct(*named({"cost": bands * F.ceil(blocks / 2**width), "width": F.lit(width), "bands": F.lit(bands)}))
+        for width, bands in search.bandings.items()
+    )
+    kind, sized = ["label", "dimension"], vectors.withColumn("dimension", F.size("embedding")).drop("embedding")
+    chosen = sized.groupBy(*kind).count().select(*kind, F.array_min(F.array(*bandings)).alias("banding"))
+    band, width = F.col("band"), F.col("banding.width")
+    signature, skipped = F.col("signatures")[band % search.passes], (band / search.passes).cast("int") * width
+    signs = F.pmod(F.call_function("shiftright", signature, skipped), F.pow(F.lit(2), width).cast("long"))
+    return (
+        materialize(salted_join(sized, materialize(chosen), kind, "inner"))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.col("banding.bands") - 1)))
+        .withColumn("group", F.struct(*kind, "band", signs.alias("signs")))
+        .select("group", "node", "clique", F.slice("signatures", 1, _SKETCH_PASSES).alias("sketch"))
+    )
+
+
+def _sides(tile: pa.Table) -> Iterator[np.ndarray]:
+    """The places of the rows in a tile's low block, and of those in its high block."""
+    blocks = tile["block"].to_numpy()
+    return (np.flatnonzero(blocks == tile[side].to_numpy()) for side in ("low_block", "high_block"))
+
+
+def _run_links(vectors: DataFrame, connected: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Links ``a``-``b`` that connect all linked vectors of a run that are not ``connected`` already.
+
+    The runs are cut into tiles of sketches. A vector follows where its sketch is close to one of another component.
+    """
+    distance = search.sketch_distance
+
+    def sift_tile(tile: pa.Table) -> pa.Table:
+        low, high = _sides(tile)
+        sketches = tile["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(tile), -1).T
+        differing = np.zeros((len(low), len(high)), np.uint16)
+        for signs in sketches:
+            differing += np.bitwise_count(signs[low, None] ^ signs[high])
+        components = (tile["component"].combine_chunks().field(name).to_numpy() for name in FINGERPRINT)
+        near = (differing <= distance) & np.any([part[low, None] != part[high] for part in components], axis=0)
+        stays = np.zeros(len(tile), bool)
+        stays[low], stays[high] = near.any(axis=1), near.any(axis=0)
+        return tile.drop_columns(["sketch", "component"]).filter(stays)
+
+    def link_tile(tile: pa.Table) -> pa.Table:
+        unit, (low, high) = _unit_rows(tile["embedding"].combine_chunks()), _sides(tile)
+        first, second = np.nonzero(unit[low] @ unit[high].T >= search.threshold)
+        roots = local_roots(len(unit), low[first], high[second])
+        return pa.table({"a": tile["node"], "b": tile["node"].take(roots)}).filter(roots != np.arange(len(unit)))
+
+    placed = vectors.join(connected.withColumnRenamed("component", "clique"), "node", "left")
+    tiles = (
+        deal_to_tiles(_runs(placed, search), F.lit(1 / search.block_vectors))
+        .withColumn("component", F.coalesce("clique", "node"))
+        .drop("clique")
+    )
+    node_type = vectors.schema["node"].dataType.simpleString()
+    return (
+        tiles.groupBy(*TILE)
+        .applyInArrow(sift_tile, tiles.drop("sketch", "component").schema)
+        .join(vectors.select("node", "embedding"), "node")
+        .groupBy(*TILE)
+        .applyInArrow(link_tile, f"a {node_type}, b {node_type}")
+    )
+
+
+def _components(vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Each ``node`` that links with another, and its ``component``."""
+    connected = connected_components(_window_links(vectors, search))
+    known = connected.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    return connected_components(known.unionByName(_run_links(vectors, connected, search)))
+
+
 def _dot(first: str, second: str) -> Column:
     products = F.zip_with(first, second, lambda ours, theirs: ours.cast("double") * theirs)
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
@@ -183,8 +275,7 @@ def _link_counts(members: DataFrame, search: ProjectionSearch) -> DataFrame:
     """How many rows with other vectors each ``node`` of a component ``links`` with, without listing the pairs."""
 
     def count_tile(tile: pa.Table) -> pa.Table:
-        unit, blocks = _unit_rows(tile["embedding"].combine_chunks()), tile["block"].to_numpy()
-        low, high = (np.flatnonzero(blocks == tile[side].to_numpy()) for side in ("low_block", "high_block"))
+        unit, (low, high) = _unit_rows(tile["embedding"].combine_chunks()), _sides(tile)
         close = (unit[low] @ unit[high].T >= search.threshold) & (low[:, None] != high)
         copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
         links[low], links[high] = close @ copies[high], copies[low] @ close
@@ -208,7 +299,7 @@ def link_near_vectors(embeddings: DataFrame, search: ProjectionSearch = Projecti
     ship_package(embeddings.sparkSession)
     with scratch_scope() as keep:
         vectors = materialize(_distinct_vectors(embeddings, search))
-        groups = connected_components(_window_links(vectors, search)).withColumnRenamed("component", "group")
+        groups = _components(vectors, search).withColumnRenamed("component", "group")
         members = materialize(vectors.select("node", "copies", "embedding").join(groups, "node"))
         links = _link_counts(materialize(_with_cliques(members, search)), search)
         facts = keep(

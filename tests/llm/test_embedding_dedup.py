@@ -19,6 +19,33 @@ def embeddings(spark, vectors, labels):
     return table(spark, EMBEDDINGS, zip(range(len(vectors)), vectors, labels))
 
 
+def all_pairs(vectors):
+    """The ``RESULT`` for vectors of one label, from the cosines of all pairs."""
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    close = [np.flatnonzero(row) for some in np.array_split(unit, 20) for row in some @ unit.T >= 0.98]
+    roots = np.arange(len(unit))
+    while not np.array_equal(lowest := np.array([roots[others].min() for others in close]), roots):
+        roots = lowest
+    return [(place, len(close[place]) - 1, root, place == root) for place, root in enumerate(roots.tolist())]
+
+
+def loose_group():
+    """Thousands of vectors at cosines near 0.96, of which a few pairs link by chance."""
+    return 1 + 0.2 * np.random.default_rng(3).normal(size=(5000, 64))
+
+
+def clustered_label():
+    """Clusters from tight to wide, in which every fourth vector has a partner just above the threshold."""
+    generator, spreads = np.random.default_rng(4), [(1500, 0.2), (3000, 0.35), (3000, 0.7), (500, 5)]
+    unit = np.vstack([generator.normal(size=64) + spread * generator.normal(size=(n, 64)) for n, spread in spreads])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = generator.normal(size=unit[::4].shape)
+    aside -= (aside * unit[::4]).sum(axis=1, keepdims=True) * unit[::4]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.vstack([unit, 0.9801 * unit[::4] + math.sqrt(1 - 0.9801**2) * aside])
+
+
 def test_the_query_equals_its_statement(spark, data):
     expected = stated(sql.NEAR_DUPLICATE_EMBEDDINGS, embeddings=read_as_stored(spark, data, "embeddings"))
     assert_same_rows(queries.near_duplicate_embeddings(spark, data), expected)
@@ -37,6 +64,21 @@ def test_groups_far_larger_than_window_and_block_get_their_true_links(spark, sea
     assert_same_rows(linked.select(RESULT), stated(sql.NEAR_DUPLICATE_EMBEDDINGS, embeddings=rows))
 
 
+@pytest.mark.parametrize(
+    ("made", "search"),
+    [
+        (loose_group, ProjectionSearch()),
+        (clustered_label, ProjectionSearch()),
+        # With this many blocks, the label is cut into runs as a far larger one would be.
+        (clustered_label, ProjectionSearch(window=1, block_vectors=300)),
+    ],
+)
+def test_dense_regions_lose_no_link_beyond_the_window(spark, made, search):
+    vectors = made()
+    linked = link_near_vectors(embeddings(spark, vectors.tolist(), [0] * len(vectors)), search)
+    np.testing.assert_array_equal(column(linked, *RESULT), all_pairs(vectors))
+
+
 def test_isolated_pairs_just_above_the_threshold_are_found_and_those_just_below_are_not(spark):
     axes = np.linalg.qr(np.random.default_rng(1).normal(size=(10_000, 64, 2)))[0]
     cosines = np.tile([0.9801, 0.9799], 5000)[:, None]
