@@ -1,8 +1,9 @@
 """Scoring texts with an n-gram language model whose counts live in a log-frequency Bloom filter.
 
-The model is interpolated absolute discounting with a discount of one:
+The model is interpolated absolute discounting. The discount D is below one, so an n-gram seen once keeps some weight:
 
-    P(word | context) = (count(context word) - 1 + successors(context) * P(word | shorter context)) / count(context)
+    P(word | context) = (max(count(context word) - D, 0) + D * successors(context) * P(word | shorter context))
+                        / count(context)
 
 It rests on an additively smoothed word distribution. Every count in it is read by probing the filter.
 """
@@ -28,6 +29,7 @@ from lectern.sources import files
 
 BROADCAST_BYTES = 256 << 20
 PSEUDO_COUNT = 0.1
+DISCOUNT = 0.75
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _ANSWERS = ", ".join(["asker long, shard int", *(f"{name} array<double>" for name in STATISTICS)])
 
@@ -47,12 +49,13 @@ def _scorer(counts: NgramCounts) -> Scorer:
         probability = (count + PSEUDO_COUNT) / smoothed_tokens
         for row in range(1, order):
             context = np.roll(places[row - 1], 1)
-            retained, successors = found["retained"][context], found["successors"][context]
+            total = found["count"][context]
+            successors = np.minimum(found["successors"][context], total)
             known = (successors > 0) & (keys[context] == ngrams.stems[row])
             # An n-gram is no commoner than its suffix or its context, which removes most false positives.
             count = np.minimum(count, found["count"][places[row]])
-            mass = np.minimum(count, retained) + successors * probability
-            np.divide(mass, retained + successors, out=probability, where=known)
+            mass = np.maximum(np.minimum(count, total) - DISCOUNT, 0) + DISCOUNT * successors * probability
+            np.divide(mass, total, out=probability, where=known)
         exact = found["word_count"][places[0]]
         scores = {
             "n_tokens": per_text.lengths,

@@ -24,9 +24,10 @@ from lectern.session import materialize, ship_package
 SHARD_TEXT_BYTES = 16 << 20
 _LEAST_SHARDS = 8
 
-_END, _START, _RETAINED, _SUCCESSORS = tokens.scramble(np.arange(1, 5, dtype=np.uint64) << 40)
-_SHARD_SCHEMA = "shard int, filter binary, words binary, word_counts binary, tokens long"
-STATISTICS = ("word_count", "count", "retained", "successors")
+_END, _START = tokens.scramble(np.arange(1, 3, dtype=np.uint64) << 40)
+_ARRAYS = ("count_filter", "successor_filter", "words", "word_counts")
+_SHARD_SCHEMA = ", ".join(["shard int", *(f"{name} binary" for name in _ARRAYS), "tokens long"])
+STATISTICS = ("word_count", "count", "successors")
 
 
 class Ngrams(NamedTuple):
@@ -65,7 +66,7 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def packets(keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """Columns that stand beside sorted keys, as one row of arrays per ``shard``."""
+    """Columns that stand beside keys in the order of their shards, as one row of arrays per ``shard``."""
     shard = shard_of(keys, shards)
     starts = tokens.run_starts(shard)
     offsets = np.append(starts, len(keys)).astype(np.int32)
@@ -74,6 +75,12 @@ def packets(keys: np.ndarray, shards: int, **columns: np.ndarray) -> pa.RecordBa
     return pa.record_batch({"shard": shard[starts].astype(np.int32), **arrays})
 
 
+def _compact_packets(keys: np.ndarray, shards: int, by: list[str], **columns: np.ndarray) -> pa.RecordBatch:
+    """:func:`packets` whose entries are sorted ``by`` some columns, because equal values side by side compress well."""
+    order = np.lexsort([*(columns[name] for name in reversed(by)), shard_of(keys, shards)])
+    return packets(keys[order], shards, **{name: values[order] for name, values in columns.items()})
+
+
 def unpacked(rows: pa.Table, name: str) -> np.ndarray:
     """The arrays of a column of :func:`packets`, end to end."""
     return rows[name].combine_chunks().flatten().to_numpy()
@@ -100,38 +107,43 @@ def _tally(texts: pa.Array, order: int, shards: int) -> pa.RecordBatch:
         return _merged(stems.ravel(), endings.ravel(), np.ones(stems.size, np.int32))
 
     stems, endings, counts = _merged(*map(np.concatenate, zip(*starmap(counted, tokens.chunk_bounds(texts)))))
-    return packets(_keys(stems, endings), shards, stems=stems, endings=endings, counts=counts)
+    keys = _keys(stems, endings)
+    return _compact_packets(keys, shards, ["counts", "stems"], stems=stems, endings=endings, counts=counts)
+
 
+def _store_counts(tallies: pa.Table, shards: int) -> pa.Table:
+    """Put all n-grams of a shard into its filter, and tell the shards of the contexts how many successors these have.
 
-def _discount(tallies: pa.Table, shards: int) -> pa.Table:
-    """Keep a shard's words and repeated n-grams, and tell the shards of the contexts what these retain."""
+    The filter is built here so that an n-gram travels on as a few bits of it, not as a key and a count.
+    """
     stems, endings = unpacked(tallies, "stems").view(np.uint64), unpacked(tallies, "endings").view(np.uint32)
     stems, endings, counts = _merged(stems, endings, unpacked(tallies, "counts").astype(np.int64))
-    is_word, repeated = endings == 0, (endings != 0) & (counts > 1)
-    first, retained = _add_up(stems[repeated], counts[repeated] - 1)
-    kinds = {
-        "word": (stems[is_word], counts[is_word]),
-        "ngram": (_keys(stems[repeated], endings[repeated]), counts[repeated]),
-        "context": (stems[repeated][first], retained),
+    is_word = endings == 0
+    kinds = {"word": (stems[is_word], counts[is_word]), "context": np.unique(stems[~is_word], return_counts=True)}
+    sent = {
+        kind: _compact_packets(keys, shards, ["amounts"], counted=keys, amounts=amounts)
+        for kind, (keys, amounts) in kinds.items()
     }
-    sent = {kind: packets(keys, shards, counted=keys, amounts=amounts) for kind, (keys, amounts) in kinds.items()}
+    bits = frequency_filter.build(_keys(stems, endings), counts).view(np.int64)
+    sent["filter"] = pa.record_batch([[tallies["shard"][0].as_py()], [[]], [bits]], schema=sent["word"].schema)
     return pa.Table.from_batches(rows.append_column("kind", pa.repeat(kind, len(rows))) for kind, rows in sent.items())
 
 
 def _build_shard(rows: pa.Table) -> pa.Table:
-    keys, amounts = unpacked(rows, "counted").view(np.uint64), unpacked(rows, "amounts")
-    kinds, lengths = rows["kind"].to_numpy(), rows["amounts"].combine_chunks().value_lengths().to_numpy()
-    by_kind = (amounts * np.repeat(kinds == kind, lengths) for kind in ("word", "ngram", "context"))
-    first, as_word, as_ngram, retained = _add_up(keys, *by_kind)
-    keys, successors = keys[first], as_word + as_ngram - retained
-    context = (retained > 0) & (successors > 0)
-    words = frequency_filter.build(
-        np.concatenate([keys, keys[context] ^ _RETAINED, keys[context] ^ _SUCCESSORS]),
-        np.concatenate([np.maximum(as_word, as_ngram - 1), retained[context], successors[context]]),
-    )
-    arrays = {"filter": words, "words": keys[as_word > 0], "word_counts": as_word[as_word > 0]}
+    kinds = rows["kind"].to_numpy()
+    words, contexts, built = (rows.filter(kinds == kind) for kind in ("word", "context", "filter"))
+    keys = unpacked(contexts, "counted").view(np.uint64)
+    first, successors = _add_up(keys, unpacked(contexts, "amounts"))
+    vocabulary = unpacked(words, "counted").view(np.uint64)
+    ascending = np.argsort(vocabulary)
+    arrays = {
+        "count_filter": unpacked(built, "amounts") if len(built) else np.zeros(1, np.uint64),
+        "successor_filter": frequency_filter.build(keys[first], successors),
+        "words": vocabulary[ascending],
+        "word_counts": unpacked(words, "amounts")[ascending],
+    }
     stored = {name: [values.tobytes()] for name, values in arrays.items()}
-    return pa.table({"shard": rows["shard"][:1], **stored, "tokens": [as_word.sum()]})
+    return pa.table({"shard": rows["shard"][:1], **stored, "tokens": [arrays["word_counts"].sum()]})
 
 
 @dataclass(frozen=True)
@@ -149,9 +161,8 @@ class NgramCounts:
 def count_ngrams(documents: DataFrame, order: int = 2, shard_text_bytes: int = SHARD_TEXT_BYTES) -> NgramCounts:
     """Count the n-grams up to ``order`` in all texts. Repeated rows count again, and an empty text is one end token.
 
-    The filter holds each word's count, and each longer n-gram's count less one, so those seen once take no room. Each
-    context that retains any such count also has their sum and its number of distinct successors there. Beside its
-    filter, a shard keeps the exact counts of its words.
+    One filter of a shard holds the count of every n-gram, those seen once included, and another each context's number
+    of distinct successors. Beside its filters, a shard keeps the exact counts of its words.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -167,11 +178,12 @@ def count_ngrams(documents: DataFrame, order: int = 2, shard_text_bytes: int = S
         return rows.repartitionById(shards, "shard").groupBy("shard")
 
     tallies = texts.mapInArrow(count_chunks, "shard int, stems array<long>, endings array<int>, counts array<int>")
-    discounted = by_shard(tallies).applyInArrow(
-        lambda rows: _discount(rows, shards), "shard int, counted array<long>, amounts array<long>, kind string"
+    stored = by_shard(tallies).applyInArrow(
+        lambda rows: _store_counts(rows, shards), "shard int, counted array<long>, amounts array<long>, kind string"
     )
-    table = materialize(by_shard(discounted).applyInArrow(_build_shard, _SHARD_SCHEMA))
-    totals = table.agg(F.sum("tokens"), F.sum(F.octet_length("words")), F.sum(F.octet_length("filter"))).first()
+    table = materialize(by_shard(stored).applyInArrow(_build_shard, _SHARD_SCHEMA))
+    filters = F.octet_length("count_filter") + F.octet_length("successor_filter")
+    totals = table.agg(F.sum("tokens"), F.sum(F.octet_length("words")), F.sum(filters)).first()
     token_count, word_bytes, filter_bytes = (total or 0 for total in totals)
     return NgramCounts(order, shards, token_count, word_bytes // 8, 2 * word_bytes + filter_bytes, table.drop("tokens"))
 
@@ -180,8 +192,8 @@ def packed_shards(rows: Iterable) -> Iterator[bytes]:
     """Rows of :attr:`NgramCounts.table` as 64-bit numbers: an empty filter, then each shard's header and arrays."""
     yield bytes(8)
     for row in rows:
-        header = np.array([row["shard"], len(row["filter"]) // 8, len(row["words"]) // 8], "<u8")
-        yield b"".join([header.tobytes(), row["filter"], row["words"], row["word_counts"]])
+        header = np.array([row["shard"], *(len(row[name]) // 8 for name in _ARRAYS[:-1])], "<u8")
+        yield b"".join([header.tobytes(), *(row[name] for name in _ARRAYS)])
 
 
 class LoadedShards:
@@ -190,30 +202,32 @@ class LoadedShards:
     def __init__(self, packed: bytes | np.memmap, shards: int) -> None:
         self._shards = shards
         self._vocabularies: dict[int, np.ndarray] = {}
-        self._extents: dict[int, tuple[int, int]] = {}
+        self._extents: dict[str, dict[int, tuple[int, int]]] = {"count": {}, "successors": {}}
         self._packed, end = np.frombuffer(packed, "<u8"), 1
         while end < len(self._packed):
-            shard, length, vocabulary = self._packed[end : end + 3].tolist()
-            start, end = end + 3, end + 3 + length + 2 * vocabulary
-            self._extents[shard] = start, length
-            self._vocabularies[shard] = self._packed[start + length : end].reshape(2, vocabulary)
+            shard, *lengths, vocabulary = self._packed[end : end + 4].tolist()
+            start = end + 4
+            for extents, length in zip(self._extents.values(), lengths):
+                extents[shard], start = (start, length), start + length
+            end = start + 2 * vocabulary
+            self._vocabularies[shard] = self._packed[start:end].reshape(2, vocabulary)
 
     def read(self, keys: np.ndarray) -> dict[str, np.ndarray]:
         """The ``STATISTICS`` of sorted keys. Only ``word_count`` is exact; the others are probed from the filter."""
         found = {name: np.zeros(len(keys)) for name in STATISTICS}
-        starts, lengths = np.zeros(len(keys), np.int64), np.ones(len(keys), np.int64)
         shard = shard_of(keys, self._shards)
         bounds = [*tokens.run_starts(shard).tolist(), len(keys)]
-        for own in map(slice, bounds, bounds[1:]):
-            starts[own], lengths[own] = self._extents.get(shard[own.start], (0, 1))
+        runs = list(map(slice, bounds, bounds[1:]))
+        for own in runs:
             words, counts = self._vocabularies.get(shard[own.start], ((), ()))
             if len(words):
                 places = np.minimum(np.searchsorted(words, keys[own]), len(words) - 1)
                 found["word_count"][own] = counts[places] * (words[places] == keys[own])
-        present = np.arange(len(keys))
-        for name, salt in (("count", np.uint64(0)), ("retained", _RETAINED), ("successors", _SUCCESSORS)):
-            probed = starts[present], lengths[present], keys[present] ^ salt
-            estimates = frequency_filter.estimate(self._packed, *probed)
+        present, starts, lengths = np.arange(len(keys)), np.zeros(len(keys), np.int64), np.ones(len(keys), np.int64)
+        for name, extents in self._extents.items():
+            for own in runs:
+                starts[own], lengths[own] = extents.get(shard[own.start], (0, 1))
+            estimates = frequency_filter.estimate(self._packed, starts[present], lengths[present], keys[present])
             found[name][present] = estimates
             present = present[estimates > 0]
         return found

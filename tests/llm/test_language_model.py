@@ -43,7 +43,7 @@ def exact_scores(texts, order):
         result = (counts[word] + 0.1) / (totals[()] + 0.1 * (successors[()] + 1))
         for ngram in longer:
             if totals[ngram[:-1]]:
-                result = (max(counts[ngram] - 1, 0) + successors[ngram[:-1]] * result) / totals[ngram[:-1]]
+                result = (max(counts[ngram] - 0.75, 0) + 0.75 * successors[ngram[:-1]] * result) / totals[ngram[:-1]]
         return result
 
     return [sum(math.log10(probability(*token)) for token in ngrams(words, order)) for words in texts]
@@ -69,6 +69,15 @@ def test_scores_are_close_to_those_from_exact_counts_whether_or_not_the_filter_i
     assert_same_rows(score_texts(documents, counts, broadcast_bytes=0), scored)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_bigram_seen_once_scores_above_one_never_seen(spark, broadcast_bytes):
+    seen, unseen = ([f"a{number} b{(number + shift) % 50}" for number in range(50)] for shift in (0, 1))
+    scored = score_texts(corpus(spark, seen + unseen), count_ngrams(corpus(spark, seen)), broadcast_bytes)
+    once, never = np.reshape(column(scored, "score"), (2, 50))
+    # The median allows for the filter's rare false positives.
+    assert once.min() > np.median(never) + 1
+
+
 def test_the_shards_grow_with_the_corpus(spark):
     texts = [" ".join(prose(seed, 300, vocabulary=10**5)) for seed in range(100)]
     small, large = (count_ngrams(corpus(spark, texts[:size]), shard_text_bytes=10_000) for size in (20, 100))
