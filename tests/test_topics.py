@@ -1,14 +1,17 @@
 """Vocabularies, least squares and topic models, against dense NumPy versions."""
 
+import pickle
 from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from lectern.learning.least_squares import nonnegative_least_squares
+from lectern.learning.passes import fit_on_executors
 from lectern.learning.topics import TopicModel, TopicSettings, fit_topic_models
 from lectern.learning.vocabulary import VocabularyLimits, fit_vocabularies, fit_vocabulary
 from lectern.queries import text
@@ -76,6 +79,45 @@ def test_separate_themes_are_recovered_exactly(spark):
     assert sorted(models[0, 3].top_words(2)) == ["a, b", "d, e", "f, g"]
 
 
+def test_only_the_final_topics_are_collected(spark, monkeypatch):
+    words = np.random.default_rng(0).integers(2000, size=(400, 30))
+    documents = documents_of(spark, ({f"w{word}" for word in own} for own in words)).repartition(4)
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        sizes.append(len(pickle.dumps(collected := collect(rdd))))
+        return collected
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    subsets = [(F.col("n") % 2 == parity, [2, 3]) for parity in (0, 1)]
+    models, _ = fit_topic_models(documents, subsets, TopicSettings(VocabularyLimits(min_docs=1), max_iterations=4))
+    assert [len(model.errors) for model in models.values()] == [4] * 4
+    assert sum(sizes) < 1.1 * sum(model.topics.nbytes for model in models.values())
+
+
+def test_fits_on_executors_see_every_row_of_many_partitions_and_end_one_by_one(spark):
+    class Countdown:
+        def __init__(self, scans):
+            self.scans, self.seen = scans, []
+
+        def question(self):
+            return self.scans - len(self.seen) or None
+
+        def advance(self, sums):
+            self.seen.append(sums["ids"])
+
+        def result(self):
+            return self.seen
+
+    results = fit_on_executors(
+        spark.range(1000, numPartitions=35),
+        lambda batch: batch["id"].to_numpy(),
+        lambda ids, factor: [("ids", factor * ids.sum())],
+        [lambda scans=scans: Countdown(scans) for scans in (2, 0, 1)],
+    )
+    assert results == [[999_000, 499_500], [], [499_500]]
+
+
 def test_an_empty_vocabulary_gives_zero_mixes(spark):
     documents = documents_of(spark, ["a", "b"])
     model = fit_topic_models(documents, [(F.lit(True), [3])])[0][0, 3]
