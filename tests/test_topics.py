@@ -1,6 +1,7 @@
 """Vocabularies, least squares and topic models, against dense NumPy versions."""
 
 import pickle
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -10,10 +11,11 @@ from hypothesis import strategies as st
 from pyspark import RDD
 from pyspark.sql import functions as F
 
+from lectern.learning.corpus import with_terms
 from lectern.learning.least_squares import nonnegative_least_squares
 from lectern.learning.passes import fit_on_executors
 from lectern.learning.topics import TopicModel, TopicSettings, fit_topic_models
-from lectern.learning.vocabulary import VocabularyLimits, fit_vocabularies, fit_vocabulary
+from lectern.learning.vocabulary import Vocabulary, VocabularyLimits, fit_vocabularies, fit_vocabulary
 from lectern.queries import text
 from lectern.sources.published import read_published
 from lectern.sources.tables import read_table
@@ -72,6 +74,20 @@ def test_each_subset_is_cut_to_its_own_commonest_terms(spark):
     assert sorted(map(tuple, kept.select("subset", "term", "doc_count").collect())) == [(0, "b", 2), (1, "d", 2)]
 
 
+def test_terms_are_counted_and_numbered_from_tokens_without_being_spelled_out(spark):
+    texts = ["ababab", "", "b", "abé", "éba", None, "ab", "aaaa", "bé"]
+    rows = ({"n": n, "tokens": None if own is None else list(own)} for n, own in enumerate(texts))
+    documents = frame(spark, "n int, tokens array<string>", rows)
+    spelled = {row.n: row.terms or [] for row in with_terms(documents).collect()}
+    counts = Counter(term for terms in spelled.values() for term in terms)
+    kept = sorted(term for term, count in counts.items() if count >= 2)
+
+    table = fit_vocabulary(documents, VocabularyLimits(min_docs=2, max_share=1.0))
+    assert dict(table.select("term", "doc_count").collect()) == {term: counts[term] for term in kept}
+    encoded = dict(Vocabulary.from_table(table).encode(documents).select("n", "term_ids").collect())
+    assert encoded == {n: [place for place, term in enumerate(kept) if term in own] for n, own in spelled.items()}
+
+
 def test_separate_themes_are_recovered_exactly(spark):
     documents = documents_of(spark, ["abc", "de", "fghi", ""] * 10)
     models, _ = fit_topic_models(documents, [(F.lit(True), [3])], TopicSettings(VocabularyLimits(min_docs=2)))
