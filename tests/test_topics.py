@@ -15,11 +15,11 @@ from lectern.learning.corpus import with_terms
 from lectern.learning.least_squares import nonnegative_least_squares
 from lectern.learning.passes import fit_on_executors
 from lectern.learning.topics import TopicModel, TopicSettings, fit_topic_models
-from lectern.learning.vocabulary import Vocabulary, VocabularyLimits, fit_vocabularies, fit_vocabulary
+from lectern.learning.vocabulary import Vocabulary, VocabularyLimits, fit_vocabularies, fit_vocabulary, term_rating_lift
 from lectern.queries import text
 from lectern.sources.published import read_published
 from lectern.sources.tables import read_table
-from tests.support import frame
+from tests.support import configured, frame, plan_of
 
 
 def best_mixes(topics: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +88,22 @@ def test_terms_are_counted_and_numbered_from_tokens_without_being_spelled_out(sp
     assert encoded == {n: [place for place, term in enumerate(kept) if term in own] for n, own in spelled.items()}
 
 
+def test_the_lift_counts_each_professor_once_without_a_row_for_every_use_of_a_term(spark):
+    generator = np.random.default_rng(0)
+    texts = [[term for term in "abcd" if generator.random() < 0.3] for _ in range(300)]
+    rows = [{"prof_id": [7, None, n % 50][n % 3], "rating": n % 5 + 1, "terms": own} for n, own in enumerate(texts)]
+    documents = frame(spark, "prof_id bigint, rating int, terms array<string>", rows).repartition(3)
+    vocabulary = fit_vocabulary(documents, VocabularyLimits(min_docs=1)).where("term != 'b'")
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}
+    with configured(spark, small | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        lift = term_rating_lift(documents, vocabulary)
+        found = {row.term: row[1:4] for row in lift.collect()}
+    assert "Generate" not in plan_of(lift) and sorted(found) == ["a", "c", "d"]
+    for term, figures in found.items():
+        own = [row for row in rows if term in row["terms"]]
+        assert figures == (len(own), len({row["prof_id"] for row in own}), sum(row["rating"] for row in own) / len(own))
+
+
 def test_separate_themes_are_recovered_exactly(spark):
     documents = documents_of(spark, ["abc", "de", "fghi", ""] * 10)
     models, _ = fit_topic_models(documents, [(F.lit(True), [3])], TopicSettings(VocabularyLimits(min_docs=2)))
