@@ -249,6 +249,24 @@ def test_each_part_of_a_tree_model_learns_from_its_own_bounded_sample_and_all_ro
         assert np.mean(predicted == unseen.ratings) > np.mean(plain == unseen.ratings) - 0.03
 
 
+def test_scoring_with_trees_holds_only_a_block_of_rows_at_a_time(spark, training, monkeypatch):
+    class Gauge:
+        """Stands in for a grove, and votes with the megabytes of rows that are scored together."""
+
+        @classmethod
+        def from_bytes(cls, content):
+            return cls()
+
+        def totals(self, dense, flags, flag_count):
+            return np.tile([dense.nbytes / 2**20, 1], (len(dense), 1))
+
+    model = RandomForest(trees=1).fit(training)
+    monkeypatch.setattr("lectern.learning.ensembles.Ensemble", Gauge)
+    rows = spark.range(100_000, numPartitions=1).selectExpr("0 fit", "array_repeat(0d, 50) dense", "array(0) flags")
+    count, megabytes = model.transform(rows).selectExpr("count(*)", "max(scores[0] / scores[1])").first()
+    assert count == 100_000 and megabytes < 20
+
+
 def test_each_tree_of_a_forest_has_its_own_bootstrap_from_the_root(training):
     groves = ensembles(RandomForest(trees=50).fit(training))
     assert [len(grove.roots) for grove in groves].count(20) == 2 and sum(len(grove.roots) for grove in groves) == 50
