@@ -3,13 +3,14 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from lectern.learning.arrays import uniform_draws
+from lectern.learning.arrays import to_lists, uniform_draws
 from lectern.learning.boosting import GradientBoosting
 from lectern.learning.ensembles import samples
 from lectern.learning.forest import RandomForest
@@ -19,7 +20,7 @@ from lectern.learning.passes import scanning
 from lectern.learning.registry import MODELS, learners, load_model
 from lectern.learning.stacking import halves
 from lectern.learning.training import TrainingSet
-from lectern.learning.trees import Ensemble, quantile_edges
+from lectern.learning.trees import Ensemble, Trees, quantile_edges
 from lectern.session import scratch_scope
 from tests.support import frame
 
@@ -223,6 +224,30 @@ def ensembles(model):
     return [Ensemble.from_bytes(part.ensemble) for part in model.parts.collect()]
 
 
+def plain_totals(ensemble, sample):
+    """The arguments of ``totals`` for the sample, and its result from following every tree down from its root."""
+    bins = map(np.searchsorted, ensemble.edges, sample.features.T)
+    dense, flags = np.hsplit(sample.features, [sample.topics])
+    codes, trees, totals = np.column_stack([*bins, flags]), ensemble.trees, np.zeros(1)
+    for root in ensemble.roots:
+        nodes = np.full(len(codes), root)
+        while not trees.is_leaf()[nodes].all():
+            nodes = trees.left[nodes] + (codes[np.arange(len(codes)), trees.feature[nodes]] > trees.threshold[nodes])
+        totals = totals + ensemble.values[nodes]
+    return (to_lists(dense), pa.array(list(map(np.flatnonzero, flags))), flags.shape[1]), totals
+
+
+@pytest.mark.parametrize("name", ["hist_gradient_boosting", "xgboost_cls"])
+def test_boosted_trees_are_scored_without_walking_them(spark, monkeypatch, name):
+    wide = Sample(3000, seed=5)
+    wide.features = np.hstack([wide.features, np.random.default_rng(0).random((3000, 15)) < wide.ratings[:, None] / 9])
+    boosters = ensembles(replace(LEARNERS[name], iterations=10).fit(wide.training(spark)))
+    monkeypatch.delattr(Trees, "step")
+    for booster in boosters:
+        features, expected = plain_totals(booster, wide)
+        assert booster.totals(*features) == pytest.approx(expected, abs=1e-12)
+
+
 def test_boosting_stops_early_only_above_its_number_of_rows(training):
     learner = GradientBoosting(TreeLimits(max_depth=4, min_leaf_rows=5), iterations=30, learning_rate=0.9, patience=1)
     stopping, full = (replace(learner, early_stopping_rows=rows).fit(training) for rows in (100, 10_000))
