@@ -248,6 +248,19 @@ def test_boosted_trees_are_scored_without_walking_them(spark, monkeypatch, name)
         assert booster.totals(*features) == pytest.approx(expected, abs=1e-12)
 
 
+def test_many_rows_walk_one_deep_tree_at_a_time(training, monkeypatch):
+    [grove] = ensembles(RandomForest(trees=4).fit(training))
+    features, expected = plain_totals(grove, Sample(50_000, seed=5))
+    step, started = Trees.step, []
+
+    def counted(trees, binned, rows, nodes):
+        started.append(np.isin(grove.roots, nodes).sum())
+        return step(trees, binned, rows, nodes)
+
+    monkeypatch.setattr(Trees, "step", counted)
+    assert np.array_equal(grove.totals(*features), expected) and max(started) == 1
+
+
 def test_boosting_stops_early_only_above_its_number_of_rows(training):
     learner = GradientBoosting(TreeLimits(max_depth=4, min_leaf_rows=5), iterations=30, learning_rate=0.9, patience=1)
     stopping, full = (replace(learner, early_stopping_rows=rows).fit(training) for rows in (100, 10_000))
