@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -73,11 +74,15 @@ def _broadcast(counts: NgramCounts) -> Callable[[], LoadedShards]:
 
     They go as a file that the executor's Python workers map and so share, whereas each would hold its own copy of a
     broadcast variable. The file stays in the shared folder until the application ends, for executors that join later.
+    If that folder is mounted, the workers map the file where it lies. Otherwise Spark copies it to each executor.
     """
     spark, shards, name = counts.table.sparkSession, counts.shards, f"ngram-filter-{uuid.uuid4().hex}"
     files.make_temporary(spark, folder := new_folder(spark, "filter"))
     files.write_pieces(spark, f"{folder}/{name}", packed_shards(counts.table.toLocalIterator()))
-    spark.sparkContext.addFile(files.qualified(spark, f"{folder}/{name}"))
+    address = files.qualified(spark, f"{folder}/{name}")
+    if address.startswith("file:"):
+        return lambda: LoadedShards(np.memmap(unquote(urlsplit(address).path), mode="r"), shards)
+    spark.sparkContext.addFile(address)
     return lambda: LoadedShards(np.memmap(SparkFiles.get(name), mode="r"), shards)
 
 

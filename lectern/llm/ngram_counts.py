@@ -181,7 +181,10 @@ def count_ngrams(documents: DataFrame, order: int = 2, shard_text_bytes: int = S
     stored = by_shard(tallies).applyInArrow(
         lambda rows: _store_counts(rows, shards), "shard int, counted array<long>, amounts array<long>, kind string"
     )
-    table = materialize(by_shard(stored).applyInArrow(_build_shard, _SHARD_SCHEMA))
+    built = by_shard(stored).applyInArrow(_build_shard, _SHARD_SCHEMA).rdd
+    table = materialize(documents.sparkSession.createDataFrame(built, _SHARD_SCHEMA))
+    # The shuffles are many times larger than the table, and would stay on disk until a garbage collection finds them.
+    built.cleanShuffleDependencies(blocking=True)
     filters = F.octet_length("count_filter") + F.octet_length("successor_filter")
     totals = table.agg(F.sum("tokens"), F.sum(F.octet_length("words")), F.sum(filters)).first()
     token_count, word_bytes, filter_bytes = (total or 0 for total in totals)

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,24 @@ def test_the_shards_grow_with_the_corpus(spark):
     assert large.shards > 4 * small.shards and large.size_bytes > 4 * small.size_bytes
 
 
+def test_counting_leaves_no_shuffled_ngrams_on_disk(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    documents = corpus(spark, [" ".join(prose(seed, 300, vocabulary=10**5)) for seed in range(100)])
+    before = shuffle_files()
+    counts = count_ngrams(documents)
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < counts.size_bytes / 10
+
+
+def test_a_filter_in_a_mounted_folder_is_not_copied_to_the_executors(spark):
+    documents, before = corpus(spark, ["a b", "b"]), set(spark.sparkContext.listFiles)
+    assert column(score_texts(documents, count_ngrams(documents)), "n_known") == [3, 2]
+    assert not [name for name in set(spark.sparkContext.listFiles) - before if "ngram-filter" in name]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [-1, 1000])
 def test_a_model_of_nothing_scores_everything_zero(spark, broadcast_bytes):
     scored = score_texts(corpus(spark, [None, "a B"]), count_ngrams(corpus(spark, [])), broadcast_bytes)
