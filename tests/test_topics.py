@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,15 @@ from lectern.learning.corpus import with_terms
 from lectern.learning.least_squares import nonnegative_least_squares
 from lectern.learning.passes import fit_on_executors
 from lectern.learning.topics import TopicModel, TopicSettings, fit_topic_models
-from lectern.learning.vocabulary import Vocabulary, VocabularyLimits, fit_vocabularies, fit_vocabulary, term_rating_lift
+from lectern.learning.vocabulary import (
+    Vocabulary,
+    VocabularyLimits,
+    document_matrix,
+    fit_vocabularies,
+    fit_vocabulary,
+    term_matrix,
+    term_rating_lift,
+)
 from lectern.queries import text
 from lectern.sources.published import read_published
 from lectern.sources.tables import read_table
@@ -104,6 +113,16 @@ def test_the_lift_counts_each_professor_once_without_a_row_for_every_use_of_a_te
         assert figures == (len(own), len({row["prof_id"] for row in own}), sum(row["rating"] for row in own) / len(own))
 
 
+def test_term_matrices_take_two_bytes_a_cell_and_multiply_like_dense_ones():
+    generator = np.random.default_rng(0)
+    ones = generator.random((2000, 600)) < generator.choice([0, 0.5], (2000, 1))
+    term_ids = pa.array(list(map(np.flatnonzero, ones)), pa.list_(pa.int32()))
+    for sparse, plain in ((term_matrix(term_ids), ones), (document_matrix(term_ids, 600), ones.T)):
+        table = generator.random((plain.shape[1], 3))
+        assert sparse @ table == pytest.approx(plain @ table)
+        assert len(pickle.dumps(sparse)) < 2.2 * ones.sum()
+
+
 def test_separate_themes_are_recovered_exactly(spark):
     documents = documents_of(spark, ["abc", "de", "fghi", ""] * 10)
     models, _ = fit_topic_models(documents, [(F.lit(True), [3])], TopicSettings(VocabularyLimits(min_docs=2)))
