@@ -13,6 +13,7 @@ import pytest
 from lectern.llm import frequency_filter, queries, sql
 from lectern.llm.language_model import score_texts
 from lectern.llm.ngram_counts import count_ngrams
+from lectern.session import materialize
 from lectern.sources.tables import read_as_stored
 from tests.llm.support import column, corpus, prose, stated
 from tests.support import assert_same_rows
@@ -91,7 +92,8 @@ def test_counting_leaves_no_shuffled_ngrams_on_disk(spark):
     def shuffle_files():
         return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
-    documents = corpus(spark, [" ".join(prose(seed, 300, vocabulary=10**5)) for seed in range(100)])
+    # Stored texts have no shuffle of their own that could be mistaken for the n-grams.
+    documents = materialize(corpus(spark, [" ".join(prose(seed, 300, vocabulary=10**5)) for seed in range(100)]))
     before = shuffle_files()
     counts = count_ngrams(documents)
     assert sum(path.stat().st_size for path in shuffle_files() - before) < counts.size_bytes / 10
