@@ -34,3 +34,26 @@ def test_a_term_is_collected_once_however_many_folds_know_it(documents, monkeypa
     expected = (np.log(81 / 21) + 1) * (1 - np.eye(FOLDS, len(terms)))
     assert np.array([vocabulary.idf for vocabulary in vocabularies]) == pytest.approx(expected)
     assert sorted(collected) == terms
+
+
+def test_the_documents_are_read_once(spark, documents):
+    seen = spark.sparkContext.accumulator(0)
+
+    def tallied(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert without_each_fold(documents.mapInArrow(tallied, documents.schema)).count() == 8 * FOLDS
+    assert seen.value == 100
+
+
+def test_documents_without_terms_count_and_null_terms_do_not(spark):
+    documents = spark.createDataFrame([(["a", None],), (["a"],), ([None],), ([],)], "terms array<string>")
+    [row] = fit_vocabularies(documents, [F.lit(True)], VocabularyLimits(min_docs=1)).collect()
+    assert (row.term, row.doc_count, row.idf) == ("a", 2, pytest.approx(np.log(5 / 3) + 1))
+
+
+def test_no_documents_give_empty_vocabularies(documents):
+    vocabularies = Vocabulary.from_subsets(without_each_fold(documents.limit(0)), FOLDS)
+    assert [(len(vocabulary.terms), len(vocabulary.idf)) for vocabulary in vocabularies] == [(0, 0)] * FOLDS
