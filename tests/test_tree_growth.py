@@ -7,6 +7,7 @@ import pytest
 from lectern.learning.arrays import to_lists
 from lectern.learning.ensembles import Sample
 from lectern.learning.forest import RandomForest
+from lectern.learning.gradient_trees import TreeLimits, grow_tree
 from lectern.learning.trees import BinnedRows, quantile_edges
 
 ROWS, BINS = 3000, 64
@@ -58,3 +59,27 @@ def test_forest_leaves_hold_the_balanced_shares_of_their_rows(topics, flag_count
     assert shares[is_leaf] == pytest.approx(weights[is_leaf] / weights[is_leaf].sum(axis=1, keepdims=True))
     assert np.bincount(leaves, counts)[is_leaf].min() >= 2
     assert {topics, topics + flag_count - 1} <= set(tree.feature[~is_leaf])
+
+
+def first_statistics(sample):
+    return np.array([0.2 - (sample.labels == 2), np.full(ROWS, 0.16), np.ones(ROWS)])
+
+
+def test_a_shallow_boosted_tree_moves_its_rows_without_looking_them_up(lookups):
+    sample = generated(topics=5, flag_count=27)
+    tree, _, _ = grow_tree(sample.binned, first_statistics(sample), TreeLimits(max_depth=6), BINS, np.ones(32, bool))
+    assert len(tree) > 20
+    assert not lookups
+
+
+@pytest.mark.parametrize("topics, flag_count, depth", [(0, 200, 6), (1, 200, 6), (10, 27, 40)])
+@pytest.mark.parametrize("column_splits", [2, 64])
+def test_boosted_leaves_hold_the_newton_step_of_their_rows(topics, flag_count, depth, column_splits, monkeypatch):
+    monkeypatch.setattr("lectern.learning.gradient_trees._COLUMN_SPLITS", column_splits)
+    sample, allowed = generated(topics, flag_count), np.ones(topics + flag_count, bool)
+    slopes, curvatures, _ = statistics = first_statistics(sample)
+    tree, steps, reached = grow_tree(sample.binned, statistics, TreeLimits(max_depth=depth), BINS, allowed)
+    leaves, _ = walked(tree, sample.binned)
+    assert reached.tolist() == leaves.tolist()
+    expected = -np.bincount(leaves, slopes)[leaves] / np.bincount(leaves, curvatures)[leaves]
+    assert steps[leaves] == pytest.approx(expected, abs=1e-9)
